@@ -1,0 +1,144 @@
+"""Graph algorithms as joins and aggregations over links with the columns `source` and `target`.
+
+Every iteration is materialized, so plans stay short and a lost executor costs one step at most.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.operators.evaluation import materialize, materialize_with
+from tripmill.operators.joins import broadcast_if_small, lookup_side
+
+_BYTES_PER_SCORE = 32
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Return each `node` that is linked to another with its `component`, named after one member.
+
+    This is randomised contraction (Bögeholz et al., 2020). Nodes merge into their neighbour of least
+    hash, which shrinks any component by a constant factor, so even a long chain takes few steps.
+    """
+    steps = []
+    links = _both_ways(links.select("source", "target"))
+    while True:
+        links, totals = materialize_with(
+            links.where(F.col("source") != F.col("target")).distinct(), links=F.count("*")
+        )
+        if not totals["links"]:
+            break
+        nearest = F.least(*(_shuffled(end, len(steps)) for end in ("source", "target")))
+        pointers = materialize(
+            links.groupBy(F.col("source").alias("node")).agg(F.min(nearest)["node"].alias("leader"))
+        )
+        steps.append(lookup_side(_follow(pointers, pointers)))
+        links = _contract(links, steps[-1])
+    leaders = links.toDF("node", "leader")
+    for step in reversed(steps):
+        leaders = _follow(step, leaders)
+    return leaders.withColumnRenamed("leader", "component")
+
+
+def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Return each `node` with its PageRank `score`, following links in proportion to `weight`.
+
+    Nodes without outgoing links spread their score evenly. Scores add up to 1, so that part needs no
+    pass of its own: it is whatever the links did not deliver.
+    """
+    links = materialize(links)
+    nodes, totals = materialize_with(
+        links.select(F.explode(F.array("source", "target")).alias("node")).distinct(),
+        nodes=F.count("*"),
+    )
+    count = max(totals["nodes"], 1)
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    # A link of share 0 from each node to itself keeps the nodes that receive nothing.
+    shares = materialize(
+        links.join(lookup_side(outgoing), "source")
+        .select(F.col("source").alias("node"), "target", F.expr("weight / outgoing").alias("share"))
+        .union(nodes.select("node", "node", F.lit(0.0)))
+    )
+    scores = nodes.withColumn("score", F.lit(1 / count))
+    for _ in range(iterations):
+        received, totals = materialize_with(
+            shares.join(broadcast_if_small(scores, count * _BYTES_PER_SCORE), "node")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("score") * F.col("share") * damping).alias("received")),
+            delivered=F.zeroifnull(F.sum("received")),
+        )
+        evenly = (1 - totals["delivered"]) / count
+        scores = received.select("node", (F.col("received") + evenly).alias("score"))
+    return scores
+
+
+def modular_communities(links: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Return each `node` with its `community`, so that most `weight` stays inside communities.
+
+    Starting from single nodes, all communities at once look for the neighbour whose union with them
+    gains the most modularity, and the lighter one joins the heavier. This repeats on the contracted
+    graph until the gains on offer add up to less than `tolerance`. Communities are always connected.
+    """
+    links, totals = materialize_with(_summed(_both_ways(links)), weight=F.sum("weight"))
+    leaders = links.select(F.col("source").alias("node"), F.col("source").alias("leader")).distinct()
+    while True:
+        pointers, offer = materialize_with(
+            _best_unions(links, totals["weight"] or 1), gain=F.zeroifnull(F.sum("gain"))
+        )
+        if offer["gain"] <= tolerance:
+            return leaders.withColumnRenamed("leader", "community")
+        step = lookup_side(_join_those_that_stay(pointers.drop("gain")))
+        leaders = _follow(leaders, step)
+        links = materialize(_summed(_contract(links, step)))
+
+
+def _best_unions(links: DataFrame, total_weight: int) -> DataFrame:
+    """Point each node at its best neighbour if that one is heavier, and otherwise at itself."""
+    degrees = lookup_side(links.groupBy("source").agg(F.sum("weight").alias("degree")))
+    weighed = links.join(degrees, "source").join(degrees.toDF("target", "target_degree"), "target")
+    expected = F.col("degree") / total_weight * F.col("target_degree")
+    gain = F.when(F.col("source") != F.col("target"), (F.col("weight") - expected) / total_weight)
+    offer = F.struct(gain.alias("gain"), _shuffled("target").alias("order"), "target_degree")
+    best = weighed.groupBy("source", "degree").agg(F.max(F.when(gain > 0, offer)).alias("best"))
+    own, other = F.col("degree"), F.col("best.target_degree")
+    is_lighter = (own < other) | ((own == other) & (_shuffled("source") < F.col("best.order")))
+    return best.select(
+        F.col("source").alias("node"),
+        F.when(is_lighter, F.col("best.order.node")).otherwise(F.col("source")).alias("leader"),
+        "best.gain",
+    )
+
+
+def _join_those_that_stay(pointers: DataFrame) -> DataFrame:
+    """Move a node only if it reaches, within two pointers, a node that does not move itself."""
+    staying = pointers.where(F.col("node") == F.col("leader")).select(F.col("node").alias("root"))
+    reached = _follow(pointers, pointers).join(staying, F.col("leader") == F.col("root"), "left")
+    return reached.select("node", F.coalesce("root", "node").alias("leader"))
+
+
+def _shuffled(node: str, seed: int = 0) -> Column:
+    """Order nodes in a repeatable way that has nothing to do with their place in the graph."""
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    forth = F.struct("source", "target")
+    back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    others = [name for name in links.columns if name not in ("source", "target")]
+    return links.select(F.inline(F.array(forth, back)), *others)
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Chain two maps from `node` to `leader`; leaders that the second map lacks stay."""
+    chained = first.join(then.toDF("leader", "next"), "leader", "left")
+    return chained.select("node", F.coalesce("next", "leader").alias("leader"))
+
+
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace both ends of every link with their leaders."""
+    for end in ("source", "target"):
+        joined = links.join(leaders.withColumnRenamed("node", end), end)
+        links = joined.withColumn(end, F.col("leader")).select(*links.columns)
+    return links

@@ -1,0 +1,96 @@
+"""Parquet tables that are updated from their own rows, and that a stop cannot damage."""
+
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.operators.evaluation import materialize_with
+from tripmill.operators.joins import broadcast_if_small, join_null_safe, row_bytes
+from tripmill.sinks.datasets import replace_partitions
+from tripmill.sources.tables import no_rows
+from tripmill.storage import Location
+
+
+@dataclass(frozen=True)
+class Changes:
+    """Materialized rows for a `SnapshotTable`, with the parts they fall in and their size."""
+
+    rows: DataFrame
+    parts: list[int]
+    size_bytes: int
+
+    def keys(self, names: Sequence[str]) -> DataFrame:
+        """Return key columns to join the stored rows with, broadcast if they are small."""
+        return broadcast_if_small(self.rows.select(*names), self.size_bytes)
+
+
+def gather_changes(rows: DataFrame) -> Changes:
+    stored, totals = materialize_with(
+        rows, parts=F.collect_set("part"), size=F.sum(row_bytes(rows))
+    )
+    return Changes(stored, list(totals["parts"]), totals["size"] or 0)
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """A table split by an integer column `part` that has a bounded number of values, such as months.
+
+    Overwriting a partition with rows merged from it loses its history if the application stops
+    while the files are being swapped. So each part has two folders. An update writes the spare one,
+    and then a small file names the current folder of every part. There is one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """Return the current rows with their `part`, opening only the given parts' files."""
+        _, slots = self._snapshot()
+        folders = [
+            f"{self.path}/part={part}/slot={slot}"
+            for part, slot in slots.items()
+            if parts is None or part in parts
+        ]
+        schema = f"{self.schema}, part int"
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, slot int").option("basePath", self.path)
+        return reader.parquet(*folders).drop("slot")
+
+    def replace(self, parts: Collection[int], rows: DataFrame) -> None:
+        """Make `rows` the content of the given parts, all at once; parts without rows are emptied."""
+        if not parts:
+            return
+        version, slots = self._snapshot()
+        in_first_slot = [part for part, slot in slots.items() if slot == 0]
+        written = Observation()
+        placed = (
+            rows.hint("rebalance", "part")
+            .observe(written, F.collect_set("part").alias("parts"))
+            .withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
+        )
+        replace_partitions(placed, self.path, ["part", "slot"])
+        slots = {part: slot for part, slot in slots.items() if part not in parts}
+        slots |= {part: int(part in in_first_slot) for part in written.get["parts"]}
+        Location(self.spark, f"{self.path}/_snapshots/{version + 1:012}.json").create_text(
+            json.dumps(slots, sort_keys=True)
+        )
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """Insert rows or replace those with the same keys, and return the parts they fall in."""
+        changes = gather_changes(rows)
+        untouched = join_null_safe(self.read(changes.parts), changes.keys(keys), keys, "left_anti")
+        self.replace(changes.parts, untouched.unionByName(changes.rows))
+        return changes.parts
+
+    def _snapshot(self) -> tuple[int, dict[int, int]]:
+        """Return the latest version's number and the folder that each part has in it."""
+        name = Location(self.spark, f"{self.path}/_snapshots").last_child("*.json")
+        if name is None:
+            return 0, {}
+        slots = json.loads(Location(self.spark, f"{self.path}/_snapshots/{name}").read_text())
+        return int(name.removesuffix(".json")), {int(part): slot for part, slot in slots.items()}
