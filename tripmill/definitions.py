@@ -18,6 +18,11 @@ def sql_for(job: Callable) -> str | None:
     return _expanded(file) if file.exists() else None
 
 
+def shared_sql(name: str) -> str:
+    """Return one of the building blocks that many definitions have in common."""
+    return _expanded(_SHARED / f"{name}.sql")
+
+
 def _expanded(file: Path) -> str:
     template = Template(file.read_text(encoding="utf-8").strip())
     parts = {}

@@ -9,8 +9,9 @@ def reported(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~F.col("withdrawn")).drop("withdrawn")
 
 
-def as_deliveries(reports: DataFrame) -> DataFrame:
-    return reports.withColumn("withdrawn", F.lit(False))
+def as_deliveries(rows: DataFrame) -> DataFrame:
+    """Mark plain reports as withdrawing nothing; deliveries stay as they are."""
+    return rows if "withdrawn" in rows.columns else rows.withColumn("withdrawn", F.lit(False))
 
 
 def file_version() -> Column:

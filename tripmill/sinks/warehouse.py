@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,7 @@ class Warehouse:
         """
         spark = frame.sparkSession
         self.create(spark)
-        folder = f"{spark.catalog.getDatabase(self.dataset).locationUri}/{table}"
+        folder = f"{unquote(spark.catalog.getDatabase(self.dataset).locationUri)}/{table}"
         writer = frame.write.format("parquet").mode("overwrite").option("path", folder)
         writer.saveAsTable(self.table_name(table))
         return spark.table(self.table_name(table))

@@ -30,7 +30,9 @@ def read_csv(
     Files are aligned by position. With `check_headers`, a file whose header differs fails the read
     instead of being misread.
     """
-    return spark.read.csv(pattern, header=True, sep=separator, enforceSchema=not check_headers)
+    records = spark.read.csv(pattern, header=True, sep=separator, enforceSchema=not check_headers)
+    # Spark skips most hidden files by itself, but not those with "=" in their name.
+    return records.where(~F.col("_metadata.file_name").startswith("_"))
 
 
 def read_trip_records(

@@ -1,14 +1,10 @@
 WITH RECURSIVE $near_duplicates,
 reachable AS (
-    SELECT key AS member, key AS other FROM placed
-    UNION SELECT member, b_key FROM reachable JOIN near ON a_key = other
+    SELECT id AS member, id AS other FROM placed
+    UNION SELECT member, b_id FROM reachable JOIN near ON a_id = other
 ),
-clusters AS (
-    SELECT member, first(other ORDER BY micros, other) AS leader, count(*) AS cluster_size
-    FROM reachable JOIN placed ON key = other
-    GROUP BY member
-)
-SELECT member[1] AS origin_coord, member[2] AS destination_coord, member[3] AS datetime,
-    leader[1] AS lead_origin_coord, leader[2] AS lead_destination_coord,
-    leader[3] AS lead_datetime, cluster_size
-FROM clusters
+clusters AS (SELECT member, min(other) AS leader, count(*) AS size FROM reachable GROUP BY member)
+SELECT m.origin_coord, m.destination_coord, m.datetime,
+    l.origin_coord AS lead_origin_coord, l.destination_coord AS lead_destination_coord,
+    l.datetime AS lead_datetime, size AS cluster_size
+FROM clusters JOIN placed m ON m.id = member JOIN placed l ON l.id = leader

@@ -1,6 +1,9 @@
 WITH $near_duplicates
-SELECT a_key[1] AS a_origin_coord, a_key[2] AS a_destination_coord, a_key[3] AS a_datetime,
-    b_key[1] AS b_origin_coord, b_key[2] AS b_destination_coord, b_key[3] AS b_datetime,
-    seconds_apart
-FROM near
-WHERE a_key < b_key
+SELECT a.origin_coord AS a_origin_coord, a.destination_coord AS a_destination_coord,
+    a.datetime AS a_datetime,
+    b.origin_coord AS b_origin_coord, b.destination_coord AS b_destination_coord,
+    b.datetime AS b_datetime,
+    abs(a.micros - b.micros) / 1e6 AS seconds_apart
+FROM near JOIN placed a ON a.id = a_id JOIN placed b ON b.id = b_id
+WHERE (a.origin_coord, a.destination_coord, a.datetime)
+    < (b.origin_coord, b.destination_coord, b.datetime)

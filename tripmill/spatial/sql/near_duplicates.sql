@@ -1,7 +1,9 @@
 $placed_trips,
 near AS (
-    SELECT a.key AS a_key, b.key AS b_key, abs(a.micros - b.micros) / 1e6 AS seconds_apart
-    FROM placed a JOIN placed b ON b.micros BETWEEN a.micros - 60000000 AND a.micros + 60000000
-    WHERE list_distance(a.origin, b.origin) <= 2 * sin(0.05 / 12742)
-        AND list_distance(a.destination, b.destination) <= 2 * sin(0.05 / 12742)
+    SELECT a.id AS a_id, b.id AS b_id
+    FROM (SELECT *, micros // 60000000 + unnest([-1, 0, 1]) AS span FROM placed) a
+    JOIN placed b ON b.micros // 60000000 = a.span
+    WHERE abs(a.micros - b.micros) <= 60000000
+        AND sqrt((a.ou - b.ou) ^ 2 + (a.ov - b.ov) ^ 2 + (a.ow - b.ow) ^ 2) <= 2 * sin(0.05 / 12742)
+        AND sqrt((a.du - b.du) ^ 2 + (a.dv - b.dv) ^ 2 + (a.dw - b.dw) ^ 2) <= 2 * sin(0.05 / 12742)
 )

@@ -1,9 +1,11 @@
 WITH $placed_trips,
 taken AS (SELECT * FROM placed WHERE length_km > 0.5)
-SELECT a.key[1] AS origin_coord, a.key[2] AS destination_coord, a.key[3] AS datetime,
-    b.key[1] AS return_origin_coord, b.key[2] AS return_destination_coord,
-    b.key[3] AS return_datetime, (b.micros - a.micros) / 60e6 AS minutes_later
-FROM taken a JOIN taken b ON b.micros > a.micros AND b.micros <= a.micros + 43200000000
-WHERE list_distance(a.destination, b.origin) <= 2 * sin(0.25 / 12742)
-    AND list_distance(a.origin, b.destination) <= 2 * sin(0.25 / 12742)
-QUALIFY row_number() OVER (PARTITION BY a.key ORDER BY b.micros, b.key) = 1
+SELECT a.origin_coord, a.destination_coord, a.datetime,
+    b.origin_coord AS return_origin_coord, b.destination_coord AS return_destination_coord,
+    b.datetime AS return_datetime, (b.micros - a.micros) / 60e6 AS minutes_later
+FROM (SELECT *, micros // 43200000000 + unnest([0, 1]) AS span FROM taken) a
+JOIN taken b ON b.micros // 43200000000 = a.span
+WHERE b.micros - a.micros BETWEEN 1 AND 43200000000
+    AND sqrt((a.du - b.ou) ^ 2 + (a.dv - b.ov) ^ 2 + (a.dw - b.ow) ^ 2) <= 2 * sin(0.25 / 12742)
+    AND sqrt((a.ou - b.du) ^ 2 + (a.ov - b.dv) ^ 2 + (a.ow - b.dw) ^ 2) <= 2 * sin(0.25 / 12742)
+QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY b.id) = 1

@@ -29,6 +29,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def last_child(self, pattern: str) -> str | None:
         """Return the greatest name in this folder that matches a glob pattern, if any does."""
         matches = self._files.globStatus(self._java.hadoop.fs.Path(self._path, pattern))
@@ -60,7 +63,7 @@ class RunFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
-        self._files.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
