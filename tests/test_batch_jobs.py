@@ -117,7 +117,7 @@ def test_sync_replaces_landed_files_and_keeps_the_rest(spark, tmp_path):
 
 
 def test_warehouse_load_replaces_rows_and_schemas(spark, tmp_path):
-    curated, warehouse = tmp_path / "curated", Warehouse("fleet", str(tmp_path / "it's {here}"))
+    curated, warehouse = tmp_path / "curated", Warehouse("fleet", str(tmp_path / "it's 100%20 here"))
     run_etl(spark, land(tmp_path, edge=EDGE_CASES), str(curated))
     written = contents(curated)
     warehouse.replace_table(TRIPS, spark.range(5))
@@ -128,7 +128,12 @@ def test_warehouse_load_replaces_rows_and_schemas(spark, tmp_path):
         assert "id" not in spark.table("fleet.trips").columns
         assert Counter(spark.table("fleet.avg_trips_region").collect()) == Counter(EDGE_SUMMARY)
     assert contents(curated) == written
-    assert any((tmp_path / "it's {here}" / TRIPS).glob("*.parquet"))
+    assert any((tmp_path / "it's 100%20 here" / TRIPS).glob("*.parquet"))
+
+
+def test_a_warehouse_location_must_be_no_glob_pattern():
+    with pytest.raises(ValueError, match="glob pattern"):
+        Warehouse("fleet", "/data/{here}")
 
 
 def test_refresh_publishes_and_clears_only_its_own_staging(spark, settings):

@@ -10,7 +10,7 @@ from tripmill.operators.evaluation import materialize
 from tripmill.plans.curation import publish_typed_trips
 from tripmill.quality.values import validate
 from tripmill.sinks.datasets import replace_dataset
-from tripmill.sinks.snapshots import SnapshotTable
+from tripmill.sinks.stores import SnapshotTable
 from tripmill.sources.tables import read_dataset, read_reports
 from tripmill.storage import Location, work_folder
 

@@ -10,13 +10,12 @@ from tripmill.operators.evaluation import materialize
 from tripmill.operators.joins import join_null_safe
 from tripmill.operators.trips import trip_regions, with_week
 from tripmill.schema import REQUIRED_COLUMNS, SUMMARY_KEY, TRIP_KEY, text_schema
-from tripmill.sinks.snapshots import Changes, SnapshotTable, gather_changes
-from tripmill.sources.tables import read_deliveries, read_if_present, read_reports
+from tripmill.sinks.stores import Changes, Ledger, SnapshotTable, by_part, gather_changes
+from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
 _WEEKS_PER_PART = 4
-_WEEK = ("year", "week_year", "part")
-_LEDGER_SCHEMA = f"{text_schema(REQUIRED_COLUMNS)}, year int, week_year int, change int, part int"
+_LEDGER_SCHEMA = f"{text_schema(REQUIRED_COLUMNS)}, year int, week_year int, change int"
 
 
 class WeeklyCounts:
@@ -28,51 +27,44 @@ class WeeklyCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._ledger_path = f"{path}/ledger"
+        self._ledger = Ledger(spark, f"{path}/ledger", _LEDGER_SCHEMA)
         self._summary = SnapshotTable(
             spark, f"{path}/summary", "region string, year int, week_year int, count_region long"
         )
 
     def add(self, reports: DataFrame) -> None:
         load = gather_changes(with_week(trip_regions(reports)).withColumn("part", _block_of_weeks()))
-        entries = self._missing_entries(load).hint("rebalance", "part")
-        entries.write.mode("append").partitionBy("part").parquet(self._ledger_path)
+        self._ledger.append(_missing_entries(self._ledger.read(load.parts), load))
 
         count = F.when(F.isnull("region"), 0).otherwise(F.col("trips")).alias("count_region")
         groups = (
-            self._ledger(load.parts)
+            self._ledger.read(load.parts)
             .groupBy(*SUMMARY_KEY, "part")
             .agg(F.sum("change").alias("trips"))
             .where(F.col("trips") > 0)
         )
-        self._summary.replace(load.parts, groups.select(*SUMMARY_KEY, count, "part"))
+        self._summary.replace(load.parts, by_part(groups.select(*SUMMARY_KEY, count, "part")))
 
     def read(self) -> DataFrame:
         return self._summary.read().drop("part")
 
-    def _ledger(self, parts: list[int]) -> DataFrame:
-        ledger = read_if_present(self._spark, self._ledger_path, _LEDGER_SCHEMA)
-        return ledger.where(F.col("part").isin(parts))
-
-    def _missing_entries(self, load: Changes) -> DataFrame:
-        """Enter each new trip, and move each known one whose region the load undercuts."""
-        known = join_null_safe(self._ledger(load.parts), load.keys(TRIP_KEY), TRIP_KEY, "left_semi")
-        is_entry = F.isnotnull("change")
-        trips = per_key(
-            known.unionByName(load.rows, allowMissingColumns=True),
-            F.bool_or(is_entry).alias("is_known"),
-            F.min(F.when(is_entry, F.col("region"))).alias("held"),
-            F.min("region").alias("least"),
-            keys=[*TRIP_KEY, *_WEEK],
-        )
-        is_known, change = F.col("is_known"), F.col("change")
-        return (
-            trips.where(~is_known | ~F.col("held").eqNullSafe(F.col("least")))
-            .withColumn("change", F.explode(F.when(is_known, F.lit([1, -1])).otherwise(F.lit([1]))))
-            .withColumn("region", F.when(change > 0, F.col("least")).otherwise(F.col("held")))
-            .select(*REQUIRED_COLUMNS, change, *_WEEK)
-        )
+
+def _missing_entries(ledger: DataFrame, load: Changes) -> DataFrame:
+    """Enter each new trip, and move each known one whose region the load undercuts."""
+    known = per_key(
+        join_null_safe(ledger, load.keys(TRIP_KEY), TRIP_KEY, "left_semi"),
+        F.min("region").alias("held"),
+        F.count("*").alias("entries"),
+    )
+    is_new, change = F.isnull("entries"), F.col("change")
+    undercuts = ~F.least("region", "held").eqNullSafe(F.col("held"))
+    return (
+        join_null_safe(load.rows, known, TRIP_KEY, "left")
+        .where(is_new | undercuts)
+        .withColumn("change", F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1]))))
+        .withColumn("region", F.when(change > 0, F.col("region")).otherwise(F.col("held")))
+        .select(*REQUIRED_COLUMNS, "year", "week_year", change, "part")
+    )
 
 
 def _block_of_weeks() -> Column:

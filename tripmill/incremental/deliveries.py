@@ -1,8 +1,11 @@
 """Deliveries: reports that land after the first load, new versions of files, and withdrawals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.times import month_number
+from tripmill.operators.trips import with_time
+
 
 def reported(deliveries: DataFrame) -> DataFrame:
     """Return the rows that report a trip, leaving out those that only withdraw a file."""
@@ -14,18 +17,22 @@ def as_deliveries(rows: DataFrame) -> DataFrame:
     return rows if "withdrawn" in rows.columns else rows.withColumn("withdrawn", F.lit(False))
 
 
-def file_version() -> Column:
-    """Order the versions of a file: the later one wins, and a withdrawal wins a tie."""
-    return F.struct("landed_at", "withdrawn")
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the month of each row's trip as `part`. All reports of a trip have the same one."""
+    month = month_number(F.col("timestamp"))
+    return with_time(rows).withColumn("part", month).drop("timestamp")
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:
-    """Return `source_file` and `landed_at` of each file's latest version, unless it is withdrawn."""
+    """Return `source_file` and `landed_at` of each file's latest version.
+
+    A file is left out if it was withdrawn at that time.
+    """
     latest = (
         deliveries.select("source_file", "landed_at", "withdrawn")
         .distinct()
         .groupBy("source_file")
-        .agg(F.max(file_version()).alias("latest"))
+        .agg(F.max(F.struct("landed_at", "withdrawn")).alias("latest"))
     )
     return latest.where(~F.col("latest.withdrawn")).select("source_file", "latest.landed_at")
 

@@ -1,15 +1,14 @@
 """A trips table that new reports are merged into."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import nulls_last
-from tripmill.functions.times import month_number
-from tripmill.incremental.deliveries import reported, split_by_arrival
+from tripmill.incremental.deliveries import reported, split_by_arrival, with_month
 from tripmill.operators.dedup import per_key
 from tripmill.operators.trips import with_week
 from tripmill.schema import LABELS, RECORD_SCHEMA, TRIP_KEY
-from tripmill.sinks.snapshots import SnapshotTable, gather_changes
+from tripmill.sinks.stores import SnapshotTable, parts_of, per_key_by_part
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
@@ -34,24 +33,26 @@ class MergedTrips:
         """Insert new trips, and give known ones their least labels and widest landing times."""
         landed = F.col("landed_at")
         seen = reports.withColumns({"first_landed_at": landed, "last_landed_at": landed})
-        trips = with_week(_combine(seen)).withColumn("part", month_number(F.col("timestamp")))
-        load = gather_changes(trips)
-        together = self._table.read(load.parts).unionByName(load.rows)
-        self._table.replace(load.parts, _combine(together, "timestamp", "week_year", "year", "part"))
+        load = with_month(_unpacked(per_key(seen, *_merged_fields())))
+        months = parts_of(with_month(reports))
+        together = self._table.read(months).unionByName(load, allowMissingColumns=True)
+        merged = _unpacked(per_key_by_part(together, TRIP_KEY, *_merged_fields()))
+        self._table.replace(months, with_week(merged))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("part")
 
 
-def _combine(rows: DataFrame, *derived_from_key: str) -> DataFrame:
-    keys = [*TRIP_KEY, *derived_from_key]
-    return per_key(
-        rows,
+def _merged_fields() -> list[Column]:
+    return [
         F.min(nulls_last(*LABELS)).alias("kept"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.max("last_landed_at").alias("last_landed_at"),
-        keys=keys,
-    ).select(*keys, "kept.region", "kept.feed", "first_landed_at", "last_landed_at")
+    ]
+
+
+def _unpacked(trips: DataFrame) -> DataFrame:
+    return trips.select("*", "kept.region", "kept.feed").drop("kept")
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

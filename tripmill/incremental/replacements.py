@@ -4,20 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import nulls_last
-from tripmill.functions.times import month_number
 from tripmill.incremental.deliveries import (
     as_deliveries,
     current_versions,
-    file_version,
     reported,
     split_by_arrival,
+    with_month,
 )
 from tripmill.operators.dedup import deduplicate, per_key
-from tripmill.operators.evaluation import materialize
 from tripmill.operators.joins import lookup_side
-from tripmill.operators.trips import with_time
 from tripmill.schema import LABELS, RECORD_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, TRIP_KEY
-from tripmill.sinks.snapshots import SnapshotTable
+from tripmill.sinks.stores import Ledger, SnapshotTable, parts_of, per_key_by_part
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
@@ -27,36 +24,30 @@ _VERSION = ["source_file", "landed_at"]
 class CurrentTrips:
     """The trips that the latest version of each file holds, as a full refresh would find them.
 
-    Beside the trips it keeps which file holds which trip, so that another copy can take over when a
-    file goes, and which months each file has ever had trips in, so that a load rebuilds only those.
-    That list never forgets a month, so a load that stopped halfway is completed by repeating it.
+    Two append-only lists stand beside the trips: which file version holds which trip, so that another
+    copy can take over when a file goes, and which months each version has trips in, so that a load
+    rebuilds only those. Double entries do no harm, so a stopped load is completed by repeating it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._files = SnapshotTable(
-            spark,
-            f"{path}/files",
-            "source_file string, month int, landed_at timestamp, withdrawn boolean",
-        )
-        self._holdings = SnapshotTable(spark, f"{path}/holdings", REPORT_SCHEMA)
+        self._versions_path = f"{path}/versions"
+        self._holdings = Ledger(spark, f"{path}/holdings", REPORT_SCHEMA)
         self._trips = SnapshotTable(spark, f"{path}/trips", f"{RECORD_SCHEMA}, file_count long")
 
     def apply(self, deliveries: DataFrame) -> None:
         """Apply new file versions and withdrawals. Loads may come in any order and repeat."""
-        month = month_number(F.col("timestamp")).alias("part")
-        load = materialize(with_time(deliveries).select(*REPORT_COLUMNS, "withdrawn", month))
-        months = self._note_versions(load)
-
-        current = lookup_side(current_versions(self._files.read()))
-        held = self._holdings.read(months).unionByName(reported(load))
-        held = held.join(current, _VERSION, "left_semi")
-        self._holdings.replace(months, deduplicate(held, [*TRIP_KEY, *_VERSION, "part"]))
-
-        trips = per_key(
-            self._holdings.read(months),
+        held = deduplicate(reported(deliveries).select(*REPORT_COLUMNS), [*TRIP_KEY, *_VERSION])
+        self._holdings.append(with_month(held))
+        versions = self._note_versions(deliveries)
+
+        delivered_files = deliveries.select("source_file").distinct()
+        months = parts_of(versions.join(delivered_files, "source_file", "left_semi"))
+        current = lookup_side(current_versions(versions))
+        trips = per_key_by_part(
+            self._holdings.read(months).join(current, _VERSION, "left_semi"),
+            TRIP_KEY,
             F.min(nulls_last(*LABELS)).alias("kept"),
-            F.count("*").alias("file_count"),
-            keys=[*TRIP_KEY, "part"],
+            F.count_distinct("source_file").alias("file_count"),
         )
         self._trips.replace(
             months, trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count", "part")
@@ -65,20 +56,11 @@ class CurrentTrips:
     def read(self) -> DataFrame:
         return self._trips.read().drop("part")
 
-    def _note_versions(self, load: DataFrame) -> list[int]:
-        """Add a load to the list of files, and return the months that its files affect."""
-        versions = materialize(
-            load.select(*_VERSION, "withdrawn", F.col("part").alias("month")).distinct()
-        )
-        files = (
-            versions.unionByName(self._files.read().drop("part"))
-            .groupBy("source_file", "month")
-            .agg(F.max(file_version()).alias("latest"))
-            .select("source_file", "month", "latest.*", F.lit(0).alias("part"))
-        )
-        self._files.replace([0], files)
-        affected = self._files.read().join(versions, "source_file", "left_semi")
-        return affected.agg(F.collect_set("month")).first()[0]
+    def _note_versions(self, deliveries: DataFrame) -> DataFrame:
+        """Add a load's file versions and their months to the list, and return the whole list."""
+        versions = with_month(deliveries).select(*_VERSION, "withdrawn", "part").distinct()
+        versions.write.mode("append").parquet(self._versions_path)
+        return deliveries.sparkSession.read.schema(versions.schema).parquet(self._versions_path)
 
 
 def apply_file_replacements(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

@@ -1,15 +1,17 @@
 """Graph algorithms as joins and aggregations over links with the columns `source` and `target`.
 
-Every iteration is materialized, so plans stay short and a lost executor costs one step at most.
+Iterations are materialized, so plans stay short and a lost executor costs a few steps at most.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import broadcast_if_small, lookup_side
+from tripmill.operators.joins import broadcast_if_small, can_broadcast, lookup_side
 
-_BYTES_PER_SCORE = 32
+_BYTES_PER_NODE = 32
+_ITERATIONS_PER_PLAN = 5
+_DEAD_ENDS = 2**63 - 1
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,33 +43,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return each `node` with its PageRank `score`, following links in proportion to `weight`.
 
-    Nodes without outgoing links spread their score evenly. Scores add up to 1, so that part needs no
-    pass of its own: it is whatever the links did not deliver.
+    Nodes are numbers. Those without outgoing links spread their score evenly. To spare each iteration
+    a pass that adds those scores up, an extra node mirrors all that they receive and links to everyone.
     """
     links = materialize(links)
+    ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
     nodes, totals = materialize_with(
-        links.select(F.explode(F.array("source", "target")).alias("node")).distinct(),
+        ends.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing")),
         nodes=F.count("*"),
     )
     count = max(totals["nodes"], 1)
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    # A link of share 0 from each node to itself keeps the nodes that receive nothing.
-    shares = materialize(
-        links.join(lookup_side(outgoing), "source")
-        .select(F.col("source").alias("node"), "target", F.expr("weight / outgoing").alias("share"))
-        .union(nodes.select("node", "node", F.lit(0.0)))
+    size = count * _BYTES_PER_NODE
+    node_table = broadcast_if_small(nodes, size)
+
+    dead_ends = F.lit(_DEAD_ENDS)
+    followed = links.join(node_table, F.col("source") == F.col("node")).select(
+        "node", "target", F.col("weight") / F.col("outgoing") * damping, F.lit(0.0)
     )
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(iterations):
-        received, totals = materialize_with(
-            shares.join(broadcast_if_small(scores, count * _BYTES_PER_SCORE), "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share") * damping).alias("received")),
-            delivered=F.zeroifnull(F.sum("received")),
-        )
-        evenly = (1 - totals["delivered"]) / count
-        scores = received.select("node", (F.col("received") + evenly).alias("score"))
-    return scores
+    spread = nodes.select(dead_ends, "node", F.lit(damping / count), F.lit((1 - damping) / count))
+    mirrored = F.when(F.col("outgoing") > 0, F.array("target")).otherwise(F.array("target", dead_ends))
+    moves = materialize(
+        followed.union(spread)
+        .toDF("node", "target", "share", "bonus")
+        .join(node_table.withColumnRenamed("node", "target"), "target")
+        .select("node", F.explode(mirrored).alias("target"), "share", "bonus")
+    )
+
+    def gathered(rows: DataFrame, amount: Column) -> DataFrame:
+        return rows.groupBy(F.col("target").alias("node")).agg(F.sum(amount).alias("score"))
+
+    scores = gathered(moves.where(F.col("node") == dead_ends), F.lit(1 / count))
+    for done in range(1, iterations + 1):
+        passed = moves.join(broadcast_if_small(scores, size), "node")
+        scores = gathered(passed, F.col("score") * F.col("share") + F.col("bonus"))
+        if done % _ITERATIONS_PER_PLAN == 0 or not can_broadcast(size):
+            scores = materialize(scores)
+    return scores.where(F.col("node") != dead_ends)
 
 
 def modular_communities(links: DataFrame, tolerance: float = 1e-4) -> DataFrame:

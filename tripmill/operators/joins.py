@@ -22,9 +22,13 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, totals["size"] or 0)
 
 
+def can_broadcast(size_bytes: int) -> bool:
+    return size_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     """Mark a frame for broadcast if its measured size is within the limit."""
-    return F.broadcast(frame) if size_bytes <= BROADCAST_LIMIT_BYTES else frame
+    return F.broadcast(frame) if can_broadcast(size_bytes) else frame
 
 
 def row_bytes(frame: DataFrame) -> Column:

@@ -1,22 +1,28 @@
-"""Parquet tables that are updated from their own rows, and that a stop cannot damage."""
+"""Parquet tables that are updated load by load, and that a stop cannot damage.
+
+They are split by an integer column `part` with a bounded number of values, such as months, so that a
+load opens only the parts that it concerns. Their schemas are given without that column.
+"""
 
 import json
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.operators.dedup import per_key
 from tripmill.operators.evaluation import materialize_with
 from tripmill.operators.joins import broadcast_if_small, join_null_safe, row_bytes
 from tripmill.sinks.datasets import replace_partitions
-from tripmill.sources.tables import no_rows
+from tripmill.sources.tables import no_rows, read_if_present
 from tripmill.storage import Location
 
 
 @dataclass(frozen=True)
 class Changes:
-    """Materialized rows for a `SnapshotTable`, with the parts they fall in and their size."""
+    """Materialized rows of a load, with the parts they fall in and their size."""
 
     rows: DataFrame
     parts: list[int]
@@ -34,9 +40,46 @@ def gather_changes(rows: DataFrame) -> Changes:
     return Changes(stored, list(totals["parts"]), totals["size"] or 0)
 
 
+def parts_of(rows: DataFrame) -> list[int]:
+    return rows.select("part").distinct().agg(F.collect_list("part")).first()[0]
+
+
+def by_part(rows: DataFrame) -> DataFrame:
+    """Arrange rows to be written as few files per part; large parts are still split over tasks."""
+    return rows.hint("rebalance", "part")
+
+
+def per_key_by_part(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate per key and arrange the result by part, in a single shuffle.
+
+    Nothing is combined before that shuffle, so the rows must have been rid of their copies. Each part
+    is spread over a third of the tasks, in case it has a third of the rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*keys), math.ceil(tasks / 3)))
+    arranged = sliced.repartition("part", "slice")
+    return per_key(arranged, *aggregates, keys=[*keys, "part", "slice"]).drop("slice")
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A table that rows are only ever added to."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self, parts: Collection[int]) -> DataFrame:
+        rows = read_if_present(self.spark, self.path, f"{self.schema}, part int")
+        return rows.where(F.col("part").isin(list(parts)))
+
+    def append(self, rows: DataFrame) -> None:
+        by_part(rows).write.mode("append").partitionBy("part").parquet(self.path)
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table split by an integer column `part` that has a bounded number of values, such as months.
+    """A table whose parts are replaced, often with rows computed from the old ones.
 
     Overwriting a partition with rows merged from it loses its history if the application stops
     while the files are being swapped. So each part has two folders. An update writes the spare one,
@@ -68,10 +111,8 @@ class SnapshotTable:
         version, slots = self._snapshot()
         in_first_slot = [part for part, slot in slots.items() if slot == 0]
         written = Observation()
-        placed = (
-            rows.hint("rebalance", "part")
-            .observe(written, F.collect_set("part").alias("parts"))
-            .withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
+        placed = rows.observe(written, F.collect_set("part").alias("parts")).withColumn(
+            "slot", F.col("part").isin(in_first_slot).cast("int")
         )
         replace_partitions(placed, self.path, ["part", "slot"])
         slots = {part: slot for part, slot in slots.items() if part not in parts}
@@ -84,7 +125,7 @@ class SnapshotTable:
         """Insert rows or replace those with the same keys, and return the parts they fall in."""
         changes = gather_changes(rows)
         untouched = join_null_safe(self.read(changes.parts), changes.keys(keys), keys, "left_anti")
-        self.replace(changes.parts, untouched.unionByName(changes.rows))
+        self.replace(changes.parts, untouched.unionByName(by_part(changes.rows)))
         return changes.parts
 
     def _snapshot(self) -> tuple[int, dict[int, int]]:

@@ -21,6 +21,8 @@ class Warehouse:
     def __post_init__(self):
         if not self.dataset:
             raise ValueError("the warehouse dataset needs a name")
+        if set(self.location or "") & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {self.location} as a glob pattern")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:

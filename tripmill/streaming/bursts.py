@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.functions import times
 from tripmill.operators.trips import dated, located
 from tripmill.schema import TRIP_KEY
-from tripmill.sinks.snapshots import SnapshotTable
+from tripmill.sinks.stores import SnapshotTable, by_part
+from tripmill.streaming.dedup import first_seen
 from tripmill.streaming.runner import StreamSettings, apply_updates
 
 _CELL = ("cell_x", "cell_y")
@@ -38,7 +39,7 @@ def start_pickup_bursts(
     reports: DataFrame, settings: StreamSettings, rule: BurstRule = BurstRule()
 ) -> StreamingQuery:
     """Keep the stored bursts current. A late trip can start a burst, extend one or unite two."""
-    pickups = located(dated(reports.select(*TRIP_KEY).dropDuplicates()), ["origin"])
+    pickups = located(dated(first_seen(reports.select(*TRIP_KEY), TRIP_KEY)), ["origin"])
     slots = pickups.groupBy(
         *(F.col(f"origin_{name}").alias(name) for name in _CELL),
         times.slot_number("timestamp", rule.gap_minutes * 60).alias("slot_number"),
@@ -72,7 +73,7 @@ def _store(changed: DataFrame, output: str, rule: BurstRule) -> None:
     month_after = times.month_number(F.timestamp_micros(F.unix_micros("last_time") + gap))
     chains = _chain(slots.read(months), rule, *_CELL, "part")
     kept = chains.where((F.col("trips") >= rule.min_trips) | (month_before != month_after))
-    _bursts_table(spark, output).replace(months, kept)
+    _bursts_table(spark, output).replace(months, by_part(kept))
 
 
 def _chain(spans: DataFrame, rule: BurstRule, *keys: str) -> DataFrame:

@@ -8,7 +8,8 @@ from tripmill.functions.times import month_number
 from tripmill.incremental.counts import WeeklyCounts
 from tripmill.operators.trips import dated
 from tripmill.schema import REQUIRED_COLUMNS
-from tripmill.sinks.snapshots import SnapshotTable
+from tripmill.sinks.stores import SnapshotTable
+from tripmill.streaming.dedup import first_seen
 from tripmill.streaming.runner import StreamSettings, apply_updates
 
 
@@ -34,9 +35,9 @@ def start_sliding_demand(
     step: str = "15 minutes",
 ) -> StreamingQuery:
     """Keep the number of distinct trips reported for each region in every sliding window."""
-    claims = reports.where(F.isnotnull("region")).select(*REQUIRED_COLUMNS).dropDuplicates()
+    claims = reports.where(F.isnotnull("region")).select(*REQUIRED_COLUMNS)
     windows = (
-        dated(claims)
+        dated(first_seen(claims, REQUIRED_COLUMNS))
         .groupBy("region", F.window("timestamp", length, step))
         .agg(F.count("*").alias("trips"))
         .select(

@@ -9,9 +9,10 @@ from tripmill.functions.points import is_position
 from tripmill.functions.sphere import place
 from tripmill.operators.trips import with_points, with_time, with_week
 from tripmill.schema import RECORD_COLUMNS, RECORD_SCHEMA, REPORT_SCHEMA, TRIP_KEY
-from tripmill.sinks.snapshots import SnapshotTable
+from tripmill.sinks.stores import SnapshotTable
 from tripmill.sources.csv_files import read_trip_records
 from tripmill.sources.tables import read_if_present
+from tripmill.streaming.dedup import first_seen
 from tripmill.streaming.runner import StreamSettings, append_to_dataset, apply_updates
 
 _STATUS_PARTS = 16
@@ -30,7 +31,7 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
 
 def start_first_reports(reports: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Append each trip as soon as it is first reported, and none of its copies, however late."""
-    first = reports.select(*RECORD_COLUMNS).dropDuplicates(list(TRIP_KEY))
+    first = first_seen(reports.select(*RECORD_COLUMNS), TRIP_KEY)
     return append_to_dataset(with_week(first), settings)
 
 
