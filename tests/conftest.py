@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from tests import samples
 from tripmill.operators import joins
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +16,12 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Tests run many short queries, which the JVM's optimising compiler only slows down.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.fallback", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

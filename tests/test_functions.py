@@ -71,7 +71,7 @@ def test_published_pair_and_typed_point(spark):
         "junk": (None, None, None, None),
         None: (None, None, None, None),
     }
-    columns = *points.published_pair("text"), points.point_x("text"), points.point_y("text")
+    columns = *points.published_pair("text"), *points.point_numbers("text")
     assert evaluate(spark, expected, *columns) == expected
 
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -17,20 +18,14 @@ from tripmill.storage import Location
 
 
 @pytest.fixture
-def stop_before(monkeypatch):
-    """Return a function that makes the next update of the named table fail before it shows."""
-    create_text = Location.create_text
+def stop_next_load(monkeypatch):
+    """Return a function that makes the next load fail just before it is marked as complete."""
 
-    def arm(table: str) -> None:
-        def stop_once(location, text):
-            if f"/{table}/_snapshots/" in location.uri:
-                monkeypatch.undo()
-                raise OSError("stopped")
-            create_text(location, text)
+    def stop_once(_):
+        monkeypatch.undo()
+        raise OSError("stopped")
 
-        monkeypatch.setattr(Location, "create_text", stop_once)
-
-    return arm
+    return lambda: monkeypatch.setattr(Location, "make_empty_file", stop_once)
 
 
 def test_loads_hold_every_row_once(spark, awkward_tables):
@@ -48,14 +43,18 @@ def test_merges_may_be_reordered_and_repeated(spark, awkward_tables, tmp_path):
     assert_same_rows(MergedTrips(spark, str(tmp_path)).read(), expected)
 
 
-def test_a_merge_leaves_other_months_alone(spark, tmp_path):
+def test_a_merge_writes_only_its_own_trips(spark, tmp_path):
+    def files():
+        return {(file, file.stat().st_mtime_ns) for file in tmp_path.rglob("*.parquet")}
+
     trips = MergedTrips(spark, str(tmp_path))
-    trips.merge(as_frame(spark, [report(time="2020-01-05"), report(time="2020-02-05")]))
-    january = set((tmp_path / "part=202001").rglob("*"))
+    trips.merge(as_frame(spark, [report(time="2020-02-04"), report(time="2020-02-05")]))
+    before = files()
 
     trips.merge(as_frame(spark, [report(time="2020-02-05", region="East")]))
 
-    assert january == set((tmp_path / "part=202001").rglob("*")) != set()
+    assert before < files()
+    assert sum(pq.read_metadata(file).num_rows for file, _ in files() - before) == 1
     assert sorted(trip.region for trip in trips.read().collect()) == ["East", "North"]
 
 
@@ -67,13 +66,13 @@ def test_file_versions_may_be_reordered_and_repeated(spark, awkward_tables, tmp_
     assert_same_rows(CurrentTrips(spark, str(tmp_path)).read(), expected)
 
 
-def test_a_stopped_withdrawal_is_completed_by_repeating_it(spark, tmp_path, stop_before):
+def test_a_stopped_withdrawal_is_completed_by_repeating_it(spark, tmp_path, stop_next_load):
     reports = [report(region="East"), report(region="West", file="b.csv"), report(time="2019")]
     trips = CurrentTrips(spark, str(tmp_path))
     trips.apply(as_deliveries(as_frame(spark, reports)))
     load = as_frame(spark, [withdrawal("a.csv", LANDED + timedelta(days=1))], "trip_deliveries")
 
-    stop_before("trips")
+    stop_next_load()
     with pytest.raises(OSError, match="stopped"):
         trips.apply(load)
     assert trips.read().count() == 2
@@ -82,7 +81,7 @@ def test_a_stopped_withdrawal_is_completed_by_repeating_it(spark, tmp_path, stop
     assert trips.read().select("region", "file_count").collect() == [("West", 1)]
 
 
-def test_a_trip_moves_between_weekly_counts_exactly_once(spark, tmp_path, stop_before):
+def test_a_trip_moves_between_weekly_counts_exactly_once(spark, tmp_path, stop_next_load):
     counts = WeeklyCounts(spark, str(tmp_path))
 
     def add(region):
@@ -91,7 +90,7 @@ def test_a_trip_moves_between_weekly_counts_exactly_once(spark, tmp_path, stop_b
 
     assert add(None) == [(None, 2020, 10, 0)]
     assert add("West") == [("West", 2020, 10, 1)]
-    stop_before("summary")
+    stop_next_load()
     with pytest.raises(OSError, match="stopped"):
         add("East")
     assert add("East") == add("West") == [("East", 2020, 10, 1)]

@@ -27,12 +27,15 @@ def weighted(spark, links):
     return spark.createDataFrame(rows, "source long, target long, weight long")
 
 
+@pytest.mark.usefixtures("either_join")
 def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     dice = random.Random(1)
     links = [(node, node + 1) for node in range(200)]
     links += [(1000, leaf) for leaf in range(1001, 1100)]
     links += [tuple(dice.sample(range(2000, 2300), 2)) for _ in range(150)]
-    frame = weighted(spark, [*links, (5000, 5000)])
+    links += [(5000, 5000)]
+    dice.shuffle(links)
+    frame = weighted(spark, links)
     assert groups_of(graphs.connected_components(frame)) == brute_force.components(links)
 
 

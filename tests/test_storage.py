@@ -1,4 +1,4 @@
-"""Work folders, datasets and snapshot tables."""
+"""Work folders and datasets."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,22 +10,8 @@ from tripmill.operators.evaluation import materialize
 from tripmill.plans.curation import publish_typed_trips
 from tripmill.quality.values import validate
 from tripmill.sinks.datasets import replace_dataset
-from tripmill.sinks.stores import SnapshotTable
 from tripmill.sources.tables import read_dataset, read_reports
-from tripmill.storage import Location, work_folder
-
-SCHEMA = "key string, value int"
-
-
-@pytest.fixture
-def table(spark, tmp_path) -> SnapshotTable:
-    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    table.replace([1, 2], rows(spark, ("a", 1, 1), (None, 2, 1), ("c", 3, 2)))
-    return table
-
-
-def rows(spark, *values):
-    return spark.createDataFrame(list(values), f"{SCHEMA}, part int")
+from tripmill.storage import work_folder
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -41,9 +27,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_an_emptied_dataset_keeps_its_schema(spark, tmp_path):
     replace_dataset(spark.range(5), str(tmp_path))
-    replace_dataset(rows(spark), str(tmp_path))
+    replace_dataset(spark.createDataFrame([], "key string, value int"), str(tmp_path))
     stored = read_dataset(spark, str(tmp_path))
-    assert (stored.columns, stored.count()) == (["key", "value", "part"], 0)
+    assert (stored.columns, stored.count()) == (["key", "value"], 0)
 
 
 def test_typed_trips_have_one_folder_per_iso_year(spark, tmp_path):
@@ -65,30 +51,3 @@ def test_validation_puts_each_report_in_one_output(spark, awkward_tables, tmp_pa
     together = accepted.union(rejected.drop("reason"))
     assert together.count() == reports.count() > accepted.count() > 0
     assert reports.exceptAll(together).isEmpty()
-
-
-def test_upsert_matches_null_keys_and_leaves_other_parts_alone(spark, table, tmp_path):
-    other_files = set((tmp_path / "part=2").rglob("*"))
-    for value in (7, 8, 9):
-        table.upsert(rows(spark, (None, value, 1), ("d", 4, 3)), ["key"])
-    assert sorted(row.value for row in table.read().collect()) == [1, 3, 4, 9]
-    assert set((tmp_path / "part=2").rglob("*")) == other_files
-
-
-def test_a_part_can_be_emptied_and_filled_again(spark, table):
-    table.replace([1], rows(spark))
-    assert table.read().collect() == [("c", 3, 2)]
-    table.replace([1], rows(spark, ("e", 5, 1)))
-    assert table.read([1]).collect() == [("e", 5, 1)]
-
-
-def test_an_update_that_stops_changes_nothing(spark, table, monkeypatch):
-    before = set(table.read().collect())
-
-    def stop(*_):
-        raise OSError("stopped")
-
-    monkeypatch.setattr(Location, "create_text", stop)
-    with pytest.raises(OSError, match="stopped"):
-        table.replace([1, 2], rows(spark, ("z", 0, 1)))
-    assert set(table.read().collect()) == before

@@ -7,27 +7,34 @@ from pyspark.sql import functions as F
 
 CELLS_PER_DEGREE = 100
 
-_NUMBER = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
-_POINT = rf"^\s*(?i:POINT)\s*\(\s*({_NUMBER})\s+({_NUMBER})\s*\)\s*\z"
+_NUMBER = r"[-+]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][-+]?\d++)?"
+_POINT = rf"^\s*+(?i:POINT)\s*+\(\s*+({_NUMBER})\s++({_NUMBER})\s*+\)\s*+\z"
+# Nearly all points are spelled like this, and their numbers can be cut out much more cheaply.
+_PLAIN_POINT = r"^POINT \(-?+\d++\.\d++ -?+\d++\.\d++\)\z"
 
 
-def _matched_number(text: Column | str, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).cast("double")
+def point_numbers(text: Column | str) -> tuple[Column, Column]:
+    """Return a point's two numbers, whatever their range; both are null for any other text."""
+    x, y = _plain_pair_or(text, _matched(text, _POINT, 1), _matched(text, _POINT, 2))
+    return x.cast("double"), y.cast("double")
 
 
-def point_x(text: Column | str) -> Column:
-    """Return the first number of a point, whatever its range, or null for any other text."""
-    return _matched_number(text, _POINT, 1)
-
+def published_pair(text: Column | str) -> tuple[Column, Column]:
+    """Cut out the two texts that the `trips` table publishes as `_lat` and `_long`.
 
-def point_y(text: Column | str) -> Column:
-    """Return the second number of a point, whatever its range, or null for any other text."""
-    return _matched_number(text, _POINT, 2)
+    They are the second and third space-separated piece once outer letters and all parentheses are
+    gone and inner words have become commas. Nothing is validated, so the result is only right for
+    the exact spacing `POINT (a b)`, and `_lat` then holds the longitude. Existing consumers rely on
+    this; new ones should use `point_numbers`.
+    """
+    inner = F.regexp_replace(F.btrim(text, F.lit(string.ascii_letters)), "[A-Za-z]+", ",")
+    pieces = F.split(F.translate(inner, "()", ""), " ", 4)
+    return _plain_pair_or(text, F.get(pieces, 1), F.get(pieces, 2))
 
 
 def as_number(text: Column | str) -> Column:
     """Read text that is wholly a number as points spell them; any other text gives null."""
-    return _matched_number(text, rf"^{_NUMBER}\z", 0)
+    return _matched(text, rf"^{_NUMBER}\z", 0).cast("double")
 
 
 def is_position(x: Column, y: Column) -> Column:
@@ -52,14 +59,13 @@ def cell_numbers(packed: str, prefix: str) -> tuple[Column, Column]:
     return x.cast("int").alias(f"{prefix}_x"), y.cast("int").alias(f"{prefix}_y")
 
 
-def published_pair(text: Column | str) -> tuple[Column, Column]:
-    """Cut out the two texts that the `trips` table publishes as `_lat` and `_long`.
+def _matched(text: Column | str, pattern: str, group: int) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
-    They are the second and third space-separated piece once outer letters and all parentheses are
-    gone and inner words have become commas. Nothing is validated, so the result is only right for
-    the exact spacing `POINT (a b)`, and `_lat` then holds the longitude. Existing consumers rely on
-    this; new ones should use `point_x` and `point_y`.
-    """
-    inner = F.regexp_replace(F.btrim(text, F.lit(string.ascii_letters)), "[A-Za-z]+", ",")
-    pieces = F.split(F.replace(F.replace(inner, F.lit("(")), F.lit(")")), " ", 4)
-    return F.get(pieces, 1), F.get(pieces, 2)
+
+def _plain_pair_or(text: Column | str, first: Column, second: Column) -> tuple[Column, Column]:
+    """Return the texts of a plain point's numbers, and the given columns for any other text."""
+    is_plain = F.rlike(text, F.lit(_PLAIN_POINT))
+    x = F.substring_index(F.substring_index(text, " ", 2), "(", -1)
+    y = F.substring_index(F.substring_index(text, " ", -1), ")", 1)
+    return F.when(is_plain, x).otherwise(first), F.when(is_plain, y).otherwise(second)

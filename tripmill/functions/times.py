@@ -11,33 +11,30 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Times outside these years come from faulty clocks.
-SOUND_FROM = datetime(2000, 1, 1, tzinfo=UTC)
-SOUND_UNTIL = datetime(2030, 1, 1, tzinfo=UTC)
+FIRST_SOUND_TIME = datetime(2000, 1, 1, tzinfo=UTC)
+LAST_SOUND_TIME = datetime(2029, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
-# Each accepted shape of a time, commonest first, and the text that completes it to an instant.
-_COMPLETIONS = (
-    (r"\d{4}-\d+-\d+[ T]\d+:\d+:[\d.]+", "Z"),
-    (r"\d{4}-\d+-\d+[ T]\d+:\d+:.+", ""),
-    (r"\d{4}-\d+-\d+[ T]\d+:\d+", ":0Z"),
-    (r"\d{4}-\d+-\d+", " 0:0:0Z"),
-    (r"\d{4}-\d+-\d+[ T]\d+", ":0:0Z"),
-    (r"\d{4}-\d+", "-1 0:0:0Z"),
-    (r"\d{4}", "-1-1 0:0:0Z"),
-)
+# These only tell the two kinds of time apart; Spark's casts check the fields.
+_WITHOUT_ZONE = r"^\d{4}(?:-[-\d]++(?:[ T][\d:.]++)?)?\z"
+_WITH_ZONE = r"^\d{4}-\d++-\d++[ T]\d++:\d++:[\d.]++."
 
 
 def trip_time(text: Column | str) -> Column:
     """Parse ISO-like text, in UTC unless it names a zone; anything unreadable gives null."""
     bare = F.btrim(text, F.lit(_WHITE_SPACE))
-    rest = F.coalesce(*(F.when(bare.rlike(rf"^{shape}\z"), rest) for shape, rest in _COMPLETIONS))
-    return F.try_to_timestamp(F.concat(bare, rest))
+    # A direct cast would read the clock in the session's zone, in which some hours never happen.
+    since_1970 = bare.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_seconds(since_1970.cast("decimal(18, 6)"))
+    return F.when(bare.rlike(_WITHOUT_ZONE), in_utc).when(
+        bare.rlike(_WITH_ZONE), bare.try_cast("timestamp_ltz")
+    )
 
 
 def is_sound(time: Column) -> Column:
     """Tell whether a time is plausible; a null time is not."""
-    return time.isNotNull() & (time >= F.lit(SOUND_FROM)) & (time < F.lit(SOUND_UNTIL))
+    return time.between(FIRST_SOUND_TIME, LAST_SOUND_TIME).eqNullSafe(True)
 
 
 def if_sound(time: Column) -> Column:

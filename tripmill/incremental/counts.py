@@ -3,81 +3,72 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import is_sound
-from tripmill.incremental.deliveries import reported, split_by_arrival
-from tripmill.operators.dedup import per_key
-from tripmill.operators.evaluation import materialize
+from tripmill.incremental.deliveries import reported, split_by_arrival, with_month
 from tripmill.operators.joins import join_null_safe
 from tripmill.operators.trips import trip_regions, with_week
 from tripmill.schema import REQUIRED_COLUMNS, SUMMARY_KEY, TRIP_KEY, text_schema
-from tripmill.sinks.stores import Changes, Ledger, SnapshotTable, by_part, gather_changes
+from tripmill.sinks.stores import Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
-_WEEKS_PER_PART = 4
-_LEDGER_SCHEMA = f"{text_schema(REQUIRED_COLUMNS)}, year int, week_year int, change int"
+_COUNTED = Table("counted", f"{text_schema(REQUIRED_COLUMNS)}, month int", TRIP_KEY, monthly=True)
+_SUMMARY = Table("summary", "region string, year int, week_year int, trips long", SUMMARY_KEY)
 
 
 class WeeklyCounts:
     """The published summary, which late and repeated reports can be added to at any time.
 
-    An append-only ledger has a +1 for each trip under its region, and a -1 and a +1 whenever a report
-    moves a trip to a lesser region. A load appends only what the ledger lacks and then adds up the
-    weeks it touched. So no stored trip is rewritten, and a repeated load changes nothing.
+    Beside the summary stands the region under which each trip is counted. A load adds one for each
+    trip that is not there yet, and moves one for each trip that it reports under a lesser region.
+    Both tables change together or not at all, so a repeated load finds nothing left to do.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = Ledger(spark, f"{path}/ledger", _LEDGER_SCHEMA)
-        self._summary = SnapshotTable(
-            spark, f"{path}/summary", "region string, year int, week_year int, count_region long"
-        )
+        self._store = Store(spark, path, _COUNTED, _SUMMARY)
 
     def add(self, reports: DataFrame) -> None:
-        load = gather_changes(with_week(trip_regions(reports)).withColumn("part", _block_of_weeks()))
-        self._ledger.append(_missing_entries(self._ledger.read(load.parts), load))
-
-        count = F.when(F.isnull("region"), 0).otherwise(F.col("trips")).alias("count_region")
-        groups = (
-            self._ledger.read(load.parts)
-            .groupBy(*SUMMARY_KEY, "part")
-            .agg(F.sum("change").alias("trips"))
-            .where(F.col("trips") > 0)
-        )
-        self._summary.replace(load.parts, by_part(groups.select(*SUMMARY_KEY, count, "part")))
+        """Update the groups whose counts the reports change, and remove those they empty."""
+        trips = with_month(with_week(trip_regions(reports))).drop("timestamp")
+        with self._store.load() as load:
+            trips, counted = load.look_up(_COUNTED, trips, TRIP_KEY)
+            moves = load.upsert(_COUNTED, _new_or_moved(trips, counted))
+            revised = _revised_groups(load.read(_SUMMARY), moves)
+            load.upsert(_SUMMARY, revised, delete_if=F.col("trips") == 0)
 
     def read(self) -> DataFrame:
-        return self._summary.read().drop("part")
+        """Return the summary as published: the rows of the null region hold 0."""
+        count = F.when(F.isnull("region"), 0).otherwise(F.col("trips"))
+        return self._store.read(_SUMMARY).select(*SUMMARY_KEY, count.alias("count_region"))
 
 
-def _missing_entries(ledger: DataFrame, load: Changes) -> DataFrame:
-    """Enter each new trip, and move each known one whose region the load undercuts."""
-    known = per_key(
-        join_null_safe(ledger, load.keys(TRIP_KEY), TRIP_KEY, "left_semi"),
-        F.min("region").alias("held"),
-        F.count("*").alias("entries"),
-    )
-    is_new, change = F.isnull("entries"), F.col("change")
-    undercuts = ~F.least("region", "held").eqNullSafe(F.col("held"))
-    return (
-        join_null_safe(load.rows, known, TRIP_KEY, "left")
-        .where(is_new | undercuts)
-        .withColumn("change", F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1]))))
-        .withColumn("region", F.when(change > 0, F.col("region")).otherwise(F.col("held")))
-        .select(*REQUIRED_COLUMNS, "year", "week_year", change, "part")
-    )
+def _new_or_moved(trips: DataFrame, counted: DataFrame) -> DataFrame:
+    """Keep the trips that need counting; `old` holds the region they leave, or is null if new."""
+    old = counted.select(*TRIP_KEY, F.struct("region").alias("old"))
+    stays = F.least("region", "old.region").eqNullSafe(F.col("old.region"))
+    return join_null_safe(trips, old, TRIP_KEY, "left").where(F.isnull("old") | ~stays)
 
 
-def _block_of_weeks() -> Column:
-    """Number the blocks of summary weeks; all weeks of faulty clocks share block 0."""
-    block = F.col("year") * 100 + F.floor((F.col("week_year") - 1) / _WEEKS_PER_PART)
-    return F.when(is_sound(F.col("timestamp")), block).otherwise(0).cast("int")
+def _revised_groups(summary: DataFrame, moves: DataFrame) -> DataFrame:
+    def entry(region: str, change: Column) -> Column:
+        return F.struct(F.col(region).alias("region"), change.alias("change"))
+
+    was_counted = F.isnotnull("old").cast("int")
+    entries = F.array(entry("region", F.lit(1)), entry("old.region", -was_counted))
+    return (
+        moves.select(F.inline(entries), "year", "week_year")
+        .unionByName(summary, allowMissingColumns=True)
+        .groupBy(*SUMMARY_KEY)
+        .agg(F.sum("trips").alias("trips"), F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+        .withColumn("trips", F.zeroifnull("trips") + F.col("change"))
+    )
 
 
 def incremental_weekly_counts(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The stored weekly summary before and after later deliveries were added, load by load."""
     counts = WeeklyCounts(spark, work_folder(spark, "weekly-counts"))
     counts.add(read_reports(spark, data_dir))
-    before = materialize(counts.read().withColumnRenamed("count_region", "count_before"))
+    before = counts.read().withColumnRenamed("count_region", "count_before")
     for load in split_by_arrival(reported(read_deliveries(spark, data_dir)), loads):
         counts.add(load)
     return join_null_safe(counts.read(), before, SUMMARY_KEY, "left").select(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import month_number
-from tripmill.operators.trips import with_time
 
 
 def reported(deliveries: DataFrame) -> DataFrame:
@@ -18,9 +17,11 @@ def as_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def with_month(rows: DataFrame) -> DataFrame:
-    """Add the month of each row's trip as `part`. All reports of a trip have the same one."""
-    month = month_number(F.col("timestamp"))
-    return with_time(rows).withColumn("part", month).drop("timestamp")
+    """Add the `month` that a row is stored under, from its `timestamp`.
+
+    A trip's time is part of its key, so all its reports have the same month.
+    """
+    return rows.withColumn("month", month_number(F.col("timestamp")))
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:

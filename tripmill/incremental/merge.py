@@ -1,58 +1,66 @@
 """A trips table that new reports are merged into."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import nulls_last
 from tripmill.incremental.deliveries import reported, split_by_arrival, with_month
 from tripmill.operators.dedup import per_key
+from tripmill.operators.joins import join_null_safe
 from tripmill.operators.trips import with_week
 from tripmill.schema import LABELS, RECORD_SCHEMA, TRIP_KEY
-from tripmill.sinks.stores import SnapshotTable, parts_of, per_key_by_part
+from tripmill.sinks.stores import Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
-_SCHEMA = (
+_TRIPS = Table(
+    "trips",
     f"{RECORD_SCHEMA}, timestamp timestamp, week_year int, year int, "
-    "first_landed_at timestamp, last_landed_at timestamp"
+    "first_landed_at timestamp, last_landed_at timestamp, month int",
+    TRIP_KEY,
+    monthly=True,
 )
 
 
 class MergedTrips:
-    """One row per trip ever reported, stored by the month of the trip.
+    """One row per trip ever reported.
 
-    A trip's time is part of its key, so all its reports fall in one month, and a load reads and
-    rewrites only the months that it has reports for. Merging takes minima and maxima only, so loads
-    may come in any order and may be repeated.
+    A load looks up its own trips and writes only those. Merging takes nothing but minima and
+    maxima, so loads may come in any order and may be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, _SCHEMA)
+        self._store = Store(spark, path, _TRIPS)
 
     def merge(self, reports: DataFrame) -> None:
         """Insert new trips, and give known ones their least labels and widest landing times."""
-        landed = F.col("landed_at")
-        seen = reports.withColumns({"first_landed_at": landed, "last_landed_at": landed})
-        load = with_month(_unpacked(per_key(seen, *_merged_fields())))
-        months = parts_of(with_month(reports))
-        together = self._table.read(months).unionByName(load, allowMissingColumns=True)
-        merged = _unpacked(per_key_by_part(together, TRIP_KEY, *_merged_fields()))
-        self._table.replace(months, with_week(merged))
+        arrived = per_key(
+            reports,
+            F.min(nulls_last(*LABELS)).alias("labels"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        with self._store.load() as load:
+            arrived, known = load.look_up(_TRIPS, with_month(with_week(arrived)), TRIP_KEY)
+            load.upsert(_TRIPS, _merged(arrived, known))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("part")
+        """Return the trips as of the last complete load."""
+        return self._store.read(_TRIPS).drop("month")
 
 
-def _merged_fields() -> list[Column]:
-    return [
-        F.min(nulls_last(*LABELS)).alias("kept"),
-        F.min("first_landed_at").alias("first_landed_at"),
-        F.max("last_landed_at").alias("last_landed_at"),
-    ]
-
-
-def _unpacked(trips: DataFrame) -> DataFrame:
-    return trips.select("*", "kept.region", "kept.feed").drop("kept")
+def _merged(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    before = F.struct(nulls_last(*LABELS).alias("labels"), "first_landed_at", "last_landed_at")
+    both = join_null_safe(arrived, known.select(*TRIP_KEY, before.alias("old")), TRIP_KEY, "left")
+    labels = F.least("labels", "old.labels")
+    return both.withColumns(
+        {
+            "region": labels["region"],
+            "feed": labels["feed"],
+            "first_landed_at": F.least("first_landed_at", "old.first_landed_at"),
+            "last_landed_at": F.greatest("last_landed_at", "old.last_landed_at"),
+        }
+    ).drop("labels", "old")
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

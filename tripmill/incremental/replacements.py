@@ -1,6 +1,6 @@
 """Trips under corrected and withdrawn files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import nulls_last
@@ -11,56 +11,84 @@ from tripmill.incremental.deliveries import (
     split_by_arrival,
     with_month,
 )
-from tripmill.operators.dedup import deduplicate, per_key
+from tripmill.operators.dedup import per_key
 from tripmill.operators.joins import lookup_side
+from tripmill.operators.trips import with_time
 from tripmill.schema import LABELS, RECORD_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, TRIP_KEY
-from tripmill.sinks.stores import Ledger, SnapshotTable, parts_of, per_key_by_part
+from tripmill.sinks.stores import Load, Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
 _VERSION = ["source_file", "landed_at"]
+_SIDES = ("old", "new")
+
+_REPORTS = Table("reports", f"{REPORT_SCHEMA}, month int", REPORT_COLUMNS, monthly=True)
+_VERSIONS = Table(
+    "versions",
+    "source_file string, landed_at timestamp, withdrawn boolean, month int",
+    [*_VERSION, "withdrawn", "month"],
+)
+_TRIPS = Table("trips", f"{RECORD_SCHEMA}, file_count long, month int", TRIP_KEY, monthly=True)
 
 
 class CurrentTrips:
     """The trips that the latest version of each file holds, as a full refresh would find them.
 
-    Two append-only lists stand beside the trips: which file version holds which trip, so that another
-    copy can take over when a file goes, and which months each version has trips in, so that a load
-    rebuilds only those. Double entries do no harm, so a stopped load is completed by repeating it.
+    Two lists stand beside the trips: the reports of every file version, so that another copy can
+    take over when a file goes, and the months that each version has trips in. A load decides anew
+    only the trips that its files hold or once held.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions_path = f"{path}/versions"
-        self._holdings = Ledger(spark, f"{path}/holdings", REPORT_SCHEMA)
-        self._trips = SnapshotTable(spark, f"{path}/trips", f"{RECORD_SCHEMA}, file_count long")
+        self._store = Store(spark, path, _REPORTS, _VERSIONS, _TRIPS)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Apply new file versions and withdrawals. Loads may come in any order and repeat."""
-        held = deduplicate(reported(deliveries).select(*REPORT_COLUMNS), [*TRIP_KEY, *_VERSION])
-        self._holdings.append(with_month(held))
-        versions = self._note_versions(deliveries)
-
-        delivered_files = deliveries.select("source_file").distinct()
-        months = parts_of(versions.join(delivered_files, "source_file", "left_semi"))
-        current = lookup_side(current_versions(versions))
-        trips = per_key_by_part(
-            self._holdings.read(months).join(current, _VERSION, "left_semi"),
-            TRIP_KEY,
-            F.min(nulls_last(*LABELS)).alias("kept"),
-            F.count_distinct("source_file").alias("file_count"),
-        )
-        self._trips.replace(
-            months, trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count", "part")
-        )
+        arrived = with_month(with_time(reported(deliveries).select(*REPORT_COLUMNS).distinct()))
+        withdrawals = deliveries.where("withdrawn").select(*_VERSION, "withdrawn")
+        with self._store.load() as load:
+            arrived = load.upsert(_REPORTS, arrived.drop("timestamp"))
+            filled = as_deliveries(arrived.select(*_VERSION, "month"))
+            new_versions = load.upsert(
+                _VERSIONS, filled.unionByName(withdrawals, allowMissingColumns=True).distinct()
+            )
+            old_versions = load.read(_VERSIONS)
+            affected = old_versions.join(new_versions, "source_file", "left_semi")
+            trips = _decide_trips(
+                arrived.unionByName(_related_reports(load, arrived, affected)),
+                current_versions(old_versions.unionByName(new_versions)),
+            )
+            load.upsert(_TRIPS, trips, delete_if=F.col("file_count") == 0)
 
     def read(self) -> DataFrame:
-        return self._trips.read().drop("part")
+        """Return the trips as of the last complete load."""
+        return self._store.read(_TRIPS).drop("month")
+
+
+def _related_reports(load: Load, arrived: DataFrame, versions: DataFrame) -> DataFrame:
+    """Find all stored reports of the trips that have arrived or that the versions' files held."""
+    _, held = load.look_up(_REPORTS, versions, ["source_file"])
+    trips = held.unionByName(arrived).select(*TRIP_KEY, "month").distinct()
+    _, reports = load.look_up(_REPORTS, trips, TRIP_KEY)
+    return reports
+
+
+def _decide_trips(reports: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each trip the least labels and the number of files among the given versions' reports."""
+    is_current = F.col("is_current")
+    trips = per_key(
+        _marked_current(reports, versions),
+        F.min(F.when(is_current, nulls_last(*LABELS))).alias("kept"),
+        F.count_distinct(F.when(is_current, F.col("source_file"))).alias("file_count"),
+        keys=[*TRIP_KEY, "month"],
+    )
+    return trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count", "month")
+
 
-    def _note_versions(self, deliveries: DataFrame) -> DataFrame:
-        """Add a load's file versions and their months to the list, and return the whole list."""
-        versions = with_month(deliveries).select(*_VERSION, "withdrawn", "part").distinct()
-        versions.write.mode("append").parquet(self._versions_path)
-        return deliveries.sparkSession.read.schema(versions.schema).parquet(self._versions_path)
+def _marked_current(reports: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add `is_current`: true for the reports of the given versions, and null for all others."""
+    marks = lookup_side(versions.withColumn("is_current", F.lit(True)))
+    return reports.join(marks, _VERSION, "left")
 
 
 def apply_file_replacements(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
@@ -82,16 +110,16 @@ def diff_trips(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
         .withColumn("is_old", F.lit(True))
         .unionByName(deliveries, allowMissingColumns=True)
     )
-    current = lookup_side(current_versions(rows).withColumn("is_new", F.lit(True)))
-
-    def kept(side: str) -> Column:
-        return F.min(F.when(F.col(f"is_{side}"), nulls_last(*LABELS))).alias(side)
-
-    trips = per_key(rows.join(current, _VERSION, "left"), kept("old"), kept("new"))
+    labels = nulls_last(*LABELS)
+    trips = per_key(
+        _marked_current(rows, current_versions(rows)),
+        F.min(F.when(F.col("is_old"), labels)).alias("old"),
+        F.min(F.when(F.col("is_current"), labels)).alias("new"),
+    )
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    labels = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in LABELS]
+    sides = [F.col(side)[name].alias(f"{side}_{name}") for side in _SIDES for name in LABELS]
     differing = trips.where(~F.col("old").eqNullSafe(F.col("new")))
-    return differing.select(*TRIP_KEY, change.alias("change"), *labels)
+    return differing.select(*TRIP_KEY, change.alias("change"), *sides)
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:

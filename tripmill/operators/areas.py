@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.sphere import Place
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, row_bytes
+from tripmill.operators.joins import broadcast_if_small, total_bytes
 
 # Tile sizes in degrees. Powers of two divide exactly, so a place on a box's edge finds its tile.
 _TILE_SIZES = (1 / 32, 1 / 2, 8.0, 128.0)
@@ -99,7 +99,7 @@ def join_tiles(rows: DataFrame, where: Place, tiled: DataFrame) -> DataFrame:
     nothing holds it. While the tiles are small enough to broadcast, the rows are not shuffled.
     """
     tiled, totals = materialize_with(
-        tiled, sizes=F.collect_set("tile_size"), size=F.sum(row_bytes(tiled))
+        tiled, sizes=F.collect_set("tile_size"), size=total_bytes(tiled)
     )
     x, y = where
     probes = rows.withColumn(
@@ -112,7 +112,7 @@ def join_tiles(rows: DataFrame, where: Place, tiled: DataFrame) -> DataFrame:
         x.between(F.col("west"), F.col("east")),
         y.between(F.col("south"), F.col("north")),
     ]
-    index = broadcast_if_small(tiled, totals["size"] or 0)
+    index = broadcast_if_small(tiled, totals["size"])
     return probes.join(index, holds, "left").drop("probe_size", *_TILE)
 
 

@@ -1,5 +1,6 @@
 """Ways to compute something once: a column per row, or a whole frame per job."""
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,9 +16,8 @@ def with_evaluated(frame: DataFrame, **columns: Column) -> DataFrame:
     a parsed point would run the regular expression ten times. Filters cannot pass a generator, and
     this one yields exactly one row.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return (
-        frame.withColumn("_evaluated", packed)
+        frame.withColumn("_evaluated", F.struct(*aliased(columns)))
         .drop(*columns)
         .select("*", F.inline(F.array("_evaluated")))
         .drop("_evaluated")
@@ -38,5 +38,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and compute aggregates over all its rows in the same pass."""
     observation = Observation()
-    observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed), observation.get
+    return materialize(frame.observe(observation, *aliased(totals))), observation.get
+
+
+def measure(frame: DataFrame, **totals: Column) -> dict[str, Any]:
+    """Compute aggregates over all rows of a frame."""
+    return frame.agg(*aliased(totals)).first().asDict()
+
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Name each column after its key."""
+    return [column.alias(name) for name, column in columns.items()]

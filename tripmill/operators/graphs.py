@@ -3,38 +3,44 @@
 Iterations are materialized, so plans stay short and a lost executor costs a few steps at most.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.evaluation import materialize, materialize_with
 from tripmill.operators.joins import broadcast_if_small, can_broadcast, lookup_side
 
+# With Arrow's default batch size, a task holds a million links at a time.
+_BATCHES_AT_ONCE = 100
 _BYTES_PER_NODE = 32
 _ITERATIONS_PER_PLAN = 5
 _DEAD_ENDS = 2**63 - 1
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Return each `node` that is linked to another with its `component`, named after one member.
+    """Return each `node` that has a link with its `component`, named after one member.
 
-    This is randomised contraction (Bögeholz et al., 2020). Nodes merge into their neighbour of least
-    hash, which shrinks any component by a constant factor, so even a long chain takes few steps.
+    This is randomised contraction (Bögeholz et al., 2020): nodes merge into the neighbour of least
+    hash, which shrinks any component by a constant factor. Each task follows the links that it has
+    at hand as far as they go, so most of a component merges in one step, and a node with very many
+    links never brings them together.
     """
+    node_type = links.schema["source"].dataType.simpleString()
+    schema = f"node {node_type}, leader {node_type}, leader_hash long"
+    links, totals = materialize_with(links.select("source", "target"), links=F.count("*"))
     steps = []
-    links = _both_ways(links.select("source", "target"))
-    while True:
-        links, totals = materialize_with(
-            links.where(F.col("source") != F.col("target")).distinct(), links=F.count("*")
-        )
-        if not totals["links"]:
-            break
-        nearest = F.least(*(_shuffled(end, len(steps)) for end in ("source", "target")))
-        pointers = materialize(
-            links.groupBy(F.col("source").alias("node")).agg(F.min(nearest)["node"].alias("leader"))
-        )
-        steps.append(lookup_side(_follow(pointers, pointers)))
-        links = _contract(links, steps[-1])
-    leaders = links.toDF("node", "leader")
+    while totals["links"]:
+        offers = links.mapInPandas(partial(_local_leaders, len(steps)), schema)
+        best = F.min_by("leader", "leader_hash").alias("leader")
+        steps.append(lookup_side(offers.groupBy("node").agg(best)))
+        remaining = _contract(links, steps[-1]).where(F.col("source") != F.col("target"))
+        links, totals = materialize_with(remaining.distinct(), links=F.count("*"))
+    leaders = steps.pop() if steps else links.toDF("node", "leader")
     for step in reversed(steps):
         leaders = _follow(step, leaders)
     return leaders.withColumnRenamed("leader", "component")
@@ -43,8 +49,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return each `node` with its PageRank `score`, following links in proportion to `weight`.
 
-    Nodes are numbers. Those without outgoing links spread their score evenly. To spare each iteration
-    a pass that adds those scores up, an extra node mirrors all that they receive and links to everyone.
+    Nodes are numbers. Those without outgoing links spread their score evenly. To spare each
+    iteration a pass that adds those scores up, an extra node mirrors all that they receive and
+    links to everyone.
     """
     links = materialize(links)
     ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
@@ -61,7 +68,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         "node", "target", F.col("weight") / F.col("outgoing") * damping, F.lit(0.0)
     )
     spread = nodes.select(dead_ends, "node", F.lit(damping / count), F.lit((1 - damping) / count))
-    mirrored = F.when(F.col("outgoing") > 0, F.array("target")).otherwise(F.array("target", dead_ends))
+    is_dead_end = F.col("outgoing") == 0
+    mirrored = F.when(is_dead_end, F.array("target", dead_ends)).otherwise(F.array("target"))
     moves = materialize(
         followed.union(spread)
         .toDF("node", "target", "share", "bonus")
@@ -86,10 +94,10 @@ def modular_communities(links: DataFrame, tolerance: float = 1e-4) -> DataFrame:
 
     Starting from single nodes, all communities at once look for the neighbour whose union with them
     gains the most modularity, and the lighter one joins the heavier. This repeats on the contracted
-    graph until the gains on offer add up to less than `tolerance`. Communities are always connected.
+    graph until the gains on offer add up to less than `tolerance`. Each community is connected.
     """
     links, totals = materialize_with(_summed(_both_ways(links)), weight=F.sum("weight"))
-    leaders = links.select(F.col("source").alias("node"), F.col("source").alias("leader")).distinct()
+    leaders = links.select("source", "source").toDF("node", "leader").distinct()
     while True:
         pointers, offer = materialize_with(
             _best_unions(links, totals["weight"] or 1), gain=F.zeroifnull(F.sum("gain"))
@@ -101,6 +109,22 @@ def modular_communities(links: DataFrame, tolerance: float = 1e-4) -> DataFrame:
         links = materialize(_summed(_contract(links, step)))
 
 
+def _local_leaders(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Point each node at the node of least hash that a bounded set of links connects it with."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        ends, nodes = pd.factorize(pd.concat(some).to_numpy().ravel())
+        hashes = pd.util.hash_array(pd.util.hash_array(nodes) + seed).view("int64")
+        by_hash = hashes.argsort()
+        ends = by_hash.argsort()[ends].reshape(-1, 2)
+        nodes, hashes, roots = nodes[by_hash], hashes[by_hash], np.arange(len(nodes))
+        while (ends[:, 0] != ends[:, 1]).any():
+            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pd.DataFrame({"node": nodes, "leader": nodes[roots], "leader_hash": hashes[roots]})
+
+
 def _best_unions(links: DataFrame, total_weight: int) -> DataFrame:
     """Point each node at its best neighbour if that one is heavier, and otherwise at itself."""
     degrees = lookup_side(links.groupBy("source").agg(F.sum("weight").alias("degree")))
@@ -125,9 +149,9 @@ def _join_those_that_stay(pointers: DataFrame) -> DataFrame:
     return reached.select("node", F.coalesce("root", "node").alias("leader"))
 
 
-def _shuffled(node: str, seed: int = 0) -> Column:
+def _shuffled(node: str) -> Column:
     """Order nodes in a repeatable way that has nothing to do with their place in the graph."""
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+    return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("node"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

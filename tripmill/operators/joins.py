@@ -6,40 +6,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmill.operators.evaluation import materialize_with
+from tripmill.operators.evaluation import materialize_with, measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def lookup_side(frame: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join with rows whose keys may be very uneven.
+def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
+    """Mark a frame for broadcast if it is within the limit; unless given, its size is measured.
 
-    The frame is materialized and measured. Within the limit it is broadcast, and hot keys on the
-    other side never meet in a task. Beyond it, both sides are shuffled straight into the join,
-    which is the shape in which adaptive execution can split the hot partitions.
+    With a broadcast, hot keys on the other side of a join never meet in a task. Without, both sides
+    are shuffled straight into the join, where adaptive execution can split the hot partitions.
     """
-    stored, totals = materialize_with(frame, size=F.sum(row_bytes(frame)))
-    return broadcast_if_small(stored, totals["size"] or 0)
+    if size_bytes is None:
+        size_bytes = measure(frame, size=total_bytes(frame))["size"]
+    return F.broadcast(frame) if can_broadcast(size_bytes) else frame
 
 
-def can_broadcast(size_bytes: int) -> bool:
-    return size_bytes <= BROADCAST_LIMIT_BYTES
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, for a frame that is too costly to compute more than once."""
+    stored, totals = materialize_with(frame, size=total_bytes(frame))
+    return broadcast_if_small(stored, totals["size"])
 
 
-def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a frame for broadcast if its measured size is within the limit."""
-    return F.broadcast(frame) if can_broadcast(size_bytes) else frame
+def can_broadcast(size_bytes: int) -> bool:
+    """Tell whether every executor can afford a copy of this much data."""
+    return size_bytes <= BROADCAST_LIMIT_BYTES
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """Estimate the uncompressed size of each row, erring on the large side."""
+def total_bytes(frame: DataFrame) -> Column:
+    """Return an aggregate of a frame's uncompressed size that errs on the large side."""
     size = F.lit(16 * len(frame.columns)).cast("long")
     for field in frame.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return size
+    return F.coalesce(F.sum(size), F.lit(0))
 
 
 def join_null_safe(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, row_bytes
+from tripmill.operators.joins import broadcast_if_small, total_bytes
 
 MAX_SORTED_VALUES = 50_000
 _BINS = 1024
@@ -38,9 +38,9 @@ def exact_medians(
     medians = []
     while True:
         ranges, totals = materialize_with(
-            ranges, wide=F.count_if(is_wide), size=F.sum(row_bytes(ranges))
+            ranges, wide=F.count_if(is_wide), size=total_bytes(ranges)
         )
-        inside = rows.join(broadcast_if_small(ranges, totals["size"] or 0), keys).where(
+        inside = rows.join(broadcast_if_small(ranges, totals["size"]), keys).where(
             F.col("value").between(F.col("low"), F.col("high"))
         )
         medians.append(ranges.where(~is_open).select(*keys, F.col("low").alias("median")))

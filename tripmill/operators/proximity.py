@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.sphere import EARTH_RADIUS_KM, distance_km, place, unit_vector
 from tripmill.functions.times import micros_between
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, lookup_side, row_bytes
+from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from tripmill.schema import ENDS
 
 CROWD = 256
@@ -103,7 +103,7 @@ def _choose_grid(homes: DataFrame, reach: Reach) -> tuple[list[float], DataFrame
         widths = reach.widths(*grid)
         sizes = homes.groupBy(_bucket(widths).alias("bucket")).count()
         crowded, totals = materialize_with(
-            sizes.where(F.col("count") > CROWD), rows=F.sum("count"), size=F.sum(row_bytes(sizes))
+            sizes.where(F.col("count") > CROWD), rows=F.sum("count"), size=total_bytes(sizes)
         )
         if not totals["rows"]:
             return widths, None

@@ -74,8 +74,7 @@ def with_points(frame: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     """Add the doubles `<end>_x` and `<end>_y`, both null where `<end>_coord` is no point."""
     numbers = {}
     for end in ends:
-        numbers[f"{end}_x"] = points.point_x(f"{end}_coord")
-        numbers[f"{end}_y"] = points.point_y(f"{end}_coord")
+        numbers[f"{end}_x"], numbers[f"{end}_y"] = points.point_numbers(f"{end}_coord")
     return with_evaluated(frame, **numbers)
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmill.operators.trips import YearBasis
 from tripmill.plans.etl import Published, write_curated
 from tripmill.plans.publishing import load_warehouse
-from tripmill.plans.staging import read_staged, sync_trip_files
+from tripmill.plans.staging import stage_trip_files
 from tripmill.schema import RECORD_COLUMNS
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.zones import list_files
@@ -47,28 +48,14 @@ def run_refresh(
     inspection after a failure. `notify` receives a progress message after each step.
     """
     staging = RunFolder(spark, settings.processing_zone, "run")
+    attempt = partial(_attempt, settings.retries)
 
-    def stage() -> None:
-        sync_trip_files(
-            spark, settings.landing_zone, staging.path, settings.columns, allow_none=False
-        )
-
-    def take_stock() -> None:
-        notify(_describe_zone(spark, settings.processing_zone, staging.name))
-
-    def curate() -> None:
-        records = read_staged(spark, staging.path, settings.columns).drop("source_file")
-        write_curated(records, settings.curated_zone, settings.year_basis)
-
-    def publish() -> Published:
-        return load_warehouse(spark, settings.curated_zone, settings.warehouse)
-
-    _attempt(stage, settings.retries)
+    staged = attempt(stage_trip_files, spark, settings.landing_zone, staging.path, settings.columns)
     notify(f"staged the trip files in {staging.path}")
-    _attempt(take_stock, settings.retries)
-    _attempt(curate, settings.retries)
+    notify(attempt(_describe_zone, spark, settings.processing_zone, staging.name))
+    attempt(write_curated, staged.drop("source_file"), settings.curated_zone, settings.year_basis)
     notify(f"replaced the curated datasets in {settings.curated_zone}")
-    tables = _attempt(publish, settings.retries)
+    tables = attempt(load_warehouse, spark, settings.curated_zone, settings.warehouse)
     notify(f"replaced the tables of {settings.warehouse.dataset}")
     staging.remove()
     notify("the refresh succeeded")
@@ -85,10 +72,10 @@ def _describe_zone(spark: SparkSession, zone: str, run_folder: str) -> str:
     return f"the processing zone holds {own} files of this run and {others} others, {size} bytes"
 
 
-def _attempt[Result](step: Callable[[], Result], retries: int) -> Result:
+def _attempt[Result](retries: int, step: Callable[..., Result], *arguments: object) -> Result:
     for _ in range(retries):
         try:
-            return step()
+            return step(*arguments)
         except Exception:
             log.exception("step %s failed and is tried again", step.__name__)
-    return step()
+    return step(*arguments)

@@ -1,7 +1,7 @@
 """Staging: a stable copy of the landed trip files that later steps can read while more files land.
 
-Records are staged as Parquet, one folder per landed file. Unlike a copy of the bytes, that spreads
-a huge file over many tasks and parses the CSV only once.
+Records are staged as Parquet, each with the name of its file. Unlike a copy of the bytes, that
+spreads a huge file over many tasks and parses the CSV only once.
 """
 
 from collections.abc import Sequence
@@ -11,24 +11,37 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.csv_text import TRIPS_FOLDER
 from tripmill.schema import RECORD_COLUMNS, quoted, text_schema
-from tripmill.sinks.datasets import replace_partitions
+from tripmill.sinks.datasets import replace_dataset, replace_partitions
 from tripmill.sources.csv_files import check_trip_files, read_trip_records
 
 
+def stage_trip_files(
+    spark: SparkSession, landing_zone: str, folder: str, columns: Sequence[str] = RECORD_COLUMNS
+) -> DataFrame:
+    """Stage exactly the trip files now in landing, for one run, and return their staged records.
+
+    A zone without trip files raises `FileNotFoundError` before anything is written.
+    """
+    check_trip_files(spark, landing_zone, columns)
+    records = read_trip_records(spark, landing_zone, columns)
+    return replace_dataset(records, f"{folder}/{TRIPS_FOLDER}")
+
+
 def sync_trip_files(
     spark: SparkSession,
     landing_zone: str,
     processing_zone: str,
     columns: Sequence[str] = RECORD_COLUMNS,
-    allow_none: bool = True,
 ) -> None:
     """Stage each landed trip file in place of its earlier copy; files that are only staged stay.
 
-    A file without records is staged as one placeholder row, which displaces its earlier records.
+    Each file has a folder of its own. A file without records is staged as one placeholder row,
+    which displaces its earlier records.
     """
-    files = check_trip_files(spark, landing_zone, columns, allow_none)
+    files = check_trip_files(spark, landing_zone, columns, allow_none=True)
     staged = files.where(~F.col("has_records")).select(
-        F.substring_index("file_path", "/", -1).alias("source_file"), F.lit(False).alias("is_record")
+        F.substring_index("file_path", "/", -1).alias("source_file"),
+        F.lit(False).alias("is_record"),
     )
     if not files.isEmpty():
         records = read_trip_records(spark, landing_zone, columns)
@@ -41,7 +54,7 @@ def sync_trip_files(
 def read_staged(
     spark: SparkSession, processing_zone: str, columns: Sequence[str] = RECORD_COLUMNS
 ) -> DataFrame:
-    """Return `source_file` and the fields of every staged record."""
+    """Return `source_file` and the fields of every record that was synced to a zone."""
     reader = spark.read.schema(f"{text_schema(columns)}, is_record boolean, source_file string")
     staged = reader.parquet(f"{processing_zone}/{TRIPS_FOLDER}")
     return staged.where("is_record").select("source_file", *map(quoted, columns))

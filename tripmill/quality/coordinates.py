@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmill.functions import points
 from tripmill.functions.sphere import Place, distance_km, place
 from tripmill.operators.evaluation import with_evaluated
-from tripmill.operators.joins import lookup_side
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.trips import distinct_trips, regional_trips, with_points
 from tripmill.schema import ENDS, TRIP_KEY
 from tripmill.sources.tables import read_reports, read_table
@@ -19,11 +19,12 @@ def audit_published_coordinates(reports: DataFrame) -> DataFrame:
     either look like numbers all the same (`false_point`) or not (`no_point`).
     """
     sides = [F.col(f"{end}_coord").alias(end) for end in ENDS]
+    x, y = points.point_numbers("text")
     first, second = points.published_pair("text")
     parsed = with_evaluated(
         distinct_trips(reports).unpivot("feed", sides, "side", "text"),
-        x=points.point_x("text"),
-        y=points.point_y("text"),
+        x=x,
+        y=y,
         first=points.as_number(first),
         second=points.as_number(second),
     )
@@ -52,19 +53,20 @@ def unswap_axes(reports: DataFrame, service_regions: DataFrame) -> DataFrame:
     x, y = place("origin")
     swapped = (
         with_points(regional_trips(reports), ["origin"])
-        .join(lookup_side(circles), "region")
+        .join(broadcast_if_small(circles), "region")
         .where(fits((y, x)) & ~fits((x, y)))
     )
-    return swapped.select(
+    return with_points(swapped, ["destination"]).select(
         *TRIP_KEY,
         "region",
         y.alias("origin_x"),
         x.alias("origin_y"),
-        points.point_y("destination_coord").alias("destination_x"),
-        points.point_x("destination_coord").alias("destination_y"),
+        F.col("destination_y").alias("destination_x"),
+        F.col("destination_x").alias("destination_y"),
     )
 
 
 def repair_swapped_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose latitude and longitude came in the wrong order, with corrected coordinates."""
-    return unswap_axes(read_reports(spark, data_dir), read_table(spark, data_dir, "service_regions"))
+    regions = read_table(spark, data_dir, "service_regions")
+    return unswap_axes(read_reports(spark, data_dir), regions)

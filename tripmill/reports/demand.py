@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import times
-from tripmill.operators.joins import lookup_side
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.series import fill_gaps, trips_per_day
 from tripmill.operators.trips import dated, regional_trips
 from tripmill.sources.tables import read_reports, read_table
@@ -18,7 +18,7 @@ def profile_local_hours(reports: DataFrame, service_regions: DataFrame) -> DataF
     local = F.from_utc_timestamp("timestamp", F.coalesce("time_zone", F.lit("UTC")))
     return (
         dated(regional_trips(reports))
-        .join(lookup_side(zones), "region", "left")
+        .join(broadcast_if_small(zones), "region", "left")
         .groupBy(
             "region",
             times.weekday(local).alias("weekday"),

@@ -1,137 +1,152 @@
-"""Parquet tables that are updated load by load, and that a stop cannot damage.
+"""Keyed Parquet tables that are updated load by load.
 
-They are split by an integer column `part` with a bounded number of values, such as months, so that a
-load opens only the parts that it concerns. Their schemas are given without that column.
+Late reports touch nearly every month on nearly every day, so overwriting the touched partitions
+would rewrite the whole history daily. Instead a load writes only its changed rows, into a folder of
+its own, and a reader takes each key's latest row.
+
+    <store>/<table>/000/month=202003/   a table in full
+    <store>/<table>/001/                the rows that the next load changed
+    <store>/_loads/000000000001         marks that load as complete, in all tables at once
 """
 
-import json
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators.dedup import per_key
+from tripmill.operators.dedup import deduplicate
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, join_null_safe, row_bytes
-from tripmill.sinks.datasets import replace_partitions
-from tripmill.sources.tables import no_rows, read_if_present
+from tripmill.operators.joins import broadcast_if_small, join_null_safe, total_bytes
+from tripmill.sinks.datasets import replace_dataset
+from tripmill.sources.tables import no_rows
 from tripmill.storage import Location
 
+# After this many loads the tables are written in full again, which bounds the folders to read.
+# Folder names come round after two such cycles, which bounds the space.
+LOADS_PER_CYCLE = 64
 
-@dataclass(frozen=True)
-class Changes:
-    """Materialized rows of a load, with the parts they fall in and their size."""
-
-    rows: DataFrame
-    parts: list[int]
-    size_bytes: int
-
-    def keys(self, names: Sequence[str]) -> DataFrame:
-        """Return key columns to join the stored rows with, broadcast if they are small."""
-        return broadcast_if_small(self.rows.select(*names), self.size_bytes)
-
-
-def gather_changes(rows: DataFrame) -> Changes:
-    stored, totals = materialize_with(
-        rows, parts=F.collect_set("part"), size=F.sum(row_bytes(rows))
-    )
-    return Changes(stored, list(totals["parts"]), totals["size"] or 0)
-
-
-def parts_of(rows: DataFrame) -> list[int]:
-    return rows.select("part").distinct().agg(F.collect_list("part")).first()[0]
-
-
-def by_part(rows: DataFrame) -> DataFrame:
-    """Arrange rows to be written as few files per part; large parts are still split over tasks."""
-    return rows.hint("rebalance", "part")
-
-
-def per_key_by_part(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate per key and arrange the result by part, in a single shuffle.
-
-    Nothing is combined before that shuffle, so the rows must have been rid of their copies. Each part
-    is spread over a third of the tasks, in case it has a third of the rows.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*keys), math.ceil(tasks / 3)))
-    arranged = sliced.repartition("part", "slice")
-    return per_key(arranged, *aggregates, keys=[*keys, "part", "slice"]).drop("slice")
+_MARKS = ("is_deleted", "age")
 
 
 @dataclass(frozen=True)
-class Ledger:
-    """A table that rows are only ever added to."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def read(self, parts: Collection[int]) -> DataFrame:
-        rows = read_if_present(self.spark, self.path, f"{self.schema}, part int")
-        return rows.where(F.col("part").isin(list(parts)))
-
-    def append(self, rows: DataFrame) -> None:
-        by_part(rows).write.mode("append").partitionBy("part").parquet(self.path)
+class Table:
+    """A table with one row per key, null being equal to null.
 
-
-@dataclass(frozen=True)
-class SnapshotTable:
-    """A table whose parts are replaced, often with rows computed from the old ones.
-
-    Overwriting a partition with rows merged from it loses its history if the application stops
-    while the files are being swapped. So each part has two folders. An update writes the spare one,
-    and then a small file names the current folder of every part. There is one writer at a time.
+    A large table is `monthly`: its last column is an integer `month` that follows from the key, and
+    a lookup opens only the months that it concerns.
     """
 
-    spark: SparkSession
-    path: str
+    name: str
     schema: str
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """Return the current rows with their `part`, opening only the given parts' files."""
-        _, slots = self._snapshot()
-        folders = [
-            f"{self.path}/part={part}/slot={slot}"
-            for part, slot in slots.items()
-            if parts is None or part in parts
-        ]
-        schema = f"{self.schema}, part int"
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(f"{schema}, slot int").option("basePath", self.path)
-        return reader.parquet(*folders).drop("slot")
-
-    def replace(self, parts: Collection[int], rows: DataFrame) -> None:
-        """Make `rows` the content of the given parts, all at once; parts without rows are emptied."""
-        if not parts:
-            return
-        version, slots = self._snapshot()
-        in_first_slot = [part for part, slot in slots.items() if slot == 0]
-        written = Observation()
-        placed = rows.observe(written, F.collect_set("part").alias("parts")).withColumn(
-            "slot", F.col("part").isin(in_first_slot).cast("int")
+    keys: Sequence[str]
+    monthly: bool = False
+
+
+class Store:
+    """Tables that change together. There is one writer at a time, and any number of readers."""
+
+    def __init__(self, spark: SparkSession, path: str, *tables: Table):
+        self._spark, self._path, self._tables = spark, path, tables
+
+    def read(self, table: Table) -> DataFrame:
+        """Return a table as of the last complete load; later loads do not alter the result."""
+        return self._next_load().read(table)
+
+    @contextmanager
+    def load(self) -> Iterator["Load"]:
+        """Update each table once. Nothing shows unless the block ends without an error."""
+        load = self._next_load()
+        if load.number and not load.number % LOADS_PER_CYCLE:
+            for table in self._tables:
+                load.upsert(table, load.read(table))
+            self._mark_complete(load)
+            load = self._next_load()
+        yield load
+        self._mark_complete(load)
+
+    def _next_load(self) -> "Load":
+        last = Location(self._spark, f"{self._path}/_loads").last_child("[0-9]*")
+        return Load(self._spark, self._path, int(last) + 1 if last else 0)
+
+    def _mark_complete(self, load: "Load") -> None:
+        if sorted(load.written) != sorted(table.name for table in self._tables):
+            raise ValueError(f"a load must write each table once, but wrote {load.written}")
+        Location(self._spark, f"{self._path}/_loads/{load.number:012}").make_empty_file()
+
+
+class Load:
+    """One update of a store. It reads the tables as they were before it."""
+
+    def __init__(self, spark: SparkSession, path: str, number: int):
+        self._spark, self._path = spark, path
+        self.number = number
+        self.written: list[str] = []
+
+    def read(self, table: Table) -> DataFrame:
+        """Return a whole table. If few rows of a large one have changed, it is not shuffled."""
+        full, changes = self._stored(table)
+        if changes is None:
+            return full
+        if not table.monthly:
+            return _latest(full.unionByName(changes, allowMissingColumns=True), table)
+        changed_keys = broadcast_if_small(changes.select(*table.keys))
+        unchanged = join_null_safe(full, changed_keys, table.keys, "left_anti")
+        return unchanged.unionByName(_latest(changes, table))
+
+    def look_up(
+        self, table: Table, rows: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Find what a monthly table holds for `rows`, by their `month` and some or all of its keys.
+
+        Returns the given rows, saved from being computed again, and the matching stored ones.
+        """
+        full, changes = self._stored(table)
+        if not self.number:
+            return rows, full
+        rows, totals = materialize_with(
+            rows, months=F.collect_set("month"), size=total_bytes(rows.select(*keys))
         )
-        replace_partitions(placed, self.path, ["part", "slot"])
-        slots = {part: slot for part, slot in slots.items() if part not in parts}
-        slots |= {part: int(part in in_first_slot) for part in written.get["parts"]}
-        Location(self.spark, f"{self.path}/_snapshots/{version + 1:012}.json").create_text(
-            json.dumps(slots, sort_keys=True)
+        stored = full if changes is None else full.unionByName(changes, allowMissingColumns=True)
+        found = join_null_safe(
+            stored.where(F.col("month").isin(list(totals["months"]))),
+            broadcast_if_small(rows.select(*keys), totals["size"]),
+            keys,
+            "left_semi",
         )
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
-        """Insert rows or replace those with the same keys, and return the parts they fall in."""
-        changes = gather_changes(rows)
-        untouched = join_null_safe(self.read(changes.parts), changes.keys(keys), keys, "left_anti")
-        self.replace(changes.parts, untouched.unionByName(by_part(changes.rows)))
-        return changes.parts
-
-    def _snapshot(self) -> tuple[int, dict[int, int]]:
-        """Return the latest version's number and the folder that each part has in it."""
-        name = Location(self.spark, f"{self.path}/_snapshots").last_child("*.json")
-        if name is None:
-            return 0, {}
-        slots = json.loads(Location(self.spark, f"{self.path}/_snapshots/{name}").read_text())
-        return int(name.removesuffix(".json")), {int(part): slot for part, slot in slots.items()}
+        return rows, found if changes is None else _latest(found, table)
+
+    def upsert(self, table: Table, rows: DataFrame, delete_if: Column | bool = False) -> DataFrame:
+        """Insert, replace or delete the rows' keys, and return the rows as written.
+
+        Columns beyond the table's schema are returned too, but no reader of the table sees them.
+        """
+        self.written.append(table.name)
+        marked = rows.withColumns({"is_deleted": F.lit(delete_if), "age": F.lit(-self.number)})
+        folders = []
+        if table.monthly and self.number % LOADS_PER_CYCLE:
+            # A folder per month would make tiny files; sorted rows let lookups skip just as much.
+            marked = marked.sortWithinPartitions("month")
+        elif table.monthly:
+            marked, folders = marked.hint("rebalance", "month"), ["month"]
+        return replace_dataset(marked, self._folder(table, self.number), folders).drop(*_MARKS)
+
+    def _stored(self, table: Table) -> tuple[DataFrame, DataFrame | None]:
+        """Return the table as last written in full, and the changes since, if there are any."""
+        if not self.number:
+            return no_rows(self._spark, table.schema), None
+        cycle = range((self.number - 1) // LOADS_PER_CYCLE * LOADS_PER_CYCLE, self.number)
+        first, *later = (self._folder(table, number) for number in cycle)
+        reader = self._spark.read.schema(f"{table.schema}, is_deleted boolean, age int")
+        full = reader.parquet(first).where("NOT is_deleted").drop(*_MARKS)
+        return full, reader.parquet(*later) if later else None
+
+    def _folder(self, table: Table, number: int) -> str:
+        return f"{self._path}/{table.name}/{number % (2 * LOADS_PER_CYCLE):03}"
+
+
+def _latest(rows: DataFrame, table: Table) -> DataFrame:
+    """Keep each key's youngest row, unless it deletes the key. Unmarked rows are the oldest."""
+    youngest = deduplicate(rows, table.keys, order_by=["age"])
+    return youngest.where("is_deleted IS NOT TRUE").drop(*_MARKS)

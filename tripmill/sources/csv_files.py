@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tripmill.functions import csv_text
 from tripmill.functions.csv_text import EXTERNAL_FOLDER, TRIPS_FOLDER, is_trip_file
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, row_bytes
+from tripmill.operators.joins import broadcast_if_small, total_bytes
 from tripmill.operators.lines import records_with_header
 from tripmill.schema import RECORD_COLUMNS, text_schema
 from tripmill.sources.zones import list_files, read_headers, read_lines
@@ -96,7 +96,7 @@ def read_by_name(spark: SparkSession, zone: str) -> tuple[DataFrame, DataFrame]:
     readable, hidden = F.col("status").isin(*_READABLE), path.rlike("/[_.]")
     headers, totals = materialize_with(
         headers,
-        size=F.sum(row_bytes(headers)),
+        size=total_bytes(headers),
         width=F.max(F.when(readable, F.size(names))),
         hidden=F.count_if(readable & hidden),
         rejected=F.count_if(~readable),
@@ -109,7 +109,7 @@ def read_by_name(spark: SparkSession, zone: str) -> tuple[DataFrame, DataFrame]:
     if totals["hidden"]:
         unlisted = records_with_header(read_lines(zone, files.where(hidden)))
         records = records.unionByName(unlisted.select(path, "fields"))
-    layouts = broadcast_if_small(headers.where(readable), totals["size"] or 0)
+    layouts = broadcast_if_small(headers.where(readable), totals["size"])
     return records.join(layouts, "file_path").select(path, *_fields_by_name()), rejected
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.times import MICROS_PER_SECOND, micros_between
 from tripmill.operators.evaluation import materialize, materialize_with
 from tripmill.operators.graphs import connected_components
-from tripmill.operators.joins import lookup_side
+from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from tripmill.operators.proximity import Reach, axes, grid_numbers, nearby_pairs
 from tripmill.operators.trips import placed_trips
 from tripmill.schema import TRIP_KEY
@@ -46,12 +46,12 @@ def cluster_near_duplicates(reports: DataFrame, metres: float = 50, seconds: int
     trips = materialize(placed_trips(reports).withColumn("node", clique))
     clusters = lookup_side(_connect_cliques(trips, metres, seconds))
 
-    members = _with_component(trips, clusters)
-    leads = members.groupBy("component").agg(
-        F.min(F.struct("timestamp", "key"))["key"].alias("lead"), F.count("*").alias("size")
-    )
+    earliest = F.min(F.struct("timestamp", "key"))["key"]
+    linked = trips.join(clusters, "node").groupBy("component")
+    leads = lookup_side(linked.agg(earliest.alias("lead"), F.count("*").alias("size")))
+    members = _with_component(trips, clusters).join(leads, "component", "left")
     lead = F.coalesce("lead", "key")
-    return members.join(lookup_side(leads.where(F.col("size") > 1)), "component", "left").select(
+    return members.select(
         "key.*",
         *(lead[name].alias(f"lead_{name}") for name in TRIP_KEY),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
@@ -69,35 +69,51 @@ def _forward_pairs(trips: DataFrame, metres: float, seconds: int) -> DataFrame:
     return pairs.where(F.struct("a.timestamp", "a.key") < F.struct("b.timestamp", "b.key"))
 
 
-def _with_component(trips: DataFrame, clusters: DataFrame) -> DataFrame:
-    return trips.join(clusters, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
 def _connect_cliques(trips: DataFrame, metres: float, seconds: int) -> DataFrame:
-    """Return the `component` of each clique (`node`) that is linked to another."""
+    """Return the `component` of each clique (`node`) that has a trip with a near duplicate."""
+    hashed = trips.withColumn("hash", F.xxhash64("node"))
+    crowds = hashed.groupBy("hash").count().where(F.col("count") > DELEGATES).drop("count")
+    crowds, totals = materialize_with(crowds, size=total_bytes(crowds))
+    if not totals["size"]:
+        return connected_components(_links(_forward_pairs(trips, metres, seconds)))
+
+    crowds = broadcast_if_small(crowds, totals["size"])
     seat = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("key"), "key"))
-    has_last_seat = F.col("seat") == DELEGATES
-    delegates, totals = materialize_with(
-        trips.withColumn("seat", seat).where(F.col("seat") <= DELEGATES),
-        full_cliques=F.count_if(has_last_seat),
-    )
-    links = _forward_pairs(delegates, metres, seconds).select("a.node", "b.node")
-    clusters = connected_components(links.toDF("source", "target"))
-    if not totals["full_cliques"]:
-        return clusters
+    seated = hashed.join(crowds, "hash", "left_semi").select(*trips.columns, seat.alias("seat"))
+    delegates = materialize(seated.where(F.col("seat") <= DELEGATES))
+    uncrowded = hashed.join(crowds, "hash", "left_anti").drop("hash")
+    pairs = _forward_pairs(uncrowded.unionByName(delegates.drop("seat")), metres, seconds)
+    clusters = lookup_side(connected_components(_links(pairs)))
+
+    scouts = delegates.where(F.col("seat") == 1)
+    missed = _links(_pairs_across_clusters(trips, scouts, clusters, metres, seconds))
+    return connected_components(missed.union(clusters))
+
 
-    # Whatever is near any member of a clique is within twice the reach of its last delegate.
-    clusters = lookup_side(clusters)
+def _pairs_across_clusters(
+    trips: DataFrame, scouts: DataFrame, clusters: DataFrame, metres: float, seconds: int
+) -> DataFrame:
+    """Pair the members of the scouts' cliques with their near duplicates in other clusters.
+
+    Whatever is near any member of a clique is within twice the reach of its scout.
+    """
     micros = seconds * MICROS_PER_SECOND
     outsiders = nearby_pairs(
-        _with_component(delegates.where(has_last_seat), clusters),
+        _with_component(scouts, clusters),
         _with_component(trips, clusters),
         Reach(2 * metres, -2 * micros, 2 * micros),
     ).where(F.col("a.component") != F.col("b.component"))
-    missed = (
+    return (
         trips.select("node", F.struct("*").alias("a"))
         .join(lookup_side(outsiders.select("a.node", "b")), "node")
         .where(Reach(metres, -micros, micros).holds())
-        .select("node", "b.node")
     )
-    return connected_components(missed.union(clusters).toDF("source", "target"))
+
+
+def _with_component(trips: DataFrame, clusters: DataFrame) -> DataFrame:
+    joined = trips.join(clusters, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a.node").alias("source"), F.col("b.node").alias("target"))

@@ -11,8 +11,7 @@ class Location:
     """A path or URI, resolved the way Spark's readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java = spark.sparkContext._jvm.org.apache
-        given = self._java.hadoop.fs.Path(path)
+        given = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._files = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 
@@ -27,34 +26,23 @@ class Location:
         return self._path.toUri().getPath()
 
     def exists(self) -> bool:
+        """Tell whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def make_empty_file(self) -> None:
+        """Create an empty file, which must not exist yet."""
+        if not self._files.createNewFile(self._path):
+            raise FileExistsError(self.uri)
+
     def last_child(self, pattern: str) -> str | None:
         """Return the greatest name in this folder that matches a glob pattern, if any does."""
-        matches = self._files.globStatus(self._java.hadoop.fs.Path(self._path, pattern))
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return self._java.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all; it must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self.uri)
-
 
 class RunFolder(Location):
     """A new, uniquely named folder. These are the only paths that the library ever removes."""
@@ -66,14 +54,16 @@ class RunFolder(Location):
         self.make_folder()
 
     def remove(self) -> None:
+        """Remove the folder with all that it holds."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._path)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Return a new folder that all executors can reach and that lasts until the application ends."""
+    """Return a new folder that all executors can reach; it lasts until the application ends."""
     folder = RunFolder(spark, _shared_root(spark), f"tripmill-{label}")
     folder.remove_at_exit()
     return folder.path

@@ -1,9 +1,9 @@
 """Bursts of pickups in one map cell, such as a crowd leaving a venue.
 
-Without a watermark, Spark's session windows emit all sessions in every batch and sort a busy cell in
-one task. So the stream only counts trips per cell and slot of time. A slot is as long as the allowed
-gap, so its trips are in one burst, and bursts are chains of slots. Those are stored by month; a batch
-rebuilds the months that it touched, and the reader joins the few bursts that cross into the next.
+Without a watermark, Spark's session windows emit all sessions in every batch and sort a busy cell
+in one task. So the stream only counts trips per cell and slot of time. A slot is as long as the
+allowed gap, so its trips are in one burst, and bursts are chains of slots. A batch chains anew each
+cell and month that it touched, and the reader joins the few bursts that cross into the next month.
 """
 
 from dataclasses import dataclass
@@ -15,12 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.functions import times
 from tripmill.operators.trips import dated, located
 from tripmill.schema import TRIP_KEY
-from tripmill.sinks.stores import SnapshotTable, by_part
+from tripmill.sinks.stores import Store, Table
 from tripmill.streaming.dedup import first_seen
 from tripmill.streaming.runner import StreamSettings, apply_updates
 
 _CELL = ("cell_x", "cell_y")
-_BURST_SCHEMA = "cell_x int, cell_y int, first_time timestamp, last_time timestamp, trips long"
+_CELL_MONTH = (*_CELL, "month")
+_SPAN_SCHEMA = "first_time timestamp, last_time timestamp, trips long"
+
+_SLOTS = Table(
+    "slots",
+    f"cell_x int, cell_y int, slot_number long, {_SPAN_SCHEMA}, month int",
+    [*_CELL_MONTH, "slot_number"],
+    monthly=True,
+)
+# A month has a fixed number of slots, so the list of a cell's bursts in it is bounded.
+_BURSTS = Table(
+    "bursts",
+    f"cell_x int, cell_y int, month int, bursts array<struct<{_SPAN_SCHEMA}>>",
+    _CELL_MONTH,
+)
 
 
 @dataclass(frozen=True)
@@ -48,32 +62,40 @@ def start_pickup_bursts(
         F.max("timestamp").alias("last_time"),
         F.count("*").alias("trips"),
     )
-    return apply_updates(slots, settings, lambda changed: _store(changed, settings.output, rule))
+    return apply_updates(
+        slots.withColumn("month", times.month_number(F.col("first_time"))),
+        settings,
+        lambda changed: _update(changed, settings.output, rule),
+    )
 
 
-def read_pickup_bursts(spark: SparkSession, output: str, rule: BurstRule = BurstRule()) -> DataFrame:
+def read_pickup_bursts(
+    spark: SparkSession, output: str, rule: BurstRule = BurstRule()
+) -> DataFrame:
     """Return the bursts so far; `rule` must be the one that the job runs with."""
-    pieces = _bursts_table(spark, output).read()
+    pieces = Store(spark, output, _SLOTS, _BURSTS).read(_BURSTS).select(*_CELL, F.inline("bursts"))
     return _chain(pieces, rule, *_CELL).where(F.col("trips") >= rule.min_trips)
 
 
-def _bursts_table(spark: SparkSession, output: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output}/bursts", _BURST_SCHEMA)
+def _update(changed: DataFrame, output: str, rule: BurstRule) -> None:
+    with Store(changed.sparkSession, output, _SLOTS, _BURSTS).load() as load:
+        changed = load.upsert(_SLOTS, changed)
+        _, stored = load.look_up(_SLOTS, changed.select(*_CELL_MONTH).distinct(), _CELL_MONTH)
+        slots = changed.unionByName(stored.join(changed, _SLOTS.keys, "left_anti"))
+        load.upsert(_BURSTS, _monthly_bursts(slots, rule))
 
 
-def _store(changed: DataFrame, output: str, rule: BurstRule) -> None:
-    spark = changed.sparkSession
-    slots = SnapshotTable(spark, f"{output}/slots", f"{_BURST_SCHEMA}, slot_number long")
-    months = slots.upsert(
-        changed.withColumn("part", times.month_number(F.col("first_time"))), [*_CELL, "slot_number"]
-    )
-    # A short chain at the edge of its month is kept, as it may go on in the neighbouring one.
+def _monthly_bursts(slots: DataFrame, rule: BurstRule) -> DataFrame:
+    """List each cell's bursts in a month, and the shorter chains that may go on beyond its ends."""
     gap = rule.gap_minutes * times.MICROS_PER_MINUTE
     month_before = times.month_number(F.timestamp_micros(F.unix_micros("first_time") - gap))
     month_after = times.month_number(F.timestamp_micros(F.unix_micros("last_time") + gap))
-    chains = _chain(slots.read(months), rule, *_CELL, "part")
-    kept = chains.where((F.col("trips") >= rule.min_trips) | (month_before != month_after))
-    _bursts_table(spark, output).replace(months, by_part(kept))
+    return (
+        _chain(slots, rule, *_CELL_MONTH)
+        .where((F.col("trips") >= rule.min_trips) | (month_before != month_after))
+        .groupBy(*_CELL_MONTH)
+        .agg(F.collect_list(F.struct("first_time", "last_time", "trips")).alias("bursts"))
+    )
 
 
 def _chain(spans: DataFrame, rule: BurstRule, *keys: str) -> DataFrame:

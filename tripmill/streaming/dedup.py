@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on one row for each key that the stream has never had before.
 
-    On a stream, `dropDuplicates` shuffles every copy to the task that keeps its key. So each task first
-    drops the copies among the rows that it has at hand.
+    On a stream, `dropDuplicates` shuffles every copy to the task that keeps its key. So each task
+    first drops the copies among the rows that it has at hand.
     """
     thinned = stream.mapInArrow(partial(_drop_local_copies, list(keys)), stream.schema)
     return thinned.dropDuplicates(list(keys))

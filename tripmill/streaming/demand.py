@@ -4,27 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.functions.times import month_number
 from tripmill.incremental.counts import WeeklyCounts
 from tripmill.operators.trips import dated
 from tripmill.schema import REQUIRED_COLUMNS
-from tripmill.sinks.stores import SnapshotTable
+from tripmill.sinks.stores import Store, Table
 from tripmill.streaming.dedup import first_seen
-from tripmill.streaming.runner import StreamSettings, apply_updates
+from tripmill.streaming.runner import StreamSettings, apply_updates, upsert_into_table
+
+_WINDOWS = Table(
+    "windows",
+    "region string, window_start timestamp, window_end timestamp, trips long",
+    ["region", "window_start"],
+)
 
 
 def start_weekly_counts(reports: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Keep the published weekly summary equal to a recount of all reports so far.
 
-    A later report can move a counted trip to another region, and a streaming aggregate cannot take a
-    count back. So each batch is one load of `WeeklyCounts`, whose ledger is the job's state.
+    A later report can move a counted trip to another region, and a streaming aggregate cannot take
+    a count back. So each batch is one load of `WeeklyCounts`, whose tables are the job's state.
     """
-    return apply_updates(
-        reports, settings, lambda batch: WeeklyCounts(batch.sparkSession, settings.output).add(batch)
-    )
+
+    def add(batch: DataFrame) -> None:
+        WeeklyCounts(batch.sparkSession, settings.output).add(batch)
+
+    return apply_updates(reports, settings, add)
 
 
 def read_weekly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Return the weekly summary as of the last complete batch."""
     return WeeklyCounts(spark, output).read()
 
 
@@ -45,20 +53,11 @@ def start_sliding_demand(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "trips",
-            month_number(F.col("window.start")).alias("part"),
         )
     )
-
-    def store(changed: DataFrame) -> None:
-        _demand_table(changed.sparkSession, settings.output).upsert(changed, ["region", "window_start"])
-
-    return apply_updates(windows, settings, store)
+    return upsert_into_table(windows, settings, _WINDOWS)
 
 
 def read_sliding_demand(spark: SparkSession, output: str) -> DataFrame:
-    return _demand_table(spark, output).read().drop("part")
-
-
-def _demand_table(spark: SparkSession, output: str) -> SnapshotTable:
-    schema = "region string, window_start timestamp, window_end timestamp, trips long"
-    return SnapshotTable(spark, output, schema)
+    """Return the count of every region and window as of the last complete batch."""
+    return Store(spark, output, _WINDOWS).read(_WINDOWS)

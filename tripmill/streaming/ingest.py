@@ -9,13 +9,18 @@ from tripmill.functions.points import is_position
 from tripmill.functions.sphere import place
 from tripmill.operators.trips import with_points, with_time, with_week
 from tripmill.schema import RECORD_COLUMNS, RECORD_SCHEMA, REPORT_SCHEMA, TRIP_KEY
-from tripmill.sinks.stores import SnapshotTable
+from tripmill.sinks.stores import Store, Table
 from tripmill.sources.csv_files import read_trip_records
 from tripmill.sources.tables import read_if_present
 from tripmill.streaming.dedup import first_seen
-from tripmill.streaming.runner import StreamSettings, append_to_dataset, apply_updates
+from tripmill.streaming.runner import StreamSettings, append_to_dataset, upsert_into_table
 
-_STATUS_PARTS = 16
+_STATUS = Table(
+    "status",
+    "source_file string, row_count long, no_region_rows long, no_time_rows long, "
+    "no_position_rows long, latest_time timestamp, last_landed_at timestamp",
+    ["source_file"],
+)
 
 
 def start_landing_ingest(
@@ -26,6 +31,7 @@ def start_landing_ingest(
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """Return the records ingested so far, each with its `source_file`."""
     return read_if_present(spark, output, f"source_file string, {RECORD_SCHEMA}")
 
 
@@ -36,6 +42,7 @@ def start_first_reports(reports: DataFrame, settings: StreamSettings) -> Streami
 
 
 def read_first_reports(spark: SparkSession, output: str) -> DataFrame:
+    """Return the trips appended so far."""
     schema = f"{RECORD_SCHEMA}, timestamp timestamp, week_year int, year int"
     return read_if_present(spark, output, schema)
 
@@ -45,8 +52,8 @@ def start_late_routing(
 ) -> StreamingQuery:
     """Send each report to the folder `arrival=on_time`, `arrival=late` or `arrival=undated`.
 
-    A week closes `open_days` after its Monday begins. Only a report's own time and `landed_at` decide,
-    so a replay routes it the same way. One sink commits all three folders together.
+    A week closes `open_days` after its Monday begins. Only a report's own time and `landed_at`
+    decide, so a replay routes it the same way. One sink commits all three folders together.
     """
     week = times.week_start(times.if_sound(F.col("timestamp")))
     overdue = F.datediff(times.utc_date("landed_at"), week) - open_days
@@ -58,6 +65,7 @@ def start_late_routing(
 
 
 def read_routed(spark: SparkSession, output: str, arrival: str) -> DataFrame:
+    """Return one of the outputs `on_time`, `late` and `undated`."""
     schema = f"{REPORT_SCHEMA}, week_start date, days_late int, arrival string"
     return read_if_present(spark, output, schema).where(F.col("arrival") == arrival).drop("arrival")
 
@@ -65,7 +73,8 @@ def read_routed(spark: SparkSession, output: str, arrival: str) -> DataFrame:
 def start_ingest_status(reports: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Keep a row per delivered file with its counts of reports and of gaps in them."""
     has_ends = is_position(*place("origin")) & is_position(*place("destination"))
-    files = with_points(with_time(reports)).groupBy("source_file").agg(
+    files = with_points(with_time(reports)).groupBy("source_file")
+    status = files.agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("region")).alias("no_region_rows"),
         F.count_if(F.isnull("timestamp")).alias("no_time_rows"),
@@ -73,21 +82,9 @@ def start_ingest_status(reports: DataFrame, settings: StreamSettings) -> Streami
         F.max(times.if_sound(F.col("timestamp"))).alias("latest_time"),
         F.max("landed_at").alias("last_landed_at"),
     )
-
-    def store(changed: DataFrame) -> None:
-        rows = changed.withColumn("part", F.pmod(F.hash("source_file"), _STATUS_PARTS))
-        _status_table(changed.sparkSession, settings.output).upsert(rows, ["source_file"])
-
-    return apply_updates(files, settings, store)
+    return upsert_into_table(status, settings, _STATUS)
 
 
 def read_ingest_status(spark: SparkSession, output: str) -> DataFrame:
-    return _status_table(spark, output).read().drop("part")
-
-
-def _status_table(spark: SparkSession, output: str) -> SnapshotTable:
-    schema = (
-        "source_file string, row_count long, no_region_rows long, no_time_rows long, "
-        "no_position_rows long, latest_time timestamp, last_landed_at timestamp"
-    )
-    return SnapshotTable(spark, output, schema)
+    """Return the status rows as of the last complete batch."""
+    return Store(spark, output, _STATUS).read(_STATUS)

@@ -1,4 +1,4 @@
-"""The source and the two kinds of sink that the streaming jobs share.
+"""The source and the sinks that the streaming jobs share.
 
 Reports land months late and some clocks are decades off, so no job uses a watermark: it would drop
 the first and be thrown forward by the second. State therefore grows with history, and is kept in
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.schema import REPORT_SCHEMA
+from tripmill.sinks.stores import Store, Table
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -50,15 +52,27 @@ def append_to_dataset(
     return _start(rows.sparkSession, writer.partitionBy(*partition_by), settings)
 
 
+def upsert_into_table(rows: DataFrame, settings: StreamSettings, table: Table) -> StreamingQuery:
+    """Keep a stored table equal to a streaming aggregate; each batch writes only what changed."""
+
+    def upsert(changed: DataFrame) -> None:
+        with Store(changed.sparkSession, settings.output, table).load() as load:
+            load.upsert(table, changed)
+
+    return apply_updates(rows, settings, upsert)
+
+
 def apply_updates(
-    rows: DataFrame, settings: StreamSettings, apply: Callable[[DataFrame], object]
+    rows: DataFrame, settings: StreamSettings, apply: Callable[[DataFrame], None]
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows to `apply`, which must bear being repeated."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     return _start(rows.sparkSession, writer, settings)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     # A query copies the session's settings as it starts, so the defaults can be taken back at once.
     unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
