@@ -8,7 +8,7 @@ import pytest
 
 from tests.samples import HEADER, csv_file, record, write_files
 from tripmill.plans import refresh
-from tripmill.plans.etl import SUMMARY, TRIPS, dataset_path, run_etl
+from tripmill.plans.etl import SUMMARY, TRIPS, dataset_path, run_etl, write_curated
 from tripmill.plans.publishing import load_warehouse
 from tripmill.plans.refresh import RefreshSettings, run_refresh
 from tripmill.plans.staging import read_staged, sync_trip_files
@@ -176,13 +176,16 @@ def test_refresh_after_a_stop_leaves_no_trace_of_it(spark, settings, monkeypatch
 
 def test_refresh_gets_over_one_failure_of_a_step(spark, settings, monkeypatch):
     land(Path(settings.landing_zone), a=csv_file(record("a")))
+    failures = [OSError("the storage is away")]
 
-    def fail_once(*_):
-        monkeypatch.undo()
-        raise OSError("the storage is away")
+    def fail_once(*arguments):
+        if failures:
+            raise failures.pop()
+        return write_curated(*arguments)
 
     monkeypatch.setattr(refresh, "write_curated", fail_once)
     assert feeds(run_refresh(spark, settings).trips) == ["a"]
+    assert not failures
 
 
 @pytest.mark.parametrize("zones", [("", "b", "c"), ("a", "a/", "c")])

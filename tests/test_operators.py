@@ -39,6 +39,12 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     assert groups_of(graphs.connected_components(frame)) == brute_force.components(links)
 
 
+def test_page_rank_without_a_dead_end(spark):
+    links = [(-1, 2), (2, 3), (3, -1), (3, 2), (4, 3)]
+    scores = dict(graphs.page_rank(weighted(spark, links), iterations=3).collect())
+    assert scores == pytest.approx(brute_force.page_rank(links, 3), rel=1e-12)
+
+
 @pytest.mark.usefixtures("either_join")
 def test_page_rank_with_loops_dead_ends_and_unreached_nodes(spark):
     links = [(1, 2), (1, 2), (1, 3), (2, 2), (2, 4), (3, 1), (5, 1)]

@@ -49,9 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return each `node` with its PageRank `score`, following links in proportion to `weight`.
 
-    Nodes are numbers. Those without outgoing links spread their score evenly. To spare each
-    iteration a pass that adds those scores up, an extra node mirrors all that they receive and
-    links to everyone.
+    Nodes are numbers. Those without outgoing links spread their score evenly.
     """
     links = materialize(links)
     ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
@@ -61,32 +59,18 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     count = max(totals["nodes"], 1)
     size = count * _BYTES_PER_NODE
-    node_table = broadcast_if_small(nodes, size)
+    moves = materialize(_score_moves(links, nodes, count, damping))
 
-    dead_ends = F.lit(_DEAD_ENDS)
-    followed = links.join(node_table, F.col("source") == F.col("node")).select(
-        "node", "target", F.col("weight") / F.col("outgoing") * damping, F.lit(0.0)
-    )
-    spread = nodes.select(dead_ends, "node", F.lit(damping / count), F.lit((1 - damping) / count))
-    is_dead_end = F.col("outgoing") == 0
-    mirrored = F.when(is_dead_end, F.array("target", dead_ends)).otherwise(F.array("target"))
-    moves = materialize(
-        followed.union(spread)
-        .toDF("node", "target", "share", "bonus")
-        .join(node_table.withColumnRenamed("node", "target"), "target")
-        .select("node", F.explode(mirrored).alias("target"), "share", "bonus")
-    )
-
-    def gathered(rows: DataFrame, amount: Column) -> DataFrame:
-        return rows.groupBy(F.col("target").alias("node")).agg(F.sum(amount).alias("score"))
+    def gathered(rows: DataFrame, score: Column) -> DataFrame:
+        received = F.sum(score * F.col("share") + F.col("bonus"))
+        return rows.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
 
-    scores = gathered(moves.where(F.col("node") == dead_ends), F.lit(1 / count))
+    scores = gathered(moves.where(F.col("node") == _DEAD_ENDS), F.lit(1.0))
     for done in range(1, iterations + 1):
-        passed = moves.join(broadcast_if_small(scores, size), "node")
-        scores = gathered(passed, F.col("score") * F.col("share") + F.col("bonus"))
+        scores = gathered(moves.join(broadcast_if_small(scores, size), "node"), F.col("score"))
         if done % _ITERATIONS_PER_PLAN == 0 or not can_broadcast(size):
             scores = materialize(scores)
-    return scores.where(F.col("node") != dead_ends)
+    return scores.where(F.col("node") != _DEAD_ENDS)
 
 
 def modular_communities(links: DataFrame, tolerance: float = 1e-4) -> DataFrame:
@@ -125,6 +109,29 @@ def _local_leaders(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
         yield pd.DataFrame({"node": nodes, "leader": nodes[roots], "leader_hash": hashes[roots]})
 
 
+def _score_moves(links: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
+    """Return what a `target` gets in an iteration: a `share` of a `node`'s score, and a `bonus`.
+
+    To spare each iteration a pass that adds up the scores of the dead ends, an extra node mirrors
+    all that they receive and links to everyone. An empty move to itself keeps that node in play
+    where there is no dead end.
+    """
+    extra = F.lit(_DEAD_ENDS)
+    known = broadcast_if_small(nodes, count * _BYTES_PER_NODE)
+    followed = links.join(known, F.col("source") == F.col("node")).select(
+        "node", "target", F.col("weight") / F.col("outgoing") * damping, F.lit(0.0)
+    )
+    spread = nodes.select(extra, "node", F.lit(damping / count), F.lit((1 - damping) / count))
+    mirrored = F.when(F.col("outgoing") == 0, F.array("target", extra)).otherwise(F.array("target"))
+    return (
+        followed.union(spread)
+        .toDF("node", "target", "share", "bonus")
+        .join(known.withColumnRenamed("node", "target"), "target")
+        .select("node", F.explode(mirrored).alias("target"), "share", "bonus")
+        .union(links.sparkSession.range(1).select(extra, extra, F.lit(0.0), F.lit(0.0)))
+    )
+
+
 def _best_unions(links: DataFrame, total_weight: int) -> DataFrame:
     """Point each node at its best neighbour if that one is heavier, and otherwise at itself."""
     degrees = lookup_side(links.groupBy("source").agg(F.sum("weight").alias("degree")))
