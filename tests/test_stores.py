@@ -53,8 +53,7 @@ def test_a_lookup_sees_changes_and_opens_no_other_month(spark, store, upsert, tm
     asked = spark.createDataFrame([(key, 0, 1) for key in ("a", "b", None, "new")], SCHEMA)
 
     with store.load() as load:
-        asked, found = load.look_up(LARGE, asked, ["key"])
-        assert values(found) == [2, 6]
+        assert values(load.look_up(LARGE, asked, ["key"])) == [2, 6]
         load.upsert(SMALL, load.upsert(LARGE, asked))
 
 

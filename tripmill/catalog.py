@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.incremental import backfill, counts, merge, replacements
-from tripmill.models import centres, classifier, destinations, forecast, outliers
+from tripmill.models import centres, classifier, destinations, forecast, nowcast, outliers
 from tripmill.plans import curation, etl, inspection, publishing
 from tripmill.quality import coordinates, duplicates, feeds, files, regions, values
 from tripmill.reports import dashboard, demand, distances, weekly
 from tripmill.sketches import distinct, frequent, membership, quantiles, sampling
-from tripmill.spatial import flows, near_duplicates, pickups, returns, routes
+from tripmill.spatial import flows, near_duplicates, pickups, returns, routes, sharing
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,12 +55,15 @@ _ALL: tuple[Job, ...] = (
     coordinates.repair_swapped_axes,
     regions.region_label_cleanup,
     regions.fill_missing_regions,
+    regions.mislabelled_trips,
     duplicates.duplicate_trip_audit,
     duplicates.weekly_count_bounds,
+    duplicates.file_contributions,
     feeds.delivery_lateness,
     feeds.feed_outages,
     feeds.feed_overlap,
     feeds.feed_region_coverage,
+    feeds.feed_quality_drift,
     weekly.weekly_average_by_region,
     weekly.weekly_average_by_box,
     weekly.weekly_trend,
@@ -83,6 +86,7 @@ _ALL: tuple[Job, ...] = (
     near_duplicates.near_duplicate_pairs,
     near_duplicates.near_duplicate_clusters,
     returns.return_trips,
+    sharing.shareable_flows,
     distinct.approx_distinct_trips,
     quantiles.approx_length_quantiles,
     frequent.approx_frequent_origins,
@@ -90,6 +94,7 @@ _ALL: tuple[Job, ...] = (
     sampling.region_trip_sample,
     classifier.region_classifier,
     forecast.weekly_demand_forecast,
+    nowcast.weekly_count_nowcast,
     destinations.destination_prediction,
     centres.pickup_centres,
     outliers.unusual_trip_scores,

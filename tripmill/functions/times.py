@@ -14,21 +14,19 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 FIRST_SOUND_TIME = datetime(2000, 1, 1, tzinfo=UTC)
 LAST_SOUND_TIME = datetime(2029, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
 
-_WHITE_SPACE = " \t\n\v\f\r"
-
 # These only tell the two kinds of time apart; Spark's casts check the fields.
-_WITHOUT_ZONE = r"^\d{4}(?:-[-\d]++(?:[ T][\d:.]++)?)?\z"
-_WITH_ZONE = r"^\d{4}-\d++-\d++[ T]\d++:\d++:[\d.]++."
+_WITHOUT_ZONE = r"^\s*+\d{4}(?:-[-0-9]++(?:[ T][0-9:.]++)?)?\s*+\z"
+_WITH_ZONE = r"^\s*+\d{4}-\d++-\d++[ T]\d++:\d++:[0-9.]++\s*+\S"
 
 
 def trip_time(text: Column | str) -> Column:
     """Parse ISO-like text, in UTC unless it names a zone; anything unreadable gives null."""
-    bare = F.btrim(text, F.lit(_WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
     # A direct cast would read the clock in the session's zone, in which some hours never happen.
-    since_1970 = bare.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    in_utc = F.timestamp_seconds(since_1970.cast("decimal(18, 6)"))
-    return F.when(bare.rlike(_WITHOUT_ZONE), in_utc).when(
-        bare.rlike(_WITH_ZONE), bare.try_cast("timestamp_ltz")
+    since_1970 = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    micros = F.call_function("div", since_1970, F.expr("INTERVAL 1 MICROSECOND"))
+    return F.when(text.rlike(_WITHOUT_ZONE), F.timestamp_micros(micros)).when(
+        text.rlike(_WITH_ZONE), text.try_cast("timestamp_ltz")
     )
 
 

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import times
 from tripmill.incremental.deliveries import reported
-from tripmill.operators.trips import curate, with_time
-from tripmill.schema import RECORD_COLUMNS, SUMMARY_KEY
+from tripmill.operators.trips import (
+    distinct_trips,
+    with_published_coordinates,
+    with_time,
+    with_week,
+)
+from tripmill.schema import SUMMARY_KEY
 from tripmill.sinks.datasets import replace_dataset, replace_partitions
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import Location, work_folder
@@ -55,7 +60,9 @@ def backfill(reports: DataFrame, path: str, weeks: WeekRange) -> None:
 
 
 def _weekly_trips(reports: DataFrame) -> DataFrame:
-    return curate(reports.select(*RECORD_COLUMNS)).hint("rebalance", *_FOLDERS)
+    """Curate the reports, with each week's trips together so that its folder gets few files."""
+    by_week = with_week(distinct_trips(reports)).hint("rebalance", *_FOLDERS)
+    return with_published_coordinates(by_week)
 
 
 def backfill_weeks(

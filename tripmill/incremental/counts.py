@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.incremental.deliveries import reported, split_by_arrival, with_month
+from tripmill.operators.dedup import per_key
 from tripmill.operators.joins import join_null_safe
-from tripmill.operators.trips import trip_regions, with_week
 from tripmill.schema import REQUIRED_COLUMNS, SUMMARY_KEY, TRIP_KEY, text_schema
 from tripmill.sinks.stores import Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
@@ -28,10 +28,10 @@ class WeeklyCounts:
 
     def add(self, reports: DataFrame) -> None:
         """Update the groups whose counts the reports change, and remove those they empty."""
-        trips = with_month(with_week(trip_regions(reports))).drop("timestamp")
         with self._store.load() as load:
-            trips, counted = load.look_up(_COUNTED, trips, TRIP_KEY)
-            moves = load.upsert(_COUNTED, _new_or_moved(trips, counted))
+            counted = load.look_up(_COUNTED, with_month(reports), TRIP_KEY)
+            moves = with_month(_new_or_moved(reports, counted)).drop("timestamp")
+            moves = load.upsert(_COUNTED, moves)
             revised = _revised_groups(load.read(_SUMMARY), moves)
             load.upsert(_SUMMARY, revised, delete_if=F.col("trips") == 0)
 
@@ -41,19 +41,26 @@ class WeeklyCounts:
         return self._store.read(_SUMMARY).select(*SUMMARY_KEY, count.alias("count_region"))
 
 
-def _new_or_moved(trips: DataFrame, counted: DataFrame) -> DataFrame:
-    """Keep the trips that need counting; `old` holds the region they leave, or is null if new."""
-    old = counted.select(*TRIP_KEY, F.struct("region").alias("old"))
-    stays = F.least("region", "old.region").eqNullSafe(F.col("old.region"))
-    return join_null_safe(trips, old, TRIP_KEY, "left").where(F.isnull("old") | ~stays)
+def _new_or_moved(reports: DataFrame, counted: DataFrame) -> DataFrame:
+    """Return the trips that need counting; one that `was_counted` leaves its `old_region`."""
+    claims = reports.select(*REQUIRED_COLUMNS, F.lit(False).alias("is_stored")).union(
+        counted.select(*REQUIRED_COLUMNS, F.lit(True))
+    )
+    trips = per_key(
+        claims,
+        F.min("region").alias("region"),
+        F.min(F.when(F.col("is_stored"), F.col("region"))).alias("old_region"),
+        F.bool_or("is_stored").alias("was_counted"),
+    )
+    return trips.where(~F.col("was_counted") | ~F.equal_null("region", "old_region"))
 
 
 def _revised_groups(summary: DataFrame, moves: DataFrame) -> DataFrame:
     def entry(region: str, change: Column) -> Column:
         return F.struct(F.col(region).alias("region"), change.alias("change"))
 
-    was_counted = F.isnotnull("old").cast("int")
-    entries = F.array(entry("region", F.lit(1)), entry("old.region", -was_counted))
+    left = -F.col("was_counted").cast("int")
+    entries = F.array(entry("region", F.lit(1)), entry("old_region", left))
     return (
         moves.select(F.inline(entries), "year", "week_year")
         .unionByName(summary, allowMissingColumns=True)

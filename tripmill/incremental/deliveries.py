@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import month_number
+from tripmill.operators.trips import with_week
 
 
 def reported(deliveries: DataFrame) -> DataFrame:
@@ -17,11 +18,11 @@ def as_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def with_month(rows: DataFrame) -> DataFrame:
-    """Add the `month` that a row is stored under, from its `timestamp`.
+    """Add the published calendar columns and the `month` that a row is stored under.
 
     A trip's time is part of its key, so all its reports have the same month.
     """
-    return rows.withColumn("month", month_number(F.col("timestamp")))
+    return with_week(rows).withColumn("month", month_number(F.col("timestamp")))
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tripmill.functions.keys import nulls_last
 from tripmill.incremental.deliveries import reported, split_by_arrival, with_month
 from tripmill.operators.dedup import per_key
-from tripmill.operators.joins import join_null_safe
-from tripmill.operators.trips import with_week
-from tripmill.schema import LABELS, RECORD_SCHEMA, TRIP_KEY
+from tripmill.schema import LABELS, RECORD_COLUMNS, RECORD_SCHEMA, TRIP_KEY
 from tripmill.sinks.stores import Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
+_LANDINGS = ("first_landed_at", "last_landed_at")
 _TRIPS = Table(
     "trips",
     f"{RECORD_SCHEMA}, timestamp timestamp, week_year int, year int, "
@@ -34,33 +33,24 @@ class MergedTrips:
 
     def merge(self, reports: DataFrame) -> None:
         """Insert new trips, and give known ones their least labels and widest landing times."""
-        arrived = per_key(
-            reports,
-            F.min(nulls_last(*LABELS)).alias("labels"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
+        arrived = reports.select(*RECORD_COLUMNS, *map(F.col("landed_at").alias, _LANDINGS))
         with self._store.load() as load:
-            arrived, known = load.look_up(_TRIPS, with_month(with_week(arrived)), TRIP_KEY)
-            load.upsert(_TRIPS, _merged(arrived, known))
+            known = load.look_up(_TRIPS, with_month(arrived), TRIP_KEY)
+            load.upsert(_TRIPS, with_month(_merged(arrived.union(known.select(arrived.columns)))))
 
     def read(self) -> DataFrame:
         """Return the trips as of the last complete load."""
         return self._store.read(_TRIPS).drop("month")
 
 
-def _merged(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    before = F.struct(nulls_last(*LABELS).alias("labels"), "first_landed_at", "last_landed_at")
-    both = join_null_safe(arrived, known.select(*TRIP_KEY, before.alias("old")), TRIP_KEY, "left")
-    labels = F.least("labels", "old.labels")
-    return both.withColumns(
-        {
-            "region": labels["region"],
-            "feed": labels["feed"],
-            "first_landed_at": F.least("first_landed_at", "old.first_landed_at"),
-            "last_landed_at": F.greatest("last_landed_at", "old.last_landed_at"),
-        }
-    ).drop("labels", "old")
+def _merged(rows: DataFrame) -> DataFrame:
+    trips = per_key(
+        rows,
+        F.min(nulls_last(*LABELS)).alias("kept"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+    )
+    return trips.select("kept.region", *TRIP_KEY, "kept.feed", *_LANDINGS)
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

@@ -11,9 +11,9 @@ from tripmill.incremental.deliveries import (
     split_by_arrival,
     with_month,
 )
-from tripmill.operators.dedup import per_key
+from tripmill.operators.dedup import deduplicate, per_key
+from tripmill.operators.evaluation import materialize
 from tripmill.operators.joins import lookup_side
-from tripmill.operators.trips import with_time
 from tripmill.schema import LABELS, RECORD_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, TRIP_KEY
 from tripmill.sinks.stores import Load, Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
@@ -22,7 +22,7 @@ from tripmill.storage import work_folder
 _VERSION = ["source_file", "landed_at"]
 _SIDES = ("old", "new")
 
-_REPORTS = Table("reports", f"{REPORT_SCHEMA}, month int", REPORT_COLUMNS, monthly=True)
+_CLAIMS = Table("claims", f"{REPORT_SCHEMA}, month int", [*TRIP_KEY, *_VERSION], monthly=True)
 _VERSIONS = Table(
     "versions",
     "source_file string, landed_at timestamp, withdrawn boolean, month int",
@@ -34,52 +34,48 @@ _TRIPS = Table("trips", f"{RECORD_SCHEMA}, file_count long, month int", TRIP_KEY
 class CurrentTrips:
     """The trips that the latest version of each file holds, as a full refresh would find them.
 
-    Two lists stand beside the trips: the reports of every file version, so that another copy can
-    take over when a file goes, and the months that each version has trips in. A load decides anew
-    only the trips that its files hold or once held.
+    Two lists stand beside the trips. *Claims* are each file's least report of each of its trips, so
+    that another file can take over when one goes. *Versions* say when each file landed and which
+    months it had trips in. A load decides anew only the trips that its files hold or held.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path, _REPORTS, _VERSIONS, _TRIPS)
+        self._store = Store(spark, path, _CLAIMS, _VERSIONS, _TRIPS)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Apply new file versions and withdrawals. Loads may come in any order and repeat."""
-        arrived = with_month(with_time(reported(deliveries).select(*REPORT_COLUMNS).distinct()))
-        withdrawals = deliveries.where("withdrawn").select(*_VERSION, "withdrawn")
+        deliveries = with_month(deliveries)
+        reports = reported(deliveries).select(*REPORT_COLUMNS, "month")
         with self._store.load() as load:
-            arrived = load.upsert(_REPORTS, arrived.drop("timestamp"))
-            filled = as_deliveries(arrived.select(*_VERSION, "month"))
-            new_versions = load.upsert(
-                _VERSIONS, filled.unionByName(withdrawals, allowMissingColumns=True).distinct()
+            earlier = load.read(_VERSIONS)
+            landed = load.upsert(_VERSIONS, deliveries.select(*_VERSIONS.keys).distinct())
+            if not load.is_first:
+                challenged = earlier.join(landed, "source_file", "left_semi")
+                reports = reports.unionByName(_related_claims(load, reports, challenged))
+            claims = _marked_current(
+                deduplicate(reports, _CLAIMS.keys), current_versions(earlier.unionByName(landed))
             )
-            old_versions = load.read(_VERSIONS)
-            affected = old_versions.join(new_versions, "source_file", "left_semi")
-            trips = _decide_trips(
-                arrived.unionByName(_related_reports(load, arrived, affected)),
-                current_versions(old_versions.unionByName(new_versions)),
-            )
-            load.upsert(_TRIPS, trips, delete_if=F.col("file_count") == 0)
+            claims = load.upsert(_CLAIMS, claims, delete_if=F.isnull("is_current"))
+            load.upsert(_TRIPS, _decide_trips(claims), delete_if=F.col("file_count") == 0)
 
     def read(self) -> DataFrame:
         """Return the trips as of the last complete load."""
         return self._store.read(_TRIPS).drop("month")
 
 
-def _related_reports(load: Load, arrived: DataFrame, versions: DataFrame) -> DataFrame:
-    """Find all stored reports of the trips that have arrived or that the versions' files held."""
-    _, held = load.look_up(_REPORTS, versions, ["source_file"])
-    trips = held.unionByName(arrived).select(*TRIP_KEY, "month").distinct()
-    _, reports = load.look_up(_REPORTS, trips, TRIP_KEY)
-    return reports
+def _related_claims(load: Load, reports: DataFrame, versions: DataFrame) -> DataFrame:
+    """Find all stored claims on the reported trips and on those that the versions' files hold."""
+    held = load.look_up(_CLAIMS, versions, ["source_file"])
+    trips = materialize(held.select(*TRIP_KEY, "month"))
+    return load.look_up(_CLAIMS, trips.union(reports.select(trips.columns)), TRIP_KEY)
 
 
-def _decide_trips(reports: DataFrame, versions: DataFrame) -> DataFrame:
-    """Give each trip the least labels and the number of files among the given versions' reports."""
-    is_current = F.col("is_current")
+def _decide_trips(claims: DataFrame) -> DataFrame:
+    """Give each trip the least labels and the number of files among its current claims."""
     trips = per_key(
-        _marked_current(reports, versions),
-        F.min(F.when(is_current, nulls_last(*LABELS))).alias("kept"),
-        F.count_distinct(F.when(is_current, F.col("source_file"))).alias("file_count"),
+        claims,
+        F.min(F.when(F.col("is_current"), nulls_last(*LABELS))).alias("kept"),
+        F.count("is_current").alias("file_count"),
         keys=[*TRIP_KEY, "month"],
     )
     return trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count", "month")

@@ -14,8 +14,9 @@ from tripmill.functions.sphere import (
     unit_vector,
     vector_place,
 )
+from tripmill.operators.areas import service_circles
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import lookup_side
+from tripmill.operators.joins import broadcast_if_small, lookup_side
 from tripmill.operators.trips import located, regional_trips
 from tripmill.sources.tables import read_reports, read_table
 
@@ -35,10 +36,9 @@ def place_centres(
     Lloyd's method until moving them would save less than `tolerance` of the squared distances. A
     region with fewer distinct origins than `count` gets one centre for each.
     """
-    circles = service_regions.select("region", "centre_x", "centre_y", "radius_km")
     origins = materialize(
         located(regional_trips(reports), ["origin"])
-        .join(lookup_side(circles), "region")
+        .join(broadcast_if_small(service_circles(service_regions)), "region")
         .where(distance_km(place("origin"), place("centre")) <= F.col("radius_km"))
         .select("region", "radius_km", "origin_x", "origin_y")
     ).withColumns(dict(zip(_VECTOR, unit_vector(place("origin")))))

@@ -4,15 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.sphere import Place
-from tripmill.operators.evaluation import materialize_with
+from tripmill.operators.evaluation import materialize_with, with_evaluated
 from tripmill.operators.joins import broadcast_if_small, total_bytes
 
 # Tile sizes in degrees. Powers of two divide exactly, so a place on a box's edge finds its tile.
 _TILE_SIZES = (1 / 32, 1 / 2, 8.0, 128.0)
 _MAX_TILES_ACROSS = 16
+_CORNERS_PER_STRIP = 4
 _TILE = ["tile_size", "tile_x", "tile_y"]
 
 
+def service_circles(service_regions: DataFrame) -> DataFrame:
+    """Return each `region` that has both a centre and a radius."""
+    return service_regions.select("region", "centre_x", "centre_y", "radius_km").dropna()
+
+
 def tile_boxes(boxes: DataFrame) -> DataFrame:
     """File each box, given by `west`, `south`, `east` and `north`, under the tiles that it touches.
 
@@ -52,32 +58,39 @@ def tile_boxes(boxes: DataFrame) -> DataFrame:
     )
 
 
-def tile_rings(outlines: DataFrame, ring: str) -> DataFrame:
-    """File each outline under the tiles of its bounding box, with its `edges` at each tile's height.
+def tile_rings(outlines: DataFrame, key: str, ring: str) -> DataFrame:
+    """Cut each outline into strips from west to east, and file those like boxes, with their `edges`.
 
-    `ring` is an array of corners (x, y), closed or not. A ring that is null, holds a null or has
-    fewer than three corners holds nothing.
+    The more corners a ring has, the thinner its strips, so a place is only ever tested against a
+    few edges. `ring` is an array of corners (x, y), closed or not. A ring that is null, holds a
+    null or has fewer than three corners holds nothing.
     """
     corners = F.col(ring)
     is_whole = F.forall(corners, lambda corner: corner.x.isNotNull() & corner.y.isNotNull())
     following = F.concat(F.slice(corners, 2, F.size(corners)), F.slice(corners, 1, 1))
-    boxes = outlines.where((F.size(corners) >= 3) & is_whole).withColumns(
-        {
-            "west": F.array_min(corners.x),
-            "south": F.array_min(corners.y),
-            "east": F.array_max(corners.x),
-            "north": F.array_max(corners.y),
-            "edges": F.arrays_zip(corners.alias("start"), following.alias("end")),
-        }
+    per_corner = (F.array_max(corners.y) - F.array_min(corners.y)) / F.size(corners)
+    rings = with_evaluated(
+        outlines.where((F.size(corners) >= 3) & is_whole),
+        height=F.pow(2, F.ceil(F.log2(per_corner * _CORNERS_PER_STRIP))),
+        edges=F.arrays_zip(corners.alias("start"), following.alias("end")),
     )
-    bottom = F.col("tile_y") * F.col("tile_size")
-    top = bottom + F.col("tile_size")
-
-    def at_tile_height(edge: Column) -> Column:
-        heights = edge.start.y, edge.end.y
-        return (F.greatest(*heights) >= bottom) & (F.least(*heights) <= top)
-
-    return tile_boxes(boxes.drop(ring)).withColumn("edges", F.filter("edges", at_tile_height))
+    height, strip = F.col("height"), F.col("strip")
+    low, high = F.least("start.y", "end.y"), F.greatest("start.y", "end.y")
+    slope = F.try_divide(F.col("end.x") - F.col("start.x"), F.col("end.y") - F.col("start.y"))
+    edge = F.struct(low.alias("low"), high.alias("high"), "start.*", slope.alias("slope"))
+    strips = (
+        rings.select(key, height, F.inline("edges"))
+        .withColumn("strip", F.explode(F.sequence(F.floor(low / height), F.floor(high / height))))
+        .groupBy(key, height, strip)
+        .agg(
+            F.min(F.least("start.x", "end.x")).alias("west"),
+            F.greatest(F.min(low), strip * height).alias("south"),
+            F.max(F.greatest("start.x", "end.x")).alias("east"),
+            F.least(F.max(high), (strip + 1) * height).alias("north"),
+            F.collect_list(edge).alias("edges"),
+        )
+    )
+    return tile_boxes(strips.drop("height", "strip"))
 
 
 def ring_holds(where: Place) -> Column:
@@ -85,9 +98,7 @@ def ring_holds(where: Place) -> Column:
     x, y = where
 
     def is_crossed(edge: Column) -> Column:
-        start, end = edge.start, edge.end
-        crossing = start.x + (y - start.y) * (end.x - start.x) / (end.y - start.y)
-        return F.when((start.y > y) != (end.y > y), x < crossing)
+        return (y >= edge.low) & (y < edge.high) & (x < edge.x + (y - edge.y) * edge.slope)
 
     return F.array_size(F.filter("edges", is_crossed)) % 2 == 1
 

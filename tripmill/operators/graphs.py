@@ -17,7 +17,7 @@ from tripmill.operators.joins import broadcast_if_small, can_broadcast, lookup_s
 
 # With Arrow's default batch size, a task holds a million links at a time.
 _BATCHES_AT_ONCE = 100
-_BYTES_PER_NODE = 32
+_BYTES_PER_NODE = 64
 _ITERATIONS_PER_PLAN = 5
 _DEAD_ENDS = 2**63 - 1
 

@@ -10,6 +10,10 @@ from tripmill.operators.evaluation import materialize_with, measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# What a row and each of its fields take in a join's hash table, apart from text and nested values.
+_ROW_BYTES = 32
+_FIELD_BYTES = 16
+
 
 def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Mark a frame for broadcast if it is within the limit; unless given, its size is measured.
@@ -34,8 +38,8 @@ def can_broadcast(size_bytes: int) -> bool:
 
 
 def total_bytes(frame: DataFrame) -> Column:
-    """Return an aggregate of a frame's uncompressed size that errs on the large side."""
-    size = F.lit(16 * len(frame.columns)).cast("long")
+    """Return an aggregate of the memory that a broadcast of a frame would take."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.columns)).cast("long")
     for field in frame.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))

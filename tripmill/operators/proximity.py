@@ -1,12 +1,12 @@
 """The join of trips that are close in time, at their origins and at their destinations.
 
-A trip is a point on seven axes: its time, and each end's three coordinates in space, where the poles
-and longitude 180 need no care. The axes are cut into buckets much wider than the reach. One side
-stays in its own bucket, and the other also visits the neighbouring ones that it can reach into.
+A trip is a point on seven axes: its time, and each end's three coordinates in space, where the
+poles and longitude 180 need no care. The axes are cut into buckets much wider than the reach. One
+side stays at home in its bucket, and the other visits every bucket that it can reach into.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tripmill.operators.evaluation import materialize_with
 from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from tripmill.schema import ENDS
 
+# A bucket with more rows than this is crowded, and its visitors do not meet them one by one.
 CROWD = 256
 
 _AXES = [f"axis_{index}" for index in range(7)]
@@ -24,11 +25,13 @@ _AXES = [f"axis_{index}" for index in range(7)]
 # narrow ones few comparisons.
 _GRIDS = ((8, 16), (1, 16), (1, 4))
 _MAX_SALTS = 256
+# Covers floating-point error wherever candidates are chosen for the exact test.
+_SLACK_METRES = 0.001
 
 
 @dataclass(frozen=True)
 class Reach:
-    """How far the ends of trip `b` may be from those of `a`, and how many microseconds later it is."""
+    """How far trip `b`'s ends may be from those of `a`, and how many microseconds later it is."""
 
     metres: float
     earliest: int
@@ -42,25 +45,37 @@ class Reach:
         ]
         return in_time & near[0] & near[1]
 
+    def touches(self, box: Column, trip_axes: Sequence[Column]) -> Column:
+        """Tell whether a trip can reach any part of a `bounding_box`."""
+        (time, *space), least, greatest = trip_axes, box["least"], box["greatest"]
+        in_time = (time + self.earliest <= greatest[0]) & (time + self.latest >= least[0])
+        squared_gaps = [
+            F.greatest(least[index] - value, value - greatest[index], F.lit(0)) ** 2
+            for index, value in enumerate(space, start=1)
+        ]
+        limit = (self.metres + _SLACK_METRES) ** 2
+        return in_time & (sum(squared_gaps[:3]) <= limit) & (sum(squared_gaps[3:]) <= limit)
+
     def widths(self, in_time: float, in_space: float) -> list[float]:
         """Return a width for each axis, as multiples of this reach."""
         return [max(self.latest - self.earliest, 1) * in_time] + [self.metres * in_space] * 6
 
-    def limits(self) -> list[tuple[Column, Column]]:
-        """Return the least and greatest value on each axis that a row can reach."""
-        time, *space = map(F.col, _AXES)
-        metres = self.metres + 0.001
-        in_space = [(axis - metres, axis + metres) for axis in space]
-        return [(time + self.earliest, time + self.latest), *in_space]
-
 
-def axes() -> list[Column]:
+def axes(prefix: str = "") -> list[Column]:
     """Return a trip's time in microseconds and the coordinates of its ends in metres."""
-    space = [part * EARTH_RADIUS_KM * 1000 for end in ENDS for part in unit_vector(place(end))]
-    return [F.unix_micros("timestamp"), *space]
+    vectors = [unit_vector(place(prefix + end)) for end in ENDS]
+    space = [part * EARTH_RADIUS_KM * 1000 for vector in vectors for part in vector]
+    return [F.unix_micros(f"{prefix}timestamp"), *space]
+
+
+def bounding_box(trip_axes: Sequence[Column | str]) -> Column:
+    """Aggregate trips into their `least` and `greatest` value on each axis."""
+    least, greatest = F.array(*map(F.min, trip_axes)), F.array(*map(F.max, trip_axes))
+    return F.struct(least.alias("least"), greatest.alias("greatest"))
 
 
-def grid_numbers(values: list[Column], widths: list[float]) -> list[Column]:
+def grid_numbers(values: Sequence[Column], widths: Sequence[float]) -> list[Column]:
+    """Return the number of the slice of each axis that a trip lies in."""
     return [F.floor(value / width) for value, width in zip(values, widths, strict=True)]
 
 
@@ -69,28 +84,29 @@ def nearby_pairs(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
 
     Both sides need `timestamp` and the x and y of both ends, and should be cheap to read again.
     """
-    homes = _with_axes(right).select(F.struct(*right.columns).alias("b"), *_AXES)
+    homes = _packed(right, "b")
     widths, crowded = _choose_grid(homes, reach)
     homes = homes.withColumn("bucket", _bucket(widths))
-    visits = _visits(_with_axes(left), reach, widths).withColumn("a", F.struct(*left.columns))
-    if crowded is None:
-        pairs = visits.select("a", "bucket").join(homes, "bucket").select("a", "b")
-    else:
-        quiet = visits.select("a", "bucket").join(homes.join(crowded, "bucket", "left_anti"), "bucket")
-        busy = _pairs_in_crowds(visits, homes.join(crowded, "bucket", "left_semi"), reach)
-        pairs = quiet.select("a", "b").union(busy)
+    visits = _visits(_packed(left, "a"), reach, widths)
+    quiet = homes if crowded is None else homes.join(crowded, "bucket", "left_anti")
+    pairs = visits.select("a", "bucket").join(quiet, "bucket").select("a", "b")
+    if crowded is not None:
+        busy = homes.join(crowded, "bucket", "left_semi")
+        pairs = pairs.union(_pairs_in_crowds(visits, busy, reach))
     return pairs.where(reach.holds())
 
 
 def most_instants(rows: DataFrame, reach: Reach) -> int:
     """Return how many different times the busiest route has within one span of the reach."""
     bucket = _bucket(reach.widths(*_GRIDS[-1])).alias("bucket")
-    instants = _with_axes(rows).select(bucket, _AXES[0]).distinct()
+    instants = _packed(rows, "a").select(bucket, _AXES[0]).distinct()
     return instants.groupBy("bucket").count().agg(F.zeroifnull(F.max("count"))).first()[0]
 
 
-def _with_axes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict(zip(_AXES, axes(), strict=True)))
+def _packed(rows: DataFrame, name: str) -> DataFrame:
+    """Return each row as one struct column, beside its values on the axes."""
+    values = [value.alias(axis) for value, axis in zip(axes(), _AXES, strict=True)]
+    return rows.select(F.struct(*rows.columns).alias(name), *values)
 
 
 def _bucket(widths: list[float]) -> Column:
@@ -114,10 +130,12 @@ def _choose_grid(homes: DataFrame, reach: Reach) -> tuple[list[float], DataFrame
 
 def _visits(rows: DataFrame, reach: Reach, widths: list[float]) -> DataFrame:
     """Repeat each row for every `bucket` that its reach touches."""
-    numbers = [f"number_{index}" for index in range(len(_AXES))]
-    for number, (low, high), width in zip(numbers, reach.limits(), widths, strict=True):
-        touched = F.sequence(F.floor(low / width), F.floor(high / width))
-        rows = rows.withColumn(number, F.explode(touched))
+    metres = reach.metres + _SLACK_METRES
+    offsets = [(reach.earliest, reach.latest)] + [(-metres, metres)] * 6
+    numbers = [f"{axis}_number" for axis in _AXES]
+    for axis, number, limits, width in zip(_AXES, numbers, offsets, widths, strict=True):
+        first, last = (F.floor((F.col(axis) + offset) / width) for offset in limits)
+        rows = rows.withColumn(number, F.explode(F.sequence(first, last)))
     return rows.withColumn("bucket", F.xxhash64(*numbers)).drop(*numbers)
 
 
@@ -131,16 +149,13 @@ def _pairs_in_crowds(visits: DataFrame, homes: DataFrame, reach: Reach) -> DataF
     clumps = lookup_side(
         members.groupBy("bucket", "clump").agg(
             F.least(F.ceil(F.count("*") / CROWD), F.lit(_MAX_SALTS)).alias("salts"),
-            *(F.min(axis).alias(f"least_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"greatest_{axis}") for axis in _AXES),
+            bounding_box(_AXES).alias("box"),
         )
     )
-    overlaps = [
-        (low <= F.col(f"greatest_{axis}")) & (high >= F.col(f"least_{axis}"))
-        for axis, (low, high) in zip(_AXES, reach.limits(), strict=True)
-    ]
-    callers = reduce(DataFrame.where, overlaps, visits.join(clumps, "bucket")).select(
-        "a", "clump", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    callers = (
+        visits.join(clumps, "bucket")
+        .where(reach.touches(F.col("box"), [F.col(axis) for axis in _AXES]))
+        .select("a", "clump", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
     )
     salted = members.join(clumps, "clump").select(
         "b", "clump", F.pmod(F.xxhash64("b"), F.col("salts")).alias("salt")

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.csv_text import TRIPS_FOLDER
+from tripmill.operators.evaluation import measure
 from tripmill.schema import RECORD_COLUMNS, quoted, text_schema
 from tripmill.sinks.datasets import replace_dataset, replace_partitions
-from tripmill.sources.csv_files import check_trip_files, read_trip_records
+from tripmill.sources.csv_files import check_trip_files, list_trip_file_versions, read_trip_records
+from tripmill.sources.tables import read_if_present
+
+# Hidden among the staged records, so that neither outlives the other.
+_SYNCED_VERSIONS = "_sync/versions"
 
 
 def stage_trip_files(
@@ -33,28 +38,37 @@ def sync_trip_files(
     processing_zone: str,
     columns: Sequence[str] = RECORD_COLUMNS,
 ) -> None:
-    """Stage each landed trip file in place of its earlier copy; files that are only staged stay.
+    """Stage new and changed trip files in place of earlier copies; files only staged stay.
 
-    Each file has a folder of its own. A file without records is staged as one placeholder row,
-    which displaces its earlier records.
+    The sizes and modification times of the last sync tell what has changed, and files older than
+    all changes are not read again. Each file has a folder of its own. A file without records is
+    staged as one placeholder row, which displaces its earlier records.
     """
     files = check_trip_files(spark, landing_zone, columns, allow_none=True)
-    staged = files.where(~F.col("has_records")).select(
+    if files.isEmpty():
+        return
+    folder = f"{processing_zone}/{TRIPS_FOLDER}"
+    landed = list_trip_file_versions(spark, landing_zone)
+    synced = read_if_present(spark, f"{folder}/{_SYNCED_VERSIONS}", landed.schema)
+    since = measure(landed.subtract(synced), micros=F.unix_micros(F.min("modified_at")))["micros"]
+    is_recent = F.unix_micros("_metadata.file_modification_time") >= since
+
+    records = read_trip_records(spark, landing_zone, columns).where(is_recent)
+    placeholders = files.where(~F.col("has_records")).select(
         F.substring_index("file_path", "/", -1).alias("source_file"),
         F.lit(False).alias("is_record"),
     )
-    if not files.isEmpty():
-        records = read_trip_records(spark, landing_zone, columns)
-        staged = records.withColumn("is_record", F.lit(True)).unionByName(
-            staged, allowMissingColumns=True
-        )
-    replace_partitions(staged, f"{processing_zone}/{TRIPS_FOLDER}", ["source_file"])
+    staged = records.withColumn("is_record", F.lit(True)).unionByName(
+        placeholders, allowMissingColumns=True
+    )
+    replace_partitions(staged, folder, ["source_file"])
+    replace_dataset(landed, f"{folder}/{_SYNCED_VERSIONS}")
 
 
 def read_staged(
     spark: SparkSession, processing_zone: str, columns: Sequence[str] = RECORD_COLUMNS
 ) -> DataFrame:
     """Return `source_file` and the fields of every record that was synced to a zone."""
-    reader = spark.read.schema(f"{text_schema(columns)}, is_record boolean, source_file string")
-    staged = reader.parquet(f"{processing_zone}/{TRIPS_FOLDER}")
+    schema = f"{text_schema(columns)}, is_record boolean, source_file string"
+    staged = read_if_present(spark, f"{processing_zone}/{TRIPS_FOLDER}", schema)
     return staged.where("is_record").select("source_file", *map(quoted, columns))

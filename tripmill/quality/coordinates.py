@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import points
 from tripmill.functions.sphere import Place, distance_km, place
+from tripmill.operators.areas import service_circles
 from tripmill.operators.evaluation import with_evaluated
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.trips import distinct_trips, regional_trips, with_points
@@ -49,11 +50,10 @@ def unswap_axes(reports: DataFrame, service_regions: DataFrame) -> DataFrame:
         is_near = distance_km(where, place("centre")) <= F.col("radius_km")
         return points.is_position(*where) & is_near
 
-    circles = service_regions.select("region", "centre_x", "centre_y", "radius_km").dropna()
     x, y = place("origin")
     swapped = (
         with_points(regional_trips(reports), ["origin"])
-        .join(broadcast_if_small(circles), "region")
+        .join(broadcast_if_small(service_circles(service_regions)), "region")
         .where(fits((y, x)) & ~fits((x, y)))
     )
     return with_points(swapped, ["destination"]).select(

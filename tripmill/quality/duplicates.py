@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.keys import nulls_last
 from tripmill.operators.dedup import per_key
-from tripmill.operators.joins import lookup_side
-from tripmill.operators.trips import with_week
+from tripmill.operators.joins import join_null_safe, lookup_side
+from tripmill.operators.trips import count_weeks, with_week
 from tripmill.schema import LABELS, SUMMARY_KEY, TRIP_KEY
 from tripmill.sources.tables import read_reports
 
@@ -42,23 +42,43 @@ def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bound_weekly_counts(reports: DataFrame) -> DataFrame:
     """Count per region and week the trips reported only there (min) and at least once (max)."""
-    claims = reports.select(*TRIP_KEY, "region").distinct()
-    sole_claims = (
-        per_key(claims, F.min("region").alias("region"), F.count("*").alias("regions"))
-        .where(F.col("regions") == 1)
-        .select("region", "datetime", F.lit(True).alias("is_sole"))
-    )
-    both = claims.select("region", "datetime", F.lit(False).alias("is_sole")).union(sole_claims)
-    return (
-        with_week(both.where(F.isnotnull("region")))
-        .groupBy(*SUMMARY_KEY)
-        .agg(
-            F.count_if("is_sole").alias("min_count"),
-            F.count_if(~F.col("is_sole")).alias("max_count"),
-        )
+    is_undisputed = (F.min("region") == F.max("region")) & F.every(F.isnotnull("region"))
+    certain = per_key(reports, F.when(is_undisputed, F.min("region")).alias("region"))
+    possible = reports.select(*TRIP_KEY, "region").distinct()
+
+    def per_week(claims: DataFrame, name: str) -> DataFrame:
+        counts = count_weeks(with_week(claims.where(F.isnotnull("region"))))
+        return counts.withColumnRenamed("count_region", name)
+
+    bounds = join_null_safe(
+        per_week(possible, "max_count"), per_week(certain, "min_count"), SUMMARY_KEY, "left"
     )
+    return bounds.select(*SUMMARY_KEY, F.zeroifnull("min_count").alias("min_count"), "max_count")
 
 
 def weekly_count_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each weekly count if any copy of a trip may survive, for reconciliation."""
     return bound_weekly_counts(read_reports(spark, data_dir))
+
+
+def measure_contributions(reports: DataFrame) -> DataFrame:
+    """Count each file's reports, the `new_trips` that it brought first, and its `sole_trips`.
+
+    Sole trips are in no other file, so withdrawing the file would remove them. Of files that
+    landed at the same time, the one with the least name counts as first.
+    """
+    trips = per_key(
+        reports,
+        F.min(F.struct("landed_at", "source_file")).alias("first"),
+        (F.min("source_file") == F.max("source_file")).alias("is_sole"),
+    )
+    brought = trips.groupBy("first.source_file").agg(
+        F.count("*").alias("new_trips"), F.count_if("is_sole").alias("sole_trips")
+    )
+    files = reports.groupBy("source_file").agg(F.count("*").alias("row_count"))
+    return files.join(brought, "source_file", "left").fillna(0)
+
+
+def file_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file added to the trips, and what withdrawing it would remove."""
+    return measure_contributions(read_reports(spark, data_dir))

@@ -7,6 +7,7 @@ from tripmill.functions import times
 from tripmill.operators.evaluation import materialize
 from tripmill.operators.overlap import overlapping_sets
 from tripmill.operators.trips import dated, with_time
+from tripmill.quality.values import with_rejection_reason
 from tripmill.schema import LABELS, TRIP_KEY
 from tripmill.sources.tables import read_reports
 
@@ -108,3 +109,27 @@ def measure_coverage(reports: DataFrame) -> DataFrame:
 def feed_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions in which each feed has appeared, since when, and how much of each it covers."""
     return measure_coverage(read_reports(spark, data_dir))
+
+
+def track_rejections(reports: DataFrame, weeks: int = 8, deviations: float = 4.0) -> DataFrame:
+    """Count each feed's unusable reports by the week they landed in, and compare with its past.
+
+    `usual_share` is their share in the feed's last `weeks` weeks with deliveries. A week `is_worse`
+    if it has more than that share predicts, by `deviations` times the scatter of such a count.
+    """
+    earlier = Window.partitionBy("feed").orderBy("week_start").rowsBetween(-weeks, -1)
+    usual_share = F.sum("rejected_rows").over(earlier) / F.sum("row_count").over(earlier)
+    expected = F.col("usual_share") * F.col("row_count")
+    is_worse = F.col("rejected_rows") > expected + deviations * F.sqrt(expected + 1)
+    return (
+        with_rejection_reason(reports)
+        .groupBy("feed", times.week_start("landed_at").alias("week_start"))
+        .agg(F.count("*").alias("row_count"), F.count("reason").alias("rejected_rows"))
+        .withColumn("usual_share", usual_share)
+        .withColumn("is_worse", is_worse.eqNullSafe(True))
+    )
+
+
+def feed_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's unusable reports week by week, to notice a broken release or a new format."""
+    return track_rejections(read_reports(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Repairs of misspelled and missing region labels, from the list of service regions."""
+"""Repairs of misspelled, missing and wrong region labels, from the list of service regions."""
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +7,16 @@ from pyspark.sql.types import StringType
 
 from tripmill.functions.points import is_position
 from tripmill.functions.sphere import circle_bounds, distance_km, place
-from tripmill.operators.areas import join_tiles, tile_boxes
-from tripmill.operators.trips import regional_trips, trip_regions, with_points
-from tripmill.schema import TRIP_KEY
+from tripmill.operators.areas import join_tiles, service_circles, tile_boxes
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.trips import (
+    distinct_trips,
+    located,
+    regional_trips,
+    trip_regions,
+    with_points,
+)
+from tripmill.schema import RECORD_COLUMNS
 from tripmill.sources.tables import read_reports, read_table
 
 
@@ -64,27 +71,52 @@ def region_label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_unlabelled_trips(reports: DataFrame, service_regions: DataFrame) -> DataFrame:
     """Give each trip without a region the nearest service region that reaches its origin."""
+    unlabelled = trip_regions(reports).where(F.isnull("region")).drop("region")
+    return _with_nearest_region(unlabelled, service_regions, "filled_region")
+
+
+def fill_missing_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that the summary counts as zero for lack of a region, with the region they start in."""
+    regions = read_table(spark, data_dir, "service_regions")
+    return locate_unlabelled_trips(read_reports(spark, data_dir), regions)
+
+
+def locate_stray_trips(reports: DataFrame, service_regions: DataFrame) -> DataFrame:
+    """Find the trips that start beyond the reach of their own service region but within another's.
+
+    `starts_in` is the nearest such region, and `distance_km` the way to its centre.
+    """
+    strays = (
+        located(distinct_trips(reports), ["origin"])
+        .join(broadcast_if_small(service_circles(service_regions)), "region")
+        .where(distance_km(place("origin"), place("centre")) > F.col("radius_km"))
+        .select(*RECORD_COLUMNS)
+    )
+    return _with_nearest_region(strays, service_regions, "starts_in").dropna(subset="starts_in")
+
+
+def mislabelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that the summary counts under one service region although they start in another."""
+    regions = read_table(spark, data_dir, "service_regions")
+    return locate_stray_trips(read_reports(spark, data_dir), regions)
+
+
+def _with_nearest_region(trips: DataFrame, service_regions: DataFrame, name: str) -> DataFrame:
+    """Add the nearest region that reaches each trip's origin, if any, and its `distance_km`."""
     circles = (
-        service_regions.select("region", "centre_x", "centre_y", "radius_km")
-        .dropna()
+        service_circles(service_regions)
+        .withColumnRenamed("region", name)
         .withColumns(circle_bounds(place("centre"), F.col("radius_km")))
     )
-    unlabelled = trip_regions(reports).where(F.isnull("region")).drop("region")
     origin = place("origin")
     distance = distance_km(origin, place("centre"))
     candidate = F.when(
         is_position(*origin) & (distance <= F.col("radius_km")),
-        F.struct(distance.alias("distance_km"), F.col("region").alias("filled_region")),
+        F.struct(distance.alias("distance_km"), name),
     )
     return (
-        join_tiles(with_points(unlabelled, ["origin"]), origin, tile_boxes(circles))
-        .groupBy(*TRIP_KEY)
+        join_tiles(with_points(trips, ["origin"]), origin, tile_boxes(circles))
+        .groupBy(*trips.columns)
         .agg(F.min(candidate).alias("nearest"))
-        .select(*TRIP_KEY, "nearest.filled_region", "nearest.distance_km")
+        .select(*trips.columns, f"nearest.{name}", "nearest.distance_km")
     )
-
-
-def fill_missing_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that the summary counts as zero for lack of a region, with the region they start in."""
-    regions = read_table(spark, data_dir, "service_regions")
-    return locate_unlabelled_trips(read_reports(spark, data_dir), regions)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.dedup import deduplicate
-from tripmill.operators.evaluation import materialize_with
+from tripmill.operators.evaluation import measure
 from tripmill.operators.joins import broadcast_if_small, join_null_safe, total_bytes
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.tables import no_rows
@@ -58,7 +58,7 @@ class Store:
     def load(self) -> Iterator["Load"]:
         """Update each table once. Nothing shows unless the block ends without an error."""
         load = self._next_load()
-        if load.number and not load.number % LOADS_PER_CYCLE:
+        if load.number % LOADS_PER_CYCLE == 0 and not load.is_first:
             for table in self._tables:
                 load.upsert(table, load.read(table))
             self._mark_complete(load)
@@ -82,6 +82,7 @@ class Load:
     def __init__(self, spark: SparkSession, path: str, number: int):
         self._spark, self._path = spark, path
         self.number = number
+        self.is_first = number == 0
         self.written: list[str] = []
 
     def read(self, table: Table) -> DataFrame:
@@ -95,27 +96,24 @@ class Load:
         unchanged = join_null_safe(full, changed_keys, table.keys, "left_anti")
         return unchanged.unionByName(_latest(changes, table))
 
-    def look_up(
-        self, table: Table, rows: DataFrame, keys: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Find what a monthly table holds for `rows`, by their `month` and some or all of its keys.
+    def look_up(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Find what a monthly table holds for `rows`, by `month` and some or all of its keys.
 
-        Returns the given rows, saved from being computed again, and the matching stored ones.
+        Only the keys' hashes are compared, so that even a large load can be broadcast and the table
+        is not shuffled. Rarely, all rows of another key come along.
         """
         full, changes = self._stored(table)
-        if not self.number:
-            return rows, full
-        rows, totals = materialize_with(
-            rows, months=F.collect_set("month"), size=total_bytes(rows.select(*keys))
-        )
+        if self.is_first:
+            return full
+        hashes = rows.select(F.xxhash64(*keys).alias("wanted"))
+        totals = measure(rows, months=F.collect_set("month"), size=total_bytes(hashes))
         stored = full if changes is None else full.unionByName(changes, allowMissingColumns=True)
-        found = join_null_safe(
-            stored.where(F.col("month").isin(list(totals["months"]))),
-            broadcast_if_small(rows.select(*keys), totals["size"]),
-            keys,
+        found = stored.where(F.col("month").isin(totals["months"])).join(
+            broadcast_if_small(hashes.distinct(), totals["size"]),
+            F.xxhash64(*keys) == F.col("wanted"),
             "left_semi",
         )
-        return rows, found if changes is None else _latest(found, table)
+        return found if changes is None else _latest(found, table)
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | bool = False) -> DataFrame:
         """Insert, replace or delete the rows' keys, and return the rows as written.
@@ -134,7 +132,7 @@ class Load:
 
     def _stored(self, table: Table) -> tuple[DataFrame, DataFrame | None]:
         """Return the table as last written in full, and the changes since, if there are any."""
-        if not self.number:
+        if self.is_first:
             return no_rows(self._spark, table.schema), None
         cycle = range((self.number - 1) // LOADS_PER_CYCLE * LOADS_PER_CYCLE, self.number)
         first, *later = (self._folder(table, number) for number in cycle)

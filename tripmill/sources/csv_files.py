@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tripmill.functions import csv_text
 from tripmill.functions.csv_text import EXTERNAL_FOLDER, TRIPS_FOLDER, is_trip_file
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, total_bytes
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.lines import records_with_header
 from tripmill.schema import RECORD_COLUMNS, text_schema
 from tripmill.sources.zones import list_files, read_headers, read_lines
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_LOG = 20
 _READABLE = ("ok", "reordered", "other_columns")
+# A recursive lookup keeps Spark from taking subfolders named like `day=1` for partitions.
+_LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
 
 def read_csv(
@@ -45,11 +47,21 @@ def read_trip_records(
     reader = spark.readStream if stream else spark.read
     return (
         _scan(reader, f"{zone}/{TRIPS_FOLDER}", columns)
-        .where(is_trip_file(_path_in_zone(spark, zone)))
+        .where(is_trip_file(_escaped_path(spark, zone)))
         .select(_unescape(F.col("_metadata.file_name")).alias("source_file"), "*")
     )
 
 
+def list_trip_file_versions(spark: SparkSession, zone: str) -> DataFrame:
+    """Return `uri`, `size_bytes` and `modified_at` of each trip file with content, as of now."""
+    files = spark.read.format("binaryFile").load(f"{zone}/{TRIPS_FOLDER}", **_LISTING_OPTIONS)
+    return files.where(is_trip_file(_escaped_path(spark, zone))).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+
+
 def check_trip_files(
     spark: SparkSession,
     zone: str,
@@ -82,82 +94,85 @@ def read_by_name(spark: SparkSession, zone: str) -> tuple[DataFrame, DataFrame]:
     `extras` as `name=value`. A file is rejected if a name is empty or doubled or a required one is
     missing. Returns the records and the rejected files with their `status`.
     """
-    path, names = F.col("file_path"), F.col("names")
+    path = F.col("file_path")
     is_external = path.startswith(f"{EXTERNAL_FOLDER}/") & path.endswith(".csv")
+    is_readable, is_hidden = F.col("status").isin(*_READABLE), path.rlike("/[_.]")
     files = list_files(spark, zone, "files").where(is_trip_file(path) | is_external)
-    status = F.when(F.array_contains(names, ""), "empty_name").otherwise(
-        csv_text.header_status(names)
-    )
-    headers = (
-        read_headers(zone, files)
-        .select(path, csv_text.column_names(F.col("header")).alias("names"))
-        .withColumn("status", status)
-    )
-    readable, hidden = F.col("status").isin(*_READABLE), path.rlike("/[_.]")
+    headers = _judged_names(read_headers(zone, files))
     headers, totals = materialize_with(
         headers,
-        size=total_bytes(headers),
-        width=F.max(F.when(readable, F.size(names))),
-        hidden=F.count_if(readable & hidden),
-        rejected=F.count_if(~readable),
+        width=F.max(F.when(is_readable, F.size("names"))),
+        hidden=F.count_if(is_readable & is_hidden),
+        rejected=F.count_if(~is_readable),
     )
-    rejected = headers.where(~readable).select(path, "status")
+    rejected = headers.where(~is_readable).select(path, "status")
     _log_files(rejected, totals["rejected"], "rejected for their header")
 
-    records = _visible_fields(spark, zone, totals["width"] or 1)
-    records = records.where((is_trip_file(path) | is_external) & ~hidden)
+    visible = _visible_fields(spark, zone, totals["width"] or 1)
+    records = _named_fields(visible, headers.where(is_readable & ~is_hidden))
     if totals["hidden"]:
-        unlisted = records_with_header(read_lines(zone, files.where(hidden)))
-        records = records.unionByName(unlisted.select(path, "fields"))
-    layouts = broadcast_if_small(headers.where(readable), totals["size"])
-    return records.join(layouts, "file_path").select(path, *_fields_by_name()), rejected
+        hidden = records_with_header(read_lines(zone, files.where(is_hidden)))
+        records = records.union(_named_fields(hidden, headers.where(is_readable)))
+    return records, rejected
 
 
 def _scan(
     reader: DataFrameReader | DataStreamReader, folder: str, columns: Sequence[str]
 ) -> DataFrame:
-    # A recursive lookup keeps Spark from taking subfolders named like `day=1` for partitions.
-    return reader.csv(
-        folder,
-        schema=text_schema(columns),
-        header=True,
-        pathGlobFilter="*.csv",
-        recursiveFileLookup=True,
-    )
+    return reader.csv(folder, schema=text_schema(columns), header=True, **_LISTING_OPTIONS)
+
+
+def _judged_names(headers: DataFrame) -> DataFrame:
+    names = F.col("names")
+    has_blank = F.array_contains(names, "")
+    status = F.when(has_blank, "empty_name").otherwise(csv_text.header_status(names))
+    named = headers.select("file_path", csv_text.column_names(F.col("header")).alias("names"))
+    return named.withColumn("status", status)
 
 
 def _visible_fields(spark: SparkSession, zone: str, width: int) -> DataFrame:
-    """Read the first `width` fields of each record of all CSV files that Spark lists."""
+    """Read the first `width` fields of the trip and external files that Spark lists."""
     positions = [f"field_{index}" for index in range(width)]
-    return _scan(spark.read, f"{zone}/files", positions).select(
-        _path_in_zone(spark, zone).alias("file_path"), F.array(*positions).alias("fields")
+    path = _escaped_path(spark, zone)
+    return (
+        _scan(spark.read, f"{zone}/files", positions)
+        .where(is_trip_file(path) | path.startswith(f"{EXTERNAL_FOLDER}/"))
+        .select(_unescape(path).alias("file_path"), F.array(*positions).alias("fields"))
     )
 
 
-def _fields_by_name() -> list[Column]:
-    names, fields = F.col("names"), F.col("fields")
+def _named_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Pick each record's `fields` by the places that its file's `names` give them."""
+    places = F.transform("names", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    layouts = headers.select(
+        "file_path",
+        *((F.array_position("names", name) - 1).cast("int").alias(name) for name in RECORD_COLUMNS),
+        F.filter(places, lambda column: ~column["name"].isin(*RECORD_COLUMNS)).alias("others"),
+    )
 
-    def value(index: Column) -> Column:
-        return F.when(F.get(fields, index) != "", F.get(fields, index))
+    def field(at: Column) -> Column:
+        return F.when(F.get("fields", at) != "", F.get("fields", at))
 
-    def extra(name: Column, index: Column) -> Column:
-        return F.when(~name.isin(*RECORD_COLUMNS), F.concat(name, F.lit("="), value(index)))
+    def labelled(column: Column) -> Column:
+        return F.concat(column["name"], F.lit("="), field(column["at"]))
 
-    known = [
-        value(F.array_position(names, name).cast("int") - 1).alias(name) for name in RECORD_COLUMNS
-    ]
-    return [*known, F.array_compact(F.transform(names, extra)).alias("extras")]
+    return records.join(broadcast_if_small(layouts), "file_path").select(
+        "file_path",
+        *(field(F.col(name)).alias(name) for name in RECORD_COLUMNS),
+        F.array_compact(F.transform("others", labelled)).alias("extras"),
+    )
 
 
-def _path_in_zone(spark: SparkSession, zone: str) -> Column:
+def _escaped_path(spark: SparkSession, zone: str) -> Column:
     """Return the scanned file's path below the zone's root. Filters on it skip whole files."""
-    root = Location(spark, zone).plain_path.rstrip("/") + "/"
-    absolute = _unescape(F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", ""))
-    return F.substr(absolute, F.lit(len(root) + 1))
+    scanned = F.col("_metadata.file_path")
+    root = F.substring_index(scanned, "/", Location(spark, zone).depth)
+    return F.substr(scanned, F.length(root) + 2)
 
 
 def _unescape(uri_text: Column) -> Column:
-    return F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_text.contains("%"), decoded).otherwise(uri_text)
 
 
 def _log_files(files: DataFrame, count: int, verdict: str) -> None:

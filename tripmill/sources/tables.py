@@ -1,6 +1,7 @@
 """Parquet input."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmill.storage import Location
 
@@ -25,13 +26,13 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path, pathGlobFilter="*.parquet")
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a dataset of known schema; one that has not been written yet has no rows."""
     if Location(spark, path).exists():
         return spark.read.schema(schema).parquet(path)
     return no_rows(spark, schema)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return a frame that the planner knows to be empty, so that joins and unions drop it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -57,7 +57,7 @@ def count_district_flows(reports: DataFrame, districts: DataFrame) -> DataFrame:
 
     The two ends are put together again by the trip's key, which the rows are already partitioned by.
     """
-    outlines = tile_rings(districts.select("district_id", "boundary"), "boundary")
+    outlines = tile_rings(districts, "district_id", "boundary")
     ends = located(distinct_keys(reports)).select(*TRIP_KEY, _each_end("x", "y"))
     where = F.col("x"), F.col("y")
     holder = F.when(ring_holds(where), F.col("district_id"))

@@ -9,9 +9,9 @@ from tripmill.functions.times import MICROS_PER_SECOND, micros_between
 from tripmill.operators.evaluation import materialize, materialize_with
 from tripmill.operators.graphs import connected_components
 from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
-from tripmill.operators.proximity import Reach, axes, grid_numbers, nearby_pairs
+from tripmill.operators.proximity import Reach, axes, bounding_box, grid_numbers, nearby_pairs
 from tripmill.operators.trips import placed_trips
-from tripmill.schema import TRIP_KEY
+from tripmill.schema import END_POINTS, TRIP_KEY
 from tripmill.sources.tables import read_reports
 
 DELEGATES = 8
@@ -78,36 +78,40 @@ def _connect_cliques(trips: DataFrame, metres: float, seconds: int) -> DataFrame
         return connected_components(_links(_forward_pairs(trips, metres, seconds)))
 
     crowds = broadcast_if_small(crowds, totals["size"])
-    seat = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("key"), "key"))
-    seated = hashed.join(crowds, "hash", "left_semi").select(*trips.columns, seat.alias("seat"))
-    delegates = materialize(seated.where(F.col("seat") <= DELEGATES))
+    crowded = hashed.join(crowds, "hash", "left_semi").drop("hash")
     uncrowded = hashed.join(crowds, "hash", "left_anti").drop("hash")
+    seat = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("key"), "key"))
+    delegates = materialize(crowded.withColumn("seat", seat).where(F.col("seat") <= DELEGATES))
     pairs = _forward_pairs(uncrowded.unionByName(delegates.drop("seat")), metres, seconds)
     clusters = lookup_side(connected_components(_links(pairs)))
 
-    scouts = delegates.where(F.col("seat") == 1)
-    missed = _links(_pairs_across_clusters(trips, scouts, clusters, metres, seconds))
-    return connected_components(missed.union(clusters))
+    missed = _pairs_across_clusters(trips, crowded, clusters, metres, seconds)
+    missed, totals = materialize_with(_links(missed).distinct(), links=F.count("*"))
+    return connected_components(missed.union(clusters)) if totals["links"] else clusters
 
 
 def _pairs_across_clusters(
-    trips: DataFrame, scouts: DataFrame, clusters: DataFrame, metres: float, seconds: int
+    trips: DataFrame, crowded: DataFrame, clusters: DataFrame, metres: float, seconds: int
 ) -> DataFrame:
-    """Pair the members of the scouts' cliques with their near duplicates in other clusters.
+    """Pair the members of crowded cliques with their near duplicates in other clusters.
 
-    Whatever is near any member of a clique is within twice the reach of its scout.
+    Whatever is near any member of a clique is within twice the reach of its scout, which is any one
+    member, and within reach of its bounding box. Only such outsiders meet all the members.
     """
     micros = seconds * MICROS_PER_SECOND
-    outsiders = nearby_pairs(
-        _with_component(scouts, clusters),
-        _with_component(trips, clusters),
-        Reach(2 * metres, -2 * micros, 2 * micros),
-    ).where(F.col("a.component") != F.col("b.component"))
-    return (
-        trips.select("node", F.struct("*").alias("a"))
-        .join(lookup_side(outsiders.select("a.node", "b")), "node")
-        .where(Reach(metres, -micros, micros).holds())
+    reach, twice = Reach(metres, -micros, micros), Reach(2 * metres, -2 * micros, 2 * micros)
+    scouts = crowded.groupBy("node").agg(
+        F.min(F.struct("timestamp", *END_POINTS)).alias("scout"), bounding_box(axes()).alias("box")
+    )
+    scouts = materialize(_with_component(scouts.select("node", "scout.*", "box"), clusters))
+    outsiders = (
+        nearby_pairs(_with_component(trips.drop("key"), clusters), scouts, twice)
+        .where(F.col("a.component") != F.col("b.component"))
+        .where(reach.touches(F.col("b.box"), axes("a.")))
+        .select("a", "b.node")
     )
+    members = crowded.select("node", F.struct("*").alias("b"))
+    return members.join(lookup_side(outsiders), "node").where(reach.holds())
 
 
 def _with_component(trips: DataFrame, clusters: DataFrame) -> DataFrame:

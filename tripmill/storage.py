@@ -21,9 +21,9 @@ class Location:
         return self._path.toUri().toASCIIString()
 
     @property
-    def plain_path(self) -> str:
-        """The absolute path, without scheme, host or escapes."""
-        return self._path.toUri().getPath()
+    def depth(self) -> int:
+        """The number of slashes before the name of a file here, as Spark spells its path."""
+        return self._path.toString().rstrip("/").count("/") + 1
 
     def exists(self) -> bool:
         """Tell whether there is a file or folder here."""

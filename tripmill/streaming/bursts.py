@@ -80,7 +80,7 @@ def read_pickup_bursts(
 def _update(changed: DataFrame, output: str, rule: BurstRule) -> None:
     with Store(changed.sparkSession, output, _SLOTS, _BURSTS).load() as load:
         changed = load.upsert(_SLOTS, changed)
-        _, stored = load.look_up(_SLOTS, changed.select(*_CELL_MONTH).distinct(), _CELL_MONTH)
+        stored = load.look_up(_SLOTS, changed.select(*_CELL_MONTH).distinct(), _CELL_MONTH)
         slots = changed.unionByName(stored.join(changed, _SLOTS.keys, "left_anti"))
         load.upsert(_BURSTS, _monthly_bursts(slots, rule))
 

@@ -14,13 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripmill.schema import REPORT_SCHEMA
 from tripmill.sinks.stores import Store, Table
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -74,12 +69,23 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
 ) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
+    defaults = _state_defaults(settings)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A query copies the session's settings as it starts, so the defaults can be taken back at once.
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start()
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def _state_defaults(settings: StreamSettings) -> dict[str, str | bool]:
+    # Change logs make frequent commits cheap. But a job that stops once it has caught up ends
+    # before they are folded into a snapshot, and each start would replay all of them.
+    return {
+        f"{_STATE}.providerClass": _ROCKSDB,
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": settings.interval is not None,
+        f"{_STATE}.rocksdb.trackTotalNumberOfRows": False,
+    }
