@@ -5,7 +5,6 @@ import pytest
 from tests.samples import csv_file, record, write_files
 from tripmill import cli
 from tripmill.catalog import JOBS
-from tripmill.incremental.counts import WeeklyCounts
 
 
 @pytest.fixture
@@ -42,7 +41,30 @@ def test_a_zone_can_be_checked_through_its_line_table(spark, run, zone, tmp_path
     assert verdicts.collect() == [("files/trips/a.csv", "ok", 5, 2)]
 
 
+def test_the_steps_of_a_refresh_run_on_their_own(spark, run, zone, tmp_path, capsys):
+    run("files", zone=zone)
+    assert "files/trips/a.csv" in capsys.readouterr().out
+    run("sync", landing=zone, processing=tmp_path / "p")
+    run("read", "staged_records", store=tmp_path / "p")
+    assert capsys.readouterr().out.count("a.csv") == 2
+
+    run("etl", input=zone, curated=tmp_path / "c")
+    run("publish", curated=tmp_path / "c", dataset="steps")
+    run("dashboard", input=tmp_path / "c/ds_trips/trips", dataset="steps")
+    assert spark.table("steps.trips").count() == 1
+    assert spark.table("steps.dashboard_totals").count() == 8
+
+
+def test_checked_records_and_reports_are_stored_where_asked(spark, run, awkward_tables, tmp_path):
+    run("write", "validated_reports", input=f"{awkward_tables}/trips_raw.parquet", output=tmp_path)
+    outputs = {name: tmp_path / name for name in ("accepted", "rejected")}
+    run("quarantine", input=f"{awkward_tables}/landing_lines.parquet", **outputs)
+    for name in (*outputs, "outcome=accepted", "outcome=rejected"):
+        assert not spark.read.parquet(str(tmp_path / name)).isEmpty()
+
+
 def test_streamed_records_can_be_loaded_into_the_weekly_counts(spark, run, zone, tmp_path):
     run("stream", "landing_ingest", input=zone, output=tmp_path / "in", checkpoint=tmp_path / "cp")
     run("load", "weekly_counts", input=tmp_path / "in", store=tmp_path / "counts")
-    assert WeeklyCounts(spark, str(tmp_path / "counts")).read().collect() == [("North", 2020, 10, 1)]
+    run("read", "weekly_counts", store=tmp_path / "counts", output=tmp_path / "now")
+    assert spark.read.parquet(str(tmp_path / "now")).collect() == [("North", 2020, 10, 1)]

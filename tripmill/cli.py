@@ -2,16 +2,24 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from tripmill.catalog import JOBS
-from tripmill.incremental.backfill import WeekRange, backfill
+from tripmill.incremental.backfill import WeekRange, backfill, store_by_week
 from tripmill.incremental.counts import WeeklyCounts
 from tripmill.incremental.deliveries import as_deliveries, reported
 from tripmill.incremental.merge import MergedTrips
 from tripmill.incremental.replacements import CurrentTrips
+from tripmill.plans.curation import publish_typed_trips
 from tripmill.plans.etl import run_etl
+from tripmill.plans.publishing import load_warehouse
 from tripmill.plans.refresh import RefreshSettings, run_refresh
+from tripmill.plans.staging import read_staged, sync_trip_files
+from tripmill.quality.files import list_zones, load_strictly
+from tripmill.quality.values import validate
+from tripmill.reports.dashboard import publish_totals
 from tripmill.schema import RECORD_COLUMNS
 from tripmill.session import build_session
 from tripmill.sinks.datasets import replace_dataset
@@ -20,6 +28,11 @@ from tripmill.sources.zones import list_files, read_lines
 from tripmill.streaming import bursts, demand, ingest
 from tripmill.streaming.runner import StreamSettings, read_report_stream
 
+_DATASETS = {
+    "typed_trips": publish_typed_trips,
+    "trips_by_week": store_by_week,
+    "validated_reports": validate,
+}
 _REPORT_STREAMS = {
     "first_reports": ingest.start_first_reports,
     "ingest_status": ingest.start_ingest_status,
@@ -28,33 +41,58 @@ _REPORT_STREAMS = {
     "sliding_demand": demand.start_sliding_demand,
     "pickup_bursts": bursts.start_pickup_bursts,
 }
+_STORED_RESULTS = {
+    "staged_records": read_staged,
+    "merged_trips": lambda spark, store: MergedTrips(spark, store).read(),
+    "current_trips": lambda spark, store: CurrentTrips(spark, store).read(),
+    "weekly_counts": demand.read_weekly_counts,
+    "ingest_status": ingest.read_ingest_status,
+    "sliding_demand": demand.read_sliding_demand,
+    "pickup_bursts": bursts.read_pickup_bursts,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
     options.command(options)
 
 
-def _etl(options: Namespace) -> None:
-    """Rebuild the two curated Parquet datasets from a zone's trip files."""
-    run_etl(build_session(), options.input, options.curated, options.columns, options.year_basis)
-
-
 def _refresh(options: Namespace) -> None:
     """Run the daily refresh, from the landing zone to the warehouse tables."""
     settings = RefreshSettings(
         landing_zone=options.landing,
         processing_zone=options.processing,
         curated_zone=options.curated,
-        warehouse=Warehouse(options.dataset, options.dataset_location),
+        warehouse=_warehouse(options),
         columns=options.columns,
         year_basis=options.year_basis,
     )
     run_refresh(build_session(), settings)
 
 
+def _sync(options: Namespace) -> None:
+    """Stage the new and changed trip files of the landing zone."""
+    sync_trip_files(build_session(), options.landing, options.processing)
+
+
+def _etl(options: Namespace) -> None:
+    """Rebuild the two curated Parquet datasets from a zone's trip files."""
+    run_etl(build_session(), options.input, options.curated, options.columns, options.year_basis)
+
+
+def _publish(options: Namespace) -> None:
+    """Replace the two warehouse tables with the curated datasets."""
+    load_warehouse(build_session(), options.curated, _warehouse(options))
+
+
+def _dashboard(options: Namespace) -> None:
+    """Replace the warehouse table of dashboard totals from Parquet reports."""
+    publish_totals(_reports(options), _warehouse(options))
+
+
 def _jobs(_: Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in JOBS.items():
@@ -62,36 +100,44 @@ def _jobs(_: Namespace) -> None:
 
 
 def _run(options: Namespace) -> None:
-    """Run a job on a folder of input tables, and store its result or show the first rows."""
-    result = JOBS[options.job](build_session(), options.tables)
-    if options.output:
-        replace_dataset(result, options.output)
-    else:
-        result.show(truncate=40)
+    """Run a job on a folder of input tables."""
+    _deliver(JOBS[options.job](build_session(), options.tables), options)
+
+
+def _write(options: Namespace) -> None:
+    """Replace a partitioned dataset that is made from Parquet reports."""
+    _DATASETS[options.kind](_reports(options), options.output)
+
+
+def _files(options: Namespace) -> None:
+    """List a zone's files with their sizes."""
+    _deliver(list_zones(build_session(), {options.zone: options.zone}), options)
 
 
 def _lines(options: Namespace) -> None:
-    """Store a zone's files as a line table, which the file checks take as input."""
-    files = list_files(build_session(), options.zone)
-    replace_dataset(read_lines(options.zone, files), options.output)
+    """Turn a zone's files into a line table, which the file checks take as input."""
+    _deliver(read_lines(options.zone, list_files(build_session(), options.zone)), options)
+
+
+def _quarantine(options: Namespace) -> None:
+    """Split the trip files of a line table into well-formed records and malformed lines."""
+    load_strictly(build_session().read.parquet(options.input), options.accepted, options.rejected)
 
 
 def _load(options: Namespace) -> None:
     """Add one Parquet load of reports to a stored result."""
     spark = build_session()
-    deliveries = as_deliveries(spark.read.parquet(options.input))
     if options.result == "merged_trips":
-        MergedTrips(spark, options.store).merge(reported(deliveries))
+        MergedTrips(spark, options.store).merge(_reports(options))
     elif options.result == "current_trips":
-        CurrentTrips(spark, options.store).apply(deliveries)
+        CurrentTrips(spark, options.store).apply(_deliveries(options))
     else:
-        WeeklyCounts(spark, options.store).add(reported(deliveries))
+        WeeklyCounts(spark, options.store).add(_reports(options))
 
 
 def _backfill(options: Namespace) -> None:
-    """Rebuild a range of weeks in a trips dataset that has a folder per week."""
-    reports = reported(as_deliveries(build_session().read.parquet(options.input)))
-    backfill(reports, options.store, WeekRange(options.year, *options.weeks))
+    """Rebuild a range of weeks in a trips_by_week dataset."""
+    backfill(_reports(options), options.store, WeekRange(options.year, *options.weeks))
 
 
 def _stream(options: Namespace) -> None:
@@ -105,37 +151,71 @@ def _stream(options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _read(options: Namespace) -> None:
+    """Read the present state of a result that syncs, loads or a stream keep up to date."""
+    _deliver(_STORED_RESULTS[options.result](build_session(), options.store), options)
+
+
+def _deliveries(options: Namespace) -> DataFrame:
+    return as_deliveries(build_session().read.parquet(options.input))
+
+
+def _reports(options: Namespace) -> DataFrame:
+    return reported(_deliveries(options))
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(options.dataset, options.dataset_location)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        replace_dataset(result, options.output)
+    else:
+        result.show(truncate=40)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tripmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command, *required: str) -> ArgumentParser:
+    def add(name: str, command: Callable[[Namespace], None], *required: str) -> ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for option in required:
             options.add_argument(option, required=True)
         return options
 
-    etl = add("etl", _etl, "--input", "--curated")
     refresh = add("refresh", _refresh, "--landing", "--processing", "--curated", "--dataset")
-    refresh.add_argument("--dataset-location", help="folder of the dataset, if it must be created")
-    for batch in (etl, refresh):
-        batch.add_argument("--columns", nargs="+", default=RECORD_COLUMNS, help="fields, in order")
-        batch.add_argument("--year-basis", choices=["calendar", "iso"], default="calendar")
+    add("sync", _sync, "--landing", "--processing")
+    etl = add("etl", _etl, "--input", "--curated")
+    publish = add("publish", _publish, "--curated", "--dataset")
+    dashboard = add("dashboard", _dashboard, "--input", "--dataset")
 
     add("jobs", _jobs)
     run = add("run", _run, "--tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--output", help="Parquet dataset to replace")
-    add("lines", _lines, "--zone", "--output")
+    add("write", _write, "--input", "--output").add_argument("kind", choices=_DATASETS)
+    files = add("files", _files, "--zone")
+    lines = add("lines", _lines, "--zone")
+    add("quarantine", _quarantine, "--input", "--accepted", "--rejected")
 
     load = add("load", _load, "--input", "--store")
     load.add_argument("result", choices=["merged_trips", "current_trips", "weekly_counts"])
     weeks = add("backfill", _backfill, "--input", "--store")
     weeks.add_argument("--year", type=int, required=True)
     weeks.add_argument("--weeks", type=int, nargs=2, required=True, metavar=("FIRST", "LAST"))
-
     stream = add("stream", _stream, "--input", "--output", "--checkpoint")
     stream.add_argument("job", choices=["landing_ingest", *_REPORT_STREAMS])
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    read = add("read", _read, "--store")
+    read.add_argument("result", choices=_STORED_RESULTS)
+
+    for options in (refresh, etl):
+        options.add_argument("--columns", nargs="+", default=RECORD_COLUMNS, help="fields in order")
+        options.add_argument("--year-basis", choices=["calendar", "iso"], default="calendar")
+    for options in (refresh, publish, dashboard):
+        options.add_argument("--dataset-location", help="its folder, if it has to be created")
+    for options in (run, files, lines, read):
+        options.add_argument("--output", help="Parquet dataset to replace; without it, show rows")
     return parser
