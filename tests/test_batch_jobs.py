@@ -1,6 +1,7 @@
 """The batch job, staging, publishing and the daily refresh, on real files."""
 
 import logging
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -116,6 +117,24 @@ def test_sync_replaces_landed_files_and_keeps_the_rest(spark, tmp_path):
     assert contents(tmp_path / "after") == landed
 
 
+def test_sync_leaves_unchanged_files_alone_but_takes_backdated_ones(spark, tmp_path):
+    landing, processing = tmp_path / "landing", tmp_path / "processing"
+
+    def sync(modified_at: int, **files: str) -> list[str]:
+        land(landing, **{name: csv_file(record(feed)) for name, feed in files.items()})
+        for name in files:
+            os.utime(landing / f"files/trips/{name}.csv", (modified_at, modified_at))
+        sync_trip_files(spark, str(landing), str(processing))
+        return feeds(read_staged(spark, str(processing)))
+
+    sync(1000, a="a1")
+    first_copy = contents(processing / "files/trips/source_file=a.csv")
+
+    assert sync(3000, b="b1") == sync(4000) == ["a1", "b1"]
+    assert sync(2000, b="b2") == ["a1", "b2"]
+    assert first_copy == contents(processing / "files/trips/source_file=a.csv") != {}
+
+
 def test_warehouse_load_replaces_rows_and_schemas(spark, tmp_path):
     curated, warehouse = tmp_path / "curated", Warehouse("fleet", str(tmp_path / "it's 100%20 here"))
     run_etl(spark, land(tmp_path, edge=EDGE_CASES), str(curated))

@@ -1,7 +1,7 @@
 """Models, scored on held-out trips against simple yardsticks."""
 
 import random
-from datetime import date, timedelta
+from datetime import UTC, date, timedelta
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import km_between, parsed_rows, vectors
 from tests.samples import METRE, MONDAY, as_frame, report
-from tripmill.models import centres, classifier, destinations, forecast, outliers
+from tripmill.models import centres, classifier, destinations, forecast, nowcast, outliers
 from tripmill.schema import TRIP_KEY
 from tripmill.sources.tables import read_reports, read_table
 
@@ -108,6 +108,28 @@ def test_the_forecast_follows_last_years_season_and_cannot_see_ahead(spark):
         forecast.forecast_weeks(weekly, start + timedelta(days=1))
 
 
+@pytest.mark.parametrize("busy_week", [-1, -9, -50])
+def test_one_busy_week_does_not_move_the_forecast(spark, busy_week):
+    start = MONDAY.date()
+    rows = [
+        ("North", start + timedelta(weeks=week), 90_000 if week == busy_week else 500)
+        for week in range(-70, 0)
+    ]
+    weekly = spark.createDataFrame(rows, "region string, week_start date, trips long")
+    assert {row.forecast_trips for row in forecast.forecast_weeks(weekly, start).collect()} == {500}
+
+
+def test_the_nowcast_makes_up_for_reports_that_are_still_on_their_way(spark):
+    def landed_after(week, days):
+        time = MONDAY + timedelta(weeks=week, hours=days)
+        return report(time=time, landed=time.replace(tzinfo=UTC) + timedelta(days=days))
+
+    delays = [(week, days) for week in range(6) for days in (1, 2, 8, 15) if 7 * week + days <= 37]
+    reports = as_frame(spark, [landed_after(*delay) for delay in delays])
+    weeks = nowcast.nowcast_weeks(reports, open_weeks=3).orderBy("week_start")
+    assert [week[2:] for week in weeks.collect()] == [(4, 1, 4), (3, 0.75, 4), (2, 0.5, 4)]
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "medium_tables", "awkward_tables"])
 def test_centres_are_tight_settled_and_correctly_counted(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -1,5 +1,6 @@
 """Proximity jobs on crowded input, and the jobs on the graph of cells."""
 
+import cmath
 import random
 from collections import Counter
 from datetime import timedelta
@@ -12,7 +13,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.samples import METRE, MONDAY, as_frame, report, write_tables
 from tripmill.definitions import sql_for
 from tripmill.schema import ROUTE
-from tripmill.spatial import flows, near_duplicates, returns
+from tripmill.spatial import flows, near_duplicates, returns, sharing
 
 
 def scattered(dice, count, origin, destination, metres, seconds, start=MONDAY):
@@ -27,8 +28,8 @@ def scattered(dice, count, origin, destination, metres, seconds, start=MONDAY):
     ]
 
 
-def assert_matches_sql(spark, job, folder, reports):
-    data_dir = write_tables(folder, trips_raw=reports)
+def assert_matches_sql(spark, job, folder, reports, **other_tables):
+    data_dir = write_tables(folder, trips_raw=reports, **other_tables)
     expected = run_sql(sql_for(job), data_dir)
     assert expected.num_rows
     assert_same_rows(job(spark, data_dir), expected)
@@ -64,6 +65,37 @@ def test_a_ride_with_very_many_reports_is_one_cluster(spark):
     assert clusters.agg(F.min("cluster_size"), F.count("*")).first() == (50_000, 50_000)
 
 
+def test_two_large_crowds_just_out_of_reach_stay_apart(spark):
+    dice, reports = random.Random(8), []
+    for origin in ((10, 0), (10 + 55 * METRE, 0)):
+        reports += scattered(dice, 30_000, origin, (10.1, 0), metres=1, seconds=30)
+    clusters = near_duplicates.cluster_near_duplicates(as_frame(spark, reports))
+    assert clusters.groupBy("cluster_size").count().collect() == [(30_000, 60_000)]
+
+
+def test_trips_in_a_district_with_very_many_corners(spark, tmp_path):
+    dice = random.Random(9)
+    corners = [cmath.rect(dice.uniform(0.01, 0.02), step * cmath.tau / 900) for step in range(900)]
+    jagged = [{"x": corner.real, "y": corner.imag} for corner in corners]
+    flat = [{"x": x, "y": 0.001} for x in (-1, 0, 1)]
+    reports = scattered(dice, 600, (0, 0), (0, 0), metres=2500, seconds=1)
+    districts = [(1, flat), (2, jagged)]
+    assert_matches_sql(spark, flows.district_flows, tmp_path, reports, districts=districts)
+
+
+def test_rare_routes_are_pooled_until_they_have_company_or_lose_their_places(spark):
+    def trips(count, x):
+        return [report((x, 50.005), (-0.005, 50.005), f"2020-3-{day + 1}") for day in range(count)]
+
+    reports = trips(3, 0.005) + trips(2, 0.015) + trips(1, 0.035) + trips(2, 90)
+    shared = sharing.generalise_routes(as_frame(spark, reports), min_trips=3).drop("month")
+    assert set(shared.collect()) == {
+        (1, 0, 5000, -1, 5000, 3),
+        (4, 0, 5000, -4, 5000, 3),
+        (None, None, None, None, None, 2),
+    }
+
+
 def test_first_returns_on_a_busy_shuttle_route(spark, tmp_path):
     dice, station, airport = random.Random(7), (14.4, 50.1), (14.41, 50.1)
     reports = scattered(dice, 1500, station, airport, metres=200, seconds=3600)

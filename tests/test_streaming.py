@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,6 +128,15 @@ def test_a_late_trip_unites_bursts_across_the_end_of_a_month(spark, deliver, set
     ]
 
 
+@pytest.mark.parametrize("start", [demand.start_weekly_counts, bursts.start_pickup_bursts])
+def test_batches_leave_nothing_behind_in_the_shared_folder(spark, deliver, start):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    for minute in range(2):
+        deliver(start, [report(time=minutes(minute))])
+    assert set(shared.iterdir()) == before
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, deliver):
     before = dict(spark.conf.getAll)
     deliver(ingest.start_first_reports, [report()])

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.models.scoring import Evaluation, evaluate
@@ -16,46 +16,58 @@ _YEAR = 52
 _SEASON_WEEKS = 8
 # Trips added to both sides of the seasonal ratio, so that in small regions noise does not move it.
 _SEASON_PRIOR = 300
+# An event or a stuck clock makes a week this much busier than chance would.
+_SPIKE_FACTOR = 3
+_SPIKE_MARGIN = 20
 
 
 def forecast_weeks(weekly_trips: DataFrame, start: date, weeks: int = 8) -> DataFrame:
     """Forecast `weeks` weeks from the Monday `start`, for each region with a trip before it.
 
-    The level is an exponentially smoothed count. It is bent by half, in logarithms, of what the same
-    weeks did a year before, if the region is that old. The forecast is the median of a Poisson count
-    with that mean, because the median has the least absolute error. `recent_mean` is the mean of the
-    last eight weeks, as a yardstick. Weeks from `start` on are never read.
+    The level is an exponentially smoothed count without one-off spikes. It is bent by half, in
+    logarithms, of what the same weeks did a year before, if the region is that old. The forecast is
+    the median of a Poisson count with that mean, because the median has the least absolute error.
+    `recent_mean` is the plain mean of the last eight weeks, as a yardstick. Weeks from `start` on
+    are never read.
     """
     if start.weekday():
         raise ValueError(f"{start} is no Monday")
     # Week -1 is the last one before the start. Missing weeks add nothing to any of these sums.
     week = F.datediff("week_start", F.lit(start)) / 7
 
-    def trips_in(first: int) -> Column:
+    def trips_in(first: int, column: str = "usual_trips") -> Column:
         inside = week.between(first, first + _SEASON_WEEKS - 1)
-        return F.sum(F.when(inside, F.col("trips")).otherwise(0))
+        return F.sum(F.when(inside, F.col(column)).otherwise(0))
 
-    smoothed = F.sum(F.col("trips") * F.pow(_MEMORY, -week - 1)) * (1 - _MEMORY)
+    smoothed = F.sum(F.col("usual_trips") * F.pow(_MEMORY, -week - 1)) * (1 - _MEMORY)
     level = smoothed / (1 - F.pow(_MEMORY, F.greatest(-F.min(week), F.lit(_SEASON_WEEKS))))
     level_weeks = -_YEAR - _SEASON_WEEKS
+    level_year_before = trips_in(level_weeks) + _SEASON_PRIOR
 
     def ahead(offset: int) -> Column:
-        ratio = (trips_in(offset - _YEAR - _SEASON_WEEKS // 2) + _SEASON_PRIOR) / (
-            trips_in(level_weeks) + _SEASON_PRIOR
-        )
+        ratio = (trips_in(offset - _YEAR - _SEASON_WEEKS // 2) + _SEASON_PRIOR) / level_year_before
         mean = level * F.when(F.min(week) <= level_weeks, F.sqrt(ratio)).otherwise(1)
         return F.struct(
             F.lit(start + timedelta(weeks=offset)).alias("week_start"),
             F.floor(mean + 1 / 3).cast("double").alias("forecast_trips"),
         )
 
-    regions = weekly_trips.where(week < 0).groupBy("region")
+    regions = _with_usual_trips(weekly_trips.where(week < 0)).groupBy("region")
     return regions.agg(
         F.array(*map(ahead, range(weeks))).alias("forecasts"),
-        (trips_in(-_SEASON_WEEKS) / _SEASON_WEEKS).alias("recent_mean"),
+        (trips_in(-_SEASON_WEEKS, "trips") / _SEASON_WEEKS).alias("recent_mean"),
     ).select("region", F.inline("forecasts"), "recent_mean")
 
 
+def _with_usual_trips(weekly_trips: DataFrame) -> DataFrame:
+    """Add `usual_trips`, in which a week far above both its neighbours counts like the greater."""
+    in_order = Window.partitionBy("region").orderBy("week_start")
+    around = F.greatest(F.lag("trips").over(in_order), F.lead("trips").over(in_order))
+    is_spike = F.col("trips") > _SPIKE_FACTOR * around + _SPIKE_MARGIN
+    usual = F.when(is_spike, around).otherwise(F.col("trips"))
+    return weekly_trips.withColumn("usual_trips", usual)
+
+
 def backtest_forecast(reports: DataFrame, start: date, weeks: int = 8) -> Evaluation:
     """Forecast from a past Monday and set `actual_trips` beside each `forecast_trips`."""
     weekly = materialize(trips_per_week(reports))

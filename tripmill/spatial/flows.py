@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripmill.functions.points import cell_id, cell_numbers
 from tripmill.functions.sphere import place
 from tripmill.functions.times import utc_hour
+from tripmill.graphs.communities import modular_communities
+from tripmill.graphs.ranking import page_rank
 from tripmill.operators.areas import join_tiles, ring_holds, tile_rings
 from tripmill.operators.evaluation import materialize
-from tripmill.operators.graphs import modular_communities, page_rank
 from tripmill.operators.joins import lookup_side
 from tripmill.operators.trips import dated, distinct_keys, located
 from tripmill.schema import ENDS, TRIP_KEY

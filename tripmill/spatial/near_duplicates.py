@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import MICROS_PER_SECOND, micros_between
+from tripmill.graphs.components import connected_components
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.graphs import connected_components
 from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from tripmill.operators.proximity import Reach, axes, bounding_box, grid_numbers, nearby_pairs
 from tripmill.operators.trips import placed_trips

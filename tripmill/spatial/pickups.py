@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.points import cell_id, cell_numbers
 from tripmill.functions.sphere import place
+from tripmill.graphs.components import connected_components
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.graphs import connected_components
 from tripmill.operators.trips import distinct_keys, located
 from tripmill.sources.tables import read_reports
 
