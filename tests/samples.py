@@ -56,7 +56,7 @@ def report(
     file="a.csv",
     landed=LANDED,
 ) -> tuple:
-    """Return a row of `trips_raw`. Places may be (x, y) or text, and the time a datetime or text."""
+    """Return a row of `trips_raw`. Places are (x, y) or text, and the time a datetime or text."""
     ends = [point(*end) if isinstance(end, tuple) else end for end in (origin, destination)]
     return region, *ends, None if time is None else str(time), feed, file, landed
 
@@ -195,6 +195,7 @@ _ODD_TIMES = (
     "2019-12-31 23:59:59.9999999",
     "2021-01-01T00:00:00Z",
 )
+_FEEDS = ("app", "APP", "web", None)
 _ODD_REGIONS = (None, None, "", "  ", "north", " DATE  LINE", "E\u0301quateur", "Harbour", "ミナセ")
 
 
@@ -212,7 +213,8 @@ def _awkward_reports(dice: random.Random, count: int) -> list[tuple]:
     for _ in range(count):
         region, centre = dice.choice(list(_TOWNS.items()))
         weeks = dice.choice((-1, 0, 0, 0, 0, 1, 2, 12, 13, 42, 43, 44, 45, 53))
-        time = MONDAY + timedelta(weeks=weeks, hours=dice.randint(0, 1), seconds=dice.randint(-60, 60))
+        hours, seconds = dice.randint(0, 1), dice.randint(-60, 60)
+        time = MONDAY + timedelta(weeks=weeks, hours=hours, seconds=seconds)
         key = (
             or_odd(near(*centre), _ODD_PLACES),
             or_odd(near(*centre), _ODD_PLACES),
@@ -220,7 +222,7 @@ def _awkward_reports(dice: random.Random, count: int) -> list[tuple]:
         )
         if records and dice.random() < 0.3:
             key = dice.choice([dice.choice(records)[1:4], (None, None, None)])
-        records.append((or_odd(region, _ODD_REGIONS), *key, dice.choice(("app", "APP", "web", None))))
+        records.append((or_odd(region, _ODD_REGIONS), *key, dice.choice(_FEEDS)))
     return records
 
 

@@ -136,7 +136,8 @@ def test_sync_leaves_unchanged_files_alone_but_takes_backdated_ones(spark, tmp_p
 
 
 def test_warehouse_load_replaces_rows_and_schemas(spark, tmp_path):
-    curated, warehouse = tmp_path / "curated", Warehouse("fleet", str(tmp_path / "it's 100%20 here"))
+    curated = tmp_path / "curated"
+    warehouse = Warehouse("fleet", str(tmp_path / "it's 100%20 here"))
     run_etl(spark, land(tmp_path, edge=EDGE_CASES), str(curated))
     written = contents(curated)
     warehouse.replace_table(TRIPS, spark.range(5))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.samples import csv_file, record, write_files
+from tests.samples import HEADER, csv_file, record, write_files
 from tripmill import cli
 from tripmill.catalog import JOBS
 
@@ -34,6 +34,15 @@ def test_refresh_publishes_tables(spark, run, zone, tmp_path):
     assert spark.table("cli.avg_trips_region").collect() == [("North", 2020, 10, 1)]
 
 
+def test_columns_are_named_after_the_commonest_header(spark, run, tmp_path):
+    wider = csv_file(record("app") + ",4", header=HEADER.replace("feed", "Source, seats"))
+    files = {"a": csv_file(record("web", 3)), "b": wider, "c": wider, "d": "", "e": "", "f": ""}
+    zone = write_files(tmp_path, {f"files/trips/{name}.csv": text for name, text in files.items()})
+    run("etl", input=zone, curated=tmp_path / "curated")
+    trips = spark.read.parquet(str(tmp_path / "curated/ds_trips/trips"))
+    assert {(trip.Source, trip.seats) for trip in trips.collect()} == {("app", "4"), ("web", None)}
+
+
 def test_a_zone_can_be_checked_through_its_line_table(spark, run, zone, tmp_path):
     run("lines", zone=zone, output=tmp_path / "landing_lines.parquet")
     run("run", "csv_header_check", tables=tmp_path, output=tmp_path / "verdicts")

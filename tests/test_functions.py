@@ -40,13 +40,15 @@ def test_times_are_read_as_utc_instants(spark):
 
 
 def test_unreadable_times_are_null(spark):
-    texts = [None, "", "now", "09:03:40", "28/05/2018", "1546570083", "2019-02-29", "2019-1-1 24:00"]
+    texts = [None, "", "now", "09:03:40", "28/05/2018", "1546570083"]
+    texts += ["2019-02-29", "2019-1-1 24:00"]
     assert set(evaluate(spark, texts, times.trip_time("text")).values()) == {(None,)}
 
 
 def test_calendar_fields_around_new_year(spark):
     time = times.trip_time("text")
-    fields = times.calendar_year, times.iso_year, times.week_number, times.week_start, times.utc_hour
+    fields = times.calendar_year, times.iso_year, times.week_number
+    fields += times.week_start, times.utc_hour
     expected = {
         "2018-12-31 00:00": (2018, 2019, 1, date(2018, 12, 31), 0),
         "2021-01-03 23:59": (2021, 2020, 53, date(2020, 12, 28), 23),

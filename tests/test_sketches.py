@@ -25,11 +25,12 @@ def test_distinct_trips_are_close_at_every_level(spark, data_dir):
     claims = rows.drop_duplicates(["region", *KEY])
     exact = {("total", None, None): len(rows.drop_duplicates(KEY))}
     exact |= {("region", region, None): n for region, n in claims.groupby("region").size().items()}
-    exact |= {("week", *week): n for week, n in claims.value_counts(["region", "week_start"]).items()}
+    weekly = claims.value_counts(["region", "week_start"])
+    exact |= {("week", *week): n for week, n in weekly.items()}
 
-    estimates = {row[:3]: row[3] for row in distinct.approx_distinct_trips(spark, data_dir).collect()}
+    estimates = distinct.approx_distinct_trips(spark, data_dir).collect()
 
-    assert estimates == pytest.approx(exact, rel=0.05, abs=2)
+    assert {row[:3]: row[3] for row in estimates} == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_length_percentiles_are_real_lengths_of_about_the_right_rank(spark, data_dir):

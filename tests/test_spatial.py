@@ -109,11 +109,13 @@ def test_a_return_comes_after_more_than_no_time_and_at_most_twelve_hours(spark):
     reports = []
     for x, wait in enumerate(waits):
         reports += [report((x, 50), (x, 50.1)), report((x, 50.1), (x, 50), MONDAY + wait)]
-    assert returns.match_returns(as_frame(spark, reports)).select("minutes_later").collect() == [(720,)]
+    matches = returns.match_returns(as_frame(spark, reports))
+    assert matches.select("minutes_later").collect() == [(720,)]
 
 
 def test_cell_ranks_equal_a_dense_page_rank(spark, awkward_tables):
-    scores = {(x, y): score for x, y, score in flows.cell_flow_rank(spark, awkward_tables).collect()}
+    ranks = flows.cell_flow_rank(spark, awkward_tables)
+    scores = {(x, y): score for x, y, score in ranks.collect()}
     links, _ = cell_links(awkward_tables)
     assert scores == pytest.approx(brute_force.page_rank(links, 20), rel=1e-10)
 
@@ -130,7 +132,8 @@ def test_service_areas_are_connected_and_as_good_as_the_labels(spark, request, t
 
     community = {cell[:2]: cell[2:4] for cell in cells}
     assert community.keys() == by_label.keys()
-    assert brute_force.modularity(links, community) >= brute_force.modularity(links, by_label) - 0.02
+    yardstick = brute_force.modularity(links, by_label)
+    assert brute_force.modularity(links, community) >= yardstick - 0.02
     inner_links = {}
     for link in [*links, *((cell, cell) for cell in community)]:
         if community[link[0]] == community[link[1]]:

@@ -21,8 +21,8 @@ def settings(tmp_path) -> StreamSettings:
 def deliver(spark, tmp_path, settings):
     """Return a function that lands reports and runs a job until it has caught up.
 
-    With `replay`, the record of the last batch's success is lost first, as if the job had died right
-    after writing its output, so that batch runs a second time.
+    With `replay`, the record of the last batch's success is lost first, as if the job had died
+    right after writing its output, so that batch runs a second time.
     """
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -20,10 +20,10 @@ from tripmill.plans.staging import read_staged, sync_trip_files
 from tripmill.quality.files import list_zones, load_strictly
 from tripmill.quality.values import validate
 from tripmill.reports.dashboard import publish_totals
-from tripmill.schema import RECORD_COLUMNS
 from tripmill.session import build_session
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources.csv_files import usual_columns
 from tripmill.sources.zones import list_files, read_lines
 from tripmill.streaming import bursts, demand, ingest
 from tripmill.streaming.runner import StreamSettings, read_report_stream
@@ -62,15 +62,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Run the daily refresh, from the landing zone to the warehouse tables."""
+    spark = build_session()
     settings = RefreshSettings(
         landing_zone=options.landing,
         processing_zone=options.processing,
         curated_zone=options.curated,
         warehouse=_warehouse(options),
-        columns=options.columns,
+        columns=options.columns or usual_columns(spark, options.landing),
         year_basis=options.year_basis,
     )
-    run_refresh(build_session(), settings)
+    run_refresh(spark, settings)
 
 
 def _sync(options: Namespace) -> None:
@@ -80,7 +81,9 @@ def _sync(options: Namespace) -> None:
 
 def _etl(options: Namespace) -> None:
     """Rebuild the two curated Parquet datasets from a zone's trip files."""
-    run_etl(build_session(), options.input, options.curated, options.columns, options.year_basis)
+    spark = build_session()
+    columns = options.columns or usual_columns(spark, options.input)
+    run_etl(spark, options.input, options.curated, columns, options.year_basis)
 
 
 def _publish(options: Namespace) -> None:
@@ -147,7 +150,8 @@ def _stream(options: Namespace) -> None:
     if options.job == "landing_ingest":
         query = ingest.start_landing_ingest(spark, options.input, settings)
     else:
-        query = _REPORT_STREAMS[options.job](read_report_stream(spark, options.input), settings)
+        reports = read_report_stream(spark, options.input, options.max_files)
+        query = _REPORT_STREAMS[options.job](reports, settings)
     query.awaitTermination()
 
 
@@ -208,11 +212,12 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, "--input", "--output", "--checkpoint")
     stream.add_argument("job", choices=["landing_ingest", *_REPORT_STREAMS])
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    stream.add_argument("--max-files", type=int, help="most Parquet files to take in one batch")
     read = add("read", _read, "--store")
     read.add_argument("result", choices=_STORED_RESULTS)
 
     for options in (refresh, etl):
-        options.add_argument("--columns", nargs="+", default=RECORD_COLUMNS, help="fields in order")
+        options.add_argument("--columns", nargs="+", help="in order; by default the usual header")
         options.add_argument("--year-basis", choices=["calendar", "iso"], default="calendar")
     for options in (refresh, publish, dashboard):
         options.add_argument("--dataset-location", help="its folder, if it has to be created")

@@ -1,7 +1,7 @@
 """Plain SQL definitions of what the jobs return, in DuckDB's dialect.
 
-A job's definition is `sql/<job>.sql` beside its module. It is written for clarity, not for scale, and
-the tests hold the job to it. `$name` stands for another file there or in `tripmill/sql`.
+A job's definition is `sql/<job>.sql` beside its module. It is written for clarity, not for scale,
+and the tests hold the job to it. `$name` stands for another file there or in `tripmill/sql`.
 """
 
 import inspect

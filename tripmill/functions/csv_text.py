@@ -14,7 +14,7 @@ _FIELD_AND_COMMA = r'("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 
 
 def is_trip_file(file_path: Column) -> Column:
-    """Tell whether a path below a zone's root is a visible `.csv` file directly in `files/trips`."""
+    """Tell whether a path in a zone is a visible `.csv` file directly in `files/trips`."""
     return file_path.rlike(rf"^{TRIPS_FOLDER}/[^/_.][^/]*\.csv\z")
 
 
@@ -44,7 +44,7 @@ def column_names(header: Column) -> Column:
 
 
 def header_status(names: Column, expected: Sequence[str] = RECORD_COLUMNS) -> Column:
-    """Judge column names against the expected ones; null names stand for a file without a header."""
+    """Judge column names against the expected ones; they are null if a file has no header."""
     wanted = F.lit([name.lower() for name in expected])
     return (
         F.when(names.isNull(), "empty")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Times outside these years come from faulty clocks.
 FIRST_SOUND_TIME = datetime(2000, 1, 1, tzinfo=UTC)
@@ -46,14 +45,17 @@ def slot_number(time: Column | str, seconds: int) -> Column:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """Return the microseconds from one time to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def utc_date(time: Column | str) -> Column:
+    """Return the date on which a time falls."""
     return F.date_from_unix_date(slot_number(time, 86400).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:
+    """Return the hour of the day, 0 to 23."""
     return F.pmod(slot_number(time, 3600), 24).cast("int")
 
 
@@ -73,6 +75,7 @@ def week_number(time: Column | str) -> Column:
 
 
 def calendar_year(time: Column | str) -> Column:
+    """Return the year of a time's date: 2021 for 2021-01-01."""
     return F.year(utc_date(time))
 
 

@@ -34,6 +34,7 @@ class WeekRange:
             raise ValueError(f"weeks {self.first} to {self.last} are no range within 1 to 53")
 
     def holds(self, year: Column, week: Column) -> Column:
+        """Tell whether a week is in the range; a null week is not."""
         return year.eqNullSafe(self.year) & week.between(self.first, self.last)
 
 

@@ -30,13 +30,11 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 
     A file is left out if it was withdrawn at that time.
     """
-    latest = (
-        deliveries.select("source_file", "landed_at", "withdrawn")
-        .distinct()
-        .groupBy("source_file")
-        .agg(F.max(F.struct("landed_at", "withdrawn")).alias("latest"))
+    files = deliveries.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.max(F.when(F.col("withdrawn"), F.col("landed_at"))).alias("withdrawn_at"),
     )
-    return latest.where(~F.col("latest.withdrawn")).select("source_file", "latest.landed_at")
+    return files.where(~F.equal_null("landed_at", "withdrawn_at")).drop("withdrawn_at")
 
 
 def split_by_arrival(rows: DataFrame, loads: int) -> list[DataFrame]:

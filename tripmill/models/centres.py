@@ -130,7 +130,8 @@ def _assign(origins: DataFrame, centres: DataFrame, count: int) -> DataFrame:
     )
     nearest = F.element_at("choices", F.array_position(chords, F.array_min(chords)).cast("int"))
     distance = distance_km(place("origin"), place("centre"))
-    is_one_place = (F.min("origin_x") == F.max("origin_x")) & (F.min("origin_y") == F.max("origin_y"))
+    x, y = place("origin")
+    is_one_place = (F.min(x) == F.max(x)) & (F.min(y) == F.max(y))
     mean_x, mean_y = vector_place(*map(F.sum, _VECTOR))
     clusters = (
         origins.join(lookup_side(choices), "region")
@@ -140,12 +141,13 @@ def _assign(origins: DataFrame, centres: DataFrame, count: int) -> DataFrame:
             F.count("*").alias("trips"),
             F.sum(distance**2).alias("squared_km"),
             is_one_place.alias("is_one_place"),
-            F.when(is_one_place, F.min("origin_x")).otherwise(mean_x).alias("mean_x"),
-            F.when(is_one_place, F.min("origin_y")).otherwise(mean_y).alias("mean_y"),
-            F.struct(F.max_by("origin_x", distance), F.max_by("origin_y", distance)).alias("farthest"),
+            F.when(is_one_place, F.min(x)).otherwise(mean_x).alias("mean_x"),
+            F.when(is_one_place, F.min(y)).otherwise(mean_y).alias("mean_y"),
+            F.struct(F.max_by(x, distance), F.max_by(y, distance)).alias("farthest"),
         )
     )
     region = Window.partitionBy("region")
     missing = count - F.count("*").over(region)
-    turn = F.row_number().over(region.orderBy("is_one_place", F.desc("squared_km"), *place("centre")))
+    costliest_first = region.orderBy("is_one_place", F.desc("squared_km"), *place("centre"))
+    turn = F.row_number().over(costliest_first)
     return clusters.withColumn("must_split", ~F.col("is_one_place") & (turn <= missing))

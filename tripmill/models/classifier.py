@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import is_sound, utc_date
-from tripmill.models.scoring import Evaluation, evaluate
 from tripmill.models.grids import Scale, in_every_square, with_finest_answer
+from tripmill.models.scoring import Evaluation, evaluate
 from tripmill.operators.evaluation import materialize
 from tripmill.operators.joins import lookup_side
 from tripmill.operators.trips import located, trip_regions, with_time
@@ -51,9 +51,8 @@ def classify_regions(reports: DataFrame, train_before: date) -> Evaluation:
     trips = materialize(
         located(with_time(trip_regions(reports)), ["origin"]).drop("origin_cell_x", "origin_cell_y")
     )
-    is_training = (
-        F.isnotnull("region") & is_sound(F.col("timestamp")) & (utc_date("timestamp") < train_before)
-    )
+    is_early = is_sound(F.col("timestamp")) & (utc_date("timestamp") < train_before)
+    is_training = F.isnotnull("region") & is_early
     predicted = RegionModel.fit(trips.where(is_training)).predict(trips.where(~is_training))
     return evaluate(
         "region model",
@@ -63,5 +62,5 @@ def classify_regions(reports: DataFrame, train_before: date) -> Evaluation:
 
 
 def region_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A region for each unlabelled or recent trip, to fill missing labels and question wrong ones."""
+    """A region for each unlabelled or recent trip, to fill in labels and question wrong ones."""
     return classify_regions(read_reports(spark, data_dir), date(2020, 10, 1)).predictions

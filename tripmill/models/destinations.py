@@ -16,8 +16,8 @@ from tripmill.functions.sphere import (
     vector_place,
 )
 from tripmill.functions.times import utc_date
-from tripmill.models.scoring import Evaluation, evaluate
 from tripmill.models.grids import Scale, in_every_square, with_finest_answer
+from tripmill.models.scoring import Evaluation, evaluate
 from tripmill.operators.evaluation import materialize
 from tripmill.operators.joins import lookup_side
 from tripmill.operators.trips import dated, distinct_keys, located, with_points
@@ -68,7 +68,8 @@ def _weighted_means(samples: DataFrame, weight: Column) -> DataFrame:
     squares = samples.groupBy("square", "min_trips").agg(
         F.struct(*mean).alias("answer"), F.count("*").alias("trips")
     )
-    return lookup_side(squares.where(F.col("trips") >= F.col("min_trips")).select("square", "answer"))
+    well_founded = squares.where(F.col("trips") >= F.col("min_trips"))
+    return lookup_side(well_founded.select("square", "answer"))
 
 
 def predict_destinations(reports: DataFrame, train_before: date) -> Evaluation:

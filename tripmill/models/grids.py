@@ -1,4 +1,4 @@
-"""Models that hold an answer per map square at several scales, and give the finest one they have."""
+"""Models with an answer per map square at several scales, which give the finest one they have."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,6 +23,7 @@ class Scale:
     hours: int = 24
 
     def square(self) -> Column:
+        """Return a number for the square and the part of the day in which a trip starts."""
         x, y = place("origin")
         square = cell_id(cell(x, self.per_degree), cell(y, self.per_degree)) * 24
         return square if self.hours == 24 else square + F.floor(utc_hour("timestamp") / self.hours)

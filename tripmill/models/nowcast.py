@@ -37,7 +37,7 @@ def nowcast_weeks(reports: DataFrame, open_weeks: int = 13) -> DataFrame:
 
 
 def weekly_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final counts expected for recent weeks, so that missing reports do not look like a dip."""
+    """The final counts expected for recent weeks, so that late reports do not look like a dip."""
     return nowcast_weeks(read_reports(spark, data_dir))
 
 

@@ -39,8 +39,9 @@ def _aspects() -> dict[str, list[Column]]:
 def score_trips(reports: DataFrame) -> DataFrame:
     """Score every trip's origin, destination, length and hour against its region's other trips.
 
-    Each aspect's score is in bits: 0 for the region's commonest value, and one more for each halving
-    of frequency. `score` is their sum, and `main_reason` names the aspect that adds the most.
+    Each aspect's score is in bits: 0 for the region's commonest value, and one more for each
+    halving of frequency. `score` is their sum, and `main_reason` names the aspect that adds the
+    most.
     """
     has_ends = is_position(*place("origin")) & is_position(*place("destination"))
     trips = materialize(
@@ -67,7 +68,7 @@ def score_trips(reports: DataFrame) -> DataFrame:
         mean = sum(F.col(f"{aspect}_{index}") for index in range(len(values))) / len(values)
         scores[aspect] = F.coalesce(mean, F.lit(_FAULT_BITS))
     reasons = [
-        F.struct(score.alias("bits"), F.lit(aspect).alias("name")) for aspect, score in scores.items()
+        F.struct(bits.alias("bits"), F.lit(aspect).alias("name")) for aspect, bits in scores.items()
     ]
     return trips.select(
         *RECORD_COLUMNS,
@@ -81,9 +82,9 @@ def score_trips(reports: DataFrame) -> DataFrame:
 def _rarities(observations: DataFrame) -> DataFrame:
     """Return the `bits` by which each `bin` is rarer than the fullest one of its `histogram`."""
     counts = materialize(observations.dropna().groupBy("histogram", "bin").count())
-    peaks = counts.groupBy("histogram").agg(F.max("count").alias("peak"))
+    peaks = lookup_side(counts.groupBy("histogram").agg(F.max("count").alias("peak")))
     bits = F.log2(F.col("peak") / F.col("count")).alias("bits")
-    return lookup_side(counts.join(lookup_side(peaks), "histogram").select("histogram", "bin", bits))
+    return lookup_side(counts.join(peaks, "histogram").select("histogram", "bin", bits))
 
 
 def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:

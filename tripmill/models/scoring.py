@@ -12,6 +12,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluation:
+    """A model's predictions, and its scores by name; a score is None if no row could be judged."""
+
     predictions: DataFrame
     scores: dict[str, float | None]
 

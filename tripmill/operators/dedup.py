@@ -16,7 +16,8 @@ def per_key(frame: DataFrame, *aggregates: Column, keys: Sequence[str] = TRIP_KE
     before it touches a row. Every point opens with the same bytes, so a hash goes in front.
     """
     columns = [quoted(key) for key in keys]
-    return frame.groupBy(F.xxhash64(*columns).alias("_hash"), *columns).agg(*aggregates).drop("_hash")
+    groups = frame.groupBy(F.xxhash64(*columns).alias("_hash"), *columns)
+    return groups.agg(*aggregates).drop("_hash")
 
 
 def deduplicate(

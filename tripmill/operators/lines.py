@@ -39,8 +39,7 @@ def records_with_header(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines).select(
         "file_path", "header_line_no", fields(F.col("header")).alias("header_fields")
     )
-    records = (
-        _with_content(lines.join(lookup_side(headers), "file_path"))
-        .where(F.col("content").isNotNull() & (F.col("line_no") > F.col("header_line_no")))
-    )
-    return with_evaluated(records, fields=fields(F.col("content"))).drop("content", "header_line_no")
+    is_record = F.col("content").isNotNull() & (F.col("line_no") > F.col("header_line_no"))
+    records = _with_content(lines.join(lookup_side(headers), "file_path")).where(is_record)
+    records = with_evaluated(records, fields=fields(F.col("content")))
+    return records.drop("content", "header_line_no")

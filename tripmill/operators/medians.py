@@ -20,7 +20,8 @@ def exact_medians(
 
     Spark's `median` gathers each group in one task. Here each group has a range of values known to
     hold its middle. Histograms narrow the range until it has at most `max_sorted` values, and only
-    those are sorted. Keys must not be null, values must be finite, and `rows` is read several times.
+    those are sorted. Keys must not be null, values must be finite, and `rows` is read several
+    times.
     """
     keys = list(keys)
     rows = rows.select(*keys, F.col(value).alias("value"))

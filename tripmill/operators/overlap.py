@@ -18,8 +18,8 @@ def overlapping_sets(reports: DataFrame, owner: str, min_containment: float = 0.
 
     Two things keep a trip that is in many sets from pairing them all. Trips with the same owners
     are handled as one weighted bundle. And only a set's rarer bundles look for partners, as in
-    prefix filtering (Chaudhuri et al., 2006): its commonest ones, too few to qualify a pair on their
-    own, are merely looked up for the pairs that were found.
+    prefix filtering (Chaudhuri et al., 2006): its commonest ones, too few to qualify a pair on
+    their own, are merely looked up for the pairs that were found.
     """
     holdings = materialize(
         reports.select(

@@ -23,7 +23,7 @@ CROWD = 256
 _AXES = [f"axis_{index}" for index in range(7)]
 # Bucket widths in time and in space, as multiples of the reach. Wide buckets need few visits, and
 # narrow ones few comparisons.
-_GRIDS = ((8, 16), (1, 16), (1, 4))
+_GRIDS = ((8, 16), (1, 16), (1, 8), (1, 4))
 _MAX_SALTS = 256
 # Covers floating-point error wherever candidates are chosen for the exact test.
 _SLACK_METRES = 0.001

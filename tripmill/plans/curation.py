@@ -70,7 +70,8 @@ def merge_spellings(reports: DataFrame) -> DataFrame:
     """Keep the least report among those that mean the same places and instant.
 
     Text that cannot be parsed matches only identical text. `row_count` counts the merged reports
-    and `spellings` their different keys. Exact copies are merged first, so each text is parsed once.
+    and `spellings` their different keys. Exact copies are merged first, so each text is parsed
+    once.
     """
     keys = per_key(reports, F.min(nulls_last(*LABELS)).alias("kept"), F.count("*").alias("rows"))
     parsed = with_points(with_time(keys.select(*TRIP_KEY, "kept.region", "kept.feed", "rows")))

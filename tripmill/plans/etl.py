@@ -26,6 +26,7 @@ class Published(NamedTuple):
 
 
 def dataset_path(curated_zone: str, name: str) -> str:
+    """Return the folder of one of the curated datasets."""
     return f"{curated_zone}/ds_trips/{name}"
 
 

@@ -16,8 +16,8 @@ from tripmill.sources.tables import read_reports, read_table
 def audit_published_coordinates(reports: DataFrame) -> DataFrame:
     """Count trips per feed, `side` and `verdict` on the published `_lat` and `_long` texts.
 
-    For a real point they either equal its numbers (`agrees`) or not (`garbled`). For other text they
-    either look like numbers all the same (`false_point`) or not (`no_point`).
+    For a real point they either equal its numbers (`agrees`) or not (`garbled`). For other text
+    they either look like numbers all the same (`false_point`) or not (`no_point`).
     """
     sides = [F.col(f"{end}_coord").alias(end) for end in ENDS]
     x, y = points.point_numbers("text")
@@ -44,7 +44,7 @@ def coordinate_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unswap_axes(reports: DataFrame, service_regions: DataFrame) -> DataFrame:
-    """Return corrected numbers for the trips that start in their region only with x and y swapped."""
+    """Correct the numbers of the trips that start in their region only with x and y swapped."""
 
     def fits(where: Place) -> Column:
         is_near = distance_km(where, place("centre")) <= F.col("radius_km")

@@ -32,7 +32,8 @@ def audit_duplicates(reports: DataFrame) -> DataFrame:
         F.min(nulls_last(*LABELS)).alias("kept"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
-    return trips.where(F.col("row_count") > 1).select(*TRIP_KEY, "kept.region", "kept.feed", *figures)
+    copied = trips.where(F.col("row_count") > 1)
+    return copied.select(*TRIP_KEY, "kept.region", "kept.feed", *figures)
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,9 +130,9 @@ def find_resent_files(reports: DataFrame, min_containment: float = 0.5) -> DataF
 
     Only trips with an origin position and a sound time count, as placeholders are in every file.
     """
-    usable = located(dated(reports), ["origin"])
+    usable = located(dated(reports), ["origin"]).withColumnRenamed("source_file", "file")
     containment = F.col("shared_keys") / F.least("keys_a", "keys_b")
-    pairs = overlapping_sets(usable.withColumnRenamed("source_file", "file"), "file", min_containment)
+    pairs = overlapping_sets(usable, "file", min_containment)
     return pairs.withColumn("containment", containment)
 
 

@@ -46,7 +46,8 @@ def validate(reports: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that validation puts in quarantine, each with its reason."""
-    _, rejected = validate(read_reports(spark, data_dir), f"{work_folder(spark, 'checked')}/reports")
+    path = f"{work_folder(spark, 'checked')}/reports"
+    _, rejected = validate(read_reports(spark, data_dir), path)
     return rejected
 
 

@@ -16,8 +16,8 @@ _DIMENSIONS = ("region", "feed", "month")
 def publish_totals(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace table `dashboard_totals`: trips for every subset of region, feed and month.
 
-    The `all_` flags tell a subtotal from a real null. Subtotals are added up from the finest counts,
-    so it is those that are multiplied by eight and not the trips.
+    The `all_` flags tell a subtotal from a real null. Subtotals are added up from the finest
+    counts, so it is those that are multiplied by eight and not the trips.
     """
     month = F.trunc(times.utc_date(times.if_sound(F.col("timestamp"))), "month")
     trips = with_time(distinct_trips(reports)).withColumn("month", month)

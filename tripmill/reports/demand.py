@@ -39,8 +39,8 @@ def find_peak_hours(reports: DataFrame) -> DataFrame:
     """Find, per region and week, the earliest trip time followed by the most trips in 60 minutes.
 
     The 60 minutes from a time are the rest of its clock hour and the start of the next. So each
-    clock hour is laid over the next one, and the load is a running sum over their distinct instants.
-    No task sees more of a region than two hours' instants at once.
+    clock hour is laid over the next one, and the load is a running sum over their distinct
+    instants. No task sees more of a region than two hours' instants at once.
     """
     micros, shift = F.unix_micros("timestamp"), F.col("shift")
     instants = (

@@ -54,7 +54,8 @@ def average_by_box(reports: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def weekly_average_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average trips per week that start inside each saved map view."""
-    return average_by_box(read_reports(spark, data_dir), read_table(spark, data_dir, "report_boxes"))
+    boxes = read_table(spark, data_dir, "report_boxes")
+    return average_by_box(read_reports(spark, data_dir), boxes)
 
 
 def trend_by_region(reports: DataFrame) -> DataFrame:
@@ -78,10 +79,11 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_history(reports: DataFrame) -> DataFrame:
-    """Return each value that a weekly count has had, `valid_from` one landing date `valid_to` another.
+    """Return each value that a weekly count has had, `valid_from` one date `valid_to` another.
 
-    Nothing is recounted per date. A trip adds one to a region on the day that this becomes its least
-    region and takes one from the region it had before; the history is the running sum of that.
+    Nothing is recounted per date. A trip adds one to a region on the day that this becomes its
+    least region and takes one from the region it had before; the history is the running sum of
+    that.
     """
     landed = reports.where(F.isnotnull("region")).withColumn(
         "valid_from", times.utc_date("landed_at")

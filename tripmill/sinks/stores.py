@@ -24,7 +24,7 @@ from tripmill.sources.tables import no_rows
 from tripmill.storage import Location
 
 # After this many loads the tables are written in full again, which bounds the folders to read.
-# Folder names come round after two such cycles, which bounds the space.
+# Folder names are reused after two such cycles, which bounds the space.
 LOADS_PER_CYCLE = 64
 
 _MARKS = ("is_deleted", "age")

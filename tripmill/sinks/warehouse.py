@@ -30,6 +30,7 @@ class Warehouse:
         return cls(f"tripmill_{uuid.uuid4().hex}", work_folder(spark, "warehouse"))
 
     def table_name(self, table: str) -> str:
+        """Return the name by which SQL refers to one of the dataset's tables."""
         return f"{quoted(self.dataset)}.{quoted(table)}"
 
     def create(self, spark: SparkSession) -> None:

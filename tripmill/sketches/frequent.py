@@ -19,9 +19,10 @@ _COUNTERS = pa.schema([("value", pa.string()), ("rows", pa.int64())])
 def frequent_values(frame: DataFrame, column: str, min_share: float = 0.001) -> DataFrame:
     """Find every text that fills `min_share` of the rows where the column is not null.
 
-    An exact count would shuffle nearly every row. Instead each task keeps a Misra-Gries summary with
-    a fixed number of counters, and only those are added up. `approx_rows` is never too high, and too
-    low by at most a quarter of `min_share` of `total_rows`, whatever the order of the input.
+    An exact count would shuffle nearly every row. Instead each task keeps a Misra-Gries summary
+    with a fixed number of counters, and only those are added up. `approx_rows` is never too high,
+    and too low by at most a quarter of `min_share` of `total_rows`, whatever the order of the
+    input.
     """
     error = min_share / 4
     values = frame.select(F.col(column).alias("value")).dropna()

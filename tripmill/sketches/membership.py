@@ -22,7 +22,7 @@ _BITS_PER_KEY = 5
 
 @dataclass(frozen=True)
 class KnownTrips:
-    """The filter's 64-bit `words`. All bits of a key lie in one word, so a lookup is an equi-join."""
+    """The filter's 64-bit `words`. A key's bits all lie in one word, so a lookup is a join."""
 
     words: DataFrame
     word_count: int
@@ -38,6 +38,7 @@ class KnownTrips:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
+        """Read a filter that `store` wrote."""
         words = read_dataset(spark, path)
         any_word = words.select("word_count").first()
         return cls(words, any_word.word_count if any_word else 1)

@@ -20,7 +20,8 @@ def sample_regions(reports: DataFrame, size: int = 200, seed: int = 0) -> DataFr
     trips = distinct_trips(reports)
     lottery = Window.partitionBy("region").orderBy(fingerprint(*TRIP_KEY, seed=seed), *TRIP_KEY)
     drawn = trips.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
-    weights = trips.groupBy("region").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    weight = F.greatest(F.count("*") / size, F.lit(1.0))
+    weights = trips.groupBy("region").agg(weight.alias("weight"))
     return join_null_safe(drawn, weights, ["region"]).select(*RECORD_COLUMNS, "weight")
 
 

@@ -70,14 +70,13 @@ def check_trip_files(
 ) -> DataFrame:
     """Return each trip file's header and its `status`, and log the files whose header differs.
 
-    Unless `allow_none` is set, a zone without trip files raises `FileNotFoundError`, so that a wrong
-    or unmounted zone cannot wipe the published tables.
+    Unless `allow_none` is set, a zone without trip files raises `FileNotFoundError`, so that a
+    wrong or unmounted zone cannot wipe the published tables.
     """
-    files = list_files(spark, zone, TRIPS_FOLDER, deep=False).where(is_trip_file(F.col("file_path")))
     status = csv_text.header_status(csv_text.column_names(F.col("header")), columns)
     differs = ~F.col("status").isin("ok", "empty")
     headers, totals = materialize_with(
-        read_headers(zone, files).withColumn("status", status),
+        _trip_file_headers(spark, zone).withColumn("status", status),
         files=F.count("*"),
         differing=F.count_if(differs),
     )
@@ -87,6 +86,14 @@ def check_trip_files(
     return headers
 
 
+def usual_columns(spark: SparkSession, zone: str) -> Sequence[str]:
+    """Return the commonest header of a zone's trip files, or the standard one if none has any."""
+    names = F.transform(csv_text.fields(F.col("header")), lambda name: F.trim(name))
+    headers = _trip_file_headers(spark, zone).dropna().groupBy(names.alias("names")).count()
+    commonest = headers.orderBy(F.desc("count"), "names").first()
+    return commonest.names if commonest else RECORD_COLUMNS
+
+
 def read_by_name(spark: SparkSession, zone: str) -> tuple[DataFrame, DataFrame]:
     """Read the trip files and all CSV files under `files/external`, each by its own header.
 
@@ -122,6 +129,11 @@ def _scan(
     return reader.csv(folder, schema=text_schema(columns), header=True, **_LISTING_OPTIONS)
 
 
+def _trip_file_headers(spark: SparkSession, zone: str) -> DataFrame:
+    files = list_files(spark, zone, TRIPS_FOLDER, deep=False)
+    return read_headers(zone, files.where(is_trip_file(F.col("file_path"))))
+
+
 def _judged_names(headers: DataFrame) -> DataFrame:
     names = F.col("names")
     has_blank = F.array_contains(names, "")

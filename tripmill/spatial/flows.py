@@ -56,7 +56,7 @@ def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_district_flows(reports: DataFrame, districts: DataFrame) -> DataFrame:
     """Count trips by the least district that holds each end, null where none does.
 
-    The two ends are put together again by the trip's key, which the rows are already partitioned by.
+    The two ends are reunited by the trip's key, which the rows are already partitioned by.
     """
     outlines = tile_rings(districts, "district_id", "boundary")
     ends = located(distinct_keys(reports)).select(*TRIP_KEY, _each_end("x", "y"))
@@ -84,7 +84,8 @@ def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_cells(reports: DataFrame, iterations: int = 20) -> DataFrame:
     """Return each cell's PageRank in the graph of trips."""
-    return page_rank(_cell_links(reports), iterations).select(*cell_numbers("node", "cell"), "score")
+    scores = page_rank(_cell_links(reports), iterations)
+    return scores.select(*cell_numbers("node", "cell"), "score")
 
 
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_service_areas(reports: DataFrame) -> DataFrame:
-    """Divide cells into communities that keep most trips inside, each named after its least cell."""
+    """Divide cells into communities that keep most trips inside, named after their least cells."""
     links = _cell_links(reports).where(F.col("source") != F.col("target"))
     members = materialize(modular_communities(links))
     communities = members.groupBy("community").agg(

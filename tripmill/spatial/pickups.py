@@ -57,32 +57,36 @@ def outline_hotspots(reports: DataFrame, min_trips: int = 3, one_in: int = 5000)
     A cell is busy if it holds `min_trips` origins and at least one in `one_in` of all origins.
     """
     origins = located(distinct_keys(reports), ["origin"])
+    cells = origins.groupBy(cell_id(*place("origin_cell")).alias("node"))
     cells, totals = materialize_with(
-        origins.groupBy(cell_id(*place("origin_cell")).alias("node")).agg(F.count("*").alias("trips")),
-        origins=F.zeroifnull(F.sum("trips")),
-    )
-    busy = cells.where((F.col("trips") >= min_trips) & (F.col("trips") * one_in >= totals["origins"]))
-
-    x, y = cell_numbers("node", "cell")
-    neighbours = F.array(*(cell_id(x + east, y + north) for east, north in _NEIGHBOUR_STEPS))
-    touching = busy.select(F.col("node").alias("source"), F.explode(neighbours).alias("target")).join(
-        busy.select(F.col("node").alias("target")), "target", "left_semi"
-    )
-    members = materialize(
-        busy.join(connected_components(touching), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
+        cells.agg(F.count("*").alias("trips")), origins=F.zeroifnull(F.sum("trips"))
     )
+    trips = F.col("trips")
+    busy = cells.where((trips >= min_trips) & (trips * one_in >= totals["origins"]))
+    members = busy.join(connected_components(_touching(busy)), "node", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     hotspots = members.groupBy("component").agg(
         F.min("node").alias("least"),
         F.count("*").alias("hotspot_cells"),
         F.sum("trips").alias("hotspot_trips"),
     )
     return members.join(hotspots, "component").select(
-        x, y, "trips", *cell_numbers("least", "hotspot"), "hotspot_cells", "hotspot_trips"
+        *cell_numbers("node", "cell"),
+        "trips",
+        *cell_numbers("least", "hotspot"),
+        "hotspot_cells",
+        "hotspot_trips",
     )
 
 
+def _touching(cells: DataFrame) -> DataFrame:
+    """Link the cells (`node`) that share a side or a corner."""
+    x, y = cell_numbers("node", "cell")
+    neighbours = F.array(*(cell_id(x + east, y + north) for east, north in _NEIGHBOUR_STEPS))
+    links = cells.select(F.col("node").alias("source"), F.explode(neighbours).alias("target"))
+    return links.join(cells.select(F.col("node").alias("target")), "target", "left_semi")
+
+
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy map cells, each with the hotspot of any shape that it is part of."""
     return outline_hotspots(read_reports(spark, data_dir))

@@ -20,9 +20,10 @@ _HORIZON_GROWTH = 16
 def match_returns(reports: DataFrame, metres: float = 250, hours: int = 12) -> DataFrame:
     """Match each trip with the first later one that starts near its end and ends near its start.
 
-    Trips no longer than twice `metres` have no clear direction and are left out. On a busy route most
-    trips have a great many returns. So the search looks only a short time ahead at first, and ever
-    further for the trips that are still unmatched; where no route is busy, it takes a single pass.
+    Trips no longer than twice `metres` have no clear direction and are left out. On a busy route
+    most trips have a great many returns. So the search looks only a short time ahead at first, and
+    ever further for the trips that are still unmatched; where no route is busy, it takes a single
+    pass.
     """
     trips = materialize(placed_trips(reports).where(trip_length_km() > 2 * metres / 1000))
     waiting = trips.withColumns(
@@ -57,5 +58,6 @@ def return_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_returns(turned: DataFrame, trips: DataFrame, reach: Reach) -> DataFrame:
     wait = micros_between("a.timestamp", "b.timestamp").alias("wait")
-    returns = nearby_pairs(turned, trips, reach).select("a.key", F.struct(wait, "b.key").alias("back"))
+    back = F.struct(wait, "b.key").alias("back")
+    returns = nearby_pairs(turned, trips, reach).select("a.key", back)
     return per_key(returns, F.min("back").alias("first"), keys=["key"])
