@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.graphs.nodes import BYTES_PER_NODE
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import broadcast_if_small, can_broadcast
+from tripmill.operators.joins import broadcast_if_small, can_broadcast, lookup_side
 
 _ITERATIONS_PER_PLAN = 5
 _EXTRA_NODE = 2**63 - 1
@@ -24,7 +24,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     count = max(totals["nodes"], 1)
     size = count * BYTES_PER_NODE
-    moves = materialize(_score_moves(links, nodes, count, damping))
+    # A small graph is broadcast once, else each iteration's scores; the largest are shuffled.
+    moves = lookup_side(_score_moves(links, nodes, count, damping))
 
     # The extra node gives everyone an equal part, which is also how the scores start.
     scores = _gathered(moves.where(F.col("node") == _EXTRA_NODE), F.lit(1.0))

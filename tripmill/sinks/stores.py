@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.dedup import deduplicate
 from tripmill.operators.evaluation import measure
-from tripmill.operators.joins import broadcast_if_small, join_null_safe, total_bytes
+from tripmill.operators.joins import broadcast_if_small, can_broadcast, join_null_safe, total_bytes
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.tables import no_rows
 from tripmill.storage import Location
@@ -109,7 +109,7 @@ class Load:
         totals = measure(rows, months=F.collect_set("month"), size=total_bytes(hashes))
         stored = full if changes is None else full.unionByName(changes, allowMissingColumns=True)
         found = stored.where(F.col("month").isin(totals["months"])).join(
-            broadcast_if_small(hashes.distinct(), totals["size"]),
+            F.broadcast(hashes) if can_broadcast(totals["size"]) else hashes.distinct(),
             F.xxhash64(*keys) == F.col("wanted"),
             "left_semi",
         )

@@ -44,7 +44,9 @@ def cluster_near_duplicates(reports: DataFrame, metres: float = 50, seconds: int
     widths = Reach(metres, 0, seconds * MICROS_PER_SECOND).widths(1, 0.99 / math.sqrt(3))
     clique = F.concat_ws(" ", *grid_numbers(axes(), widths))
     trips = materialize(placed_trips(reports).withColumn("node", clique))
-    clusters = lookup_side(_connect_cliques(trips, metres, seconds))
+    # Keys only put the two trips of a pair in order, so their long text need not be shuffled.
+    slim = trips.withColumn("key", F.xxhash64("key"))
+    clusters = _connect_cliques(slim, metres, seconds)
 
     earliest = F.min(F.struct("timestamp", "key"))["key"]
     linked = trips.join(clusters, "node").groupBy("component")
@@ -75,19 +77,19 @@ def _connect_cliques(trips: DataFrame, metres: float, seconds: int) -> DataFrame
     crowds = hashed.groupBy("hash").count().where(F.col("count") > DELEGATES).drop("count")
     crowds, totals = materialize_with(crowds, size=total_bytes(crowds))
     if not totals["size"]:
-        return connected_components(_links(_forward_pairs(trips, metres, seconds)))
+        return _clusters(_links(_forward_pairs(trips, metres, seconds)))
 
     crowds = broadcast_if_small(crowds, totals["size"])
     crowded = hashed.join(crowds, "hash", "left_semi").drop("hash")
     uncrowded = hashed.join(crowds, "hash", "left_anti").drop("hash")
-    seat = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("key"), "key"))
+    seat = F.row_number().over(Window.partitionBy("node").orderBy("key"))
     delegates = materialize(crowded.withColumn("seat", seat).where(F.col("seat") <= DELEGATES))
     pairs = _forward_pairs(uncrowded.unionByName(delegates.drop("seat")), metres, seconds)
-    clusters = lookup_side(connected_components(_links(pairs)))
+    clusters = _clusters(_links(pairs))
 
     missed = _pairs_across_clusters(trips, crowded, clusters, metres, seconds)
     missed, totals = materialize_with(_links(missed).distinct(), links=F.count("*"))
-    return connected_components(missed.union(clusters)) if totals["links"] else clusters
+    return _clusters(missed.union(clusters)) if totals["links"] else clusters
 
 
 def _pairs_across_clusters(
@@ -121,3 +123,7 @@ def _with_component(trips: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a.node").alias("source"), F.col("b.node").alias("target"))
+
+
+def _clusters(links: DataFrame) -> DataFrame:
+    return lookup_side(connected_components(links))
