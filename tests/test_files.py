@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import LANDING_FILES, as_arrow, as_frame, as_lines, write_files
+from tests.samples import LANDING_FILES, as_arrow, as_frame, as_lines, csv_file, record, write_files
 from tripmill.definitions import shared_sql
 from tripmill.quality.files import list_zones, load_strictly
 from tripmill.sources.csv_files import read_by_name, read_csv, read_trip_records
@@ -36,6 +36,22 @@ def test_trip_records_are_read_by_position(spark, zone, awkward_tables):
     assert_same_rows(read_trip_records(spark, zone), expected)
 
 
+@pytest.mark.parametrize("spelling", ["{}/", "file:{}", "file://{}", "{}//files/.."])
+def test_a_zone_is_found_however_its_path_is_spelled(spark, zone, spelling):
+    spelled = spelling.format(zone)
+    assert read_trip_records(spark, spelled).count() == read_trip_records(spark, zone).count() > 0
+    assert list_files(spark, spelled).count() == len(LANDING_FILES)
+
+
+def test_trip_files_are_found_on_a_file_system_with_a_host(spark, tmp_path):
+    text = csv_file(record("a"))
+    write_files(tmp_path / "files/trips", {"a.csv": text, "nested/b.csv": text})
+    mount = "fs.viewfs.mounttable.cluster.link./landing"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    records = read_trip_records(spark, "viewfs://cluster/landing")
+    assert records.select("source_file", "feed").collect() == [("a.csv", "a")]
+
+
 def test_files_are_read_by_their_own_headers(spark, zone):
     records, rejected = read_by_name(spark, zone)
 

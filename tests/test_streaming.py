@@ -1,6 +1,7 @@
 """The streaming jobs, stopped and restarted between arrivals."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -75,6 +76,20 @@ def test_only_first_reports_get_through_however_late_the_copies(spark, deliver,
     assert utc_rows(trips) == [("Blank", None), ("First", 2020), ("Future", 2040), ("Late", 2019)]
 
 
+def test_a_job_that_kept_running_hands_its_state_to_one_that_catches_up(spark, deliver, settings):
+    def run_for_a_while(reports, settings):
+        query = ingest.start_first_reports(reports, replace(settings, interval="1 second"))
+        query.processAllAvailable()
+        assert query.isActive
+        query.stop()
+        return query
+
+    deliver(run_for_a_while, [report(region="First")])
+    deliver(ingest.start_first_reports, [report(region="Copy"), report(time="2019", region="New")])
+    trips = ingest.read_first_reports(spark, settings.output)
+    assert utc_rows(trips.select("region")) == [("First",), ("New",)]
+
+
 def test_reports_are_routed_by_the_close_of_their_week(spark, deliver, settings):
     close = datetime(2020, 3, 10, tzinfo=UTC)
     deliver(ingest.start_late_routing, [report(landed=close), report(time="1970")])
