@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripmill.catalog import JOBS
 from tripmill.operators import joins
@@ -68,3 +69,17 @@ def test_long_text_counts_against_the_broadcast_limit(spark, explain, monkeypatc
 
     assert is_broadcast("short")
     assert not is_broadcast("long" * 250)
+
+
+def test_a_hot_key_is_split_although_the_join_is_grouped_by_it(spark, explain):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(100_000, numPartitions=4).withColumn("key", F.least("id", F.lit(99)))
+    lookup = session.range(100).toDF("key")
+
+    sums = joins.join_splittable(rows, lookup, ["key"]).groupBy("key").sum("id")
+
+    assert len(sums.collect()) == 100
+    assert "skew=true" in explain(sums)

@@ -16,7 +16,7 @@ from tripmill.functions.sphere import (
 )
 from tripmill.operators.areas import service_circles
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import broadcast_if_small, lookup_side
+from tripmill.operators.joins import broadcast_if_small, join_splittable, lookup_side
 from tripmill.operators.trips import located, regional_trips
 from tripmill.sources.tables import read_reports, read_table
 
@@ -134,7 +134,7 @@ def _assign(origins: DataFrame, centres: DataFrame, count: int) -> DataFrame:
     is_one_place = (F.min(x) == F.max(x)) & (F.min(y) == F.max(y))
     mean_x, mean_y = vector_place(*map(F.sum, _VECTOR))
     clusters = (
-        origins.join(lookup_side(choices), "region")
+        join_splittable(origins, lookup_side(choices), ["region"])
         .withColumns({name: nearest[name] for name in ("centre_x", "centre_y")})
         .groupBy("region", "centre_x", "centre_y")
         .agg(

@@ -19,7 +19,7 @@ from tripmill.functions.times import utc_date
 from tripmill.models.grids import Scale, in_every_square, with_finest_answer
 from tripmill.models.scoring import Evaluation, evaluate
 from tripmill.operators.evaluation import materialize
-from tripmill.operators.joins import lookup_side
+from tripmill.operators.joins import join_splittable, lookup_side
 from tripmill.operators.trips import dated, distinct_keys, located, with_points
 from tripmill.schema import END_POINTS, TRIP_KEY
 from tripmill.sources.tables import read_reports
@@ -48,7 +48,7 @@ class DestinationModel:
         chord = F.sqrt(sum((F.col(axis) - F.col("answer")[axis]) ** 2 for axis in _VECTOR))
         weight = 1 / (chord * EARTH_RADIUS_KM + _SMOOTHING_KM)
         for _ in range(iterations):
-            medians = _weighted_means(samples.join(medians, "square"), weight)
+            medians = _weighted_means(join_splittable(samples, medians, ["square"]), weight)
         return cls(medians)
 
     def predict(self, trips: DataFrame) -> DataFrame:

@@ -48,6 +48,18 @@ def total_bytes(frame: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def join_splittable(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys that the result is then grouped or joined by, so that a hot one can be split.
+
+    Adaptive execution would rather leave a hot partition whole than add a shuffle for the next
+    step. With a hash as one more join key, that shuffle is there in any case.
+    """
+    rows, lookup = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, ["_hash", *keys], how).drop("_hash")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, total_bytes
+from tripmill.operators.joins import broadcast_if_small, join_splittable, total_bytes
 
 MAX_SORTED_VALUES = 50_000
 _BINS = 1024
@@ -41,9 +41,8 @@ def exact_medians(
         ranges, totals = materialize_with(
             ranges, wide=F.count_if(is_wide), size=total_bytes(ranges)
         )
-        inside = rows.join(broadcast_if_small(ranges, totals["size"]), keys).where(
-            F.col("value").between(F.col("low"), F.col("high"))
-        )
+        ranged = join_splittable(rows, broadcast_if_small(ranges, totals["size"]), keys)
+        inside = ranged.where(F.col("value").between(F.col("low"), F.col("high")))
         medians.append(ranges.where(~is_open).select(*keys, F.col("low").alias("median")))
         medians.append(_sorted_middle(inside.where(is_open & ~is_wide), keys))
         if not totals["wide"]:

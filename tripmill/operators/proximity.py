@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.sphere import EARTH_RADIUS_KM, distance_km, place, unit_vector
 from tripmill.functions.times import micros_between
 from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
+from tripmill.operators.joins import broadcast_if_small, join_splittable, lookup_side, total_bytes
 from tripmill.schema import ENDS
 
 # A bucket with more rows than this is crowded, and its visitors do not meet them one by one.
@@ -88,10 +88,10 @@ def nearby_pairs(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
     widths, crowded = _choose_grid(homes, reach)
     homes = homes.withColumn("bucket", _bucket(widths))
     visits = _visits(_packed(left, "a"), reach, widths)
-    quiet = homes if crowded is None else homes.join(crowded, "bucket", "left_anti")
+    quiet = homes if crowded is None else join_splittable(homes, crowded, ["bucket"], "left_anti")
     pairs = visits.select("a", "bucket").join(quiet, "bucket").select("a", "b")
     if crowded is not None:
-        busy = homes.join(crowded, "bucket", "left_semi")
+        busy = join_splittable(homes, crowded, ["bucket"], "left_semi")
         pairs = pairs.union(_pairs_in_crowds(visits, busy, reach))
     return pairs.where(reach.holds())
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import times
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import broadcast_if_small, join_splittable
 from tripmill.operators.series import fill_gaps, trips_per_day
 from tripmill.operators.trips import dated, regional_trips
 from tripmill.sources.tables import read_reports, read_table
@@ -16,9 +16,9 @@ def profile_local_hours(reports: DataFrame, service_regions: DataFrame) -> DataF
     is_known = F.try_make_timestamp_ltz(*some_time, F.col("time_zone")).isNotNull()
     zones = service_regions.where(is_known).select("region", "time_zone")
     local = F.from_utc_timestamp("timestamp", F.coalesce("time_zone", F.lit("UTC")))
+    trips = dated(regional_trips(reports))
     return (
-        dated(regional_trips(reports))
-        .join(broadcast_if_small(zones), "region", "left")
+        join_splittable(trips, broadcast_if_small(zones), ["region"], "left")
         .groupBy(
             "region",
             times.weekday(local).alias("weekday"),
