@@ -33,10 +33,12 @@ class MergedTrips:
 
     def merge(self, reports: DataFrame) -> None:
         """Insert new trips, and give known ones their least labels and widest landing times."""
-        arrived = reports.select(*RECORD_COLUMNS, *map(F.col("landed_at").alias, _LANDINGS))
+        landings = [F.col("landed_at").alias(name) for name in _LANDINGS]
+        arrived = reports.select(*RECORD_COLUMNS, *landings)
         with self._store.load() as load:
             known = load.look_up(_TRIPS, with_month(arrived), TRIP_KEY)
-            load.upsert(_TRIPS, with_month(_merged(arrived.union(known.select(arrived.columns)))))
+            trips = _merged(arrived.union(known.select(arrived.columns)))
+            load.upsert(_TRIPS, with_month(trips))
 
     def read(self) -> DataFrame:
         """Return the trips as of the last complete load."""

@@ -61,9 +61,9 @@ def tile_boxes(boxes: DataFrame) -> DataFrame:
 def tile_rings(outlines: DataFrame, key: str, ring: str) -> DataFrame:
     """Cut each outline into strips from west to east, and file them like boxes, with `edges`.
 
-    The more corners a ring has, the thinner its strips, so a place is only ever tested against a
-    few edges. `ring` is an array of corners (x, y), closed or not. A ring that is null, holds a
-    null or has fewer than three corners holds nothing.
+    The more corners a ring has, the thinner its strips, so a place is only tested against the
+    edges near its own latitude. `ring` is an array of corners (x, y), closed or not. A ring that is
+    null, holds a null or has fewer than three corners holds nothing.
     """
     corners = F.col(ring)
     is_whole = F.forall(corners, lambda corner: corner.x.isNotNull() & corner.y.isNotNull())

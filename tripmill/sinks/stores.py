@@ -124,7 +124,7 @@ class Load:
         marked = rows.withColumns({"is_deleted": F.lit(delete_if), "age": F.lit(-self.number)})
         folders = []
         if table.monthly and self.number % LOADS_PER_CYCLE:
-            # A folder per month would make tiny files; sorted rows let lookups skip just as much.
+            # A folder per month would make tiny files; sorted, months can still be skipped.
             marked = marked.sortWithinPartitions("month")
         elif table.monthly:
             marked, folders = marked.hint("rebalance", "month"), ["month"]

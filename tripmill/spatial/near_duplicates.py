@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tripmill.functions.times import MICROS_PER_SECOND, micros_between
 from tripmill.graphs.components import connected_components
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
+from tripmill.operators.joins import broadcast_if_small, join_splittable, lookup_side, total_bytes
 from tripmill.operators.proximity import Reach, axes, bounding_box, grid_numbers, nearby_pairs
 from tripmill.operators.trips import placed_trips
 from tripmill.schema import END_POINTS, TRIP_KEY
 from tripmill.sources.tables import read_reports
 
+# The trips of a crowded clique that search for near duplicates on behalf of the rest.
 DELEGATES = 8
 
 
@@ -113,7 +114,7 @@ def _pairs_across_clusters(
         .select("a", "b.node")
     )
     members = crowded.select("node", F.struct("*").alias("b"))
-    return members.join(lookup_side(outsiders), "node").where(reach.holds())
+    return join_splittable(members, lookup_side(outsiders), ["node"]).where(reach.holds())
 
 
 def _with_component(trips: DataFrame, clusters: DataFrame) -> DataFrame:
