@@ -47,11 +47,11 @@ def _local_leaders(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
         hashes = pd.util.hash_array(pd.util.hash_array(nodes) + seed).view("int64")
         by_hash = hashes.argsort()
         nodes, hashes = nodes[by_hash], hashes[by_hash]
-        roots = _least_connected(by_hash.argsort()[ends].reshape(-1, 2), len(nodes))
+        roots = least_connected(by_hash.argsort()[ends].reshape(-1, 2), len(nodes))
         yield pd.DataFrame({"node": nodes, "leader": nodes[roots], "leader_hash": hashes[roots]})
 
 
-def _least_connected(links: np.ndarray, node_count: int) -> np.ndarray:
+def least_connected(links: np.ndarray, node_count: int) -> np.ndarray:
     """Return the least node that each of the nodes 0, 1, 2, ... is connected with."""
     roots = np.arange(node_count)
     while (links[:, 0] != links[:, 1]).any():
