@@ -92,15 +92,18 @@ def read_warc(
 ) -> DataFrame:
     """Read the records that satisfy `where`; `WarcDataSource` describes them.
 
-    Conditions on `record_type` and the other header columns are tested before a payload is read or
-    inflated. This turns on `spark.sql.python.filterPushdown.enabled`, which Spark demands of such
-    sources. A folder without archives gives no rows.
+    Its conditions on `record_type` and the other header columns are tested before a payload is read
+    or inflated. This turns on `spark.sql.python.filterPushdown.enabled`, which Spark demands of
+    such sources. A folder without archives gives no rows.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     reader = spark.read.format("warc").options(payloads=payloads, partition_bytes=partition_bytes)
     records = reader.load(Location(spark, path).uri)
-    return records if where is None else records.where(where)
+    wanted = records if where is None else records.where(where)
+    # Spark keeps the filters last pushed into a loaded Python source for all later uses of it. No
+    # filter moves past this one, which is always true, so the result can be filtered in many ways.
+    return wanted.where(F.spark_partition_id() >= 0)
 
 
 def _write_archive(

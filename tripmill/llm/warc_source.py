@@ -69,6 +69,8 @@ class WarcDataSource(sources.DataSource):
 
     The payload of an HTTP record is what follows its HTTP headers, as it was sent. That of any
     other record is its block. A damaged archive fails the read, naming the file and the place.
+
+    Load it anew for each filter, or go through `read_warc`, whose result is safe to use again.
     """
 
     @classmethod
