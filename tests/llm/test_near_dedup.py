@@ -96,8 +96,9 @@ def test_classes_equal_those_of_all_pairs_when_a_crowd_spans_many_tiles(spark, m
 def test_dropping_keeps_the_first_of_each_class_with_all_its_columns(spark):
     dice = random.Random(6)
     text = prose(dice, 200)
-    rows = [(3, text), (2, altered(dice, text, 2)), (4, altered(dice, text, 12)), (5, None), (6, None)]
+    rows = [(3, text), (2, altered(dice, text, 2)), (4, altered(dice, text, 12))]
+    rows += [(2, "another text under one id"), (5, None), (6, None)]
     documents = as_frame(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [2, 4, 5, 6]
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 2, 4, 5, 6]

@@ -26,7 +26,7 @@ from tripmill.llm.words import text_slices
 from tripmill.operators.evaluation import materialize
 from tripmill.operators.joins import join_splittable, lookup_side
 
-_SKETCHES = "id long, n_shingles long, fingerprint binary, signature binary, node long"
+_SKETCHES = "id long, n_shingles long, fingerprint binary, signature binary"
 
 
 def near_duplicate_classes(
@@ -46,26 +46,26 @@ def near_duplicate_classes(
     64-bit hashes.
 
     A text of too few words is one shingle. A null or blank text has none and is linked with
-    nothing. Texts of any length are read whole. Repeated rows each get their result. A row without
-    an id is linked with nothing, has no component and is kept. An empty table gives no rows.
+    nothing. Texts of any length are read whole. Rows that share an id each get a result, and may
+    link through each other. A row without an id is linked with nothing, has no component and is
+    kept. An empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < similarity_percent <= 100:
         raise ValueError("need at least one word per shingle and a similarity of 1 to 100 percent")
-    texts = texts_of(documents, id_col, text_col).withColumn("node", F.xxhash64("id", "text"))
+    texts = texts_of(documents, id_col, text_col)
     sketches = materialize(texts.mapInArrow(partial(_sketch, shingle_words, scheme), _SKETCHES))
     distinct_sets = materialize(
         sketches.dropna(subset=["id", "signature"])
         .groupBy("fingerprint")
-        .agg(F.min(F.struct("id", "node", "signature")).alias("first"))
-        .select("fingerprint", F.col("first.id").alias("least_id"), "first.node", "first.signature")
+        .agg(F.min("id").alias("node"), F.first("signature").alias("signature"))
     )
     reach = max(scheme.radius, scheme.plausible_distance(similarity_percent / 100))
     candidates = lookup_side(signature_neighbourhoods(distinct_sets, scheme, reach))
     candidate_texts = materialize(
-        texts.join(candidates, "node")
+        texts.join(candidates, F.col("id") == F.col("node"))
         .select(*candidates.columns, F.col("text").cast("binary").alias("value"))
         .withColumn("bytes", F.octet_length("value"))
-        .dropDuplicates(["node"])
+        .distinct()
     )
     confirmed = link_within_groups(
         candidate_texts.select("group", "node"),
@@ -134,9 +134,9 @@ def _bucket_entries(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame
 def _least_ids(distinct_sets: DataFrame, components: DataFrame) -> DataFrame:
     """Give each set's `fingerprint` the least document id of its component."""
     placed = distinct_sets.join(components, "node", "left").select(
-        "fingerprint", "least_id", F.coalesce("component", "node").alias("component")
+        "fingerprint", "node", F.coalesce("component", "node").alias("component")
     )
-    names = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    names = placed.groupBy("component").agg(F.min("node").alias("component_id"))
     return join_splittable(placed, names, ["component"]).select("fingerprint", "component_id")
 
 
@@ -151,6 +151,5 @@ def _sketch(
                 "n_shingles": [len(shingles) for shingles in sets],
                 "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "signature": pa.array(scheme.sign(sets), pa.binary()),
-                "node": rows["node"],
             }
         )
