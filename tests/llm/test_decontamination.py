@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_DOCUMENTS, as_frame, prose, words_of
-from tripmill.llm.decontamination import drop_contaminated, find_contamination
+from tripmill.llm.decontamination import Rules, drop_contaminated, find_contamination
 from tripmill.llm.wu_manber import WuManber
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,8 +49,8 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, part_bytes):
     rows += [*ODD_DOCUMENTS, rows[0], (53, f"{ODD_DOCUMENTS[-1][1]} short\none")]
     texts = {row[0]: row[1] for row in rows}
 
-    benchmark = as_frame(spark, items, "benchmark")
-    found = find_contamination(as_frame(spark, rows), benchmark, part_bytes=part_bytes).collect()
+    benchmark, rules = as_frame(spark, items, "benchmark"), Rules(part_bytes=part_bytes)
+    found = find_contamination(as_frame(spark, rows), benchmark, rules=rules).collect()
 
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows)
     for row in found:
@@ -59,9 +59,11 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, part_bytes):
         assert len(words_of(" ".join(passages), WORD)) == row.n_hit
 
 
-def test_dropping_keeps_exactly_the_clean_rows(spark):
+def test_dropping_keeps_exactly_the_clean_rows(spark, capsys):
     documents = as_frame(spark, [*ODD_DOCUMENTS, (1, "é: A b, c."), (1, "a b"), (None, "a b c")])
     kept = drop_contaminated(documents, as_frame(spark, [(1, "a b c")], "benchmark"))
     assert kept.columns == documents.columns
     assert {row.text for row in documents.exceptAll(kept).collect()} == {"é: A b, c.", "a b c"}
-    assert drop_contaminated(documents, as_frame(spark, [], "benchmark")).count() == documents.count()
+    assert drop_contaminated(documents, as_frame(spark, [], "benchmark")).count() == 9
+    kept.explain()
+    assert "Join" not in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,17 +28,29 @@ from tripmill.operators.joins import lookup_side
 from tripmill.sources.tables import no_rows
 
 _FINDINGS = f"spans {RUNS_TYPE}, item_ids array<string>"
+_SEARCHED = f"id long, n_words long, n_hit long, {_FINDINGS}"
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The length of a window, the benchmark's columns, and how much of it one pass looks for."""
+
+    window_words: int = 10
+    item_id_col: str = "item_id"
+    item_text_col: str = "text"
+    part_bytes: int = 8 * 1024 * 1024
+
+    def __post_init__(self):
+        if self.window_words < 1:
+            raise ValueError("a window needs at least one word")
 
 
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
-    window_words: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
-    item_id_col: str = "item_id",
-    item_text_col: str = "text",
-    part_bytes: int = 8 * 1024 * 1024,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Return each row's id, `n_words`, `n_hit`, the `spans` of hit words and the `item_ids` found.
 
@@ -52,42 +65,56 @@ def find_contamination(
     documents, and those without an id, each get their row. A repeated item id is listed once; an
     item without one hits words but is not listed. An empty benchmark hits nothing.
     """
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
-    spark = documents.sparkSession
+    texts = texts_of(documents, id_col, text_col)
+    prepared, windows = _before_last_pass(texts, benchmark, rules)
+    found = prepared.mapInArrow(partial(_search, windows), _SEARCHED)
+    item_ids = F.sort_array(F.array_compact("item_ids")).alias("item_ids")
+    return found.select(F.col("id").alias(id_col), "n_words", "n_hit", "spans", item_ids)
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, text_col: str = "text", rules: Rules = Rules()
+) -> DataFrame:
+    """Keep the rows in which `find_contamination` hits no word, with all their columns."""
+    texts = documents.select(F.struct("*"), F.col(text_col).cast("string")).toDF("row", "text")
+    prepared, windows = _before_last_pass(texts, benchmark, rules)
+
+    @F.arrow_udf("long")
+    def hit_words(text: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:
+        rows = {"id": pa.nulls(len(text)), "text": text, "spans": spans, "item_ids": item_ids}
+        counts = [piece["n_hit"] for piece in _search(windows, [pa.record_batch(rows)])]
+        return pa.chunked_array(counts, pa.int64()).combine_chunks()
+
+    return prepared.where(hit_words("text", "spans", "item_ids") == 0).select("row.*")
+
+
+def _before_last_pass(
+    texts: DataFrame, benchmark: DataFrame, rules: Rules
+) -> tuple[DataFrame, Broadcast]:
+    """Add what all parts of the benchmark but one find in each text, and broadcast that one."""
+    spark = texts.sparkSession
     items = benchmark.select(
-        F.col(item_id_col).cast("string").alias("id"),
-        F.col(item_text_col).cast("string").alias("text"),
+        F.col(rules.item_id_col).cast("string").alias("id"),
+        F.col(rules.item_text_col).cast("string").alias("text"),
     )
     size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "id", "text"))))
     items, totals = materialize_with(items.distinct(), size=size)
-    parts = max(1, math.ceil(totals["size"] / part_bytes))
-    key = F.xxhash64("id", "text") if parts > 1 else F.lit(0).cast("long")
-    texts = texts_of(documents, id_col, text_col).withColumn("key", key)
+    parts = max(1, math.ceil(totals["size"] / rules.part_bytes))
 
-    def search(part: int, earlier: DataFrame) -> DataFrame:
+    def windows(part: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
-        windows = share(spark, _ItemWindows(chosen.toArrow(), window_words))
-        schema = f"id long, key long, n_words long, n_hit long, {_FINDINGS}"
-        return texts.join(earlier, "key", "left").mapInArrow(partial(_search, windows), schema)
+        return share(spark, _ItemWindows(chosen.toArrow(), rules.window_words))
 
-    found = search(0, no_rows(spark, f"key long, {_FINDINGS}"))
-    for part in range(1, parts):
-        hits = found.where(F.col("n_hit") > 0).select("key", "spans", "item_ids")
-        found = search(part, lookup_side(hits.dropDuplicates(["key"])))
-    item_ids = F.sort_array(F.array_compact("item_ids")).alias("item_ids")
-    return found.select(F.col("id").alias(id_col), "n_words", "n_hit", "spans", item_ids)
+    def with_findings(hits: DataFrame) -> DataFrame:
+        return texts.join(hits, F.xxhash64("text") == F.col("key"), "left").drop("key")
 
-
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, text_col: str = "text", **options
-) -> DataFrame:
-    """Keep the rows in which `find_contamination` hits no word, with all their columns."""
-    text_key = F.xxhash64(documents[text_col])
-    texts = documents.select(text_key.alias("id"), F.col(text_col).alias("text"))
-    found = find_contamination(texts, benchmark, id_col="id", **options)
-    hit = lookup_side(found.where(F.col("n_hit") > 0).select("id").distinct())
-    return documents.join(hit, text_key == hit["id"], "left_anti")
+    prepared = with_findings(no_rows(spark, f"key long, {_FINDINGS}"))
+    for part in range(1, parts):
+        keyed = prepared.select(F.xxhash64("text").alias("id"), "text", "spans", "item_ids")
+        found = keyed.mapInArrow(partial(_search, windows(part)), _SEARCHED).where("n_hit > 0")
+        hits = found.select(F.col("id").alias("key"), "spans", "item_ids").dropDuplicates(["key"])
+        prepared = with_findings(lookup_side(hits))
+    return prepared, windows(0)
 
 
 class _ItemWindows:
@@ -109,7 +136,7 @@ class _ItemWindows:
             self._tables.append((WuManber(patterns), items_by_pattern))
 
     def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-        """Yield the places of hit words, and pairs of a text's number and an item id found in it."""
+        """Yield the places of hit words, and pairs of a text's number and an item id in it."""
         spellings = words.distinct.to_numpy(zero_copy_only=False)
         symbols = np.array([self._symbols.get(word, -1) for word in spellings], np.int32)
         symbols = symbols[words.codes]
@@ -138,7 +165,6 @@ def _search(windows: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(
             {
                 "id": rows["id"],
-                "key": rows["key"],
                 "n_words": words.counts,
                 "n_hit": np.diff(np.searchsorted(np.flatnonzero(hit), words.bounds)),
                 "spans": words.runs(hit),
