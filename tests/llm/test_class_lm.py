@@ -71,7 +71,9 @@ def test_scores_equal_a_direct_computation_however_few_counts_are_broadcast(spar
             base = sum(math.log10((counts[t] + 1) / (len(stream) + len(counts) + 1)) for t in own)
             score = sum(log_probability(*pair) for pair in pairwise(["", *own]))
             known = sum(token in counts for token in own)
-            assert row[1:] == pytest.approx((len(own), known, base, score, 10 ** (-score / len(own))))
+            assert row[1:] == pytest.approx(
+                (len(own), known, base, score, 10 ** (-score / len(own)))
+            )
 
 
 def test_classes_beat_unigrams_on_held_out_documents(spark, medium_tables):

@@ -44,7 +44,9 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, part_bytes):
     items = [(number, prose(dice, 25)) for number in (2, 10, 11, 12)]
     items += [(3, items[0][1]), (4, "Short, one!"), (4, "Short, one!"), (5, None), (6, "?!")]
     items += [(None, "nameless item"), (7, "ho " * 12)]
-    rows = [(n, f"{prose(dice, 5)} {items[n % 4][1][n:]} {items[n % 3][1][: 4 * n]}") for n in range(40)]
+    rows = [
+        (n, f"{prose(dice, 5)} {items[n % 4][1][n:]} {items[n % 3][1][: 4 * n]}") for n in range(40)
+    ]
     rows += [(50, "ends short"), (51, "one starts"), (52, "HO-" * 30), (None, "a nameless item")]
     rows += [*ODD_DOCUMENTS, rows[0], (53, f"{ODD_DOCUMENTS[-1][1]} short\none")]
     texts = {row[0]: row[1] for row in rows}

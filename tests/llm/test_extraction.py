@@ -22,7 +22,7 @@ STORY = [
 ]
 _BODY = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*STORY)
 _LINKS = '<ul><li><a href="/">Start</a><li><a href="/s">Sport</a><li><a href="/w">Weather</a></ul>'
-_REMARK = "<p>I took that ferry every day for years and never understood why it was always late.</p>"
+_REMARK = "<p>I took that ferry for years and never understood why it was always late.</p>"
 LAYOUTS = [
     f"<header><h1>Daily Post</h1>{_LINKS}</header><main>{_BODY}</main><aside>{_REMARK}</aside>",
     f'<div class="cookie-notice">{_REMARK}</div><div id="content">{_BODY}</div>'
@@ -61,14 +61,15 @@ def test_paths_end_with_their_elements_even_without_end_tags():
     assert (second.path, third.path) == (path_of("<ul>", "<li>"), path_of("<p>"))
 
 
-@given(st.lists(st.sampled_from(list("<>/=\"' &;!-ap") + ["<p>", "<li", "</a>", "<svg>"])).map("".join))
+@given(st.lists(st.sampled_from([*"<>/=\"' &;!-ap", "<p>", "<li", "</a>", "<svg>"])).map("".join))
 def test_any_markup_gives_trimmed_blocks(page):
     assert all(block.text == " ".join(block.text.split()) != "" for block in blocks_of(page))
 
 
 def test_gradients_equal_finite_differences():
     dice, network = np.random.default_rng(1), BiLstm(3, 2, dtype=np.float64)
-    inputs, lengths, labels = dice.normal(size=(8, 3)), np.array([2, 0, 5, 1]), dice.integers(0, 2, 8)
+    inputs, labels = dice.normal(size=(8, 3)), dice.integers(0, 2, 8)
+    lengths = np.array([2, 0, 5, 1])
 
     def loss() -> float:
         logits = network.logits(inputs, lengths)

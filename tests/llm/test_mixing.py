@@ -40,7 +40,8 @@ def test_copies_are_the_whole_rate_plus_a_repeatable_coin(spark):
     copies = Counter(mixed.select("source", "doc_id").collect())
 
     assert mixed.columns == documents.columns
-    assert {(source, n) for (source, _), n in copies.items()} == {("big", 1), ("small", 2), ("small", 3)}
+    repeats = {(source, count) for (source, _), count in copies.items()}
+    assert repeats == {("big", 1), ("small", 2), ("small", 3)}
     taken = Counter(source for source, _ in copies.elements())
     assert taken == pytest.approx({"big": 3400, "small": 4600}, rel=0.03)
     assert mixed.exceptAll(mix(documents.repartition(5), plan)).isEmpty()

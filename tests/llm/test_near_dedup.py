@@ -47,7 +47,9 @@ def test_signature_distances_are_binomial_in_the_similarity():
     dice, scheme, distances = np.random.default_rng(3), SignatureScheme(), []
     for _ in range(600):
         hashes = dice.integers(0, 2**64, 100, np.uint64)
-        first, second = (np.frombuffer(s, np.uint8) for s in scheme.sign([hashes[:90], hashes[10:]]))
+        first, second = (
+            np.frombuffer(s, np.uint8) for s in scheme.sign([hashes[:90], hashes[10:]])
+        )
         distances.append((first != second).sum())
     assert np.mean(distances) == pytest.approx(0.2 * scheme.length, rel=0.03)
     assert np.var(distances) == pytest.approx(0.2 * 0.8 * scheme.length, rel=0.2)
@@ -65,7 +67,9 @@ def test_pairs_within_the_radius_are_found_with_their_errors_spread_evenly(spark
         rows += [(2 * pair, signature.tobytes()), (2 * pair + 1, (signature ^ wrong).tobytes())]
     signatures = spark.createDataFrame(rows, "node long, signature binary")
 
-    groups = dict(row[:2] for row in signature_neighbourhoods(signatures, scheme, scheme.radius).collect())
+    groups = dict(
+        row[:2] for row in signature_neighbourhoods(signatures, scheme, scheme.radius).collect()
+    )
 
     assert groups.keys() == set(range(60))
     assert all(groups[node] // 2 == node // 2 for node in groups)
@@ -89,8 +93,12 @@ def test_classes_equal_those_of_all_pairs_when_a_crowd_spans_many_tiles(spark, m
 
     classes = near_duplicate_classes(as_frame(spark, [*rows, (None, base)]), shingle_words=2)
 
-    expected = [(doc, len(sets[doc]), least.get(doc, doc), least.get(doc, doc) == doc) for doc, *_ in rows]
-    assert Counter(classes.collect()) == Counter([*expected, (None, len(shingles(base, 2)), None, True)])
+    expected = [
+        (doc, len(sets[doc]), least.get(doc, doc), least.get(doc, doc) == doc) for doc, *_ in rows
+    ]
+    assert Counter(classes.collect()) == Counter(
+        [*expected, (None, len(shingles(base, 2)), None, True)]
+    )
 
 
 def test_dropping_keeps_the_first_of_each_class_with_all_its_columns(spark):

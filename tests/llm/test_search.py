@@ -58,7 +58,8 @@ def test_scores_beyond_the_precision_of_doubles_are_exact():
 
 def test_bounds_prune_clusters_and_a_shared_score_prunes_more():
     dice = np.random.default_rng(2)
-    vectors = dice.integers(-200, 200, (40, 8)).repeat(100, axis=0) + dice.integers(-9, 9, (4000, 8))
+    vectors = dice.integers(-200, 200, (40, 8)).repeat(100, axis=0)
+    vectors += dice.integers(-9, 9, (4000, 8))
     tree, queries = Ball(np.arange(4000), vectors, leaf_size=16), vectors[::100]
     alone = Search(queries, np.full(40, NO_SCORE), 5, own_ids=None)
     tree.search(alone)

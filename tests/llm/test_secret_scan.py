@@ -17,8 +17,9 @@ from tripmill.llm.secret_samples import bootstrap_samples
 from tripmill.llm.secret_scan import fit_secret_model, scan_secrets
 from tripmill.sources.tables import read_table
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 RULES = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", ASSIGNMENT, 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
@@ -67,7 +68,9 @@ def test_patterns_match_as_they_do_in_python(spark, tmp_path):
 
 def test_random_strings_are_flagged_and_identifiers_are_not(spark, model):
     dice, digits = random.Random(2), string.digits
-    alphabets = [string.ascii_letters + digits + "+/", string.ascii_lowercase + digits, digits + "ABCDEF"]
+    alphabets = [
+        string.ascii_letters + digits + "+/", string.ascii_lowercase + digits, digits + "ABCDEF"
+    ]
     secrets = ["".join(dice.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(30)]
     values = ORDINARY + secrets
     scanned = scan_secrets(as_frame(spark, enumerate(f"😀 ({value})" for value in values)), model)

@@ -19,11 +19,16 @@ INSULTS = ["grobnik", "zarfling", "quëxo"]
 def model(spark):
     dice = random.Random(1)
     labels = [(number, int(number % 8 == 0)) for number in range(400)]
-    rows = [(number, altered(dice, prose(dice, 80), 3 * toxic, INSULTS)) for number, toxic in labels]
+    rows = [
+        (number, altered(dice, prose(dice, 80), 3 * toxic, INSULTS)) for number, toxic in labels
+    ]
     # Copies of one toxic text must not make its harmless words toxic.
     rows += [(1000 + copy, f"{rows[0][1]} harmless") for copy in range(30)]
-    labels += [(1000 + copy, 1) for copy in range(30)] + [(9001, 1), (9002, None), (None, 1), (-1, 1)]
-    return fit_toxicity(as_frame(spark, rows + ODD_DOCUMENTS), as_frame(spark, labels * 2, "labels"))
+    labels += [(1000 + copy, 1) for copy in range(30)]
+    labels += [(9001, 1), (9002, None), (None, 1), (-1, 1)]
+    return fit_toxicity(
+        as_frame(spark, rows + ODD_DOCUMENTS), as_frame(spark, labels * 2, "labels")
+    )
 
 
 @pytest.mark.parametrize("coupling", [-2.0, 0.0, 5.0])
@@ -74,6 +79,8 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_held_out_documents_are_told_apart(spark, medium_tables):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(medium_tables, "labels")}
     scored = toxicity_scores(spark, medium_tables).where("held_out").collect()
-    predictions = {label: [r.predicted for r in scored if truth.get(r.doc_id) == label] for label in (0, 1)}
+    predictions = {
+        label: [r.predicted for r in scored if truth.get(r.doc_id) == label] for label in (0, 1)
+    }
     assert np.mean(predictions[1]) >= 0.85
     assert np.mean(predictions[0]) <= 0.01

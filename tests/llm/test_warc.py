@@ -70,7 +70,8 @@ def test_split_archives_give_every_payload_back_once(spark, tmp_path, level):
 
 
 def test_gzip_members_without_a_skip_length_are_read_too(tmp_path):
-    folded = b"WARC/1.0\r\nwarc-type: metadata\r\nNote: a\r\n  b\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    folded = b"WARC/1.0\r\nwarc-type: metadata\r\nNote: a\r\n  b\r\n"
+    folded += b"Content-Length: 1\r\n\r\nx\r\n\r\n"
     members = [record("resource", random.Random(2).randbytes(3_000_000)), folded]
     (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, members * 2)))
     rows = read(tmp_path, sources.EqualTo(("record_type",), "metadata"))
@@ -92,14 +93,18 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
 
 @pytest.mark.parametrize("level", [None, 1])
 def test_an_archive_that_is_cut_off_fails_the_read(tmp_path, level):
-    (tmp_path / "a.warc").write_bytes(record("resource", random.Random(4).randbytes(9000), level)[:-50])
+    (tmp_path / "a.warc").write_bytes(
+        record("resource", random.Random(4).randbytes(9000), level)[:-50]
+    )
     for filters in ([], [sources.IsNull(("record_type",))]):
         with pytest.raises(ValueError, match="damaged"):
             read(tmp_path, *filters)
 
 
 def test_pushed_filters_treat_missing_headers_as_sql_does(spark, tmp_path):
-    archive = [record("a", b"0", uri="http://x"), record("b", b"11", uri="ftp://y"), record("c", b"")]
+    archive = [
+        record("a", b"0", uri="http://x"), record("b", b"11", uri="ftp://y"), record("c", b"")
+    ]
     (tmp_path / "a.warc").write_bytes(b"".join(archive))
     for condition, kinds in {
         "NOT target_uri LIKE 'http%'": "b",

@@ -28,6 +28,7 @@ from tripmill.operators.evaluation import materialize, materialize_with
 _END = b""
 _ENDING_BYTES = 3
 _LONGEST_SHARED_WORD = 64
+_PARTIAL = "id long, n_tokens long, known long, log_counts double, rest double, rare array<binary>"
 
 
 @dataclass(frozen=True)
@@ -114,8 +115,8 @@ def score_texts(
 ) -> DataFrame:
     """Return each row's id, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
-    `score` is the log10 probability of the whole text, and `base_score` that under add-one unigrams,
-    to compare with. The counts of up to `shared_tokens` commonest tokens are broadcast, which takes
+    `score` is the log10 probability of the whole text, and `base_score` the same under add-one
+    unigrams. The counts of up to `shared_tokens` commonest tokens are broadcast, which takes
     care of all hot keys; the other tokens are joined with the vocabulary. Results do not depend on
     that number.
 
@@ -123,9 +124,8 @@ def score_texts(
     their result. An empty table gives no rows.
     """
     common = _commonest(model.vocabulary, shared_tokens).toArrow().combine_chunks()
-    score = partial(_score_in_task, share(documents.sparkSession, (model.classes, common)))
-    schema = "id long, n_tokens long, known long, log_counts double, rest double, rare array<binary>"
-    scored = texts_of(documents, id_col, text_col).mapInArrow(score, schema)
+    score = partial(_partial_sums, share(documents.sparkSession, (model.classes, common)))
+    scored = texts_of(documents, id_col, text_col).mapInArrow(score, _PARTIAL)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     looked_up = (
         scored.select("row", F.explode("rare").alias("token"))
@@ -215,9 +215,9 @@ def _commonest(vocabulary: DataFrame, limit: int) -> DataFrame:
     return banded.join(fitting, "band", "left_semi").drop("band")
 
 
-def _score_in_task(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_sums(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum all terms of a score except the counts of `rare` tokens, which are listed instead."""
-    word_classes, common = shared.value
+    word_classes, common = model.value
     common_tokens = common["token"].combine_chunks()
     common_counts = np.append(common["count"].to_numpy(), 0)
     log_steps = word_classes.log_transitions - word_classes.log_masses

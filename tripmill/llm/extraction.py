@@ -58,7 +58,8 @@ def fit_block_labeller(
     else:
         labelled = [declared_labels(blocks) for blocks in sampled.values()]
     paragraphs = [block.text for block, main in chain(*labelled) if main]
-    paragraphs = paragraphs or [block.text for block in chain(*sampled.values()) if not block.linked]
+    if not paragraphs:
+        paragraphs = [block.text for block in chain(*sampled.values()) if not block.linked]
     labeller = BiLstm(_INPUTS, hidden, seed)
     if paragraphs:
         arranger = Layouts(paragraphs, seed)

@@ -1,4 +1,4 @@
-"""Cutting a page into its leaves: the blocks of visible text, each with the path that leads to it."""
+"""Cutting a page into its leaves: the blocks of visible text, each with its path of tags."""
 
 import html
 import re
@@ -133,7 +133,8 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._stack[-1][1], min(1, self._linked / len(text))))
+                linked = min(1, self._linked / len(text))
+                self.blocks.append(Block(text, self._stack[-1][1], linked))
             self._pieces, self._linked = [], 0
 
     def _push(self, tag: str, marks: int, shown: bool) -> None:

@@ -141,8 +141,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word passages of benchmark items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).select(
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

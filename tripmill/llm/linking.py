@@ -58,7 +58,8 @@ def link_within_groups(members: DataFrame, nodes: DataFrame, likeness: Likeness)
     )
     settled = tested.where(~F.col("stray")).select("node", "pivot").toDF("source", "target")
     cells = _cells(followers.join(tested, ["node", "pivot"]), nodes)
-    return settled.union(cells.mapInArrow(partial(_test_cells, likeness), "source long, target long"))
+    spanning = cells.mapInArrow(partial(_test_cells, likeness), "source long, target long")
+    return settled.union(spanning)
 
 
 def _cells(followers: DataFrame, nodes: DataFrame) -> DataFrame:

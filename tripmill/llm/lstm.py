@@ -71,8 +71,8 @@ class BiLstm:
             admit, keep, show = _thirds(gates)
             state = by_state[live] + from_output[_DIRECTIONS, rows]
             cell = by_cell[live] + state * show * (1 - squashed**2)
-            opened = np.concatenate([cell * content, cell * earlier_cell, state * squashed], axis=2)
-            sums = np.concatenate([opened * gates * (1 - gates), cell * admit * (1 - content**2)], 2)
+            opened = np.dstack([cell * content, cell * earlier_cell, state * squashed])
+            sums = np.dstack([opened * gates * (1 - gates), cell * admit * (1 - content**2)])
             by_gate[_DIRECTIONS, rows], earlier_states[_DIRECTIONS, rows] = sums, earlier_state
             by_state[live], by_cell[live] = sums @ self.weights["recurrent"].mT, cell * keep
         return {

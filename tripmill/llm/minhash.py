@@ -77,9 +77,8 @@ class SignatureScheme:
         """Return the distance that sets this similar exceed with a probability below `risk`."""
         differs, beyond = (1 - similarity) * (1 - 0.5**self.bits), 0.0
         for distance in range(self.length, 0, -1) if differs else ():
-            agreeing = self.length - distance
-            ways = math.log(math.comb(self.length, distance))
-            beyond += math.exp(ways + distance * math.log(differs) + agreeing * math.log1p(-differs))
+            one_way = distance * math.log(differs) + (self.length - distance) * math.log1p(-differs)
+            beyond += math.exp(math.log(math.comb(self.length, distance)) + one_way)
             if beyond > risk:
                 return distance
         return 0
@@ -137,7 +136,8 @@ class SimilarTexts:
     def crosswise(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """Count all intersections at once, as a product of the two sides' incidence matrices."""
         sets, sizes = self._sets(left + right)
-        shingles, holders = np.unique(np.concatenate(sets), return_inverse=True)[1], owners_of(sizes)
+        _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        holders = owners_of(sizes)
         on_left = np.bincount(shingles, holders < len(left))
         on_both_sides = (on_left > 0) & (on_left < np.bincount(shingles))
         useful = on_both_sides[shingles]

@@ -82,7 +82,8 @@ class Layouts:
         if self._chance(0.4):
             shell |= path_of(*self._pick([("<div>", self._name()), ("<div>",), _TABLE_CELL]))
         column = shell | (self._container() if self._chance(0.3) else 0)
-        page = self._some_furniture(["notice", "header", "menu", "advert", "sidebar"], shell, column)
+        before = ["notice", "header", "menu", "advert", "sidebar"]
+        page = self._some_furniture(before, shell, column)
         if self._chance(0.95):
             page += self._article(column | (self._container() if self._chance(0.92) else 0))
         after = ["advert", "comments", "form", "sidebar", "menu", "footer", "notice"]

@@ -112,7 +112,8 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     if kind not in ("array<tinyint>", "array<smallint>", "array<int>", "array<bigint>"):
         raise TypeError(f"{vector_col} is {kind}; make it integer with `quantized`")
     rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")
+        F.col(id_col).cast("long").alias("id"),
+        F.col(vector_col).cast("array<long>").alias("vector"),
     )
     own_score = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     whole = rows.where(F.col("id").isNotNull() & (own_score < 2.0**63))

@@ -11,17 +11,17 @@ from tripmill.llm.corpus import draw, texts_of, with_sample_texts
 
 # Words that programs are full of, whatever the language of the corpus.
 _PROGRAM_WORDS = """
-    abstract account add address api application array async auth background backup base buffer build
-    builder button byte cache callback check class click client column config connection content
-    context controller count create current data database default delete description directory
-    document download element error event exception execute factory field file filter format function
-    get global group handler header http id image index info input instance item java json key layout
-    length library list load local lock manager map max message method model module name network new
-    node number object option output package page parse path policy pool private process project
-    property provider proxy public query queue read remove request resource response result row save
-    schema search server service session set settings size source src start state status storage
-    stream string submit sync system table task test text thread time timeout type update url user
-    utils validate value version view window with worker write xml zone
+    abstract account add address api application array async auth background backup base buffer
+    build builder button byte cache callback check class click client column config connection
+    content context controller count create current data database default delete description
+    directory document download element error event exception execute factory field file filter
+    format function get global group handler header http id image index info input instance item
+    java json key layout length library list load local lock manager map max message method model
+    module name network new node number object option output package page parse path policy pool
+    private process project property provider proxy public query queue read remove request resource
+    response result row save schema search server service session set settings size source src start
+    state status storage stream string submit sync system table task test text thread time timeout
+    type update url user utils validate value version view window with worker write xml zone
 """.split()
 
 _WORDS_PER_SAMPLE = 3

@@ -100,7 +100,8 @@ def _read_documents(shard: PackedShard, start: int, with_ids: bool) -> Iterator[
     cuts = np.flatnonzero(np.diff(shard.token_bounds[:-1] // _IDS_AT_ONCE, prepend=-1))
     for first, stop in pairwise([*cuts, len(shard.documents)]):
         bounds = shard.token_bounds[first : stop + 1]
-        ids, offsets = shard.ids(bounds[0], bounds[-1]).astype("<u4", copy=False), bounds - bounds[0]
+        ids = shard.ids(bounds[0], bounds[-1]).astype("<u4", copy=False)
+        offsets = (bounds - bounds[0]).astype(np.int32)
         columns = {
             "doc_id": shard.documents[first:stop],
             "start": start + bounds[:-1],
@@ -108,5 +109,5 @@ def _read_documents(shard: PackedShard, start: int, with_ids: bool) -> Iterator[
             "ids_crc32": [zlib.crc32(ids[begin:end]) for begin, end in pairwise(offsets)],
         }
         if with_ids:
-            columns["ids"] = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int64))
+            columns["ids"] = pa.ListArray.from_arrays(offsets, ids.astype(np.int64))
         yield pa.record_batch(columns)

@@ -190,10 +190,10 @@ def _cue_tags(words: list[Words], labels: list[np.ndarray]) -> Iterator[np.ndarr
     in_toxic = np.concatenate([label[texts] for label, (texts, _) in zip(labels, uses)])
     first_texts = np.cumsum([0, *map(len, labels)])
     texts = np.concatenate([first + texts for first, (texts, _) in zip(first_texts, uses)])
-    cues = [
-        _cues(np.concatenate([own[codes, kind] for own, (_, codes) in zip(traits, uses)]), texts, in_toxic)
-        for kind in range(traits[0].shape[1])
-    ]
+    cues = []
+    for kind in range(traits[0].shape[1]):
+        used = np.concatenate([own[codes, kind] for own, (_, codes) in zip(traits, uses)])
+        cues.append(_cues(used, texts, in_toxic))
     for some, own, label in zip(words, traits, labels, strict=True):
         yield np.isin(own, np.concatenate(cues)).any(axis=1)[some.codes] & label[some.owners]
 

@@ -34,10 +34,12 @@ def payload_digest(payload: Column | str) -> Column:
     """Return the SHA-1 of a binary column in base 32, the way archives spell it."""
 
     def spelled(digits: Column) -> Column:
-        fifths = [F.substring(digits, start, 10) for start in range(1, 41, 10)]
-        return F.concat(*(F.lpad(F.conv(part, 16, 32), 8, "0") for part in fifths))
+        quarters = [F.substring(digits, start, 10) for start in range(1, 41, 10)]
+        return F.concat(*(F.lpad(F.conv(part, 16, 32), 8, "0") for part in quarters))
 
-    return F.translate(F.transform(F.array(F.sha1(payload)), spelled)[0], _SPARK_DIGITS, _RFC_DIGITS)
+    # A lambda's argument is computed once, so the payload is not hashed again for each part.
+    digits = F.transform(F.array(F.sha1(payload)), spelled)[0]
+    return F.translate(digits, _SPARK_DIGITS, _RFC_DIGITS)
 
 
 def write_warc(
@@ -58,14 +60,15 @@ def write_warc(
     Records are dated `date`, or now, and carry the id as `WARC-Page-ID`. A hidden file beside each
     archive lets readers split it about every `split_bytes`, and `_SUCCESS` is written last.
 
-    The payload is the whole page in UTF-8, and empty for null. A null URL becomes `about:blank`, and
-    a null id is the least. Repeated rows give identical records. No rows give no archives.
+    The payload is the whole page in UTF-8, and empty for null. A null URL becomes `about:blank`,
+    and a null id is the least. Repeated rows give identical records. No rows give no archives.
     """
     spark = pages.sparkSession
     folder = empty_folder(spark, path)
+    url = F.make_valid_utf8(F.col(url_col).cast("string"))
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
-        F.coalesce(F.make_valid_utf8(F.col(url_col).cast("string")), F.lit("about:blank")).alias("url"),
+        F.coalesce(url, F.lit("about:blank")).alias("url"),
         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", payload_digest("payload"))
     originals = (
