@@ -193,3 +193,10 @@ def test_every_trip_gets_a_finite_score(spark, awkward_tables):
     assert len(scores) == len(parsed_rows(awkward_tables))
     assert np.isfinite(scores).all()
     assert scores.min() >= 0
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(centres, "MAX_ITERATIONS", 1)
+    tables = (read_table(spark, small_tables, name) for name in ("trips_raw", "service_regions"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        centres.place_centres(*tables, tolerance=-1)

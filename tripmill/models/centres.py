@@ -24,7 +24,8 @@ _VECTOR = ["u", "v", "w"]
 # However many trips a region has, its circle meets at most a few thousand cubes of this size.
 _CUBES_PER_RADIUS = 24
 _SEEDINGS = 3
-_MAX_ITERATIONS = 50
+_SEEDING_ITERATIONS = 50
+MAX_ITERATIONS = 500
 
 
 def place_centres(
@@ -34,7 +35,8 @@ def place_centres(
 
     Centres are first fitted to a coarse summary of bounded size, and then refined on all origins by
     Lloyd's method until moving them would save less than `tolerance` of the squared distances. A
-    region with fewer distinct origins than `count` gets one centre for each.
+    region with fewer distinct origins than `count` gets one centre for each. Centres that do not
+    settle raise `RuntimeError`.
     """
     origins = materialize(
         located(regional_trips(reports), ["origin"])
@@ -44,7 +46,7 @@ def place_centres(
     ).withColumns(dict(zip(_VECTOR, unit_vector(place("origin")))))
 
     centres = _seed(origins, count)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         clusters, totals = materialize_with(
             _assign(origins, centres, count),
             squared_km=F.zeroifnull(F.sum("squared_km")),
@@ -58,6 +60,8 @@ def place_centres(
         split_off = clusters.where("must_split").select("region", "farthest.*")
         moved = clusters.select("region", "mean_x", "mean_y").union(split_off)
         centres = moved.toDF("region", "centre_x", "centre_y")
+    else:
+        raise RuntimeError(f"the centres have not settled after {MAX_ITERATIONS} iterations")
 
     number = F.row_number().over(Window.partitionBy("region").orderBy("centre_x", "centre_y"))
     return clusters.select(
@@ -104,7 +108,7 @@ def _k_means(
     while len(centres) < count and odds.any():
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
         odds = weights * squared_distances(centres).min(axis=1)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(_SEEDING_ITERATIONS):
         nearest = squared_distances(centres).argmin(axis=1)
         members = (np.unique(nearest)[:, None] == nearest) * weights
         before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
