@@ -5,6 +5,10 @@ from pyspark.sql.types import StructType
 
 from tripmill.storage import Location
 
+# A file stream skips, without a word, any file that is a week older than the newest it has seen.
+# A backlog that is moved into the folder keeps its old times, so no age may be too great.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500000d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table `<data_dir>/<name>.parquet`, be it one file or a folder of them."""

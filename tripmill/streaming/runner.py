@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.schema import REPORT_SCHEMA
 from tripmill.sinks.stores import Store, Table
+from tripmill.sources.tables import FILES_OF_ANY_AGE
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +34,7 @@ class StreamSettings:
 
 def read_report_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Watch a folder for Parquet files of reports, taking up to `max_files` in each batch."""
-    reader = spark.readStream.schema(REPORT_SCHEMA)
+    reader = spark.readStream.schema(REPORT_SCHEMA).options(**FILES_OF_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
