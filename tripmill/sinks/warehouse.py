@@ -1,4 +1,10 @@
-"""Tables in the session's catalog, which analysts and dashboards query by name."""
+"""Tables in the session's catalog, which analysts and dashboards query by name.
+
+A load writes beside the rows in use and then points the table at its folder:
+
+    <dataset>/trips.loads/0/                     the rows of one load
+    <dataset>/trips.loads/0/_load-000000000003   marks that load as complete
+"""
 
 import uuid
 from dataclasses import dataclass
@@ -6,9 +12,17 @@ from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmill.schema import quoted
-from tripmill.storage import work_folder
+from tripmill.sinks.datasets import replace_dataset
+from tripmill.sources.tables import no_rows
+from tripmill.storage import Location, work_folder
+
+# Loads take these folders in turn, so a query that is under way outlasts the next two loads.
+_FOLDERS_PER_TABLE = 3
+_LOADS = ".loads"
+_MARKER = "_load-"
 
 
 @dataclass(frozen=True)
@@ -44,12 +58,58 @@ class Warehouse:
     def replace_table(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace a table's rows and schema, creating what is missing, and return the table.
 
-        The table's folder is named explicitly, so files that an earlier application with another
-        catalog left there are replaced instead of blocking the load.
+        The old rows stay readable while the new ones are written, and for good if that fails.
         """
         spark = frame.sparkSession
         self.create(spark)
-        folder = f"{unquote(spark.catalog.getDatabase(self.dataset).locationUri)}/{table}"
-        writer = frame.write.format("parquet").mode("overwrite").option("path", folder)
-        writer.saveAsTable(self.table_name(table))
+        last = self._last_load(spark, table)
+        number = 0 if last is None else last + 1
+        folder = self._folder(spark, table, number)
+        stored = replace_dataset(frame, folder)
+        Location(spark, f"{folder}/{_MARKER}{number:012}").make_empty_file()
+        self._point(spark, table, folder, stored.schema)
         return spark.table(self.table_name(table))
+
+    def reattach(self, spark: SparkSession) -> list[str]:
+        """Declare every stored table as it was last loaded, and return the tables' names.
+
+        This is for a catalog that has forgotten them. No row is copied and no file is changed.
+        """
+        self.create(spark)
+        tables = []
+        for name in Location(spark, self._root(spark)).names(f"*{_LOADS}"):
+            table = name.removesuffix(_LOADS)
+            if (number := self._last_load(spark, table)) is not None:
+                folder = self._folder(spark, table, number)
+                self._point(spark, table, folder, spark.read.parquet(folder).schema)
+                tables.append(table)
+        return tables
+
+    def last_loaded(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        """Read some columns of a table's last complete load; one never loaded has no rows."""
+        self.create(spark)
+        if (number := self._last_load(spark, table)) is None:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(self._folder(spark, table, number))
+
+    def _point(self, spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
+        """Switch in one step if the columns are the same; otherwise declare the table anew."""
+        name = self.table_name(table)
+        catalog = spark.catalog
+        is_external = catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL"
+        if is_external and spark.table(name).schema == schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            catalog.createTable(name, folder, "parquet", schema)
+        catalog.refreshTable(name)
+
+    def _last_load(self, spark: SparkSession, table: str) -> int | None:
+        marker = Location(spark, f"{self._root(spark)}/{table}{_LOADS}").last_child(f"*/{_MARKER}*")
+        return int(marker.removeprefix(_MARKER)) if marker else None
+
+    def _folder(self, spark: SparkSession, table: str, number: int) -> str:
+        return f"{self._root(spark)}/{table}{_LOADS}/{number % _FOLDERS_PER_TABLE}"
+
+    def _root(self, spark: SparkSession) -> str:
+        return unquote(spark.catalog.getDatabase(self.dataset).locationUri)

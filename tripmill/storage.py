@@ -38,10 +38,18 @@ class Location:
         if not self._files.createNewFile(self._path):
             raise FileExistsError(self.uri)
 
-    def last_child(self, pattern: str) -> str | None:
-        """Return the greatest name in this folder that matches a glob pattern, if any does."""
+    def size_bytes(self) -> int:
+        """Return the size of this file, or of all files in this folder and below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """Return the sorted names of what matches a glob pattern below this folder."""
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return sorted(match.getPath().getName() for match in matches or ())
+
+    def last_child(self, pattern: str) -> str | None:
+        """Return the greatest name that matches a glob pattern below this folder, if any does."""
+        return max(self.names(pattern), default=None)
 
 
 class RunFolder(Location):
