@@ -7,7 +7,7 @@ from tripmill.sinks import stores
 from tripmill.sinks.stores import Store, Table
 
 SCHEMA = "key string, value int, month int"
-LARGE = Table("large", SCHEMA, ["key"], monthly=True)
+LARGE = Table("large", SCHEMA, ["key"], bucket_by=["key"])
 SMALL = Table("small", SCHEMA, ["key"])
 
 
@@ -45,15 +45,29 @@ def test_the_latest_row_of_each_key_counts(store, upsert):
     assert values(at_first) == [1, 2, 3]
 
 
-def test_a_lookup_sees_changes_and_opens_no_other_month(spark, store, upsert, tmp_path):
+@pytest.mark.usefixtures("either_join")
+def test_a_lookup_sees_changes(spark, store, upsert):
     upsert(("a", 1, 1), (None, 2, 1), ("b", 3, 1), ("unasked", 4, 1), ("c", 5, 2))
-    upsert(("a", 6, 1), ("b", None, 1))
-    for file in tmp_path.glob("large/000/month=2/*.parquet"):
-        file.write_text("made unreadable for the test")
-    asked = spark.createDataFrame([(key, 0, 1) for key in ("a", "b", None, "new")], SCHEMA)
+    upsert(("a", 6, 1), ("b", None, 1), ("d", 7, 2))
+    asked = spark.createDataFrame([(key, 0, 2) for key in ("a", "b", None, "new")], SCHEMA)
+
+    with store.load() as load:
+        assert values(load.look_up(LARGE, asked)) == [2, 6]
+        assert sorted(load.keys_with(LARGE, "month", asked).collect()) == [("c",), ("d",)]
+        load.upsert(SMALL, load.upsert(LARGE, asked))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_neither_a_lookup_nor_a_read_shuffles_the_base(spark, store, upsert, capsys):
+    upsert(("a", 1, 1), ("b", 2, 1))
+    upsert(("a", 3, 1))
+    asked = spark.createDataFrame([("b", 0, 1)], SCHEMA)
 
     with store.load() as load:
-        assert values(load.look_up(LARGE, asked, ["key"])) == [2, 6]
+        for frame in (load.look_up(LARGE, asked), load.read(LARGE)):
+            frame.explain()
+            above_the_base, found, _ = capsys.readouterr().out.partition("Bucketed: true")
+            assert found and "Exchange" not in above_the_base.rpartition("Join")[2]
         load.upsert(SMALL, load.upsert(LARGE, asked))
 
 
@@ -67,10 +81,21 @@ def test_a_load_that_stops_between_two_tables_changes_neither(store, upsert):
     assert values(store.read(LARGE)) == values(store.read(SMALL)) == [1, 4]
 
 
-def test_many_loads_take_few_folders_and_lose_nothing(store, upsert, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "LOADS_PER_CYCLE", 2)
+def test_small_loads_spare_the_base_and_take_few_folders(store, upsert, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_CHANGE_FOLDERS", 2)
+    upsert(("kept", 100, 1), ("0", 0, 0))
+    base = set(tmp_path.glob("*/base-*/*"))
+    for number in range(1, 7):
+        upsert((str(number), number, number), (str(number - 1), None, number - 1))
+        assert values(store.read(LARGE)) == values(store.read(SMALL)) == [number, 100]
+    assert set(tmp_path.glob("*/base-*/*")) == base
+    assert len(list((tmp_path / "large").iterdir())) == len(list(tmp_path.rglob("_load-*"))) == 5
+
+
+def test_large_changes_are_merged_into_a_new_base(store, upsert, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "REWRITE_BYTES", 0)
     upsert(("kept", 100, 1), ("0", 0, 0))
     for number in range(1, 4):
         upsert((str(number), number, number), (str(number - 1), None, number - 1))
         assert values(store.read(LARGE)) == values(store.read(SMALL)) == [number, 100]
-    assert len(list((tmp_path / "large").iterdir())) == 4
+    assert len(list(tmp_path.glob("large/base-*"))) == 2

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.incremental.deliveries import reported, split_by_arrival, with_month
+from tripmill.incremental.deliveries import reported, split_by_arrival
 from tripmill.operators.dedup import per_key
 from tripmill.operators.joins import join_null_safe
+from tripmill.operators.trips import with_week
 from tripmill.schema import REQUIRED_COLUMNS, SUMMARY_KEY, TRIP_KEY, text_schema
 from tripmill.sinks.stores import Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
 from tripmill.storage import work_folder
 
-_COUNTED = Table("counted", f"{text_schema(REQUIRED_COLUMNS)}, month int", TRIP_KEY, monthly=True)
+_COUNTED = Table("counted", text_schema(REQUIRED_COLUMNS), TRIP_KEY, bucket_by=TRIP_KEY)
 _SUMMARY = Table("summary", "region string, year int, week_year int, trips long", SUMMARY_KEY)
 
 
@@ -29,8 +30,8 @@ class WeeklyCounts:
     def add(self, reports: DataFrame) -> None:
         """Update the groups whose counts the reports change, and remove those they empty."""
         with self._store.load() as load:
-            counted = load.look_up(_COUNTED, with_month(reports), TRIP_KEY)
-            moves = with_month(_new_or_moved(reports, counted)).drop("timestamp")
+            counted = load.look_up(_COUNTED, reports)
+            moves = with_week(_new_or_moved(reports, counted)).drop("timestamp")
             moves = load.upsert(_COUNTED, moves)
             revised = _revised_groups(load.read(_SUMMARY), moves)
             load.upsert(_SUMMARY, revised, delete_if=F.col("trips") == 0)

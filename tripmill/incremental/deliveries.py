@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import month_number
-from tripmill.operators.trips import with_week
+from tripmill.operators.joins import lookup_side
 
 
 def reported(deliveries: DataFrame) -> DataFrame:
@@ -17,14 +16,6 @@ def as_deliveries(rows: DataFrame) -> DataFrame:
     return rows if "withdrawn" in rows.columns else rows.withColumn("withdrawn", F.lit(False))
 
 
-def with_month(rows: DataFrame) -> DataFrame:
-    """Add the published calendar columns and the `month` that a row is stored under.
-
-    A trip's time is part of its key, so all its reports have the same month.
-    """
-    return with_week(rows).withColumn("month", month_number(F.col("timestamp")))
-
-
 def current_versions(deliveries: DataFrame) -> DataFrame:
     """Return `source_file` and `landed_at` of each file's latest version.
 
@@ -37,6 +28,13 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     return files.where(~F.equal_null("landed_at", "withdrawn_at")).drop("withdrawn_at")
 
 
+def current_reports(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Return the reports of each file's latest version, among the first load and the later ones."""
+    rows = as_deliveries(reports).unionByName(deliveries, allowMissingColumns=True)
+    versions = lookup_side(current_versions(rows))
+    return rows.join(versions, versions.columns, "left_semi").select(reports.columns)
+
+
 def split_by_arrival(rows: DataFrame, loads: int) -> list[DataFrame]:
     """Cut a backlog into loads that cover equal spans of `landed_at`, oldest first."""
     arrival = F.unix_micros("landed_at")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import nulls_last
-from tripmill.incremental.deliveries import reported, split_by_arrival, with_month
+from tripmill.incremental.deliveries import reported, split_by_arrival
 from tripmill.operators.dedup import per_key
+from tripmill.operators.trips import with_week
 from tripmill.schema import LABELS, RECORD_COLUMNS, RECORD_SCHEMA, TRIP_KEY
 from tripmill.sinks.stores import Store, Table
 from tripmill.sources.tables import read_deliveries, read_reports
@@ -15,9 +16,9 @@ _LANDINGS = ("first_landed_at", "last_landed_at")
 _TRIPS = Table(
     "trips",
     f"{RECORD_SCHEMA}, timestamp timestamp, week_year int, year int, "
-    "first_landed_at timestamp, last_landed_at timestamp, month int",
+    "first_landed_at timestamp, last_landed_at timestamp",
     TRIP_KEY,
-    monthly=True,
+    bucket_by=TRIP_KEY,
 )
 
 
@@ -36,13 +37,13 @@ class MergedTrips:
         landings = [F.col("landed_at").alias(name) for name in _LANDINGS]
         arrived = reports.select(*RECORD_COLUMNS, *landings)
         with self._store.load() as load:
-            known = load.look_up(_TRIPS, with_month(arrived), TRIP_KEY)
+            known = load.look_up(_TRIPS, arrived)
             trips = _merged(arrived.union(known.select(arrived.columns)))
-            load.upsert(_TRIPS, with_month(trips))
+            load.upsert(_TRIPS, with_week(trips))
 
     def read(self) -> DataFrame:
         """Return the trips as of the last complete load."""
-        return self._store.read(_TRIPS).drop("month")
+        return self._store.read(_TRIPS)
 
 
 def _merged(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from tripmill.incremental.deliveries import (
     current_versions,
     reported,
     split_by_arrival,
-    with_month,
 )
 from tripmill.operators.dedup import deduplicate, per_key
 from tripmill.operators.evaluation import materialize
@@ -22,21 +21,21 @@ from tripmill.storage import work_folder
 _VERSION = ["source_file", "landed_at"]
 _SIDES = ("old", "new")
 
-_CLAIMS = Table("claims", f"{REPORT_SCHEMA}, month int", [*TRIP_KEY, *_VERSION], monthly=True)
+_CLAIMS = Table("claims", REPORT_SCHEMA, [*TRIP_KEY, *_VERSION], bucket_by=TRIP_KEY)
 _VERSIONS = Table(
     "versions",
-    "source_file string, landed_at timestamp, withdrawn boolean, month int",
-    [*_VERSION, "withdrawn", "month"],
+    "source_file string, landed_at timestamp, withdrawn boolean",
+    [*_VERSION, "withdrawn"],
 )
-_TRIPS = Table("trips", f"{RECORD_SCHEMA}, file_count long, month int", TRIP_KEY, monthly=True)
+_TRIPS = Table("trips", f"{RECORD_SCHEMA}, file_count long", TRIP_KEY, bucket_by=TRIP_KEY)
 
 
 class CurrentTrips:
     """The trips that the latest version of each file holds, as a full refresh would find them.
 
     Two lists stand beside the trips. *Claims* are each file's least report of each of its trips, so
-    that another file can take over when one goes. *Versions* say when each file landed and which
-    months it had trips in. A load decides anew only the trips that its files hold or held.
+    that another file can take over when one goes. *Versions* say when each file landed. A load
+    decides anew only the trips that its files hold or held.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,8 +43,7 @@ class CurrentTrips:
 
     def apply(self, deliveries: DataFrame) -> None:
         """Apply new file versions and withdrawals. Loads may come in any order and repeat."""
-        deliveries = with_month(deliveries)
-        reports = reported(deliveries).select(*REPORT_COLUMNS, "month")
+        reports = reported(deliveries).select(*REPORT_COLUMNS)
         with self._store.load() as load:
             earlier = load.read(_VERSIONS)
             landed = load.upsert(_VERSIONS, deliveries.select(*_VERSIONS.keys).distinct())
@@ -60,14 +58,13 @@ class CurrentTrips:
 
     def read(self) -> DataFrame:
         """Return the trips as of the last complete load."""
-        return self._store.read(_TRIPS).drop("month")
+        return self._store.read(_TRIPS)
 
 
 def _related_claims(load: Load, reports: DataFrame, versions: DataFrame) -> DataFrame:
     """Find all stored claims on the reported trips and on those that the versions' files hold."""
-    held = load.look_up(_CLAIMS, versions, ["source_file"])
-    trips = materialize(held.select(*TRIP_KEY, "month"))
-    return load.look_up(_CLAIMS, trips.union(reports.select(trips.columns)), TRIP_KEY)
+    held = materialize(load.keys_with(_CLAIMS, "source_file", versions))
+    return load.look_up(_CLAIMS, held.union(reports.select(held.columns)))
 
 
 def _decide_trips(claims: DataFrame) -> DataFrame:
@@ -76,9 +73,8 @@ def _decide_trips(claims: DataFrame) -> DataFrame:
         claims,
         F.min(F.when(F.col("is_current"), nulls_last(*LABELS))).alias("kept"),
         F.count("is_current").alias("file_count"),
-        keys=[*TRIP_KEY, "month"],
     )
-    return trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count", "month")
+    return trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count")
 
 
 def _marked_current(reports: DataFrame, versions: DataFrame) -> DataFrame:

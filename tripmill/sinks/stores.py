@@ -1,47 +1,78 @@
 """Keyed Parquet tables that are updated load by load.
 
-Late reports touch nearly every month on nearly every day, so overwriting the touched partitions
-would rewrite the whole history daily. Instead a load writes only its changed rows, into a folder of
-its own, and a reader takes each key's latest row.
+Late reports touch nearly every month on nearly every day, so no partitioning by time would spare a
+load the history. Instead a load writes only its changed rows, and a reader takes each key's latest
+row. The base of a large table is bucketed by Spark on a hash of its key, so a join moves the load
+or the changes to the base and never shuffles the base itself.
 
-    <store>/<table>/000/month=202003/   a table in full
-    <store>/<table>/001/                the rows that the next load changed
-    <store>/_loads/000000000001         marks that load as complete, in all tables at once
+    <store>/<table>/base-0/        the table in full
+    <store>/<table>/changes-001/   the rows that a later load changed
+
+An empty file `_load-...` in the first table's folder marks a load as complete in all tables at
+once. Folders are used in turn, which bounds their number and that of the markers.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.dedup import deduplicate
 from tripmill.operators.evaluation import measure
-from tripmill.operators.joins import broadcast_if_small, can_broadcast, join_null_safe, total_bytes
+from tripmill.operators.joins import can_broadcast, total_bytes
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.tables import no_rows
 from tripmill.storage import Location
 
-# After this many loads the tables are written in full again, which bounds the folders to read.
-# Folder names are reused after two such cycles, which bounds the space.
-LOADS_PER_CYCLE = 64
+# So many folders of changes are folded into one, which leaves the base alone.
+MAX_CHANGE_FOLDERS = 32
+# The base is written anew once the changes exceed both this share of it and this size.
+REWRITE_SHARE = 0.25
+REWRITE_BYTES = 64 * 1024 * 1024
 
-_MARKS = ("is_deleted", "age")
+_BUCKET_BYTES = 256 * 1024 * 1024
+_FILTER_SLOTS = 2**20
+_MARKER = "_load-"
+_MARKS = ("is_deleted", "age", "key_hash")
 
 
 @dataclass(frozen=True)
 class Table:
     """A table with one row per key, null being equal to null.
 
-    A large table is `monthly`: its last column is an integer `month` that follows from the key, and
-    a lookup opens only the months that it concerns.
+    A large table names in `bucket_by` the keys, some or all, that it is looked up by.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
-    monthly: bool = False
+    bucket_by: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class _State:
+    """A store after load `number`: its `base`, and the changes from load `first_change` on."""
+
+    number: int
+    base: int
+    first_change: int
+    buckets: int
+
+    @property
+    def base_folder(self) -> str:
+        return f"base-{self.base % 2}"
+
+    @property
+    def change_folders(self) -> list[str]:
+        loads = range(self.first_change, self.number + 1)
+        return [f"changes-{load % (2 * MAX_CHANGE_FOLDERS):03}" for load in loads]
+
+    @property
+    def newest_folder(self) -> str:
+        return [self.base_folder, *self.change_folders][-1]
 
 
 class Store:
@@ -51,69 +82,147 @@ class Store:
         self._spark, self._path, self._tables = spark, path, tables
 
     def read(self, table: Table) -> DataFrame:
-        """Return a table as of the last complete load; later loads do not alter the result."""
-        return self._next_load().read(table)
+        """Return a table as of the last complete load.
+
+        The result stays valid until its folders are used again: for nearly `MAX_CHANGE_FOLDERS`
+        further loads, or until the base has been written anew twice.
+        """
+        return Snapshot(self._spark, self._path, self._state()).read(table)
 
     @contextmanager
     def load(self) -> Iterator["Load"]:
         """Update each table once. Nothing shows unless the block ends without an error."""
-        load = self._next_load()
-        if load.number % LOADS_PER_CYCLE == 0 and not load.is_first:
-            for table in self._tables:
-                load.upsert(table, load.read(table))
-            self._mark_complete(load)
-            load = self._next_load()
-        yield load
-        self._mark_complete(load)
+        if before := self._state():
+            before = self._compacted(before)
+            after = replace(before, number=before.number + 1)
+        else:
+            after = _State(0, 0, 1, self._buckets_for(0))
+        with self._advance(before, after) as load:
+            yield load
 
-    def _next_load(self) -> "Load":
-        last = Location(self._spark, f"{self._path}/_loads").last_child("[0-9]*")
-        return Load(self._spark, self._path, int(last) + 1 if last else 0)
+    def _compacted(self, before: _State) -> _State:
+        """Merge the changes into the base if they are large, or into one folder if many."""
+        number, changed = before.number + 1, self._bytes(before.change_folders)
+        base = self._bytes([before.base_folder]) if changed > REWRITE_BYTES else None
+        if base is not None and changed > REWRITE_SHARE * base:
+            after = _State(number, before.base + 1, number + 1, self._buckets_for(base + changed))
+            with self._advance(before, after) as load:
+                for table in self._tables:
+                    load.upsert(table, load.read(table))
+            return after
+        if len(before.change_folders) < MAX_CHANGE_FOLDERS:
+            return before
+        after = replace(before, number=number, first_change=number)
+        with self._advance(before, after) as load:
+            for table in self._tables:
+                load.upsert(table, _youngest(load.changes(table), table), F.col("is_deleted"))
+        return after
 
-    def _mark_complete(self, load: "Load") -> None:
+    @contextmanager
+    def _advance(self, before: _State | None, after: _State) -> Iterator["Load"]:
+        load = Load(self._spark, self._path, before, after)
+        yield load
         if sorted(load.written) != sorted(table.name for table in self._tables):
             raise ValueError(f"a load must write each table once, but wrote {load.written}")
-        Location(self._spark, f"{self._path}/_loads/{load.number:012}").make_empty_file()
+        marker = _MARKER + "-".join(f"{value:012}" for value in astuple(after))
+        self._at(self._tables[0], after.newest_folder, marker).make_empty_file()
 
+    def _state(self) -> _State | None:
+        marker = self._at(self._tables[0]).last_child(f"*/{_MARKER}*")
+        return _State(*map(int, marker.removeprefix(_MARKER).split("-"))) if marker else None
 
-class Load:
-    """One update of a store. It reads the tables as they were before it."""
+    def _buckets_for(self, size_bytes: int) -> int:
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(max(tasks, size_bytes // _BUCKET_BYTES), 100_000)
 
-    def __init__(self, spark: SparkSession, path: str, number: int):
-        self._spark, self._path = spark, path
-        self.number = number
-        self.is_first = number == 0
-        self.written: list[str] = []
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(self._at(table, name).size_bytes() for table in self._tables for name in folders)
+
+    def _at(self, table: Table, *names: str) -> Location:
+        return Location(self._spark, "/".join([self._path, table.name, *names]))
+
+
+class Snapshot:
+    """The tables of a store as they were after one load, or before the first."""
+
+    def __init__(self, spark: SparkSession, path: str, state: _State | None):
+        self._spark, self._path, self._state = spark, path, state
 
     def read(self, table: Table) -> DataFrame:
-        """Return a whole table. If few rows of a large one have changed, it is not shuffled."""
-        full, changes = self._stored(table)
-        if changes is None:
-            return full
-        if not table.monthly:
-            return _latest(full.unionByName(changes, allowMissingColumns=True), table)
-        changed_keys = broadcast_if_small(changes.select(*table.keys))
-        unchanged = join_null_safe(full, changed_keys, table.keys, "left_anti")
-        return unchanged.unionByName(_latest(changes, table))
-
-    def look_up(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Find what a monthly table holds for `rows`, by `month` and some or all of its keys.
-
-        Only the keys' hashes are compared, so that even a large load can be broadcast and the table
-        is not shuffled. Rarely, all rows of another key come along.
+        """Return a whole table."""
+        base, changes = self._base(table), self.changes(table)
+        if changes is None or not table.bucket_by:
+            return _latest(base, changes, table)
+        key = F.struct(*table.keys)
+        changed = self._beside_base(changes.select("key_hash", key).toDF("wanted", "at"))
+        # Written as an equality, the key would become a join key and the buckets would not count.
+        is_changed = (F.col("key_hash") == F.col("wanted")) & key.between(F.col("at"), F.col("at"))
+        unchanged = base.join(changed, is_changed, "left_anti").drop(*_MARKS)
+        return unchanged.unionByName(_latest(base.limit(0), changes, table))
+
+    def look_up(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Return what a bucketed table holds under the `bucket_by` keys of the given rows.
+
+        Only hashes are compared, so very rarely all rows of another key come along.
+        """
+        base, changes = self._base(table), self.changes(table)
+        if self._state is None:
+            return base.drop(*_MARKS)
+        hashes = self._beside_base(rows.select(F.xxhash64(*table.bucket_by).alias("wanted")))
+
+        def found(stored: DataFrame) -> DataFrame:
+            return stored.join(hashes, F.col("key_hash") == F.col("wanted"), "left_semi")
+
+        return _latest(found(base), None if changes is None else found(changes), table)
+
+    def keys_with(self, table: Table, column: str, rows: DataFrame) -> DataFrame:
+        """Return the `bucket_by` keys ever stored with a value that `rows` have in another column.
+
+        The values are broadcast as slots of a filter of fixed size, so some other keys come along.
         """
-        full, changes = self._stored(table)
-        if self.is_first:
-            return full
-        hashes = rows.select(F.xxhash64(*keys).alias("wanted"))
-        totals = measure(rows, months=F.collect_set("month"), size=total_bytes(hashes))
-        stored = full if changes is None else full.unionByName(changes, allowMissingColumns=True)
-        found = stored.where(F.col("month").isin(totals["months"])).join(
-            F.broadcast(hashes) if can_broadcast(totals["size"]) else hashes.distinct(),
-            F.xxhash64(*keys) == F.col("wanted"),
-            "left_semi",
-        )
-        return found if changes is None else _latest(found, table)
+        slot, columns = F.pmod(F.xxhash64(column), F.lit(_FILTER_SLOTS)), [*table.bucket_by, column]
+        stored, changes = self._base(table).select(columns), self.changes(table)
+        if changes is not None:
+            stored = stored.union(changes.select(columns))
+        slots = F.broadcast(rows.select(slot.alias("wanted")).distinct())
+        return stored.join(slots, slot == F.col("wanted"), "left_semi").drop(column)
+
+    def changes(self, table: Table) -> DataFrame | None:
+        """Return all rows written since the base, with their marks, or None if there are none."""
+        if self._state is None or not self._state.change_folders:
+            return None
+        folders = [f"{self._path}/{table.name}/{name}" for name in self._state.change_folders]
+        return self._spark.read.schema(_marked_schema(table)).parquet(*folders)
+
+    def _base(self, table: Table) -> DataFrame:
+        spark, schema = self._spark, _marked_schema(table)
+        if self._state is None:
+            return no_rows(spark, schema)
+        folder = f"{self._path}/{table.name}/{self._state.base_folder}"
+        if not table.bucket_by:
+            return spark.read.schema(schema).parquet(folder).where("NOT is_deleted")
+        with _passing_table(spark) as name:
+            layout = f"USING parquet CLUSTERED BY (key_hash) INTO {self._state.buckets} BUCKETS"
+            spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION {{folder}}", folder=folder)
+            return spark.table(name).where("NOT is_deleted")
+
+    def _beside_base(self, rows: DataFrame) -> DataFrame:
+        """Broadcast rows if they are few, and otherwise deal them into the base's buckets."""
+        size, buckets = measure(rows, size=total_bytes(rows))["size"], self._state.buckets
+        if can_broadcast(size):
+            return F.broadcast(rows)
+        dealt = rows.distinct().repartition(buckets, "wanted")
+        return dealt.hint("shuffle_hash" if can_broadcast(size // buckets) else "merge")
+
+
+class Load(Snapshot):
+    """One update of a store. It reads the tables as they were before it."""
+
+    def __init__(self, spark: SparkSession, path: str, before: _State | None, after: _State):
+        super().__init__(spark, path, before)
+        self._after = after
+        self.is_first = before is None
+        self.written: list[str] = []
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | bool = False) -> DataFrame:
         """Insert, replace or delete the rows' keys, and return the rows as written.
@@ -121,30 +230,37 @@ class Load:
         Columns beyond the table's schema are returned too, but no reader of the table sees them.
         """
         self.written.append(table.name)
-        marked = rows.withColumns({"is_deleted": F.lit(delete_if), "age": F.lit(-self.number)})
-        folders = []
-        if table.monthly and self.number % LOADS_PER_CYCLE:
-            # A folder per month would make tiny files; sorted, months can still be skipped.
-            marked = marked.sortWithinPartitions("month")
-        elif table.monthly:
-            marked, folders = marked.hint("rebalance", "month"), ["month"]
-        return replace_dataset(marked, self._folder(table, self.number), folders).drop(*_MARKS)
-
-    def _stored(self, table: Table) -> tuple[DataFrame, DataFrame | None]:
-        """Return the table as last written in full, and the changes since, if there are any."""
-        if self.is_first:
-            return no_rows(self._spark, table.schema), None
-        cycle = range((self.number - 1) // LOADS_PER_CYCLE * LOADS_PER_CYCLE, self.number)
-        first, *later = (self._folder(table, number) for number in cycle)
-        reader = self._spark.read.schema(f"{table.schema}, is_deleted boolean, age int")
-        full = reader.parquet(first).where("NOT is_deleted").drop(*_MARKS)
-        return full, reader.parquet(*later) if later else None
-
-    def _folder(self, table: Table, number: int) -> str:
-        return f"{self._path}/{table.name}/{number % (2 * LOADS_PER_CYCLE):03}"
-
-
-def _latest(rows: DataFrame, table: Table) -> DataFrame:
-    """Keep each key's youngest row, unless it deletes the key. Unmarked rows are the oldest."""
-    youngest = deduplicate(rows, table.keys, order_by=["age"])
-    return youngest.where("is_deleted IS NOT TRUE").drop(*_MARKS)
+        after = self._after
+        marks = (F.lit(delete_if), F.lit(-after.number), F.xxhash64(*table.bucket_by or table.keys))
+        marked = rows.withColumns(dict(zip(_MARKS, marks, strict=True)))
+        folder = f"{self._path}/{table.name}/{after.newest_folder}"
+        if after.change_folders or not table.bucket_by:
+            return replace_dataset(marked, folder).drop(*_MARKS)
+        writer = marked.repartition(after.buckets, "key_hash").write.mode("overwrite")
+        with _passing_table(self._spark) as name:
+            writer.bucketBy(after.buckets, "key_hash").saveAsTable(name, "parquet", path=folder)
+        return self._spark.read.schema(marked.schema).parquet(folder).drop(*_MARKS)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """Name an external table for a moment, because Spark knows buckets only through the catalog."""
+    name = f"tripmill_base_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _marked_schema(table: Table) -> str:
+    return f"{table.schema}, is_deleted boolean, age int, key_hash long"
+
+
+def _youngest(rows: DataFrame, table: Table) -> DataFrame:
+    return deduplicate(rows, table.keys, order_by=["age"])
+
+
+def _latest(base: DataFrame, changes: DataFrame | None, table: Table) -> DataFrame:
+    """Keep each key's youngest row, unless it deletes the key."""
+    rows = base if changes is None else _youngest(base.unionByName(changes), table)
+    return rows.where("NOT is_deleted").drop(*_MARKS)

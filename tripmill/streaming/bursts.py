@@ -27,13 +27,14 @@ _SLOTS = Table(
     "slots",
     f"cell_x int, cell_y int, slot_number long, {_SPAN_SCHEMA}, month int",
     [*_CELL_MONTH, "slot_number"],
-    monthly=True,
+    bucket_by=_CELL_MONTH,
 )
 # A month has a fixed number of slots, so the list of a cell's bursts in it is bounded.
 _BURSTS = Table(
     "bursts",
     f"cell_x int, cell_y int, month int, bursts array<struct<{_SPAN_SCHEMA}>>",
     _CELL_MONTH,
+    bucket_by=_CELL_MONTH,
 )
 
 
@@ -80,7 +81,7 @@ def read_pickup_bursts(
 def _update(changed: DataFrame, output: str, rule: BurstRule) -> None:
     with Store(changed.sparkSession, output, _SLOTS, _BURSTS).load() as load:
         changed = load.upsert(_SLOTS, changed)
-        stored = load.look_up(_SLOTS, changed.select(*_CELL_MONTH).distinct(), _CELL_MONTH)
+        stored = load.look_up(_SLOTS, changed)
         slots = changed.unionByName(stored.join(changed, _SLOTS.keys, "left_anti"))
         load.upsert(_BURSTS, _monthly_bursts(slots, rule))
 

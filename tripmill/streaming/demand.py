@@ -15,6 +15,7 @@ _WINDOWS = Table(
     "windows",
     "region string, window_start timestamp, window_end timestamp, trips long",
     ["region", "window_start"],
+    bucket_by=["region", "window_start"],
 )
 
 
