@@ -8,7 +8,7 @@ from tripmill.incremental import backfill, counts, merge, replacements
 from tripmill.models import centres, classifier, destinations, forecast, nowcast, outliers
 from tripmill.plans import curation, etl, inspection, publishing
 from tripmill.quality import coordinates, duplicates, feeds, files, regions, values
-from tripmill.reports import dashboard, demand, distances, weekly
+from tripmill.reports import dashboard, demand, distances, star, weekly
 from tripmill.sketches import distinct, frequent, membership, quantiles, sampling
 from tripmill.spatial import flows, near_duplicates, pickups, returns, routes, sharing
 
@@ -69,6 +69,7 @@ _ALL: tuple[Job, ...] = (
     weekly.weekly_trend,
     weekly.weekly_count_history,
     dashboard.dashboard_totals,
+    star.dashboard_star_schema,
     dashboard.region_freshness,
     demand.local_hour_profile,
     demand.peak_hour_load,

@@ -2,23 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tripmill.schema import quoted
 
 
 def replace_dataset(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole dataset and return it as stored."""
-    _overwrite(frame, path, partition_by, "static")
+    _overwrite(frame.write, path, partition_by, "static")
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns))
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    frame: DataFrame, path: str, partition_by: Sequence[str], rows_per_file: int | None = None
+) -> None:
     """Replace the partitions for which the frame has rows, and touch no others."""
-    _overwrite(frame, path, partition_by, "dynamic")
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    _overwrite(frame.write.options(**limit), path, partition_by, "dynamic")
 
 
-def _overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", scope)
+def _overwrite(writer: DataFrameWriter, path: str, partition_by: Sequence[str], scope: str) -> None:
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)
