@@ -3,17 +3,27 @@
 import logging
 import os
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tests.samples import HEADER, csv_file, record, write_files
+from tests.samples import HEADER, as_frame, csv_file, record, report, write_files
 from tripmill.plans import refresh
-from tripmill.plans.etl import SUMMARY, TRIPS, dataset_path, run_etl, write_curated
+from tripmill.plans.etl import (
+    SUMMARY,
+    TRIPS,
+    dataset_path,
+    header_report_path,
+    run_etl,
+    write_curated,
+)
 from tripmill.plans.publishing import load_warehouse
 from tripmill.plans.refresh import RefreshSettings, run_refresh
+from tripmill.plans.release import read_checks, release
 from tripmill.plans.staging import read_staged, sync_trip_files
 from tripmill.sinks.warehouse import Warehouse
+from tripmill.sources.csv_files import read_by_name
 
 # Made up: copies that disagree, respellings, both sides of New Year, and missing values.
 EDGE_CASES = csv_file(
@@ -78,13 +88,20 @@ def test_etl_without_trip_files_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "curated").exists()
 
 
-def test_etl_reports_other_headers_and_reads_them_by_position(spark, tmp_path, caplog):
-    zone = land(tmp_path, good=csv_file(record("a")), odd=csv_file(record("b", 3), header="x,y"))
+def test_all_other_headers_are_reported_and_read_by_position(spark, settings, tmp_path, caplog):
+    odd = {f"odd{day}": csv_file(record("b", day), header="x,y") for day in range(3, 28)}
+    zone = land(Path(settings.landing_zone), good=csv_file(record("a")), **odd)
+    curated, rejected = str(tmp_path), f"{tmp_path}/rejected"
     with caplog.at_level(logging.WARNING):
-        trips = run_etl(spark, zone, str(tmp_path / "curated")).trips
-    assert "odd.csv (missing_required)" in caplog.text
-    assert "good.csv" not in caplog.text
-    assert feeds(trips) == ["a", "b"]
+        trips = run_etl(spark, zone, curated).trips
+        run_refresh(spark, settings)
+        read_by_name(spark, zone, rejected)
+
+    assert feeds(trips) == ["a"] + ["b"] * 25
+    expected = {f"files/trips/{name}.csv": "missing_required" for name in odd}
+    for path in (*map(header_report_path, (curated, settings.curated_zone)), rejected):
+        assert dict(spark.read.parquet(path).select("file_path", "status").collect()) == expected
+        assert any(line.startswith("25 files") and line.endswith(path) for line in caplog.messages)
 
 
 def test_etl_takes_other_layouts(spark, tmp_path):
@@ -117,14 +134,22 @@ def test_sync_replaces_landed_files_and_keeps_the_rest(spark, tmp_path):
     assert contents(tmp_path / "after") == landed
 
 
-def test_sync_leaves_unchanged_files_alone_but_takes_backdated_ones(spark, tmp_path):
+def test_sync_takes_a_file_rewritten_with_the_same_size_and_time(spark, tmp_path):
+    for feed in ("old", "new"):
+        landing = land(tmp_path / "landing", a=csv_file(record(feed)))
+        os.utime(f"{landing}/files/trips/a.csv", (1000, 1000))
+        sync_trip_files(spark, landing, str(tmp_path / "processing"))
+        assert feeds(read_staged(spark, str(tmp_path / "processing"))) == [feed]
+
+
+def test_a_sync_that_trusts_times_skips_unchanged_files_but_not_backdated_ones(spark, tmp_path):
     landing, processing = tmp_path / "landing", tmp_path / "processing"
 
     def sync(modified_at: int, **files: str) -> list[str]:
         land(landing, **{name: csv_file(record(feed)) for name, feed in files.items()})
         for name in files:
             os.utime(landing / f"files/trips/{name}.csv", (modified_at, modified_at))
-        sync_trip_files(spark, str(landing), str(processing))
+        sync_trip_files(spark, str(landing), str(processing), trust_times=True)
         return feeds(read_staged(spark, str(processing)))
 
     sync(1000, a="a1")
@@ -148,7 +173,49 @@ def test_warehouse_load_replaces_rows_and_schemas(spark, tmp_path):
         assert "id" not in spark.table("fleet.trips").columns
         assert Counter(spark.table("fleet.avg_trips_region").collect()) == Counter(EDGE_SUMMARY)
     assert contents(curated) == written
-    assert any((tmp_path / "it's 100%20 here" / TRIPS).glob("*.parquet"))
+    assert any((tmp_path / "it's 100%20 here" / f"{TRIPS}.loads").glob("*/*.parquet"))
+
+
+def test_a_load_that_fails_while_writing_leaves_the_old_table(spark):
+    warehouse = Warehouse.temporary(spark)
+    for rows in range(1, 6):
+        warehouse.replace_table(TRIPS, spark.range(rows, numPartitions=1))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            warehouse.replace_table(
+                TRIPS, spark.range(9, numPartitions=1).selectExpr("1 / (8 - id)")
+            )
+        assert spark.table(warehouse.table_name(TRIPS)).collect() == [(n,) for n in range(rows)]
+
+
+def test_stored_tables_are_declared_again_without_touching_a_file(spark, tmp_path):
+    earlier, later = Warehouse("earlier", str(tmp_path)), Warehouse("later", str(tmp_path))
+    earlier.replace_table(TRIPS, spark.range(5))
+    earlier.replace_table(TRIPS, spark.range(2).toDF("number"))
+    for unfinished in (f"{TRIPS}.loads/2", "never_complete.loads/0"):
+        spark.range(7).write.parquet(str(tmp_path / unfinished))
+    stored = contents(tmp_path)
+
+    for _ in range(2):
+        assert later.reattach(spark) == [TRIPS]
+        assert spark.sql("SELECT number FROM later.trips ORDER BY 1").collect() == [(0,), (1,)]
+    assert contents(tmp_path) == stored
+    assert later.replace_table(TRIPS, spark.range(3).toDF("number")).count() == 3
+
+
+def test_a_rebuild_is_held_back_only_if_a_month_falls_below_its_share(spark, tmp_path):
+    curated, warehouse = str(tmp_path), Warehouse.temporary(spark)
+    for march_trips, released, published in ((4, True, 5), (1, False, 5), (2, True, 3)):
+        times = [f"2020-03-{day + 1}" for day in range(march_trips)]
+        write_curated(as_frame(spark, [report(time=time) for time in (*times, None)]), curated)
+        assert release(spark, curated, warehouse, min_share=0.5) == released
+        summary = spark.table(warehouse.table_name(SUMMARY))
+        assert sum(row.count_region for row in summary.collect()) == published
+    march = read_checks(spark, curated).dropna().drop("month")
+    assert sorted(march.collect()) == [
+        (1, 0, 4, False, True, 4),
+        (2, 4, 1, True, False, 4),
+        (3, 4, 2, False, True, 2),
+    ]
 
 
 def test_a_warehouse_location_must_be_no_glob_pattern():
@@ -188,12 +255,24 @@ def test_refresh_after_a_stop_leaves_no_trace_of_it(spark, settings, monkeypatch
 
     (landing / "files/trips/gone.csv").unlink()
     land(landing, fixed=csv_file(record("right", 3)))
-    trips, summary = run_refresh(spark, settings)
+    (left_over,), messages = Path(settings.processing_zone).iterdir(), []
+    trips, summary = run_refresh(spark, settings, messages.append)
 
+    assert left_over.name in messages[-2]
     assert feeds(trips) == ["right"]
     assert summary.collect() == [("North", 2020, 10, 1)]
 
 
+def test_a_failing_refresh_can_clear_its_own_staging(spark, settings):
+    def stop(message: str) -> None:
+        raise OSError(message)
+
+    land(Path(settings.landing_zone), a=csv_file(record("a")))
+    with pytest.raises(OSError, match="staged the trip files"):
+        run_refresh(spark, replace(settings, keep_failed_staging=False), stop)
+    assert not contents(Path(settings.processing_zone))
+
+
 def test_refresh_gets_over_one_failure_of_a_step(spark, settings, monkeypatch):
     land(Path(settings.landing_zone), a=csv_file(record("a")))
     failures = [OSError("the storage is away")]

@@ -5,6 +5,7 @@ import pytest
 from tests.samples import HEADER, csv_file, record, write_files
 from tripmill import cli
 from tripmill.catalog import JOBS
+from tripmill.plans.etl import run_etl
 
 
 @pytest.fixture
@@ -34,13 +35,40 @@ def test_refresh_publishes_tables(spark, run, zone, tmp_path):
     assert spark.table("cli.avg_trips_region").collect() == [("North", 2020, 10, 1)]
 
 
-def test_columns_are_named_after_the_commonest_header(spark, run, tmp_path):
-    wider = csv_file(record("app") + ",4", header=HEADER.replace("feed", "Source, seats"))
-    files = {"a": csv_file(record("web", 3)), "b": wider, "c": wider, "d": "", "e": "", "f": ""}
+@pytest.mark.parametrize("reordered_files", [1, 3])
+def test_reordered_headers_never_move_a_column(spark, run, tmp_path, reordered_files):
+    reordered = csv_file("f,North,POINT (1 2),POINT (3 4),2020", header=f"feed,{HEADER[:-5]}")
+    files = {f"files/trips/{number}.csv": reordered for number in range(reordered_files)}
+    zone = write_files(tmp_path / "zone", files | {"files/trips/good.csv": csv_file(record("a"))})
+    expected = set(run_etl(spark, zone, str(tmp_path / "library")).trips.collect())
+
+    run("etl", input=zone, curated=tmp_path / "etl")
+    run("refresh", landing=zone, processing=tmp_path / "p", curated=tmp_path / "all", dataset="cli")
+
+    for curated in ("etl", "all"):
+        assert set(spark.read.parquet(f"{tmp_path}/{curated}/ds_trips/trips").collect()) == expected
+
+
+def test_sync_etl_and_publish_equal_a_refresh_and_keep_extra_columns(spark, run, tmp_path, capsys):
+    files = {
+        "a": csv_file(record("web", 3)),
+        "b": csv_file(record("app") + ",4,van", header=f"{HEADER}, Seats,kind"),
+        "c": csv_file(header=f"{HEADER},seats,colour"),
+        "d": "",
+    }
     zone = write_files(tmp_path, {f"files/trips/{name}.csv": text for name, text in files.items()})
-    run("etl", input=zone, curated=tmp_path / "curated")
-    trips = spark.read.parquet(str(tmp_path / "curated/ds_trips/trips"))
-    assert {(trip.Source, trip.seats) for trip in trips.collect()} == {("app", "4"), ("web", None)}
+    run("refresh", landing=zone, processing=tmp_path / "p", curated=tmp_path / "c", dataset="whole")
+
+    run("sync", landing=zone, processing=tmp_path / "synced")
+    run("etl", input=tmp_path / "synced", curated=tmp_path / "curated")
+    run("publish", curated=tmp_path / "curated", dataset="parts", min_share=0.5)
+
+    for table in ("trips", "avg_trips_region"):
+        whole, parts = (spark.table(f"{dataset}.{table}") for dataset in ("whole", "parts"))
+        assert (parts.columns, set(parts.collect())) == (whole.columns, set(whole.collect()))
+    run("sql", "SELECT feed, Seats, _field_7 FROM parts.trips", dataset="parts")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|app|4|van|" in shown and "|web|NULL|NULL|" in shown
 
 
 def test_a_zone_can_be_checked_through_its_line_table(spark, run, zone, tmp_path):

@@ -3,11 +3,22 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import LANDING_FILES, as_arrow, as_frame, as_lines, csv_file, record, write_files
+from tests.samples import (
+    HEADER,
+    LANDING_FILES,
+    as_arrow,
+    as_frame,
+    as_lines,
+    csv_file,
+    record,
+    write_files,
+    write_tables,
+)
 from tripmill.definitions import shared_sql
-from tripmill.quality.files import list_zones, load_strictly
+from tripmill.quality.files import csv_header_check, list_zones, load_strictly
 from tripmill.sources.csv_files import read_by_name, read_csv, read_trip_records
 from tripmill.sources.zones import list_files, read_lines
 
@@ -36,6 +47,36 @@ def test_trip_records_are_read_by_position(spark, zone, awkward_tables):
     assert_same_rows(read_trip_records(spark, zone), expected)
 
 
+def test_the_reader_and_the_file_checks_agree_on_what_a_record_is(spark, tmp_path):
+    files = {
+        "files/trips/return.csv": csv_file(record("a\rb"), record('"c\r"'), record("d\r\r")),
+        "files/trips/tab.csv": csv_file("\t", " \r", "\ufeff"),
+        "files/trips/tab_first.csv": csv_file(HEADER, header="\t"),
+        "files/trips/wide.csv": csv_file(record("e") + ",x" * 30_000),
+    }
+    records = read_trip_records(spark, write_files(tmp_path / "zone", files)).collect()
+
+    assert sorted((row.region, row.feed) for row in records) == [
+        ("\t", None),
+        *(("North", feed) for feed in ("a\rb", "c\r", "d\r", "e")),
+        ("region", "feed"),
+        ("\ufeff", None),
+    ]
+    checked = csv_header_check(spark, write_tables(tmp_path, landing_lines=as_lines(files)))
+    counts = Counter(f"files/trips/{row.source_file}" for row in records)
+    assert counts == {row.file_path: row[-1] for row in checked.collect()}
+
+
+def test_a_file_that_is_read_in_splits_loses_only_its_first_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    zone = write_files(tmp_path, {"files/trips/a.csv": csv_file(*[HEADER, record("a")] * 20)})
+    records = read_trip_records(session, zone).select("feed", F.spark_partition_id()).collect()
+    assert Counter(feed for feed, _ in records) == {"feed": 20, "a": 20}
+    assert len({split for _, split in records}) > 3
+
+
 @pytest.mark.parametrize("spelling", ["{}/", "file:{}", "file://{}", "{}//files/.."])
 def test_a_zone_is_found_however_its_path_is_spelled(spark, zone, spelling):
     spelled = spelling.format(zone)

@@ -1,5 +1,7 @@
 """The streaming jobs, stopped and restarted between arrivals."""
 
+import os
+import time
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -67,6 +69,22 @@ def test_each_trip_file_is_ingested_once(spark, tmp_path, settings):
     assert Counter(stored.collect()) == {("a (1).csv", "a"): 2, ("c.csv", "c"): 1}
 
 
+def test_files_of_any_age_are_taken_once(spark, tmp_path, settings):
+    routed = StreamSettings(str(tmp_path / "routed"), str(tmp_path / "routing"))
+    (tmp_path / "inbox").mkdir()
+    years = {"today": 0, "backlog": -1, "ancient": -50, "fast clock": 1, "after it": 0}
+    for feed, offset in years.items():
+        write_files(tmp_path, {f"files/trips/{feed}.csv": csv_file(record(feed))})
+        pq.write_table(as_arrow("trips_raw", [report(feed=feed)]), tmp_path / f"inbox/{feed}")
+        for name in (f"files/trips/{feed}.csv", f"inbox/{feed}"):
+            os.utime(tmp_path / name, (0, time.time() + offset * 365 * 86_400))
+        ingest.start_landing_ingest(spark, str(tmp_path), settings).awaitTermination()
+        reports = read_report_stream(spark, str(tmp_path / "inbox"))
+        ingest.start_late_routing(reports, routed).awaitTermination()
+    for output in (settings.output, routed.output):
+        assert sorted(row.feed for row in spark.read.parquet(output).collect()) == sorted(years)
+
+
 def test_only_first_reports_get_through_however_late_the_copies(spark, deliver, settings):
     blank, far_future = report(None, None, None, "Blank"), report(time="2040", region="Future")
     deliver(ingest.start_first_reports, [report(region="First"), blank, blank, far_future])

@@ -16,14 +16,18 @@ from tripmill.plans.curation import publish_typed_trips
 from tripmill.plans.etl import run_etl
 from tripmill.plans.publishing import load_warehouse
 from tripmill.plans.refresh import RefreshSettings, run_refresh
-from tripmill.plans.staging import read_staged, sync_trip_files
+from tripmill.plans.release import read_checks, release
+from tripmill.plans.staging import is_synced, read_staged, sync_trip_files, synced_columns
 from tripmill.quality.files import list_zones, load_strictly
 from tripmill.quality.values import validate
 from tripmill.reports.dashboard import publish_totals
+from tripmill.reports.star import publish_star
+from tripmill.schema import quoted
 from tripmill.session import build_session
+from tripmill.sinks.archive import append_reports, compact, read_archive
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.csv_files import usual_columns
+from tripmill.sources.csv_files import columns_with_extras
 from tripmill.sources.zones import list_files, read_lines
 from tripmill.streaming import bursts, demand, ingest
 from tripmill.streaming.runner import StreamSettings, read_report_stream
@@ -43,6 +47,8 @@ _REPORT_STREAMS = {
 }
 _STORED_RESULTS = {
     "staged_records": read_staged,
+    "archive": read_archive,
+    "release_checks": read_checks,
     "merged_trips": lambda spark, store: MergedTrips(spark, store).read(),
     "current_trips": lambda spark, store: CurrentTrips(spark, store).read(),
     "weekly_counts": demand.read_weekly_counts,
@@ -68,27 +74,54 @@ def _refresh(options: Namespace) -> None:
         processing_zone=options.processing,
         curated_zone=options.curated,
         warehouse=_warehouse(options),
-        columns=options.columns or usual_columns(spark, options.landing),
+        columns=_columns(options, options.landing),
         year_basis=options.year_basis,
+        keep_failed_staging=not options.clear_after_failure,
     )
     run_refresh(spark, settings)
 
 
 def _sync(options: Namespace) -> None:
-    """Stage the new and changed trip files of the landing zone."""
-    sync_trip_files(build_session(), options.landing, options.processing)
+    """Stage the trip files of the landing zone in place of their earlier copies."""
+    zones, columns = (options.landing, options.processing), _columns(options, options.landing)
+    sync_trip_files(build_session(), *zones, columns, options.trust_times)
 
 
 def _etl(options: Namespace) -> None:
-    """Rebuild the two curated Parquet datasets from a zone's trip files."""
-    spark = build_session()
-    columns = options.columns or usual_columns(spark, options.input)
-    run_etl(spark, options.input, options.curated, columns, options.year_basis)
+    """Rebuild the two curated Parquet datasets from a landing zone or a synced one."""
+    columns = _columns(options, options.input)
+    run_etl(build_session(), options.input, options.curated, columns, options.year_basis)
 
 
 def _publish(options: Namespace) -> None:
     """Replace the two warehouse tables with the curated datasets."""
-    load_warehouse(build_session(), options.curated, _warehouse(options))
+    if options.min_share is None:
+        load_warehouse(build_session(), options.curated, _warehouse(options))
+    elif not release(build_session(), options.curated, _warehouse(options), options.min_share):
+        raise SystemExit("held back: a month has lost too many trips; see `read release_checks`")
+
+
+def _sql(options: Namespace) -> None:
+    """Declare a dataset's stored tables, if the catalog has forgotten them, and query them."""
+    spark = build_session()
+    _warehouse(options).reattach(spark)
+    _deliver(spark.sql(options.statement or f"SHOW TABLES IN {quoted(options.dataset)}"), options)
+
+
+def _star(options: Namespace) -> None:
+    """Replace the fact, region, feed and calendar tables from Parquet reports."""
+    regions = build_session().read.parquet(options.service_regions)
+    publish_star(_reports(options), regions, _warehouse(options))
+
+
+def _archive(options: Namespace) -> None:
+    """Append Parquet reports to the archive."""
+    append_reports(_reports(options), options.store)
+
+
+def _compact(options: Namespace) -> None:
+    """Merge the small files of the archive into large ones."""
+    compact(build_session(), options.store, options.rows_per_file)
 
 
 def _dashboard(options: Namespace) -> None:
@@ -160,6 +193,12 @@ def _read(options: Namespace) -> None:
     _deliver(_STORED_RESULTS[options.result](build_session(), options.store), options)
 
 
+def _columns(options: Namespace, zone: str) -> Sequence[str]:
+    spark = build_session()
+    find = synced_columns if is_synced(spark, zone) else columns_with_extras
+    return options.columns or find(spark, zone)
+
+
 def _deliveries(options: Namespace) -> DataFrame:
     return as_deliveries(build_session().read.parquet(options.input))
 
@@ -191,10 +230,16 @@ def _parser() -> ArgumentParser:
         return options
 
     refresh = add("refresh", _refresh, "--landing", "--processing", "--curated", "--dataset")
-    add("sync", _sync, "--landing", "--processing")
+    refresh.add_argument("--clear-after-failure", action="store_true", help="keep no staged data")
+    sync = add("sync", _sync, "--landing", "--processing")
+    sync.add_argument("--trust-times", action="store_true", help="skip files that look unchanged")
     etl = add("etl", _etl, "--input", "--curated")
     publish = add("publish", _publish, "--curated", "--dataset")
+    publish.add_argument("--min-share", type=float, help="of its trips that each month must keep")
     dashboard = add("dashboard", _dashboard, "--input", "--dataset")
+    star = add("star", _star, "--input", "--service-regions", "--dataset")
+    sql = add("sql", _sql, "--dataset")
+    sql.add_argument("statement", nargs="?", help="without one, list the tables")
 
     add("jobs", _jobs)
     run = add("run", _run, "--tables")
@@ -206,6 +251,8 @@ def _parser() -> ArgumentParser:
 
     load = add("load", _load, "--input", "--store")
     load.add_argument("result", choices=["merged_trips", "current_trips", "weekly_counts"])
+    add("archive", _archive, "--input", "--store")
+    add("compact", _compact, "--store").add_argument("--rows-per-file", type=int, default=1_000_000)
     weeks = add("backfill", _backfill, "--input", "--store")
     weeks.add_argument("--year", type=int, required=True)
     weeks.add_argument("--weeks", type=int, nargs=2, required=True, metavar=("FIRST", "LAST"))
@@ -216,11 +263,12 @@ def _parser() -> ArgumentParser:
     read = add("read", _read, "--store")
     read.add_argument("result", choices=_STORED_RESULTS)
 
+    for options in (refresh, sync, etl):
+        options.add_argument("--columns", nargs="+", help="in order, if not the standard ones")
     for options in (refresh, etl):
-        options.add_argument("--columns", nargs="+", help="in order; by default the usual header")
         options.add_argument("--year-basis", choices=["calendar", "iso"], default="calendar")
-    for options in (refresh, publish, dashboard):
+    for options in (refresh, publish, dashboard, star, sql):
         options.add_argument("--dataset-location", help="its folder, if it has to be created")
-    for options in (run, files, lines, read):
+    for options in (run, files, lines, read, sql):
         options.add_argument("--output", help="Parquet dataset to replace; without it, show rows")
     return parser

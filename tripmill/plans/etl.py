@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators.trips import YearBasis, count_weeks, curate
 from tripmill.plans.curation import curate_trips, weekly_region_counts
+from tripmill.plans.staging import is_synced, read_staged
 from tripmill.schema import RECORD_COLUMNS
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.csv_files import check_trip_files, read_trip_records
@@ -30,6 +31,11 @@ def dataset_path(curated_zone: str, name: str) -> str:
     return f"{curated_zone}/ds_trips/{name}"
 
 
+def header_report_path(curated_zone: str) -> str:
+    """Return the dataset that lists every file whose header differed in the last run."""
+    return f"{curated_zone}/reports/differing_headers"
+
+
 def write_curated(
     records: DataFrame, curated_zone: str, year_basis: YearBasis = "calendar"
 ) -> Published:
@@ -52,12 +58,16 @@ def run_etl(
 ) -> Published:
     """Rebuild both curated datasets from the trip files of a zone, whose fields are `columns`.
 
-    Before anything is written, files with another header are logged, and a zone without trip files
+    The zone holds either CSV files or what a sync has stored of them. Before any trip is written,
+    CSV files with another header are listed at `header_report_path`, and a zone without trip files
     fails the run.
     """
-    check_trip_files(spark, input_zone, columns)
-    records = read_trip_records(spark, input_zone, columns).drop("source_file")
-    return write_curated(records, curated_zone, year_basis)
+    if is_synced(spark, input_zone):
+        records = read_staged(spark, input_zone, columns)
+    else:
+        check_trip_files(spark, input_zone, columns, header_report_path(curated_zone))
+        records = read_trip_records(spark, input_zone, columns)
+    return write_curated(records.drop("source_file"), curated_zone, year_basis)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.trips import YearBasis
-from tripmill.plans.etl import Published, write_curated
+from tripmill.plans.etl import Published, header_report_path, write_curated
 from tripmill.plans.publishing import load_warehouse
 from tripmill.plans.staging import stage_trip_files
 from tripmill.schema import RECORD_COLUMNS
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.zones import list_files
-from tripmill.storage import RunFolder
+from tripmill.storage import Location, RunFolder
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ class RefreshSettings:
     columns: Sequence[str] = RECORD_COLUMNS
     year_basis: YearBasis = "calendar"
     retries: int = 1
+    keep_failed_staging: bool = True
 
     def __post_init__(self):
         zones = (self.landing_zone, self.processing_zone, self.curated_zone)
@@ -44,21 +45,40 @@ def run_refresh(
     """Rebuild the curated datasets and the warehouse tables from the files now in landing.
 
     Each run stages into a new folder of the processing zone and replaces every output whole, so a
-    stopped run is repaired by running again. The folder is removed after success and left for
-    inspection after a failure. `notify` receives a progress message after each step.
+    stopped run is repaired by running again. The folder is removed after success, and after a
+    failure too unless the settings keep it for inspection. A run removes no folder but its own, and
+    names those that other runs have left. `notify` receives a progress message after each step.
     """
     staging = RunFolder(spark, settings.processing_zone, "run")
-    attempt = partial(_attempt, settings.retries)
+    try:
+        tables = _run_steps(spark, settings, staging, notify)
+    except BaseException:
+        if not settings.keep_failed_staging:
+            staging.remove()
+        raise
+    staging.remove()
+    if leftovers := Location(spark, settings.processing_zone).names("run-*"):
+        notify(f"other runs have left staged data in {', '.join(leftovers)}")
+    notify("the refresh succeeded")
+    return tables
+
 
-    staged = attempt(stage_trip_files, spark, settings.landing_zone, staging.path, settings.columns)
+def _run_steps(
+    spark: SparkSession,
+    settings: RefreshSettings,
+    staging: RunFolder,
+    notify: Callable[[str], None],
+) -> Published:
+    attempt, report = partial(_attempt, settings.retries), header_report_path(settings.curated_zone)
+    staged = attempt(
+        stage_trip_files, spark, settings.landing_zone, staging.path, settings.columns, report
+    )
     notify(f"staged the trip files in {staging.path}")
     notify(attempt(_describe_zone, spark, settings.processing_zone, staging.name))
     attempt(write_curated, staged.drop("source_file"), settings.curated_zone, settings.year_basis)
     notify(f"replaced the curated datasets in {settings.curated_zone}")
     tables = attempt(load_warehouse, spark, settings.curated_zone, settings.warehouse)
     notify(f"replaced the tables of {settings.warehouse.dataset}")
-    staging.remove()
-    notify("the refresh succeeded")
     return tables
 
 

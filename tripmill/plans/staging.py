@@ -4,6 +4,7 @@ Records are staged as Parquet, each with the name of its file. Unlike a copy of
 spreads a huge file over many tasks and parses the CSV only once.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,25 @@ from tripmill.schema import RECORD_COLUMNS, quoted, text_schema
 from tripmill.sinks.datasets import replace_dataset, replace_partitions
 from tripmill.sources.csv_files import check_trip_files, list_trip_file_versions, read_trip_records
 from tripmill.sources.tables import read_if_present
+from tripmill.storage import Location
 
 # Hidden among the staged records, so that neither outlives the other.
 _SYNCED_VERSIONS = "_sync/versions"
+_DIFFERING_HEADERS = "_sync/differing_headers"
 
 
 def stage_trip_files(
-    spark: SparkSession, landing_zone: str, folder: str, columns: Sequence[str] = RECORD_COLUMNS
+    spark: SparkSession,
+    landing_zone: str,
+    folder: str,
+    columns: Sequence[str] = RECORD_COLUMNS,
+    report_path: str | None = None,
 ) -> DataFrame:
     """Stage exactly the trip files now in landing, for one run, and return their staged records.
 
     A zone without trip files raises `FileNotFoundError` before anything is written.
     """
-    check_trip_files(spark, landing_zone, columns)
+    check_trip_files(spark, landing_zone, columns, report_path)
     records = read_trip_records(spark, landing_zone, columns)
     return replace_dataset(records, f"{folder}/{TRIPS_FOLDER}")
 
@@ -37,23 +44,26 @@ def sync_trip_files(
     landing_zone: str,
     processing_zone: str,
     columns: Sequence[str] = RECORD_COLUMNS,
+    trust_times: bool = False,
 ) -> None:
-    """Stage new and changed trip files in place of earlier copies; files only staged stay.
+    """Stage every landed trip file in place of its earlier copy; files only staged stay.
 
-    The sizes and modification times of the last sync tell what has changed, and files older than
-    all changes are not read again. Each file has a folder of its own. A file without records is
-    staged as one placeholder row, which displaces its earlier records.
+    Each file has a folder of its own. A file without records is staged as one placeholder row,
+    which displaces its earlier records. Set `trust_times` only where a rewritten file always gets
+    another size or modification time; files older than all changes are then not read again.
     """
-    files = check_trip_files(spark, landing_zone, columns, allow_none=True)
+    folder = f"{processing_zone}/{TRIPS_FOLDER}"
+    report_path = f"{folder}/{_DIFFERING_HEADERS}"
+    files = check_trip_files(spark, landing_zone, columns, report_path, allow_none=True)
     if files.isEmpty():
         return
-    folder = f"{processing_zone}/{TRIPS_FOLDER}"
-    landed = list_trip_file_versions(spark, landing_zone)
-    synced = read_if_present(spark, f"{folder}/{_SYNCED_VERSIONS}", landed.schema)
-    since = measure(landed.subtract(synced), micros=F.unix_micros(F.min("modified_at")))["micros"]
-    is_recent = F.unix_micros("_metadata.file_modification_time") >= since
+    landed, since = list_trip_file_versions(spark, landing_zone), None
+    if trust_times:
+        synced = read_if_present(spark, f"{folder}/{_SYNCED_VERSIONS}", landed.schema)
+        since = measure(landed.subtract(synced), first=F.unix_micros(F.min("modified_at")))["first"]
+        since = sys.maxsize if since is None else since
 
-    records = read_trip_records(spark, landing_zone, columns).where(is_recent)
+    records = read_trip_records(spark, landing_zone, columns, modified_from_micros=since)
     placeholders = files.where(~F.col("has_records")).select(
         F.substring_index("file_path", "/", -1).alias("source_file"),
         F.lit(False).alias("is_record"),
@@ -62,13 +72,27 @@ def sync_trip_files(
         placeholders, allowMissingColumns=True
     )
     replace_partitions(staged, folder, ["source_file"])
-    replace_dataset(landed, f"{folder}/{_SYNCED_VERSIONS}")
+    versions = landed.withColumn("columns", F.lit(list(columns)))
+    replace_dataset(versions, f"{folder}/{_SYNCED_VERSIONS}")
+
+
+def is_synced(spark: SparkSession, zone: str) -> bool:
+    """Tell whether a sync has stored trip files in a zone."""
+    return Location(spark, f"{zone}/{TRIPS_FOLDER}/{_SYNCED_VERSIONS}").exists()
+
+
+def synced_columns(spark: SparkSession, processing_zone: str) -> Sequence[str]:
+    """Return the columns that the last sync stored."""
+    path = f"{processing_zone}/{TRIPS_FOLDER}/{_SYNCED_VERSIONS}"
+    version = read_if_present(spark, path, "columns array<string>").dropna().first()
+    return version.columns if version else RECORD_COLUMNS
 
 
 def read_staged(
-    spark: SparkSession, processing_zone: str, columns: Sequence[str] = RECORD_COLUMNS
+    spark: SparkSession, processing_zone: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Return `source_file` and the fields of every record that was synced to a zone."""
+    columns = columns or synced_columns(spark, processing_zone)
     schema = f"{text_schema(columns)}, is_record boolean, source_file string"
     staged = read_if_present(spark, f"{processing_zone}/{TRIPS_FOLDER}", schema)
     return staged.where("is_record").select("source_file", *map(quoted, columns))

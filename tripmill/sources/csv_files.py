@@ -1,27 +1,32 @@
 """CSV input: trip files by position, and files of any layout by their own headers."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tripmill.functions import csv_text
 from tripmill.functions.csv_text import EXTERNAL_FOLDER, TRIPS_FOLDER, is_trip_file
-from tripmill.operators.evaluation import materialize_with
+from tripmill.operators.evaluation import materialize_with, with_evaluated
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.lines import records_with_header
-from tripmill.schema import RECORD_COLUMNS, text_schema
+from tripmill.schema import RECORD_COLUMNS, REQUIRED_COLUMNS
+from tripmill.sinks.datasets import replace_dataset
+from tripmill.sources.tables import FILES_OF_ANY_AGE
 from tripmill.sources.zones import list_files, read_headers, read_lines
-from tripmill.storage import Location
+from tripmill.storage import Location, work_folder
 
 log = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_LOG = 20
 _READABLE = ("ok", "reordered", "other_columns")
 # A recursive lookup keeps Spark from taking subfolders named like `day=1` for partitions.
 _LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+# Names that staging gives to columns of its own.
+_RESERVED_NAMES = ("source_file", "is_record")
 
 
 def read_csv(
@@ -38,18 +43,25 @@ def read_csv(
 
 
 def read_trip_records(
-    spark: SparkSession, zone: str, columns: Sequence[str] = RECORD_COLUMNS, stream: bool = False
+    spark: SparkSession,
+    zone: str,
+    columns: Sequence[str] = RECORD_COLUMNS,
+    stream: bool = False,
+    modified_from_micros: int | None = None,
 ) -> DataFrame:
     """Read `source_file` and every record of a zone's trip files, whatever their headers say.
 
-    Fields fill `columns` in order; missing ones are null and surplus ones are dropped.
+    Fields fill `columns` in order; missing ones are null and surplus ones are dropped. Files last
+    modified before `modified_from_micros`, if that is given, are not opened.
     """
-    reader = spark.readStream if stream else spark.read
-    return (
-        _scan(reader, f"{zone}/{TRIPS_FOLDER}", columns)
-        .where(is_trip_file(_escaped_path(spark, zone)))
-        .select(_unescape(F.col("_metadata.file_name")).alias("source_file"), "*")
-    )
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE) if stream else spark.read
+    name = _unescape(F.col("_metadata.file_name")).alias("source_file")
+    is_wanted = is_trip_file(_escaped_path(spark, zone))
+    if modified_from_micros is not None:
+        is_wanted &= F.unix_micros("_metadata.file_modification_time") >= modified_from_micros
+    records = _scan(reader, f"{zone}/{TRIPS_FOLDER}", is_wanted, name)
+    fields = (_field(F.lit(place)).alias(column) for place, column in enumerate(columns))
+    return records.select("source_file", *fields)
 
 
 def list_trip_file_versions(spark: SparkSession, zone: str) -> DataFrame:
@@ -66,12 +78,14 @@ def check_trip_files(
     spark: SparkSession,
     zone: str,
     columns: Sequence[str] = RECORD_COLUMNS,
+    report_path: str | None = None,
     allow_none: bool = False,
 ) -> DataFrame:
-    """Return each trip file's header and its `status`, and log the files whose header differs.
+    """Return each trip file's header and its `status`, and report the files whose header differs.
 
-    Unless `allow_none` is set, a zone without trip files raises `FileNotFoundError`, so that a
-    wrong or unmounted zone cannot wipe the published tables.
+    The report is a dataset of all those files, at `report_path` or else in a work folder. Unless
+    `allow_none` is set, a zone without trip files raises `FileNotFoundError`, so that a wrong or
+    unmounted zone cannot wipe the published tables.
     """
     status = csv_text.header_status(csv_text.column_names(F.col("header")), columns)
     differs = ~F.col("status").isin("ok", "empty")
@@ -82,24 +96,42 @@ def check_trip_files(
     )
     if not totals["files"] and not allow_none:
         raise FileNotFoundError(f"no trip file in {zone}/{TRIPS_FOLDER}")
-    _log_files(headers.where(differs), totals["differing"], "read by position despite their header")
+    differing = headers.where(differs).select("file_path", "status", "header")
+    _report(differing, totals["differing"], "read by position despite their header", report_path)
     return headers
 
 
-def usual_columns(spark: SparkSession, zone: str) -> Sequence[str]:
-    """Return the commonest header of a zone's trip files, or the standard one if none has any."""
-    names = F.transform(csv_text.fields(F.col("header")), lambda name: F.trim(name))
-    headers = _trip_file_headers(spark, zone).dropna().groupBy(names.alias("names")).count()
-    commonest = headers.orderBy(F.desc("count"), "names").first()
-    return commonest.names if commonest else RECORD_COLUMNS
+def columns_with_extras(spark: SparkSession, zone: str) -> Sequence[str]:
+    """Return the standard columns, in their order, and then those that a zone's trip files add.
+
+    Only headers that open with the required columns can add any, and no header can move or rename
+    a standard one. A column whose name is disputed, blank or taken is named after its place.
+    """
+    names, name = csv_text.column_names(F.col("header")), F.trim("name")
+    added = (
+        _trip_file_headers(spark, zone)
+        .where(F.slice(names, 1, len(REQUIRED_COLUMNS)) == F.lit(list(REQUIRED_COLUMNS)))
+        .select(F.posexplode(csv_text.fields(F.col("header"))).alias("place", "name"))
+        .where(F.col("place") >= len(RECORD_COLUMNS))
+        .groupBy("place")
+        .agg(F.when(F.min(F.lower(name)) == F.max(F.lower(name)), F.min(name)))
+    )
+    columns, taken = list(RECORD_COLUMNS), {*RECORD_COLUMNS, *_RESERVED_NAMES}
+    for place, agreed in sorted(added.collect()):
+        columns.append(agreed if agreed and agreed.lower() not in taken else f"_field_{place + 1}")
+        taken.add(columns[-1].lower())
+    return columns
 
 
-def read_by_name(spark: SparkSession, zone: str) -> tuple[DataFrame, DataFrame]:
+def read_by_name(
+    spark: SparkSession, zone: str, report_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Read the trip files and all CSV files under `files/external`, each by its own header.
 
     Names match whatever their case, order and outer spaces; filled fields under other names go to
     `extras` as `name=value`. A file is rejected if a name is empty or doubled or a required one is
-    missing. Returns the records and the rejected files with their `status`.
+    missing. Returns the records and all rejected files with their `status`, which are also stored
+    at `report_path`, or else in a work folder.
     """
     path = F.col("file_path")
     is_external = path.startswith(f"{EXTERNAL_FOLDER}/") & path.endswith(".csv")
@@ -108,15 +140,13 @@ def read_by_name(spark: SparkSession, zone: str) -> tuple[DataFrame, DataFrame]:
     headers = _judged_names(read_headers(zone, files))
     headers, totals = materialize_with(
         headers,
-        width=F.max(F.when(is_readable, F.size("names"))),
         hidden=F.count_if(is_readable & is_hidden),
         rejected=F.count_if(~is_readable),
     )
     rejected = headers.where(~is_readable).select(path, "status")
-    _log_files(rejected, totals["rejected"], "rejected for their header")
+    rejected = _report(rejected, totals["rejected"], "rejected for their header", report_path)
 
-    visible = _visible_fields(spark, zone, totals["width"] or 1)
-    records = _named_fields(visible, headers.where(is_readable & ~is_hidden))
+    records = _named_fields(_visible_fields(spark, zone), headers.where(is_readable & ~is_hidden))
     if totals["hidden"]:
         hidden = records_with_header(read_lines(zone, files.where(is_hidden)))
         records = records.union(_named_fields(hidden, headers.where(is_readable)))
@@ -124,9 +154,37 @@ def read_by_name(spark: SparkSession, zone: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _scan(
-    reader: DataFrameReader | DataStreamReader, folder: str, columns: Sequence[str]
+    reader: DataFrameReader | DataStreamReader, folder: str, is_wanted: Column, file_name: Column
 ) -> DataFrame:
-    return reader.csv(folder, schema=text_schema(columns), header=True, **_LISTING_OPTIONS)
+    """Return the `file_name` and the `fields` of every record of the wanted files.
+
+    Spark's CSV source drops lines of tabs, splits at carriage returns and limits the fields of a
+    line. So files are read as text, in splits, and cut by the rules that the file checks use.
+    """
+    lines = reader.text(folder, lineSep="\n", **_LISTING_OPTIONS).where(is_wanted)
+    opened = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    lines = lines.select(file_name, "value", opened.otherwise(0).alias("opened"))
+    # The text source has already removed the byte order mark, so no line counts as the first.
+    filled = with_evaluated(lines, value=csv_text.line_content(F.col("value"), F.lit(0))).dropna()
+    records = filled.mapInArrow(_drop_headers, filled.drop("opened").schema)
+    return with_evaluated(records, fields=csv_text.fields(F.col("value"))).drop("value")
+
+
+def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each split that has `opened` a file.
+
+    Text rows have no numbers, so built-in functions could do this only with a shuffle of all lines.
+    """
+    previous = 0
+    for batch in filter(len, batches):
+        opened = batch["opened"].to_numpy()
+        is_record = (opened == 0) | (np.diff(opened, prepend=previous) == 0)
+        previous = opened[-1]
+        yield batch.drop_columns("opened").filter(is_record)
+
+
+def _field(place: Column) -> Column:
+    return F.when(F.get("fields", place) != "", F.get("fields", place))
 
 
 def _trip_file_headers(spark: SparkSession, zone: str) -> DataFrame:
@@ -142,15 +200,11 @@ def _judged_names(headers: DataFrame) -> DataFrame:
     return named.withColumn("status", status)
 
 
-def _visible_fields(spark: SparkSession, zone: str, width: int) -> DataFrame:
-    """Read the first `width` fields of the trip and external files that Spark lists."""
-    positions = [f"field_{index}" for index in range(width)]
+def _visible_fields(spark: SparkSession, zone: str) -> DataFrame:
+    """Read the records of the trip and external files that Spark lists."""
     path = _escaped_path(spark, zone)
-    return (
-        _scan(spark.read, f"{zone}/files", positions)
-        .where(is_trip_file(path) | path.startswith(f"{EXTERNAL_FOLDER}/"))
-        .select(_unescape(path).alias("file_path"), F.array(*positions).alias("fields"))
-    )
+    is_wanted = is_trip_file(path) | path.startswith(f"{EXTERNAL_FOLDER}/")
+    return _scan(spark.read, f"{zone}/files", is_wanted, _unescape(path).alias("file_path"))
 
 
 def _named_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
@@ -162,15 +216,12 @@ def _named_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
         F.filter(places, lambda column: ~column["name"].isin(*RECORD_COLUMNS)).alias("others"),
     )
 
-    def field(at: Column) -> Column:
-        return F.when(F.get("fields", at) != "", F.get("fields", at))
-
     def labelled(column: Column) -> Column:
-        return F.concat(column["name"], F.lit("="), field(column["at"]))
+        return F.concat(column["name"], F.lit("="), _field(column["at"]))
 
     return records.join(broadcast_if_small(layouts), "file_path").select(
         "file_path",
-        *(field(F.col(name)).alias(name) for name in RECORD_COLUMNS),
+        *(_field(F.col(name)).alias(name) for name in RECORD_COLUMNS),
         F.array_compact(F.transform("others", labelled)).alias("extras"),
     )
 
@@ -187,8 +238,10 @@ def _unescape(uri_text: Column) -> Column:
     return F.when(uri_text.contains("%"), decoded).otherwise(uri_text)
 
 
-def _log_files(files: DataFrame, count: int, verdict: str) -> None:
+def _report(files: DataFrame, count: int, verdict: str, path: str | None) -> DataFrame:
+    """Store the whole list of files, and log its length and its place."""
+    path = path or f"{work_folder(files.sparkSession, 'report')}/files"
+    stored = replace_dataset(files, path)
     if count:
-        named = files.orderBy("file_path").take(_FILES_NAMED_IN_LOG)
-        examples = ", ".join(f"{file.file_path} ({file.status})" for file in named)
-        log.warning("%d files are %s, among them: %s", count, verdict, examples)
+        log.warning("%d files are %s; all are listed in %s", count, verdict, path)
+    return stored
