@@ -197,7 +197,7 @@ def _is_on_headers(test: sources.Filter) -> bool:
 
 
 def _holds(test: sources.Filter, row: dict) -> bool | None:
-    """Evaluate a filter as SQL does: a comparison with a missing header is neither true nor false."""
+    """Evaluate a filter as SQL does: a comparison with a missing header gives None."""
     if isinstance(test, sources.Not):
         holds = _holds(test.child, row)
         return None if holds is None else not holds
