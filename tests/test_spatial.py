@@ -1,6 +1,7 @@
 """Proximity jobs on crowded input, and the jobs on the graph of cells."""
 
 import cmath
+import math
 import random
 from collections import Counter
 from datetime import timedelta
@@ -12,6 +13,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import METRE, MONDAY, as_frame, report, write_tables
 from tripmill.definitions import sql_for
+from tripmill.operators import crowds
 from tripmill.schema import ROUTE
 from tripmill.spatial import flows, near_duplicates, returns, sharing
 
@@ -28,6 +30,28 @@ def scattered(dice, count, origin, destination, metres, seconds, start=MONDAY):
     ]
 
 
+def slanted(dice, count, gap_metres):
+    """Return two parallel lines of origins whose boxes are in reach even where no two trips are."""
+    reports = []
+    for shift in (0, gap_metres / math.sqrt(2)):
+        for along in (dice.uniform(0, 25) for _ in range(count)):
+            origin = (10 + (along + shift) * METRE, (along - shift) * METRE)
+            reports.append(
+                report(origin, (10.1, 0), MONDAY + timedelta(seconds=dice.uniform(0, 30)))
+            )
+    return reports
+
+
+def stuck_clocks(dice, count, metres):
+    """Return trips out that all have one time, and as many back that have one of three others."""
+    station, airport = (14.4, 0.1), (14.42, 0.1)
+    reports = scattered(dice, count, station, airport, metres, seconds=0)
+    for hours in (0, 1, 2):
+        start = MONDAY + timedelta(hours=hours)
+        reports += scattered(dice, count // 3, airport, station, metres, seconds=0, start=start)
+    return reports
+
+
 def assert_matches_sql(spark, job, folder, reports, **other_tables):
     data_dir = write_tables(folder, trips_raw=reports, **other_tables)
     expected = run_sql(sql_for(job), data_dir)
@@ -74,6 +98,39 @@ def test_two_large_crowds_just_out_of_reach_stay_apart(spark):
     assert clusters.groupBy("cluster_size").count().collect() == [(30_000, 60_000)]
 
 
+@pytest.mark.parametrize("gap_metres", [49.9, 50.2])
+def test_clusters_of_slanted_crowds_at_the_edge_of_reach(spark, tmp_path, gap_metres):
+    reports = slanted(random.Random(10), 120, gap_metres)
+    assert_matches_sql(spark, near_duplicates.near_duplicate_clusters, tmp_path, reports)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_first_returns_among_crowds_that_share_an_instant(spark, tmp_path):
+    reports = stuck_clocks(random.Random(11), 1500, metres=260)
+    assert_matches_sql(spark, returns.return_trips, tmp_path, reports)
+
+
+@pytest.mark.parametrize(
+    ("job", "crowded", "metres"),
+    [
+        (returns.match_returns, stuck_clocks, 110),
+        (near_duplicates.cluster_near_duplicates, slanted, 55),
+    ],
+)
+def test_the_rows_met_in_crowds_grow_in_step_with_them(spark, monkeypatch, job, crowded, metres):
+    materialize, met = crowds.materialize, Counter()
+
+    def counting(frame):
+        stored = materialize(frame)
+        met[count] += stored.count()
+        return stored
+
+    monkeypatch.setattr(crowds, "materialize", counting)
+    for count in (6000, 12_000):
+        assert job(as_frame(spark, crowded(random.Random(12), count, metres))).count() >= count
+    assert 0 < met[12_000] < min(3 * met[6000], 100 * 12_000)
+
+
 def test_trips_in_a_district_with_very_many_corners(spark, tmp_path):
     dice = random.Random(9)
     corners = [cmath.rect(dice.uniform(0.01, 0.02), step * cmath.tau / 900) for step in range(900)]

@@ -7,6 +7,7 @@ side stays at home in its bucket, and the other visits every bucket that it can
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,16 +85,39 @@ def nearby_pairs(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
 
     Both sides need `timestamp` and the x and y of both ends, and should be cheap to read again.
     """
+    pairs, visits, busy = _quiet_pairs(left, right, reach)
+    if busy is not None:
+        pairs = pairs.union(_pairs_in_crowds(visits, busy, reach))
+    return pairs.where(reach.holds())
+
+
+def pairs_or_calls(
+    left: DataFrame, right: DataFrame, reach: Reach
+) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
+    """Like `nearby_pairs`, but leave crowds unopened, for callers that need few of their pairs.
+
+    If there are crowds, the second result is their calls, each left row `a` with every `group` that
+    it may reach, and their members, each right row `b` with its `group`.
+    """
+    pairs, visits, busy = _quiet_pairs(left, right, reach)
+    if busy is None:
+        return pairs.where(reach.holds()), None
+    group = F.col("bucket").alias("group")
+    return pairs.where(reach.holds()), (visits.select("a", group), busy.select("b", group))
+
+
+def _quiet_pairs(
+    left: DataFrame, right: DataFrame, reach: Reach
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Return the candidate pairs of uncrowded buckets, all visits, and the rows in crowds."""
     homes = _packed(right, "b")
     widths, crowded = _choose_grid(homes, reach)
     homes = homes.withColumn("bucket", _bucket(widths))
     visits = _visits(_packed(left, "a"), reach, widths)
     quiet = homes if crowded is None else join_splittable(homes, crowded, ["bucket"], "left_anti")
     pairs = visits.select("a", "bucket").join(quiet, "bucket").select("a", "b")
-    if crowded is not None:
-        busy = join_splittable(homes, crowded, ["bucket"], "left_semi")
-        pairs = pairs.union(_pairs_in_crowds(visits, busy, reach))
-    return pairs.where(reach.holds())
+    busy = None if crowded is None else join_splittable(homes, crowded, ["bucket"], "left_semi")
+    return pairs, visits, busy
 
 
 def most_instants(rows: DataFrame, reach: Reach) -> int:
@@ -115,6 +139,7 @@ def _bucket(widths: list[float]) -> Column:
 
 def _choose_grid(homes: DataFrame, reach: Reach) -> tuple[list[float], DataFrame | None]:
     """Return the widest buckets in which most rows have room, and those still crowded, if any."""
+    all_rows = cache(homes.count)
     for grid in _GRIDS:
         widths = reach.widths(*grid)
         sizes = homes.groupBy(_bucket(widths).alias("bucket")).count()
@@ -123,7 +148,7 @@ def _choose_grid(homes: DataFrame, reach: Reach) -> tuple[list[float], DataFrame
         )
         if not totals["rows"]:
             return widths, None
-        if totals["rows"] * 2 <= homes.count():
+        if totals["rows"] * 2 <= all_rows():
             break
     return widths, broadcast_if_small(crowded.select("bucket"), totals["size"])
 

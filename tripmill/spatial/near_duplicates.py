@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import MICROS_PER_SECOND, micros_between
 from tripmill.graphs.components import connected_components
+from tripmill.operators.crowds import best_in_reach
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import broadcast_if_small, join_splittable, lookup_side, total_bytes
+from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from tripmill.operators.proximity import Reach, axes, bounding_box, grid_numbers, nearby_pairs
 from tripmill.operators.trips import placed_trips
 from tripmill.schema import END_POINTS, TRIP_KEY
@@ -96,10 +97,10 @@ def _connect_cliques(trips: DataFrame, metres: float, seconds: int) -> DataFrame
 def _pairs_across_clusters(
     trips: DataFrame, crowded: DataFrame, clusters: DataFrame, metres: float, seconds: int
 ) -> DataFrame:
-    """Pair the members of crowded cliques with their near duplicates in other clusters.
+    """Find one pair of near duplicates for any two clusters that a crowded clique connects.
 
     Whatever is near any member of a clique is within twice the reach of its scout, which is any one
-    member, and within reach of its bounding box. Only such outsiders meet all the members.
+    member, and within reach of its bounding box. Only such outsiders search the clique.
     """
     micros = seconds * MICROS_PER_SECOND
     reach, twice = Reach(metres, -micros, micros), Reach(2 * metres, -2 * micros, 2 * micros)
@@ -111,10 +112,12 @@ def _pairs_across_clusters(
         nearby_pairs(_with_component(trips.drop("key"), clusters), scouts, twice)
         .where(F.col("a.component") != F.col("b.component"))
         .where(reach.touches(F.col("b.box"), axes("a.")))
-        .select("a", "b.node")
     )
-    members = crowded.select("node", F.struct("*").alias("b"))
-    return join_splittable(members, lookup_side(outsiders), ["node"]).where(reach.holds())
+    caller = F.col("a").withField("sought", F.col("b.component"))
+    calls = outsiders.select(caller.alias("a"), F.xxhash64("b.node").alias("group"))
+    members = crowded.select(F.struct("*").alias("b"), F.xxhash64("node").alias("group"))
+    two_clusters = F.sort_array(F.array("a.component", "a.sought"))
+    return best_in_reach(calls, members, reach, quest=two_clusters, rank=F.lit(0))
 
 
 def _with_component(trips: DataFrame, clusters: DataFrame) -> DataFrame:

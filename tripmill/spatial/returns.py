@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.sphere import trip_length_km
 from tripmill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between
+from tripmill.operators.crowds import best_in_reach
 from tripmill.operators.dedup import per_key
 from tripmill.operators.evaluation import materialize
-from tripmill.operators.proximity import CROWD, Reach, most_instants, nearby_pairs
+from tripmill.operators.proximity import CROWD, Reach, most_instants, pairs_or_calls
 from tripmill.operators.trips import placed_trips
 from tripmill.schema import TRIP_KEY
 from tripmill.sources.tables import read_reports
@@ -23,7 +24,7 @@ def match_returns(reports: DataFrame, metres: float = 250, hours: int = 12) -> D
     Trips no longer than twice `metres` have no clear direction and are left out. On a busy route
     most trips have a great many returns. So the search looks only a short time ahead at first, and
     ever further for the trips that are still unmatched; where no route is busy, it takes a single
-    pass.
+    pass. Crowds that share an instant, as stuck clocks make them, are searched box by box.
     """
     trips = materialize(placed_trips(reports).where(trip_length_km() > 2 * metres / 1000))
     waiting = trips.withColumns(
@@ -59,5 +60,8 @@ def return_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_returns(turned: DataFrame, trips: DataFrame, reach: Reach) -> DataFrame:
     wait = micros_between("a.timestamp", "b.timestamp").alias("wait")
     back = F.struct(wait, "b.key").alias("back")
-    returns = nearby_pairs(turned, trips, reach).select("a.key", back)
-    return per_key(returns, F.min("back").alias("first"), keys=["key"])
+    pairs, crowds = pairs_or_calls(turned, trips, reach)
+    if crowds:
+        earliest = F.struct("b.timestamp", "b.key")
+        pairs = pairs.union(best_in_reach(*crowds, reach, quest=F.col("a.key"), rank=earliest))
+    return per_key(pairs.select("a.key", back), F.min("back").alias("first"), keys=["key"])
