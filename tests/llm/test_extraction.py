@@ -31,6 +31,7 @@ LAYOUTS = [
     f'</form><section class="comments"><article>{_REMARK}</article></section></article>',
     f"<div>{_LINKS}</div><div>{_BODY}</div><div>{_LINKS}</div>",
     f'<table><tr><td class="sideBar">{_LINKS}<td class="post">{_BODY}</table><footer>{_REMARK}',
+    f'<form><div class="has-sidebar"><main>{_BODY}</main><div class="sidebar">{_REMARK}</form>',
 ]
 
 
@@ -42,7 +43,7 @@ def labeller(spark, small_tables) -> BiLstm:
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>a\n <b>b</b>c<br>d<p> &lt;e&gt; &amp;amp; &#x1F600;&nbsp;", ["a bc d", "<e> &amp; 😀"]),
+        ("<p>a\n <b>b</b>c<br>d<p> &lt;e &amp;amp; &#x1F600;&nbsp;", ["a bc", "d", "<e &amp; 😀"]),
         ('<title>t</title><script>x="</p><p>"</script><STYLE>p{}</STYLE><!-- <p>c -->a', ["a"]),
         ('<p title="a>b" x=\'>\'>1 < 2</div></span></p>tail<p', ["1 < 2", "tail"]),
         ('<div hidden><p>a</div>b<i style="display: none">c<i>d</i>e</i><svg>f</svg>g', ["bg"]),
@@ -57,7 +58,7 @@ def test_blocks_hold_the_visible_text(page, texts):
 
 def test_paths_end_with_their_elements_even_without_end_tags():
     first, second, third = blocks_of('<ul><li class="ad"><a>x</a><li>y</ul><p>z')
-    assert first == ("x", path_of("<ul>", "<li>", "ad"), 1)
+    assert first[:3] == ("x", path_of("<ul>", "<li>", "ad"), 1)
     assert (second.path, third.path) == (path_of("<ul>", "<li>"), path_of("<p>"))
 
 

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import draw, share, texts_of, with_sample_texts
-from tripmill.llm.html_blocks import PATH_BITS, Block, blocks_of
+from tripmill.llm.html_blocks import PATH_BITS, Block, blocks_of, path_of
 from tripmill.llm.lstm import BiLstm
 from tripmill.llm.page_layouts import LabelledPage, Layouts, declared_labels
-from tripmill.llm.words import Words, text_slices
+from tripmill.llm.words import Words, owners_of, text_slices
 
 _WORD_BUCKETS = 64
-_SHAPE_FEATURES = 5
+_SHAPE_FEATURES = 9
 _INPUTS = PATH_BITS + _WORD_BUCKETS + _SHAPE_FEATURES
 
 # Training cuts pages into sequences of this many blocks. Labelling reads them whole.
@@ -36,9 +36,9 @@ def fit_block_labeller(
     main_text_col: str | None = None,
     max_pages: int = 300,
     max_bytes: int = 16 * 1024 * 1024,
-    layouts: int = 1200,
+    layouts: int = 2000,
     hidden: int = 16,
-    steps: int = 300,
+    steps: int = 400,
     seed: int = 0,
 ) -> BiLstm:
     """Train on a sample of at most `max_pages` pages and `max_bytes` of markup.
@@ -95,7 +95,7 @@ def extract_main_text(
 def label_blocks(labeller: BiLstm, pages: list[list[Block]]) -> list[np.ndarray]:
     """Tell for every block of every page whether it is main text."""
     lengths = np.array([len(blocks) for blocks in pages])
-    logits = labeller.logits(_vectors(list(chain(*pages))), lengths)
+    logits = labeller.logits(_vectors(pages), lengths)
     return np.split(logits >= 0, np.cumsum(lengths)[:-1])
 
 
@@ -109,14 +109,14 @@ def _matched(blocks: list[Block], main_text: str) -> LabelledPage:
 
 
 def _training_sequences(pages: list[LabelledPage]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for page in pages:
-        for start in range(0, len(page), _TRAINING_BLOCKS):
-            blocks, labels = zip(*page[start : start + _TRAINING_BLOCKS], strict=True)
-            yield _vectors(list(blocks)), np.array(labels, np.float32)
+    for page in filter(None, pages):
+        blocks, labels = zip(*page, strict=True)
+        cuts = range(_TRAINING_BLOCKS, len(page), _TRAINING_BLOCKS)
+        yield from zip(np.split(_vectors([blocks]), cuts), np.split(np.float32(labels), cuts))
 
 
-def _vectors(blocks: list[Block]) -> np.ndarray:
-    path_bytes = (PATH_BITS + 7) // 8
+def _vectors(pages: list[list[Block]]) -> np.ndarray:
+    blocks, path_bytes = list(chain(*pages)), (PATH_BITS + 7) // 8
     paths = b"".join(block.path.to_bytes(path_bytes, "little") for block in blocks)
     paths = np.frombuffer(paths, np.uint8).reshape(len(blocks), path_bytes)
     words = Words(pa.array([block.text for block in blocks], pa.large_string()))
@@ -128,6 +128,8 @@ def _vectors(blocks: list[Block]) -> np.ndarray:
         words.counts <= 3,
         [block.linked for block in blocks],
         [block.text[-1] in ".!?" for block in blocks],
+        ["©" in block.text for block in blocks],
+        *_company(blocks, owners_of(np.array([len(page) for page in pages])), words.counts),
     ]
     parts = [
         np.unpackbits(paths, axis=1, count=PATH_BITS, bitorder="little"),
@@ -137,6 +139,18 @@ def _vectors(blocks: list[Block]) -> np.ndarray:
     return np.hstack(parts, dtype=np.float32)
 
 
+def _company(blocks: list[Block], pages: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+    """Describe each block's container: its headline, its blocks and its share of the words."""
+    numbers = np.array([block.container for block in blocks], np.int64)
+    _, containers = np.unique(pages << 32 | numbers, return_inverse=True)
+    headline = path_of("<h1>")
+    return [
+        np.bincount(containers, [block.path & headline > 0 for block in blocks])[containers] > 0,
+        np.log(np.minimum(np.bincount(containers), 20))[containers] / 2,
+        np.bincount(containers, words)[containers] / np.bincount(pages, words)[pages],
+    ]
+
+
 def _extract(labeller: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _SLICE_BYTES):
         pages = [blocks_of(page) for page in rows["text"].to_pylist()]

@@ -4,15 +4,34 @@ import html
 import re
 import zlib
 from collections import Counter
+from itertools import chain, count
 from typing import NamedTuple
 
-BLOCK_TAGS = """
-    address article aside blockquote body button caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p
-    pre search section summary table tbody td tfoot th thead tr ul
+# Tags that end a block: those that lay out running text, and those that divide a page.
+TEXT_TAGS = """
+    address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p
+    pre summary ul
 """.split()
+CONTAINER_TAGS = """
+    article aside body button center details dialog div fieldset footer form header html main menu
+    nav search section table tbody td tfoot th thead tr
+""".split()
+
+# The tags that say what a part of a page is for.
+LANDMARKS = {
+    "main": ["<article>", "<main>"],
+    "menu": ["<nav>", "<menu>"],
+    "header": ["<header>"],
+    "footer": ["<footer>"],
+    "sidebar": ["<aside>"],
+    "notice": ["<dialog>"],
+    "advert": [],
+    "form": ["<form>", "<button>", "<search>"],
+    "comments": [],
+}
+FURNITURE = [role for role in LANDMARKS if role != "main"]
 
-# Words of class, id and role attributes that say what a part of a page is for.
+# Words of class, id and role attributes that say the same.
 ROLE_WORDS = {
     "main": "article body content entry main post story text".split(),
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pagination toolbar".split(),
@@ -26,7 +45,9 @@ ROLE_WORDS = {
 }
 
 # A path is a set of bits: one per tag and role word above, and some that all other words share.
-_MARKS = [f"<{tag}>" for tag in BLOCK_TAGS] + [word for own in ROLE_WORDS.values() for word in own]
+# The first bit says that the innermost element with a role claims to be main text.
+INSIDE_MAIN = 1
+_MARKS = ["", *(f"<{tag}>" for tag in TEXT_TAGS + CONTAINER_TAGS), *chain(*ROLE_WORDS.values())]
 _BIT_OF = {mark: bit for bit, mark in enumerate(_MARKS)}
 _SHARED_BITS = 32
 PATH_BITS = len(_MARKS) + _SHARED_BITS
@@ -54,11 +75,12 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """A stretch of text between block tags, and the share of it that lies in links."""
+    """Text between block tags, its share that lies in links, and the number of its container."""
 
     text: str
     path: int
     linked: float
+    container: int
 
 
 def path_of(*marks: str) -> int:
@@ -67,7 +89,21 @@ def path_of(*marks: str) -> int:
     return sum(1 << bit for bit in bits)
 
 
-_TAG_PATHS = {tag: path_of(f"<{tag}>") for tag in BLOCK_TAGS}
+def role_path(*roles: str) -> int:
+    """Return the bits of all landmarks and words that declare one of the roles."""
+    return path_of(*(mark for role in roles for mark in LANDMARKS[role] + ROLE_WORDS[role]))
+
+
+_TAG_PATHS = {tag: path_of(f"<{tag}>") for tag in TEXT_TAGS + CONTAINER_TAGS}
+_CONTAINERS = frozenset(CONTAINER_TAGS)
+_MAIN_ROLE, _OTHER_ROLES = role_path("main"), role_path(*FURNITURE)
+
+
+def entered(path: int, marks: int) -> int:
+    """Return the path within an element that has these marks."""
+    if marks & _OTHER_ROLES:
+        return (path | marks) & ~INSIDE_MAIN
+    return path | marks | (INSIDE_MAIN if marks & _MAIN_ROLE else 0)
 
 
 def blocks_of(page: str | None) -> list[Block]:
@@ -89,11 +125,12 @@ def blocks_of(page: str | None) -> list[Block]:
 
 
 class _Reader:
-    """The open block elements, each as (tag, path, visible), and the text of the current block."""
+    """The open block elements, each as (tag, path, visible, container), and the pending text."""
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack, self._open_tags = [("", 0, True)], Counter()
+        self._stack, self._open_tags = [("", 0, True, 0)], Counter()
+        self._numbers = count(1)
         self._pieces, self._linked, self._in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -113,9 +150,7 @@ class _Reader:
             self._push(tag, _TAG_PATHS[tag] | names, shown)
         elif tag == "a":
             self._in_link = True
-        elif tag == "br":
-            self.add_text(" ")
-        elif tag == "hr":
+        elif tag in ("br", "hr"):
             self.end_block()
         elif tag not in _VOID_TAGS and not attributes.endswith("/"):
             if tag in _UNSEEN_TAGS or self._open_tags[tag] or not _read_attributes(attributes)[1]:
@@ -133,13 +168,14 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                linked = min(1, self._linked / len(text))
-                self.blocks.append(Block(text, self._stack[-1][1], linked))
+                _, path, _, container = self._stack[-1]
+                self.blocks.append(Block(text, path, min(1, self._linked / len(text)), container))
             self._pieces, self._linked = [], 0
 
     def _push(self, tag: str, marks: int, shown: bool) -> None:
-        _, path, visible = self._stack[-1]
-        self._stack.append((tag, path | marks if visible else path, visible and shown))
+        _, path, visible, container = self._stack[-1]
+        container = next(self._numbers) if tag in _CONTAINERS else container
+        self._stack.append((tag, entered(path, marks), visible and shown, container))
         self._open_tags[tag] += 1
 
     def _pop(self, tag: str) -> None:

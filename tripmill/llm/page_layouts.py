@@ -5,23 +5,24 @@ also set into other layouts, with fewer such hints and among other furniture, so
 learns what an article looks like from its words and its surroundings.
 """
 
+from itertools import count
 from random import Random
 
-from tripmill.llm.html_blocks import ROLE_WORDS, Block, path_of
+from tripmill.llm.html_blocks import (
+    CONTAINER_TAGS,
+    FURNITURE,
+    INSIDE_MAIN,
+    LANDMARKS,
+    ROLE_WORDS,
+    Block,
+    entered,
+    path_of,
+    role_path,
+)
 
 LabelledPage = list[tuple[Block, bool]]
 
-# For each kind of furniture: the tags made for it, and things that it commonly says.
-_LANDMARKS = {
-    "menu": ["<nav>", "<menu>"],
-    "header": ["<header>"],
-    "footer": ["<footer>"],
-    "sidebar": ["<aside>"],
-    "notice": ["<dialog>"],
-    "advert": [],
-    "form": ["<form>", "<button>", "<search>"],
-    "comments": [],
-}
+# Things that each kind of furniture commonly says.
 _PHRASES = {
     "menu": ["Home", "News", "About us", "Contact", "Next page", "Skip to content"],
     "header": ["Sign in", "Welcome to our site", "Menu"],
@@ -33,10 +34,15 @@ _PHRASES = {
     "comments": ["Comments", "Leave a reply", "Reply", "Posted by a reader"],
 }
 
-_ARTICLE = path_of("<article>", "<main>")
+# A whole page may be wrapped in a form, or in an element with a name like `has-sidebar`.
+_WRAPPERS = [("<form>",), ("<form>", "form"), ("<div>", "sidebar"), ("<div>", "nav")]
+
+_ARTICLE = path_of(*LANDMARKS["main"])
 _HEADLINE = path_of("<article>", "<h1>")
 _HEADER = path_of("<header>", "header")
-_FURNITURE = path_of(*(m for kind, tags in _LANDMARKS.items() for m in tags + ROLE_WORDS[kind]))
+_FURNITURE = role_path(*FURNITURE)
+_WRAPPING = path_of(*(mark for marks in _WRAPPERS for mark in marks))
+_CONTAINING = path_of(*(f"<{tag}>" for tag in CONTAINER_TAGS))
 
 _LIST_ITEM = ("<ul>", "<li>")
 _TABLE_CELL = ("<table>", "<tbody>", "<tr>", "<td>")
@@ -63,8 +69,9 @@ def declared_labels(blocks: list[Block]) -> LabelledPage:
     """Label blocks by the page's own landmarks. A page that declares no article gives nothing."""
 
     def is_main(path: int) -> bool:
-        furniture = _FURNITURE & ~_HEADER if path & _HEADLINE == _HEADLINE else _FURNITURE
-        return bool(path & _ARTICLE) and not path & furniture
+        excused = _HEADER if path & _HEADLINE == _HEADLINE else 0
+        excused |= _WRAPPING if path & INSIDE_MAIN else 0
+        return bool(path & _ARTICLE) and not path & _FURNITURE & ~excused
 
     page = [(block, is_main(block.path)) for block in blocks]
     return page if any(main for _, main in page) else []
@@ -74,72 +81,91 @@ class Layouts:
     """Sets given paragraphs into pages of random layout."""
 
     def __init__(self, paragraphs: list[str], seed: int):
-        self._paragraphs, self._random = paragraphs, Random(seed)
+        self._paragraphs, self._random, self._numbers = paragraphs, Random(seed), count()
 
     def page(self) -> LabelledPage:
         """Return furniture, an article (most of the time) and more furniture."""
         shell = path_of("<html>", "<body>") if self._chance(0.9) else 0
         if self._chance(0.4):
             shell |= path_of(*self._pick([("<div>", self._name()), ("<div>",), _TABLE_CELL]))
-        column = shell | (self._container() if self._chance(0.3) else 0)
+        candour = self._pick([0, 0.6, 1, 1])
+        if candour == 1 and self._chance(0.15):
+            shell |= path_of(*self._pick(_WRAPPERS))
+        column = entered(shell, self._holder(candour)) if self._chance(0.3) else shell
         before = ["notice", "header", "menu", "advert", "sidebar"]
-        page = self._some_furniture(before, shell, column)
+        page = self._some_furniture(before, shell, column, candour)
         if self._chance(0.95):
-            page += self._article(column | (self._container() if self._chance(0.92) else 0))
+            page += self._article(entered(column, self._holder(candour)), candour)
         after = ["advert", "comments", "form", "sidebar", "menu", "footer", "notice"]
-        return page + self._some_furniture(after, shell, column)
+        return page + self._some_furniture(after, shell, column, candour)
 
-    def _container(self) -> int:
+    def _holder(self, candour: float) -> int:
+        """Mark an element around the article. `candour` is the chance that it names its role."""
+        plain = path_of(*self._pick([("<div>",), ("<div>",), ("<section>",), ()])) | self._styling()
+        if not self._chance(candour):
+            return plain
         if self._chance(0.45):
-            return path_of(self._pick(["<article>", "<main>"]))
-        names = self._random.sample(ROLE_WORDS["main"], self._pick([0, 1, 1, 2]))
-        return path_of(self._pick(["<div>", "<div>", "<section>"]), *names) | self._styling()
+            return path_of(self._pick(LANDMARKS["main"]))
+        return plain | path_of(*self._random.sample(ROLE_WORDS["main"], self._pick([1, 1, 2])))
+
+    def _article(self, path: int, candour: float) -> LabelledPage:
+        page, holder = [], next(self._numbers)
+
+        def add(text: str, marks: int, linked: float = 0) -> None:
+            container = next(self._numbers) if marks & _CONTAINING else holder
+            page.append((Block(text, entered(path, marks), linked, container), True))
 
-    def _article(self, path: int) -> LabelledPage:
-        page = []
-        if self._chance(0.8):
+        if self._chance(0.85):
             in_header = path & path_of("<article>") and self._chance(0.3)
-            headline = path | path_of("<h1>", *["<header>"] * bool(in_header))
-            page.append((Block(self._prose(12), headline, 0), True))
+            add(self._prose(12), path_of("<h1>", *["<header>"] * bool(in_header)))
         usual = self._pick([("<p>",)] * 6 + [("<div>",), ()])
         for _ in range(self._pick([1, 1, 2, 3, 5, 8, 13, 21])):
-            if self._chance(0.75):
+            if self._chance(0.8):
                 text, tags = self._pick(self._paragraphs), usual
             else:
                 text, tags = self._prose(self._pick([4, 12, 60])), self._pick(_OTHER_PARTS)
             linked = self._random.random() ** 3 if self._chance(0.2) else 0
-            page.append((Block(text, path | path_of(*tags) | self._styling(), linked), True))
-            if self._chance(0.12):
-                page += self._furniture(self._pick(list(_LANDMARKS)), path, declared=True)
+            add(text, path_of(*tags) | self._styling(), linked)
+            if self._chance(0.15 * candour):
+                page += self._furniture(self._pick(FURNITURE), path, declared=True)
         return page
 
-    def _some_furniture(self, kinds: list[str], shell: int, column: int) -> LabelledPage:
-        page, density = [], self._pick([0, 0.3, 0.5, 0.7])
+    def _some_furniture(
+        self, kinds: list[str], shell: int, column: int, candour: float
+    ) -> LabelledPage:
+        page, density = [], self._pick([0, 0.3, 0.5, 0.5, 0.7])
         for kind in kinds:
             if self._chance(density):
-                declared = self._chance(0.75)
+                declared = self._chance(candour)
                 parent = column if declared and self._chance(0.5) else shell
                 page += self._furniture(kind, parent, declared)
         return page
 
     def _furniture(self, kind: str, parent: int, declared: bool) -> LabelledPage:
-        """Declared furniture may say anything; the rest is known by its links, words and place."""
-        marks = [self._pick(["<div>", "<div>", "<section>", "<p>"])]
-        if declared and _LANDMARKS[kind] and self._chance(0.4):
-            marks = [self._pick(_LANDMARKS[kind])]
+        """Undeclared furniture can be known only by its links, its words and its place."""
+        marks = self._pick([["<div>"], ["<div>"], ["<section>"], []])
+        if declared and LANDMARKS[kind] and self._chance(0.4):
+            marks = [self._pick(LANDMARKS[kind])]
         elif declared:
             marks.append(self._pick(ROLE_WORDS[kind]))
-        if declared and self._chance(0.2):
-            marks.append(self._pick(["<article>", *ROLE_WORDS["main"]]))
+        path = entered(parent, path_of(*marks) | self._styling())
+        if declared and not path & _WRAPPING & _FURNITURE and self._chance(0.25):
+            path = entered(path, path_of(self._pick(["<article>", *ROLE_WORDS["main"]])))
         links = kind == "menu" or kind in ("sidebar", "footer", "advert") and self._chance(0.5)
+        page, container = [], next(self._numbers)
+        if links and self._chance(0.3):
+            row = " | ".join(self._prose(2) for _ in range(self._random.randint(2, 8)))
+            return [(Block(row, path, self._random.uniform(0.5, 1), container), False)]
         leaf = _LIST_ITEM if links and self._chance(0.7) else self._pick([("<p>",), ()])
-        path, page = parent | path_of(*marks) | self._styling(), []
         for place in range(self._random.randint(1, 6 if links or kind == "comments" else 2)):
-            stock = self._chance(0.2) or not (declared or links or place)
-            longest = 5 if links else self._pick([12, 200]) if declared else 15
-            text = self._pick(_PHRASES[kind]) if stock else self._prose(longest)
+            is_author = kind == "comments" and place % 2 == 0 and self._chance(0.8)
+            container = next(self._numbers) if is_author else container
+            is_free = declared or kind == "comments"
+            text = self._prose(5 if links or is_author else self._pick([15, 15 + 185 * is_free]))
+            if self._chance(0.25):
+                text = self._pick(_PHRASES[kind]) + f" {text}" * self._chance(0.5)
             tags = self._pick([("<h1>",), *_OTHER_PARTS]) if self._chance(0.15) else leaf
-            page.append((Block(text, path | path_of(*tags), float(links)), False))
+            page.append((Block(text, path | path_of(*tags), float(links), container), False))
         return page
 
     def _prose(self, most_words: int) -> str:
