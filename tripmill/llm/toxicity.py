@@ -140,13 +140,15 @@ def _tokens(words: Words) -> Tokens:
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Sum up each text's marginals as a constant, the amount of abuse and its density.
+    """Sum up each text's marginals as a constant, the presence of abuse and its density.
 
-    Marginals are squared, so the faint suspicions in a long, harmless text do not add up.
+    Marginals are squared, so the faint suspicions in a long, harmless text do not add up. Presence
+    has the wider range, so calibration relies on it unless the labels show that density matters.
     """
     amount = np.bincount(words.owners, toxic**2, len(words.counts))
     per_thousand = 1000 * amount / np.maximum(words.counts, 100)
-    return np.column_stack([np.ones(len(amount)), np.log1p(amount), np.log1p(per_thousand)])
+    presence = 10 * amount / (1 + amount)
+    return np.column_stack([np.ones(len(amount)), presence, np.log1p(per_thousand)])
 
 
 def _train(sample: pa.Table, toxic_share: float, tokens_marked: bool) -> ToxicityModel:
