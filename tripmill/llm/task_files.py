@@ -9,6 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from tripmill.sources.zones import open_zone
 from tripmill.storage import Location
 
 _BUFFER_BYTES = 1024 * 1024
@@ -23,6 +24,12 @@ def empty_folder(spark: SparkSession, path: str) -> str:
     return folder.uri.rstrip("/")
 
 
+def resolve(uri: str) -> tuple[FileSystem, str]:
+    """Return Arrow's file system for a URI as Spark spells it, and the path on it."""
+    files, path = open_zone(uri)
+    return files, path.removesuffix("/")
+
+
 def task_file_name(suffix: str) -> str:
     """Name the running task's file. Names sort in the order of the partitions."""
     return f"part-{TaskContext.get().partitionId():08d}{suffix}"
@@ -34,7 +41,7 @@ def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
     An attempt that dies leaves a hidden draft at most, and a repeated one replaces the same file.
     """
-    files, folder = FileSystem.from_uri(folder_uri)
+    files, folder = resolve(folder_uri)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
@@ -43,5 +50,5 @@ def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file, given by URI or absolute path, for reading at any offset."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = resolve(uri)
     return files.open_input_file(path)

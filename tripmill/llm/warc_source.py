@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import datasource as sources
 
+from tripmill.llm.task_files import resolve
 from tripmill.llm.warc_records import Record, records
 
 SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
@@ -132,7 +133,7 @@ class WarcReader(sources.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def _stretches(self) -> Iterator[tuple[str, int, int]]:
-        files, root = FileSystem.from_uri(self._uri)
+        files, root = resolve(self._uri)
         for archive in _archives(files, root):
             splits = posixpath.join(posixpath.dirname(archive.path), splits_name(archive.base_name))
             cuts = {0, archive.size}
@@ -142,7 +143,7 @@ class WarcReader(sources.DataSourceReader):
             yield from ((archive.path, *stretch) for stretch in pairwise(sorted(cuts)))
 
     def _rows(self, partition: Stretches) -> Iterator[dict]:
-        files, _ = FileSystem.from_uri(self._uri)
+        files, _ = resolve(self._uri)
         for path, start, stop in partition.value:
             try:
                 with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
