@@ -41,7 +41,8 @@ def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     rows += [(5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (8, [3e38]), (9, [1e9])]
     frame = as_frame(spark, rows, "embeddings").withColumn("embedding", quantized("embedding"))
     hits = top_k(build_index(frame), frame, 5)
-    assert sorted(hits.collect()) == brute_force({1: [256, -1], 2: [128], 3: []}, [1, 2, 3], 5)
+    usable = {1: [256, -1], 2: [128], 3: [], 9: [256 * 10**9]}
+    assert sorted(hits.collect()) == brute_force(usable, usable, 5)
 
 
 def test_fractional_vectors_are_refused(spark):

@@ -64,7 +64,8 @@ class Ball:
         self._visit(search, queries, self._bounds(search, queries))
 
     def _bounds(self, search: Search, queries: np.ndarray) -> np.ndarray:
-        return search.doubles[queries] @ self._centre + search.norms[queries] * self._radius
+        bounds = search.doubles[queries] @ self._centre + search.norms[queries] * self._radius
+        return np.maximum(bounds, NO_SCORE)
 
     def _visit(self, search: Search, queries: np.ndarray, bounds: np.ndarray) -> None:
         queries = queries[bounds >= search.floors[queries]]
@@ -83,6 +84,9 @@ class Ball:
 
     def _scores(self, search: Search, queries: np.ndarray) -> np.ndarray:
         """Multiply in doubles, which is far faster, wherever they hold every sum exactly."""
-        if search.norms[queries].max() * self._longest < 2**52:
+        greatest = search.norms[queries].max() * self._longest
+        if greatest < 2**52:
             return (search.doubles[queries] @ self._vectors.T.astype(np.float64)).astype(np.int64)
-        return search.vectors[queries] @ self._vectors.T.astype(np.int64)
+        exact = np.int64 if greatest < 2**62 else object
+        scores = search.vectors[queries].astype(exact) @ self._vectors.T.astype(exact)
+        return scores.clip(NO_SCORE + 1, -NO_SCORE).astype(np.int64)

@@ -49,9 +49,8 @@ def build_index(
 ) -> VectorIndex:
     """Deal integer vectors into shards of about `shard_size` by id and build a tree on each.
 
-    Rows without an id, without a vector or with a null component take no part, nor do vectors whose
-    score with themselves overflows a long. Shorter vectors, even empty ones, are padded with zeros.
-    Of rows that share an id, the one with the greatest vector counts.
+    Rows without an id, without a vector or with a null component take no part. Shorter vectors,
+    even empty ones, are padded with zeros. Of rows that share an id, the greatest vector counts.
     """
     usable, totals = materialize_with(
         _usable(vectors, id_col, vector_col), rows=F.count("*"), dimensions=F.max(F.size("vector"))
@@ -79,7 +78,8 @@ def top_k(
     """Return the k highest inner products of each query: `query_id`, `rank`, `vec_id`, `score`.
 
     Ties go to the smaller id, and a query with fewer than k candidates gets them all. Queries are
-    read by the rules of `build_index`; without queries or vectors there are no rows.
+    read by the rules of `build_index`; without queries or vectors there are no rows. A score
+    beyond the range of a long counts as the nearest one within it.
 
     A task searches one shard for one block of about `block_size` queries. Shards are searched in
     waves of growing size, and each wave starts from the kth scores of those before it. Later shards
@@ -115,8 +115,7 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast("array<long>").alias("vector"),
     )
-    own_score = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    whole = rows.where(F.col("id").isNotNull() & (own_score < 2.0**63))
+    whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return whole.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
