@@ -36,9 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, plan_mix(docs, word_count("text"), **MIX))
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token files, and return the place, length and checksum of each document in them."""
-    return pack_and_list(docs)
+    return pack_and_list(docs, output)
 
 
 STAGES = [
@@ -50,9 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each to the Parquet that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each to the Parquet that the one before it wrote.
+
+    The token files go to `output`. Without it, they last only as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir, output) if output else last(spark, docs, sf_dir)
