@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.samples import as_frame, report
-from tripmill.operators.evaluation import materialize
+from tripmill.operators.evaluation import discard, materialize
 from tripmill.plans.curation import publish_typed_trips
 from tripmill.quality.values import validate
 from tripmill.sinks.datasets import replace_dataset
@@ -19,6 +19,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_intermediate_results_can_be_discarded(spark, tmp_path):
+    step, dataset = materialize(spark.range(3)), replace_dataset(spark.range(3), str(tmp_path))
+    files = [Path(file.removeprefix("file://")) for file in step.inputFiles()]
+    discard(step, dataset)
+    assert files and not any(file.exists() for file in files)
+    assert dataset.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.graphs.nodes import BYTES_PER_NODE, contract, follow
-from tripmill.operators.evaluation import materialize, materialize_with
+from tripmill.operators.evaluation import discard, materialize, materialize_with
 from tripmill.operators.joins import broadcast_if_small, lookup_side
 
 # A hub is the strongest single neighbour of nodes everywhere, although their own surroundings add
@@ -31,7 +31,9 @@ def modular_communities(links: DataFrame, tolerance: float = 1e-4) -> DataFrame:
             break
         moves = lookup_side(_granted(wishes, seed=step))
         leaders = follow(leaders, moves)
-        links = materialize(_summed(contract(links, moves)))
+        contracted = materialize(_summed(contract(links, moves)))
+        discard(links, wishes)
+        links = contracted
     return leaders.withColumnRenamed("leader", "community")
 
 

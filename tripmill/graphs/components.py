@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.graphs.nodes import contract, follow
-from tripmill.operators.evaluation import materialize_with
+from tripmill.operators.evaluation import discard, materialize_with
 from tripmill.operators.joins import lookup_side
 
 # With Arrow's default batch size, a task holds a million links at a time.
@@ -33,7 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         best = F.min_by("leader", "leader_hash").alias("leader")
         steps.append(lookup_side(offers.groupBy("node").agg(best)))
         remaining = contract(links, steps[-1]).where(F.col("source") != F.col("target"))
-        links, totals = materialize_with(remaining.distinct(), links=F.count("*"))
+        remaining, totals = materialize_with(remaining.distinct(), links=F.count("*"))
+        discard(links)
+        links = remaining
     leaders = steps.pop() if steps else links.toDF("node", "leader")
     for step in reversed(steps):
         leaders = follow(step, leaders)

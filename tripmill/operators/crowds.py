@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.evaluation import materialize, materialize_with
+from tripmill.operators.evaluation import discard, materialize, materialize_with
 from tripmill.operators.joins import join_splittable, lookup_side
 from tripmill.operators.proximity import Reach, axes, bounding_box
 
@@ -38,11 +38,12 @@ def best_in_reach(
             F.count("*").alias("size"),
         )
         offers = lookup_side(offers.withColumn("longest_side", longest_side))
-        met = materialize(
+        stored = materialize(
             join_splittable(calls.repartition(tasks, "a"), offers, ["parent"])
             .where(touches)
             .select("a", "a_axes", "b", "group", *verdicts)
-        ).withColumn("quest", quest)
+        )
+        met = stored.withColumn("quest", quest)
         found = met.where("in_reach").select("quest", "a", "b")
         best = (found if best is None else found.union(best)).groupBy("quest")
         best = best.agg(F.min_by(F.struct("a", "b"), rank).alias("pair")).select("quest", "pair.*")
@@ -54,6 +55,7 @@ def best_in_reach(
             .select("a", "a_axes", "group", "cut", F.xxhash64("group", "cut").alias("parent")),
             calls=F.count("*"),
         )
+        discard(stored)
         if not totals["calls"]:
             return best.drop("quest")
         cuts = calls.drop("a", "a_axes").distinct().join(offers.drop("parent", "b"), "group")

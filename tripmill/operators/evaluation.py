@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmill.storage import work_folder
+from tripmill.storage import RunFolder, shared_folder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, RunFolder] = WeakKeyDictionary()
 
 
 def with_evaluated(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -30,9 +33,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     spark = frame.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = shared_folder(spark, "step")
+    frame.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the files of frames from `materialize` that nothing will read again, as in a loop."""
+    for frame in frames:
+        if folder := _FOLDERS.pop(frame, None):
+            folder.remove()
 
 
 def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

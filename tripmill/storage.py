@@ -70,11 +70,16 @@ class RunFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
+def shared_folder(spark: SparkSession, label: str) -> RunFolder:
     """Return a new folder that all executors can reach; it lasts until the application ends."""
     folder = RunFolder(spark, _shared_root(spark), f"tripmill-{label}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """Return the path of a new `shared_folder`."""
+    return shared_folder(spark, label).path
 
 
 def _shared_root(spark: SparkSession) -> str:
