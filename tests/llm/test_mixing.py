@@ -45,7 +45,12 @@ def test_copies_are_the_whole_rate_plus_a_repeatable_coin(spark):
     taken = Counter(source for source, _ in copies.elements())
     assert taken == pytest.approx({"big": 3400, "small": 4600}, rel=0.03)
     assert mixed.exceptAll(mix(documents.repartition(5), plan)).isEmpty()
-    assert not mixed.exceptAll(mix(documents, plan, seed=1)).isEmpty()
+    assert not mixed.exceptAll(mix(documents, plan.withColumn("seed", F.lit(1)))).isEmpty()
+
+
+def test_small_sources_come_near_their_targets(spark, medium_tables):
+    taken = source_mix(spark, medium_tables).groupBy("source", "target").sum("taken").collect()
+    assert all(words == pytest.approx(target, rel=0.03) for _, target, words in taken)
 
 
 def test_odd_documents_each_get_a_size_and_stay_within_the_cap(spark, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmill.llm.class_lm import fit_class_model, score_texts
 from tripmill.llm.decontamination import find_contamination
 from tripmill.llm.extraction import extract_main_text, fit_block_labeller
-from tripmill.llm.mixing import draw_copies, plan_mix, word_count
+from tripmill.llm.mixing import balance_draws, draw_copies, plan_mix, word_count
 from tripmill.llm.near_dedup import near_duplicate_classes
 from tripmill.llm.search import build_index, quantized, top_k
 from tripmill.llm.secret_samples import bootstrap_samples
@@ -107,9 +107,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by `MIX`, and show how many words are `taken` from each document."""
-    documents = read_table(spark, data_dir, "documents")
-    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
-    return draw_copies(sized, plan_mix(sized, F.col("size"), **MIX)).select(
+    sized = word_counts(read_table(spark, data_dir, "documents"))
+    return draw_copies(sized, mix_plan(sized)).select(
         "document.doc_id",
         "document.size",
         "source_size",
@@ -158,6 +157,16 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
+def word_counts(documents: DataFrame) -> DataFrame:
+    """Store each document's id, source and `size`, so that planning reads the texts only once."""
+    return materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+
+
+def mix_plan(sized: DataFrame) -> DataFrame:
+    """Plan the mix of `word_counts` by `MIX`."""
+    return balance_draws(sized, F.col("size"), plan_mix(sized, F.col("size"), **MIX))
+
+
 def pack_and_list(
     documents: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -21,9 +21,10 @@ def plan_mix(
     weights: Weights,
     total_share: float = 1.0,
     max_rate: float = 4.0,
+    seed: int = 0,
     source_col: str = "source",
 ) -> DataFrame:
-    """Return each `source` with its `source_size`, its `target` size and their ratio, the `rate`.
+    """Return each `source` with its `source_size`, `target` size, their ratio `rate`, and `seed`.
 
     The sources share `total_share` times the summed `size` of all rows by weight. No target exceeds
     `max_rate` times its source; the excess goes to the other sources, again by weight. `weights`
@@ -53,15 +54,40 @@ def plan_mix(
         sources.withColumn("level", level)
         .select("source", "source_size", target.alias("target"))
         .withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
+        .withColumn("seed", F.lit(seed).cast("long"))
     )
 
 
-def draw_copies(
+def balance_draws(
     documents: DataFrame,
+    size: Column,
     plan: DataFrame,
-    seed: int = 0,
+    tolerance: float = 0.01,
+    tries: int = 24,
     id_col: str = "doc_id",
     source_col: str = "source",
+) -> DataFrame:
+    """Give another seed to each source whose draw would miss its target by over `tolerance`.
+
+    Chance evens out in a large source, but a small one with a few long documents can miss by a
+    third. It gets the first of `tries` seeds that is good enough, or else the nearest. One pass
+    sums all tries. The result is a plan like the given one.
+    """
+    sized = documents.select(id_col, F.col(source_col).cast("string"), size)
+    rows = join_null_safe(sized.toDF("id", "source", "size"), lookup_side(plan), ["source"])
+    seed = F.explode(F.sequence("seed", F.col("seed") + tries - 1))
+    miss = F.abs(F.zeroifnull(F.sum(_copies() * F.col("size"))) - F.col("target"))
+    return (
+        rows.withColumn("seed", seed)
+        .groupBy(*plan.columns)
+        .agg(F.greatest(miss, F.col("target") * tolerance).alias("miss"))
+        .groupBy(*plan.drop("seed").columns)
+        .agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed"))
+    )
+
+
+def draw_copies(
+    documents: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
     """Return each row as the struct `document`, with its source's plan and its number of `copies`.
 
@@ -74,25 +100,24 @@ def draw_copies(
         F.col(id_col).alias("id"),
         F.col(source_col).cast("string").alias("source"),
     )
-    uniform = F.shiftrightunsigned(F.xxhash64("id", "source", F.lit(seed)), 11) / 2.0**53
-    rate = F.zeroifnull("rate")
-    copies = F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
     planned = join_null_safe(rows, lookup_side(plan), ["source"], "left")
-    return planned.select("document", *plan.columns, copies.alias("copies"))
+    return planned.select("document", *plan.columns, _copies().alias("copies"))
 
 
 def mix(
-    documents: DataFrame,
-    plan: DataFrame,
-    seed: int = 0,
-    id_col: str = "doc_id",
-    source_col: str = "source",
+    documents: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
     """Emit each row, unchanged, as many times as `draw_copies` says."""
-    drawn = draw_copies(documents, plan, seed, id_col, source_col).where(F.col("copies") > 0)
+    drawn = draw_copies(documents, plan, id_col, source_col).where(F.col("copies") > 0)
     return drawn.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
+def _copies() -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64("id", "source", "seed"), 11) / 2.0**53
+    rate = F.zeroifnull("rate")
+    return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
+
+
 def _weight(weights: Weights) -> Column:
     if not isinstance(weights, Mapping):
         place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
