@@ -8,8 +8,8 @@ empty table passes every stage; the operators describe the other odd cases.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm.decontamination import drop_contaminated
-from tripmill.llm.jobs import MIX, TOXIC_FROM, pack_and_list, toxicity_model
-from tripmill.llm.mixing import mix, plan_mix, word_count
+from tripmill.llm.jobs import TOXIC_FROM, mix_plan, pack_and_list, toxicity_model, word_counts
+from tripmill.llm.mixing import mix
 from tripmill.llm.near_dedup import drop_near_duplicates
 from tripmill.llm.toxicity import drop_toxic
 from tripmill.operators.evaluation import materialize
@@ -33,7 +33,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents until each source has about its target number of words."""
-    return mix(docs, plan_mix(docs, word_count("text"), **MIX))
+    return mix(docs, mix_plan(word_counts(docs)))
 
 
 def pack_tokens(
