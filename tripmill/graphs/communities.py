@@ -22,7 +22,7 @@ def modular_communities(links: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     graph until a step is expected to gain less than `tolerance`. Each community is connected.
     """
     links, totals = materialize_with(_summed(_both_ways(links)), weight=F.sum("weight"))
-    leaders = links.select("source", "source").toDF("node", "leader").distinct()
+    leaders = materialize(links.select("source", "source").toDF("node", "leader").distinct())
     for step in count():
         wishes = _wishes(links, totals["weight"] or 1, caution=1 if step else _FIRST_CAUTION)
         expected_gain = F.zeroifnull(F.sum(F.col("gain") * F.col("chance")))
