@@ -9,6 +9,7 @@ word list is built in, so any language can be learned.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tripmill.llm.words import (
     RUNS_TYPE,
     Words,
     hash_values,
+    places_in,
     scramble,
     text_slices,
 )
@@ -172,11 +174,14 @@ def _split(sample: pa.Table) -> tuple[list[pa.RecordBatch], list[Words]]:
 
 def _is_novel(words: list[Words]) -> np.ndarray:
     """Mark texts that mostly do not repeat earlier ones; copies would make all their words cues."""
-    hashes = np.concatenate([some.hashes() for some in words])
-    counts = np.concatenate([some.counts for some in words])
-    phrases = scramble(scramble(hashes) + np.roll(hashes, -1)) + np.roll(hashes, -2)
-    first_seen_in = np.searchsorted(np.cumsum(counts), np.unique(phrases, True)[1], "right")
-    return (2 * np.bincount(first_seen_in, minlength=len(counts)) >= counts) | (counts < 20)
+    seen, novel = np.zeros(1 + 16 * sum(len(some.codes) for some in words), np.bool_), []
+    for some in words:
+        hashes = some.hashes()
+        phrases = scramble(scramble(hashes) + np.roll(hashes, -1)) + np.roll(hashes, -2)
+        for slots in np.split(phrases % len(seen), some.bounds[1:-1]):
+            novel.append(len(slots) < 20 or seen[slots].mean() <= 0.5)
+            seen[slots] = True
+    return np.array(novel)
 
 
 def _marked_tags(piece: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -187,35 +192,41 @@ def _marked_tags(piece: pa.RecordBatch, words: Words) -> np.ndarray:
 
 
 def _cue_tags(words: list[Words], labels: list[np.ndarray]) -> Iterator[np.ndarray]:
-    traits = [_traits(some) for some in words]
-    uses = [np.divmod(np.unique(some.owners << 32 | some.codes), 2**32) for some in words]
-    in_toxic = np.concatenate([label[texts] for label, (texts, _) in zip(labels, uses)])
-    first_texts = np.cumsum([0, *map(len, labels)])
-    texts = np.concatenate([first + texts for first, (texts, _) in zip(first_texts, uses)])
-    cues = []
-    for kind in range(traits[0].shape[1]):
-        used = np.concatenate([own[codes, kind] for own, (_, codes) in zip(traits, uses)])
-        cues.append(_cues(used, texts, in_toxic))
-    for some, own, label in zip(words, traits, labels, strict=True):
-        yield np.isin(own, np.concatenate(cues)).any(axis=1)[some.codes] & label[some.owners]
-
-
-def _cues(traits: np.ndarray, texts: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    cues = _cues(words, labels)
+    for some, toxic in zip(words, labels, strict=True):
+        yield np.isin(_traits(some), cues).any(axis=1)[some.codes] & toxic[some.owners]
+
+
+def _cues(words: list[Words], labels: list[np.ndarray]) -> np.ndarray:
     """Pick traits by a likelihood-ratio test whose bar rises with the number of traits tried.
 
-    The arrays have one entry for each distinct word of each text.
+    A trait is used once by each distinct word of a text that has it.
     """
-    if in_toxic.all() or not in_toxic.any():
-        return traits[:0]
-    distinct, places = np.unique(traits, return_inverse=True)
-    uses, toxic_uses, chance = np.bincount(places), np.bincount(places, in_toxic), in_toxic.mean()
-    holders = np.unique(places[in_toxic] << 32 | texts[in_toxic]) >> 32
-    tried = np.bincount(holders, minlength=len(distinct)) >= _CUE_DOCUMENTS
-    clean_uses = uses - toxic_uses
-    surprise = toxic_uses * np.log(np.maximum(toxic_uses, 1) / (uses * chance))
-    surprise += clean_uses * np.log(np.maximum(clean_uses, 1) / (uses * (1 - chance)))
-    exclusive = toxic_uses * (1 - chance) >= _CUE_LIFT * clean_uses * chance
-    return distinct[tried & exclusive & (surprise >= np.log1p(10 * tried.sum()))]
+    tried = _recurring_traits(words, labels)
+    counts, totals = np.zeros((2, len(tried) + 1)), np.zeros(2)
+    for some, toxic in zip(words, labels, strict=True):
+        traits = _traits(some)
+        places = places_in(pa.array(traits.ravel()), pa.array(tried)).reshape(traits.shape)
+        texts, codes = np.divmod(pc.unique(some.owners << 32 | some.codes).to_numpy(), 2**32)
+        for label in (0, 1):
+            used = places[codes[toxic[texts] == label]]
+            counts[label] += np.bincount(used.ravel(), minlength=len(tried) + 1)
+            totals[label] += len(used)
+    if not totals.all():
+        return tried[:0]
+    uses, chances = counts[:, :-1], totals[:, None] / totals.sum()
+    surprise = (uses * np.log(np.maximum(uses, 1) / (uses.sum(axis=0) * chances))).sum(axis=0)
+    in_clean, in_toxic = uses / chances
+    return tried[(in_toxic >= _CUE_LIFT * in_clean) & (surprise >= np.log1p(2 * len(tried)))]
+
+
+def _recurring_traits(words: list[Words], labels: list[np.ndarray]) -> np.ndarray:
+    held = [np.zeros(0, np.uint64)]
+    for some, toxic in zip(words, labels, strict=True):
+        traits, texts = _traits(some), np.split(some.codes, some.bounds[1:-1])
+        held += [np.unique(traits[codes]) for codes in compress(texts, toxic)]
+    traits, holders = np.unique(np.concatenate(held), return_counts=True)
+    return traits[holders >= _CUE_DOCUMENTS]
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
