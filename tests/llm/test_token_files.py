@@ -19,7 +19,7 @@ from tripmill.llm.bit_packing import PackedShard, pack, unpack, write_shard
 from tripmill.llm.task_files import whole_file
 from tripmill.llm.token_files import read_token_files, write_token_files
 
-TRICKY = st.sampled_from([" ", "\n", "'s", "́", "Σ", " ", "<|endoftext|>", "12", "."])
+TRICKY = st.sampled_from([" ", "\n", "'s", "́", "Σ", " ", "<|endoftext|>", "a", "~"])
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -54,7 +54,9 @@ def test_any_stretch_of_a_file_can_be_read():
     assert shard.documents.to_pylist() == [7, None, 9]
     assert shard.document(1).tolist() == ids[3:23].tolist()
     for start in range(41):
-        assert all(list(shard.ids(start, stop)) == list(ids[start:stop]) for stop in range(start, 41))
+        assert all(
+            list(shard.ids(start, stop)) == list(ids[start:stop]) for stop in range(start, 41)
+        )
     with pytest.raises(ValueError, match="not a complete file"):
         PackedShard(pa.BufferReader(data[:-1]))
 

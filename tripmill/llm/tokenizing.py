@@ -1,13 +1,13 @@
 """Turning batches of texts into token ids with a tokenizer file of the `tokenizers` library."""
 
 import json
+import string
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import batched, chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tripmill.llm.words import bounds_of, ranges
@@ -16,9 +16,14 @@ from tripmill.llm.words import bounds_of, ranges
 MEMO_WORDS = 1_000_000
 MEMO_IDS = 16_000_000
 
-_TEXTS_AT_ONCE = 4096
+# New words are encoded so many to a text, with a rare word between them to show where each ends.
+_WORDS_AT_ONCE = 256
+_DIVIDER = "~"
 
-# Normalisers that never act across a space, and pre-tokenisers that cut at spaces and drop them.
+_SPACES = b" \t\n\r"
+_SPACE, _LETTER, _MARK, _OTHER = range(4)
+
+# Normalisers that act within words, and pre-tokenisers that drop spaces and cut before punctuation.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -29,7 +34,6 @@ _LOCAL_NORMALIZERS = (
 )
 _SPACE_DROPPERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -43,8 +47,9 @@ _SPACE_DROPPERS = (
 class TextEncoder:
     """Encodes whole texts, without special tokens, padding or truncation. Null counts as empty.
 
-    Where the tokenizer's definition shows that it treats the words between spaces one by one, each
-    distinct word is encoded once and remembered, which is several times faster for the same ids.
+    Where the tokenizer's definition shows that it treats words and the punctuation after them one
+    by one, each distinct word is encoded once and remembered. That is several times faster, and the
+    ids are the same.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -52,6 +57,7 @@ class TextEncoder:
         self._definition = json.dumps(definition | {"padding": None, "truncation": None})
         self.by_word = _treats_words_alone(definition)
         self.greatest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self._kinds = _byte_kinds(definition)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,37 +65,62 @@ class TextEncoder:
         texts = texts.fill_null("")
         if not self.by_word:
             return self._encode_each(texts.to_pylist())
-        words = pc.split_pattern(texts, " ")
-        spelled = words.flatten().dictionary_encode()
+        words, word_bounds = self._cut(texts)
+        spelled = words.dictionary_encode()
         entries = self._remember(spelled.dictionary.to_numpy(zero_copy_only=False))
         starts, stops = self._bounds[entries], self._bounds[entries + 1]
         codes = spelled.indices.to_numpy()
         lengths = (stops - starts)[codes]
-        return self._ids[ranges(starts[codes], lengths)], bounds_of(lengths)[words.offsets]
+        return self._ids[ranges(starts[codes], lengths)], bounds_of(lengths)[word_bounds]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _divider_ids(self) -> np.ndarray:
+        return self._encode_each([_DIVIDER])[0]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut at spaces, and from letter to mark. Return the words and the texts' bounds."""
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        joined = b" ".join([b"", *encoded, b""])
+        kinds = np.frombuffer(joined.translate(self._kinds), np.uint8)
+        filled, cuts = kinds != _SPACE, (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+        starts = np.flatnonzero(cuts | (filled[:-1] < filled[1:]))
+        ends = np.flatnonzero(cuts | (filled[:-1] > filled[1:]))
+        buffers = map(pa.py_buffer, [bounds_of(ends - starts), joined.translate(None, _SPACES)])
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, *buffers])
+        return words, np.searchsorted(starts, bounds_of([len(text) + 1 for text in encoded]))
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.extend(encoding.ids for encoding in encodings)
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the words' ids and their counts. One call for all costs half of one for each."""
+        ids, _ = self._encode_each([f" {_DIVIDER} ".join(["", *words, ""])])
+        dividers = np.flatnonzero(ids == self._divider_ids) if len(self._divider_ids) == 1 else []
+        if len(dividers) == len(words) + 1:
+            return np.delete(ids, dividers), np.diff(dividers) - 1
+        ids, bounds = self._encode_each(words)
+        return ids, np.diff(bounds)
+
     def _remember(self, words: np.ndarray) -> np.ndarray:
         """Return the entry of each distinct word in the memo, adding those that it lacks."""
         if len(self._entries) > MEMO_WORDS or len(self._ids) > MEMO_IDS:
             self._forget()
         entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(entries < 0)
-        ids, bounds = self._encode_each(words[new].tolist())
+        if not len(new):
+            return entries
+        batches = batched(words[new], _WORDS_AT_ONCE)
+        ids, counts = zip(*(self._encode_words(list(some)) for some in batches), strict=True)
         entries[new] = len(self._bounds) - 1 + np.arange(len(new))
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.concatenate(counts).cumsum())
+        self._ids = np.concatenate([self._ids, *ids])
         self._entries.update(zip(words[new], entries[new].tolist(), strict=True))
         return entries
 
@@ -104,9 +135,19 @@ def _treats_words_alone(definition: dict) -> bool:
 
     cutters = steps(definition.get("pre_tokenizer"), "pretokenizers")
     normalizers = steps(definition.get("normalizer"), "normalizers")
+    added = definition["added_tokens"]
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and any(step in _SPACE_DROPPERS for step in cutters[:1])
         and all(step["type"] == "ByteLevel" for step in cutters[1:])
-        and all(len(token["content"].split(" ")) == 1 for token in definition["added_tokens"])
+        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(token["single_word"] or token["normalized"] for token in added)
     )
+
+
+def _byte_kinds(definition: dict) -> bytes:
+    """Sort bytes into spaces, letters, marks and others. Added tokens are never cut at a mark."""
+    uncut = set("_").union(*(token["content"] for token in definition["added_tokens"]))
+    kinds = {ord(mark): _MARK for mark in string.punctuation if mark not in uncut}
+    kinds |= dict.fromkeys(_SPACES, _SPACE) | dict.fromkeys(string.ascii_letters.encode(), _LETTER)
+    return bytes(kinds.get(byte, _OTHER) for byte in range(256))
