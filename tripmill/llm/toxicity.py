@@ -6,6 +6,7 @@ is a cue, which is to say that it occurs in toxic documents far too exclusively
 word list is built in, so any language can be learned.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +86,11 @@ def fit_toxicity(
     toxic = draw(known.where("toxic"), max_documents // 4)
     clean = draw(known.where(~F.col("toxic")), max_documents - max_documents // 4)
     sample = with_sample_texts(toxic.union(clean), texts, max_bytes)
-    shuffled = sample.withColumn("order", F.hash("id")).toArrow().sort_by([("order", "ascending")])
-    return _train(shuffled, (totals["toxic"] + 1) / (totals["rows"] + 2), tokens_col is not None)
+    toxic_share = (totals["toxic"] + 1) / (totals["rows"] + 2)
+    train = partial(_train_in_task, toxic_share, tokens_col is not None)
+    ordered = sample.coalesce(1).sortWithinPartitions(F.hash("id"), "id")
+    trained = ordered.mapInArrow(train, "model binary").collect()
+    return pickle.loads(trained[0]["model"]) if trained else _untrained(toxic_share)
 
 
 def score_toxicity(
@@ -153,14 +157,25 @@ def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(amount)), presence, np.log1p(per_thousand)])
 
 
+def _untrained(toxic_share: float) -> ToxicityModel:
+    prior = np.array([np.log(toxic_share / (1 - toxic_share)), 0.0, 0.0])
+    return ToxicityModel(ChainTagger(_FEATURES), prior)
+
+
+def _train_in_task(
+    toxic_share: float, tokens_marked: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Training takes some fifteen times the sample's size, which an executor can spare best."""
+    if sample := list(filter(len, batches)):
+        model = _train(pa.Table.from_batches(sample), toxic_share, tokens_marked)
+        yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+
+
 def _train(sample: pa.Table, toxic_share: float, tokens_marked: bool) -> ToxicityModel:
-    sample = sample.filter(_is_novel(_split(sample)[1])) if len(sample) else sample
-    pieces, words = _split(sample)
+    pieces, words = _split(sample.filter(_is_novel(_split(sample)[1])))
     labels = [piece["toxic"].to_numpy(zero_copy_only=False) for piece in pieces]
-    tagger, tokens = ChainTagger(_FEATURES), [_tokens(some) for some in words]
-    prior = np.array([np.log(toxic_share / (1 - toxic_share)), 0.0, 0.0])
-    if not pieces:
-        return ToxicityModel(tagger, prior)
+    model, tokens = _untrained(toxic_share), [_tokens(some) for some in words]
+    tagger, prior = model.tagger, model.calibration
     tags = map(_marked_tags, pieces, words) if tokens_marked else _cue_tags(words, labels)
     tagger.fit(list(zip(tokens, tags, strict=True)))
     evidence = [_evidence(some, tagger.marginals(same)[0]) for some, same in zip(words, tokens)]
