@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.texts import ODD_DOCUMENTS, as_frame, prose, words_of
 from tripmill.llm.class_lm import fit_class_model, score_texts
+from tripmill.llm.class_ngrams import ngram_numbers, smoothed_transitions
 from tripmill.llm.exchange import class_bigrams, exchange_classes
 from tripmill.llm.jobs import language_model_scores
 
@@ -48,7 +49,8 @@ def test_scores_equal_a_direct_computation_however_few_counts_are_broadcast(spar
     dice = random.Random(3)
     training = [(number, prose(dice, 50)) for number in range(40)] + ODD_DOCUMENTS[:-1] * 2
     rows = [*training, ODD_DOCUMENTS[-1], (None, "never Seen ba")]
-    model = fit_class_model(as_frame(spark, training), class_count=6, frequent_words=20, endings=9)
+    options = {"class_count": 6, "frequent_words": 20, "endings": 9, "order": 2}
+    model = fit_class_model(as_frame(spark, training), **options)
 
     sentences = {row[0]: [*words_of(row[1]), ""] for row in rows}
     tokens = sorted(set(chain(*sentences.values())))
@@ -76,6 +78,34 @@ def test_scores_equal_a_direct_computation_however_few_counts_are_broadcast(spar
             )
 
 
+def test_histories_stop_at_the_start_of_a_text():
+    classes = np.array([1, 2, 3, 0, 0, 4, 0])
+    assert ngram_numbers(classes, 10, 3).tolist() == [1, 12, 123, 230, 0, 4, 40]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+@pytest.mark.parametrize("mean_count", [0, 0.3, 50])
+def test_transitions_after_any_history_are_positive_and_sum_to_one(order, mean_count):
+    transitions = smoothed_transitions(np.random.default_rng(4).poisson(mean_count, (5,) * order))
+    assert transitions.shape == (5,) * order and (transitions > 0).all()
+    assert transitions.sum(axis=-1) == pytest.approx(1)
+
+
+def test_trigrams_learn_what_bigrams_cannot_and_score_each_text_on_its_own(spark):
+    rows = list(enumerate(["left and right", "up and down"] * 50)) + ODD_DOCUMENTS[:3]
+    asked = [(1, "left and right"), (2, "left and down"), (3, None), (4, "left and right")]
+
+    def scores(order: int) -> list[float]:
+        model = fit_class_model(as_frame(spark, rows), class_count=6, order=order)
+        scored = score_texts(as_frame(spark, asked).coalesce(1), model).collect()
+        return [row.score for row in sorted(scored)]
+
+    bigram, trigram = scores(2), scores(3)
+    assert bigram[0] == pytest.approx(bigram[1])
+    assert trigram[0] > bigram[0] and trigram[1] < bigram[1] - 1
+    assert trigram[0] == pytest.approx(trigram[3])
+
+
 def test_classes_beat_unigrams_on_held_out_documents(spark, medium_tables):
     scores = language_model_scores(spark, medium_tables).where("held_out").toPandas()
     assert (scores.score - scores.base_score).sum() / scores.n_tokens.sum() > 0.15

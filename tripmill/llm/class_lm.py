@@ -1,6 +1,6 @@
-"""A class-based bigram language model (Brown et al., 1992), to score how natural texts are.
+"""A class-based n-gram language model (Brown et al., 1992), to score how natural texts are.
 
-    P(word | previous word) = P(class | previous class) * P(word | class)
+    P(word | previous words) = P(class | previous classes) * P(word | class)
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. The
 vocabulary has no limit and stays a Spark table. For clustering, each frequent word is a unit of its
@@ -8,7 +8,7 @@ own, while rarer words are tied by their ending and change class together. Every
 is so counted in a matrix of fixed size, and a word that was never seen has a class as well.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.llm.class_ngrams import ngram_numbers, smoothed_transitions
 from tripmill.llm.corpus import share, texts_of
 from tripmill.llm.exchange import class_bigrams, exchange_classes
 from tripmill.llm.words import Words, lists_by_owner, owners_of, places_in, text_slices
@@ -28,6 +29,8 @@ from tripmill.operators.evaluation import materialize, materialize_with
 _END = b""
 _ENDING_BYTES = 3
 _LONGEST_SHARED_WORD = 64
+# The table of class transitions is broadcast, so it may have this many entries at most.
+_MOST_TRANSITIONS = 2**23
 _PARTIAL = "id long, n_tokens long, known long, log_counts double, rest double, rare array<binary>"
 
 
@@ -52,7 +55,8 @@ class Units:
 class WordClasses:
     """The class of each unit, and what scores need of the classes, as logarithms to base 10.
 
-    Both distributions add one to every count. A class's words share its mass with one unknown word.
+    `log_transitions` has one axis per place of the n-gram. Emissions add one to every count, and a
+    class's words share its mass with one unknown word.
     """
 
     units: Units
@@ -81,14 +85,20 @@ def fit_class_model(
     class_count: int = 48,
     frequent_words: int = 1024,
     endings: int = 1024,
+    order: int = 3,
 ) -> ClassModel:
-    """Count all tokens and all pairs of neighbours in two passes, and cluster the units.
+    """Fit a model that predicts each token's class from the `order` - 1 classes before it.
+
+    One pass counts all tokens and one all pairs of neighbours, by which the units are clustered.
+    Above the order 2, a third pass counts the n-grams of the classes.
 
     A null or empty text is one end token, and repeated rows count each time. Ties in frequency go
     to the lesser spelling. An empty table gives a model that knows no token.
     """
     if class_count < 2:
         raise ValueError("need a class for the end of a text and at least one for words")
+    if order < 2 or class_count**order > _MOST_TRANSITIONS:
+        raise ValueError(f"need order >= 2, and class_count ** order <= {_MOST_TRANSITIONS}")
     texts = documents.select(F.col(text_col).cast("string").alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token binary, count long")
     vocabulary, totals = materialize_with(
@@ -97,10 +107,12 @@ def fit_class_model(
         types=F.count("*"),
     )
     units, unit_types = _choose_units(vocabulary, totals["types"], frequent_words, endings)
-    bigrams = _unit_bigrams(texts, units)
+    bigrams = _count_ngrams(texts, units.of, len(units), 2)
     classes = exchange_classes(bigrams, class_count)
-    joint = class_bigrams(bigrams, classes, class_count)
-    transitions = (joint + 1) / (joint + 1).sum(axis=1, keepdims=True)
+    ngrams = joint = class_bigrams(bigrams, classes, class_count)
+    if order > 2:
+        ngrams = _count_ngrams(texts, lambda tokens: classes[units.of(tokens)], class_count, order)
+    transitions = smoothed_transitions(ngrams)
     masses = joint.sum(axis=0) + np.bincount(classes, unit_types, class_count) + 1
     word_classes = WordClasses(units, classes, np.log10(transitions), np.log10(masses))
     return ClassModel(vocabulary, totals["tokens"], totals["types"], word_classes)
@@ -188,21 +200,24 @@ def _choose_units(
     return Units(words, tied["ending"].combine_chunks()), np.array([*named, types - sum(named)])
 
 
-def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
+def _count_ngrams(
+    texts: DataFrame, symbol_of: Callable[[pa.Array], np.ndarray], symbols: int, order: int
+) -> np.ndarray:
+    """Count the n-grams of all tokens' units or classes. Each task fills a table of fixed size."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(units) ** 2, np.int64)
+        counts = np.zeros(symbols**order, np.int64)
         for rows in text_slices(batches):
             distinct, codes, _ = _tokens(rows["text"])
-            sequence = units.of(distinct)[codes].astype(np.int64)
-            np.add.at(counts, np.roll(sequence, 1) * len(units) + sequence, 1)
-        pairs = np.flatnonzero(counts)
-        yield from pa.table({"pair": pairs, "count": counts[pairs]}).to_batches(100_000)
+            np.add.at(counts, ngram_numbers(symbol_of(distinct)[codes], symbols, order), 1)
+        seen = np.flatnonzero(counts)
+        yield from pa.table({"ngram": seen, "count": counts[seen]}).to_batches(100_000)
 
-    counted = texts.mapInArrow(count, "pair long, count long")
-    summed = counted.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    bigrams = np.zeros(len(units) ** 2)
-    bigrams[summed["pair"].to_numpy()] = summed["count"].to_numpy()
-    return bigrams.reshape(len(units), len(units))
+    counted = texts.mapInArrow(count, "ngram long, count long")
+    summed = counted.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow()
+    ngrams = np.zeros(symbols**order)
+    ngrams[summed["ngram"].to_numpy()] = summed["count"].to_numpy()
+    return ngrams.reshape((symbols,) * order)
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> DataFrame:
@@ -224,14 +239,15 @@ def _partial_sums(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     for rows in text_slices(batches, 6 * 1024 * 1024):
         distinct, codes, lengths = _tokens(rows["text"])
         counts, owners = common_counts[places_in(distinct, common_tokens)], owners_of(lengths)
-        classes, rare = word_classes.of(distinct)[codes], (counts == 0)[codes]
+        ngrams = ngram_numbers(word_classes.of(distinct)[codes], len(log_steps), log_steps.ndim)
+        rare = (counts == 0)[codes]
         yield pa.record_batch(
             {
                 "id": rows["id"],
                 "n_tokens": lengths,
                 "known": lengths - np.bincount(owners[rare], minlength=len(lengths)),
                 "log_counts": np.bincount(owners, np.log10(counts + 1)[codes]),
-                "rest": np.bincount(owners, log_steps[np.roll(classes, 1), classes]),
+                "rest": np.bincount(owners, log_steps.ravel()[ngrams]),
                 "rare": lists_by_owner(distinct.take(codes[rare]), owners[rare], len(lengths)),
             }
         )
