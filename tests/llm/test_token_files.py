@@ -17,7 +17,7 @@ from tests.llm.texts import ODD_DOCUMENTS, as_frame, prose
 from tripmill.llm import tokenizing
 from tripmill.llm.bit_packing import PackedShard, pack, unpack, write_shard
 from tripmill.llm.task_files import whole_file
-from tripmill.llm.token_files import read_token_files, write_token_files
+from tripmill.llm.token_files import TokenFiles, read_stretches, read_token_files, write_token_files
 
 TRICKY = st.sampled_from([" ", "\n", "'s", "́", "Σ", " ", "<|endoftext|>", "a", "~"])
 
@@ -98,6 +98,32 @@ def test_odd_documents_come_back_in_order_from_several_files(spark, tmp_path):
         write_token_files(shuffled, str(tmp_path), tokenizer_file(), end_id=1)
 
 
+def test_a_task_starts_new_files_and_stretches_are_read_across_them(spark, tmp_path):
+    dice, path = random.Random(2), str(tmp_path / "with space")
+    rows = [(number, prose(dice, 20)) for number in range(30)]
+    options = {"end_id": 1, "files": 1, "block_ids": 16, "file_ids": 100}
+    write_token_files(as_frame(spark, rows), path, tokenizer_file(), **options)
+    plain = Tokenizer.from_file(tokenizer_file())
+    encoded = [[*plain.encode(text, add_special_tokens=False).ids, 1] for _, text in rows]
+    whole = [token for ids in encoded for token in ids]
+    asked = [(start, 250) for start in range(-20, len(whole) + 99, 37)] + [(5, 0), (6, -3)]
+    odd = [(None, 1), (1, None), asked[0]]
+
+    found = read_stretches(spark.createDataFrame(asked + odd, "start long, n_tokens long"), path)
+
+    sizes = [row.n_tokens for row in spark.read.parquet(f"{path}/manifest").collect()]
+    assert len(sizes) > 5 and max(sizes) < 250 and len(TokenFiles(path)) == len(whole)
+    assert [row.ids for row in read_token_files(spark, path).orderBy("start").collect()] == encoded
+    assert sorted(found.collect()) == [
+        (start, count, whole[max(start, 0) : start + count]) for start, count in sorted(asked)
+    ]
+
+
+def test_an_empty_corpus_has_no_ids_anywhere(spark, tmp_path):
+    write_token_files(as_frame(spark, []), str(tmp_path), tokenizer_file(), end_id=1)
+    assert TokenFiles(str(tmp_path)).ids(0, 5).tolist() == []
+
+
 def test_a_task_that_dies_leaves_no_file_under_its_name(tmp_path):
     with pytest.raises(OSError, match="lost"), whole_file(tmp_path.as_uri(), "a.ids") as stream:
         stream.write(b"half")

@@ -2,26 +2,31 @@
 
 import zlib
 from collections.abc import Iterator
+from contextlib import closing
 from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.bit_packing import PackedShard, write_shard
 from tripmill.llm.corpus import share, texts_of
-from tripmill.llm.task_files import empty_folder, open_file, task_file_name, whole_file
+from tripmill.llm.task_files import empty_folder, open_file, resolve, task_file_name, whole_file
 from tripmill.llm.tokenizing import TextEncoder
-from tripmill.llm.words import text_slices
+from tripmill.llm.words import SLICE_BYTES, bounds_of, text_slices
 from tripmill.storage import Location
 
 _FILES = "file string, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _IDS_AT_ONCE = 2_000_000
 
+# Some documents' ids, their lengths, and their token ids end to end.
+_Piece = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def write_token_files(
     documents: DataFrame,
@@ -32,17 +37,21 @@ def write_token_files(
     text_col: str = "text",
     files: int | None = None,
     block_ids: int = 65_536,
+    file_ids: int = 2**27,
 ) -> None:
     """Encode each text, append `end_id` and write all ids to a new folder in order of document id.
 
-    An id takes the fewest bits that hold the vocabulary; `bit_packing` describes the files. Their
-    number is `files`, or else that of Spark's shuffle partitions. The Parquet dataset `manifest` is
-    written last and gives each `file` with its `start` in the whole sequence.
+    An id takes the fewest bits that hold the vocabulary; `bit_packing` describes the files. They
+    are written by `files` tasks, or else by one per shuffle partition. A task starts another file
+    after about `file_ids` ids, so no file or index grows with the corpus. The Parquet dataset
+    `manifest` is written last and gives each `file` with its `start` in the whole sequence.
 
     A null or empty text is just the end id, and long texts are encoded whole. Repeated rows are
     each written. Rows that share an id are ordered by a hash of the text, and rows without one come
     last. An empty table gives an empty manifest.
     """
+    if min(block_ids, file_ids) < 1:
+        raise ValueError("blocks and files need at least one id")
     spark = documents.sparkSession
     encoder = TextEncoder(tokenizer_file)
     width = max(encoder.greatest_id, end_id, 1).bit_length()
@@ -51,7 +60,8 @@ def write_token_files(
     order = [F.asc_nulls_last("id"), F.col("tie")]
     ranged = texts.repartitionByRange(files, *order) if files else texts.repartitionByRange(*order)
     ordered = ranged.sortWithinPartitions(*order).withColumn("text", F.make_valid_utf8("text"))
-    write = partial(_write_file, folder, share(spark, encoder), end_id, width, block_ids)
+    shared = share(spark, encoder)
+    write = partial(_write_files, folder, shared, end_id, width, block_ids, file_ids)
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     ordered.mapInArrow(write, _FILES).withColumn("start", start).write.parquet(f"{path}/manifest")
 
@@ -68,23 +78,101 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     return manifest.repartition(max(1, manifest.count())).mapInArrow(read, schema)
 
 
-def _write_file(
+def read_stretches(
+    stretches: DataFrame, path: str, start_col: str = "start", length_col: str = "n_tokens"
+) -> DataFrame:
+    """Return `start`, `n_tokens` and the `ids` of stretches of the whole sequence at `path`.
+
+    A stretch may span documents and files, and only the blocks that hold it are read. It yields the
+    ids that exist within its bounds, which may be none. Rows with a null bound are left out, and
+    repeated ones are answered once.
+    """
+    folder = Location(stretches.sparkSession, path).uri
+    asked = stretches.select(
+        F.col(start_col).cast("long").alias("start"),
+        F.col(length_col).cast("long").alias("n_tokens"),
+    )
+    in_file_order = asked.dropna().distinct().orderBy("start")
+    schema = "start long, n_tokens long, ids array<long>"
+    return in_file_order.mapInArrow(partial(_read_stretches, folder), schema)
+
+
+class TokenFiles:
+    """Random access by position to a folder of `write_token_files`, given by URI or absolute path.
+
+    It needs no Spark session, so a training loader can use it too. One file is open at a time.
+    """
+
+    def __init__(self, folder: str):
+        self._folder = folder.rstrip("/")
+        files, path = resolve(f"{self._folder}/manifest")
+        manifest = pq.read_table(path, filesystem=files).sort_by("start")
+        self._names = manifest["file"].to_pylist()
+        self._bounds = bounds_of(manifest["n_tokens"].to_numpy())
+        self._number = self._file = self._shard = None
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """Return the ids that exist from `start` up to `stop`."""
+        parts, start, stop = [np.zeros(0, np.uint32)], max(start, 0), min(stop, len(self))
+        while start < stop:
+            number = np.searchsorted(self._bounds, start, "right") - 1
+            first, end = self._bounds[number : number + 2]
+            parts.append(self._opened(number).ids(start - first, min(stop, end) - first))
+            start = end
+        return np.concatenate(parts)
+
+    def close(self) -> None:
+        """Close the file that was read last."""
+        if self._file is not None:
+            self._file.close()
+        self._number = self._file = self._shard = None
+
+    def _opened(self, number: int) -> PackedShard:
+        if number != self._number:
+            self.close()
+            self._file = open_file(f"{self._folder}/{self._names[number]}")
+            self._number, self._shard = number, PackedShard(self._file)
+        return self._shard
+
+
+def _read_stretches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with closing(TokenFiles(folder)) as files:
+        for batch in batches:
+            lengths = batch["n_tokens"].to_numpy().clip(0, len(files))
+            for first, stop in _portions(bounds_of(lengths)):
+                rows = batch.slice(first, stop - first)
+                asked = zip(rows["start"].to_pylist(), rows["n_tokens"].to_pylist(), strict=True)
+                ids = [files.ids(start, start + count).astype(np.int64) for start, count in asked]
+                yield rows.append_column("ids", pa.array(ids, pa.list_(pa.int64())))
+
+
+def _write_files(
     folder: str,
     encoder: Broadcast,
     end_id: int,
     width: int,
     block_ids: int,
+    file_ids: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def encoded(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    def encoded(rows: pa.RecordBatch) -> _Piece:
         ids, bounds = encoder.value.encode(rows["text"])
         return rows["id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)
 
-    pieces = map(encoded, text_slices(batches))
-    if first := next(pieces, None):
-        name = task_file_name(".ids")
+    def one_file(pieces: Iterator[_Piece]) -> Iterator[_Piece]:
+        written = 0
+        while written < file_ids and (piece := next(pieces, None)):
+            written += piece[1].sum()
+            yield piece
+
+    pieces = map(encoded, text_slices(batches, min(SLICE_BYTES, file_ids)))
+    for number, first in enumerate(pieces):
+        name, own = task_file_name(f"-{number:06d}.ids"), one_file(chain([first], pieces))
         with whole_file(folder, name) as stream:
-            documents, tokens = write_shard(stream, chain([first], pieces), width, block_ids)
+            documents, tokens = write_shard(stream, own, width, block_ids)
         yield pa.record_batch({"file": [name], "n_documents": [documents], "n_tokens": [tokens]})
 
 
@@ -97,8 +185,7 @@ def _read_files(
 
 
 def _read_documents(shard: PackedShard, start: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    cuts = np.flatnonzero(np.diff(shard.token_bounds[:-1] // _IDS_AT_ONCE, prepend=-1))
-    for first, stop in pairwise([*cuts, len(shard.documents)]):
+    for first, stop in _portions(shard.token_bounds):
         bounds = shard.token_bounds[first : stop + 1]
         ids = shard.ids(bounds[0], bounds[-1]).astype("<u4", copy=False)
         offsets = (bounds - bounds[0]).astype(np.int32)
@@ -111,3 +198,9 @@ def _read_documents(shard: PackedShard, start: int, with_ids: bool) -> Iterator[
         if with_ids:
             columns["ids"] = pa.ListArray.from_arrays(offsets, ids.astype(np.int64))
         yield pa.record_batch(columns)
+
+
+def _portions(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut rows, whose ids lie end to end within these bounds, into ranges that fit in a batch."""
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // _IDS_AT_ONCE, prepend=-1))
+    return pairwise([*cuts, len(bounds) - 1])
