@@ -36,6 +36,18 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark):
     assert sorted(hits.collect()) == brute_force(vectors, range(40), 5)
 
 
+def test_long_runs_of_shards_of_which_some_are_empty(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).integers(-2, 3, (60, 3)).tolist()))
+    frame = spark.createDataFrame(vectors.items(), INTEGERS)
+    index = build_index(frame, shard_size=1)
+
+    hits = top_k(index, frame, 4, block_size=20)
+
+    assert index.listed.count() < index.shards == 60
+    assert sorted(hits.collect()) == brute_force(vectors, vectors, 4)
+    assert top_k(index, frame.where("vec_id < 0"), 4).collect() == []
+
+
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     rows = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (None, [1.0]), (4, None)]
     rows += [(5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (8, [3e38]), (9, [1e9])]

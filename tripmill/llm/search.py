@@ -2,30 +2,36 @@
 
 import math
 import pickle
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.ball_tree import NO_SCORE, Ball, Search
-from tripmill.operators.evaluation import materialize, materialize_with
+from tripmill.llm.task_files import empty_folder, open_file, whole_file
+from tripmill.operators.evaluation import discard, materialize, materialize_with
 from tripmill.sources.tables import no_rows
+from tripmill.storage import work_folder
 
 _HITS = "query_id long, vec_id long, score long"
 
 # Each wave brings the number of searched shards to this many times what it was.
 _WAVE_GROWTH = 8
+# A run has at most this many shards, which bounds the work that one group can cost.
+_LONGEST_RUN = 256
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """One row per `shard`, numbered from 0, with its pickled `tree`."""
+    """A folder with a tree for each `shard` that is `listed`. Shards are numbered from 0."""
 
-    trees: DataFrame
+    folder: str
+    listed: DataFrame
     shards: int
     dimensions: int
 
@@ -51,19 +57,24 @@ def build_index(
 
     Rows without an id, without a vector or with a null component take no part. Shorter vectors,
     even empty ones, are padded with zeros. Of rows that share an id, the greatest vector counts.
+    The trees lie in the shared work folder and last as long as the application.
     """
     usable, totals = materialize_with(
         _usable(vectors, id_col, vector_col), rows=F.count("*"), dimensions=F.max(F.size("vector"))
     )
     shards, dimensions = math.ceil(totals["rows"] / shard_size), totals["dimensions"] or 0
+    folder = empty_folder(vectors.sparkSession, work_folder(vectors.sparkSession, "index"))
 
     def plant(shard: pa.Table) -> pa.Table:
         tree = Ball(shard["id"].to_numpy(), _matrix(shard["vector"], dimensions), leaf_size)
-        return pa.table({"shard": shard["shard"][:1], "tree": [cloudpickle.dumps(tree)]})
+        with whole_file(folder, _tree_name(shard["shard"][0].as_py())) as file:
+            file.write(cloudpickle.dumps(tree))
+        return shard.select(["shard"]).slice(0, 1)
 
     dealt = usable.withColumn("shard", _dealt(shards)).groupBy("shard")
-    trees = materialize(dealt.applyInArrow(plant, "shard int, tree binary"))
-    return VectorIndex(trees, shards, dimensions)
+    listed = materialize(dealt.applyInArrow(plant, "shard int"))
+    discard(usable)
+    return VectorIndex(folder, listed, shards, dimensions)
 
 
 def top_k(
@@ -81,29 +92,38 @@ def top_k(
     read by the rules of `build_index`; without queries or vectors there are no rows. A score
     beyond the range of a long counts as the nearest one within it.
 
-    A task searches one shard for one block of about `block_size` queries. Shards are searched in
-    waves of growing size, and each wave starts from the kth scores of those before it. Later shards
-    so prune from their root and return almost nothing that is not in the final result.
+    A block of about `block_size` queries visits a run of shards, one tree at a time, and carries
+    its kth scores from each to the next. Trees are read where they lie and never shuffled; a query
+    is copied once per run. Shards are searched in waves of growing size, and all runs of a wave
+    start from the kth scores of the waves before it, so they return little that is not final.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked, totals = materialize_with(_usable(queries, id_col, vector_col), rows=F.count("*"))
+    usable, totals = materialize_with(_usable(queries, id_col, vector_col), rows=F.count("*"))
     blocks = max(1, math.ceil(totals["rows"] / block_size))
-    asked = asked.select(F.col("id").alias("query_id"), "vector", _dealt(blocks).alias("block"))
-    dimensions = index.dimensions
+    asked = usable.select(F.col("id").alias("query_id"), "vector", _dealt(blocks).alias("block"))
+    folder, dimensions, spark = index.folder, index.dimensions, queries.sparkSession
+    runs_for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / blocks)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, dimensions, skip_own_id)
+    def search(run: pa.Table, block: pa.Table) -> pa.Table:
+        trees = (_read_tree(folder, shard) for shard in run["shard"].to_pylist())
+        return _search_run(trees, block, k, dimensions, skip_own_id)
 
-    best, searched = _ranked(no_rows(queries.sparkSession, _HITS), k), 0
+    best, searched = _ranked(no_rows(spark, _HITS), k), 0
     while searched < index.shards:
         first, searched = searched, min(index.shards, max(1, searched * _WAVE_GROWTH))
+        size = searched - first
+        runs = min(size, max(runs_for_all_cores, math.ceil(size / _LONGEST_RUN)))
+        wave = index.listed.where(F.col("shard").between(first, searched - 1)).select(
+            "shard", (F.col("shard") % runs).alias("run"), _each(blocks).alias("block")
+        )
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        wave = index.trees.where(F.col("shard").between(first, searched - 1))
-        trees = wave.withColumn("block", _each(0, blocks)).groupBy("shard", "block")
-        probes = asked.join(floors, "query_id", "left").withColumn("shard", _each(first, searched))
-        hits = trees.cogroup(probes.groupBy("shard", "block")).applyInArrow(search, _HITS)
-        best = materialize(_ranked(hits.unionByName(best.drop("rank")), k))
+        probes = asked.join(floors, "query_id", "left").withColumn("run", _each(runs))
+        visits = _by_visit(wave, runs * blocks).cogroup(_by_visit(probes, runs * blocks))
+        hits, earlier = visits.applyInArrow(search, _HITS), best
+        best = materialize(_ranked(hits.unionByName(earlier.drop("rank")), k))
+        discard(earlier)
+    discard(usable)
     return best
 
 
@@ -123,8 +143,13 @@ def _dealt(parts: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(max(1, parts))).cast("int")
 
 
-def _each(start: int, stop: int) -> Column:
-    return F.explode(F.sequence(F.lit(start), F.lit(stop - 1)))
+def _each(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+
+def _by_visit(rows: DataFrame, visits: int) -> GroupedData:
+    """Fix the number of tasks: a visit is few bytes but much work, so Spark would merge many."""
+    return rows.repartition(visits, "run", "block").groupBy("run", "block")
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -132,13 +157,22 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_shard(
-    shard: pa.Table, block: pa.Table, k: int, dimensions: int, skip_own_id: bool
+def _tree_name(shard: int) -> str:
+    return f"shard-{shard:08d}.tree"
+
+
+def _read_tree(folder: str, shard: int) -> Ball:
+    with open_file(f"{folder}/{_tree_name(shard)}") as file:
+        return pickle.loads(file.read())
+
+
+def _search_run(
+    trees: Iterable[Ball], block: pa.Table, k: int, dimensions: int, skip_own_id: bool
 ) -> pa.Table:
     ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
     search = Search(_matrix(block["vector"], dimensions), floors, k, ids if skip_own_id else None)
-    for tree in shard["tree"]:
-        pickle.loads(tree.as_py()).search(search)
+    for tree in trees:
+        tree.search(search)
     found = np.nonzero(search.scores != NO_SCORE)
     return pa.table(
         {"query_id": ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]}
