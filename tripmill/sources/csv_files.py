@@ -166,21 +166,23 @@ def _scan(
     lines = lines.select(file_name, "value", opened.otherwise(0).alias("opened"))
     # The text source has already removed the byte order mark, so no line counts as the first.
     filled = with_evaluated(lines, value=csv_text.line_content(F.col("value"), F.lit(0))).dropna()
-    records = filled.mapInArrow(_drop_headers, filled.drop("opened").schema)
+    # The answer depends on the line before, so Spark must not move other filters ahead of it.
+    is_header = F.arrow_udf(_mark_headers, "boolean").asNondeterministic()
+    records = filled.where(~is_header("opened")).drop("opened")
     return with_evaluated(records, fields=csv_text.fields(F.col("value"))).drop("value")
 
 
-def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the first line of each split that has `opened` a file.
+def _mark_headers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Mark the first line of each split that has opened a file; other splits are given as 0.
 
     Text rows have no numbers, so built-in functions could do this only with a shuffle of all lines.
+    Just one number per line leaves the JVM, and none of its text.
     """
     previous = 0
     for batch in filter(len, batches):
-        opened = batch["opened"].to_numpy()
-        is_record = (opened == 0) | (np.diff(opened, prepend=previous) == 0)
+        opened = batch.to_numpy()
+        yield pa.array((opened != 0) & (np.diff(opened, prepend=previous) != 0))
         previous = opened[-1]
-        yield batch.drop_columns("opened").filter(is_record)
 
 
 def _field(place: Column) -> Column:
