@@ -40,7 +40,8 @@ def test_shingle_sets_and_their_comparison_follow_the_definition(texts, size):
     expected = np.array([[are_linked(first, second) for second in sets] for first in sets])
     likeness = SimilarTexts(size, 80)
     assert (likeness.crosswise(encoded, encoded) == expected).all()
-    assert (likeness.pairwise(encoded, encoded[::-1]) == expected[:, ::-1].diagonal()).all()
+    alike = likeness.distances(encoded, encoded[::-1]) <= likeness.max_distance
+    assert (alike == expected[:, ::-1].diagonal()).all()
 
 
 def test_signature_distances_are_binomial_in_the_similarity():

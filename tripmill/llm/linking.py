@@ -1,7 +1,7 @@
 """Connecting the members of groups that are alike, without listing all their pairs."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Protocol
@@ -13,68 +13,120 @@ from pyspark.sql import functions as F
 
 from tripmill.graphs.components import least_connected
 from tripmill.llm.words import text_slices
-from tripmill.operators.evaluation import materialize
+from tripmill.operators.evaluation import materialize, materialize_with
 from tripmill.operators.joins import join_splittable
 
 # A task holds two tiles at a time, each with about this many members or bytes of values at most.
 TILE_MEMBERS = 1024
 TILE_BYTES = 3 * 1024 * 1024
 
+# Strays get a pivot of their own while the last one settled a member for every so many of them.
+_STRAYS_PER_SETTLED = 8
+# Bounds on distances are widened by this much, so rounding never rules out a link.
+_SLACK = 1e-9
+
 _CELL = ("group", "stray_tile", "member_tile")
 _LINKS_AT_ONCE = 10_000
 
 
 class Likeness(Protocol):
-    """A symmetric test on binary values."""
+    """Binary values are alike within `max_distance`. Distances obey the triangle inequality."""
+
+    max_distance: int
 
-    def pairwise(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        """Test each left value against the right one at the same place."""
+    def distances(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+        """Measure each left value against the right one at the same place."""
 
     def crosswise(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        """Test each left value (rows) against every right one (columns)."""
+        """Tell whether each left value (rows) is like each right one (columns)."""
 
 
 def link_within_groups(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Return links (`source`, `target`) that connect all nodes that share a group and are alike.
 
     `members` pairs a `group` with a `node`. `nodes` gives each node's binary `value`, its size in
-    `bytes` and its `centrality`. Every member is first tested against the most central one of its
-    group, the pivot, which settles a crowd of copies with one test each. Only strays, which are
-    unlike their pivot, are tested against the other members. That is done tile by tile, so a group
-    of any size is spread over tasks, and each pair of tiles returns only a spanning forest.
+    `bytes` and its `centrality`. Every member is first measured against the most central one of its
+    group, the pivot, which settles a crowd of copies with one test each. The others are strays.
+    Many strays get a pivot of their own, for as long as pivots find crowds.
+
+    What remains are the pairs of the last strays, and those of a stray and a settled member whose
+    distances from the pivot allow a link. They are tested tile by tile, so a group of any size is
+    spread over tasks, and each pair of tiles returns only a spanning forest.
     """
-    members = members.join(nodes.drop("value"), "node")
+    values, links = nodes.select("node", "value"), []
+    while True:
+        followers = _followers(members.join(nodes.drop("value"), "node"))
+        distances = _pivot_distances(followers, values, likeness)
+        cast, totals = materialize_with(
+            _roles(followers.join(distances, ["node", "pivot"]), likeness.max_distance),
+            deferred=F.count_if("deferred"),
+        )
+        settled = distances.where(F.col("distance") <= likeness.max_distance)
+        links.append(settled.select("node", "pivot").toDF("source", "target"))
+        test = partial(_test_cells, likeness)
+        links.append(_cells(cast, values).mapInArrow(test, "source long, target long"))
+        if not totals["deferred"]:
+            return reduce(DataFrame.union, links)
+        members = cast.where("deferred").select("group", "node").distinct()
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """Return all members but the pivots, each with the `pivot` of its group."""
     pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
     pivots = members.groupBy("group").agg(pivot)
     followers = join_splittable(members, pivots, ["group"]).where(F.col("node") != F.col("pivot"))
-    followers = materialize(followers.select("group", "node", "bytes", "pivot"))
-    pivot_values = nodes.select(F.col("node").alias("pivot"), F.col("value").alias("pivot_value"))
-    tested = materialize(
-        followers.select("node", "pivot")
-        .distinct()
-        .join(pivot_values, "pivot")
-        .join(nodes.select("node", "value"), "node")
-        .mapInArrow(partial(_test_pivots, likeness), "node long, pivot long, stray boolean")
+    return materialize(followers.select("group", "node", "bytes", "pivot"))
+
+
+def _pivot_distances(followers: DataFrame, values: DataFrame, likeness: Likeness) -> DataFrame:
+    """Measure the `distance` of each `node` from its `pivot`, which is sent once to each tile."""
+    pairs = followers.drop("group").distinct()
+    crowds = pairs.groupBy("pivot").agg(_tiles(F.lit(True)).alias("tiles"))
+    following = join_splittable(pairs, crowds, ["pivot"]).withColumn("tile", _own_tile("tiles"))
+    leading = crowds.select("pivot", F.explode(_every_tile("tiles")), "pivot")
+    return (
+        following.select("pivot", "tile", "node")
+        .union(leading)
+        .join(values, "node")
+        .repartition("pivot", "tile")
+        .sortWithinPartitions("pivot", F.col("node") != F.col("pivot"))
+        .select("pivot", "node", "value")
+        .mapInArrow(partial(_measure, likeness), "node long, pivot long, distance double")
+        .transform(materialize)
     )
-    settled = tested.where(~F.col("stray")).select("node", "pivot").toDF("source", "target")
-    cells = _cells(followers.join(tested, ["node", "pivot"]), nodes)
-    spanning = cells.mapInArrow(partial(_test_cells, likeness), "source long, target long")
-    return settled.union(spanning)
 
 
-def _cells(followers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Bring each tile of a group's strays together with each tile of its members."""
+def _roles(followers: DataFrame, max_distance: int) -> DataFrame:
+    """Tell who is tested `as_stray` or `as_member`, and who is `deferred` to the next pivot.
 
-    def tiles(counted: Column) -> Column:
-        share = F.greatest(F.col("bytes") / TILE_BYTES, F.lit(1 / TILE_MEMBERS))
-        parts = F.ceil(F.least(share, F.lit(1.0)) * TILE_BYTES)
-        return F.ceil(F.sum(F.when(counted, parts)) / TILE_BYTES)
+    Two values that are alike differ by at most `max_distance` in their distance from the pivot. So
+    the core of a crowd is out of every stray's reach, and far strays are out of the crowd's.
+    """
+    distance, reach = F.col("distance"), max_distance + _SLACK
+    stray = distance > max_distance
+    groups = followers.groupBy("group").agg(
+        F.count_if(stray).alias("strays"),
+        F.count_if(~stray).alias("settled"),
+        F.min(F.when(stray, distance)).alias("nearest_stray"),
+        F.max(F.when(~stray, distance)).alias("farthest_settled"),
+    )
+    strays, settled = F.col("strays"), F.col("settled")
+    unsettled = groups.where((strays > 0) & (strays + settled > 1))
+    again = (strays > TILE_MEMBERS) & (strays <= settled * _STRAYS_PER_SETTLED)
+    near_crowd = distance <= F.col("farthest_settled") + reach
+    near_strays = distance >= F.col("nearest_stray") - reach
+    return join_splittable(followers, unsettled, ["group"]).select(
+        "group",
+        "node",
+        "bytes",
+        (stray & (~again | near_crowd)).alias("as_stray"),
+        F.when(stray, ~again).otherwise(near_strays).alias("as_member"),
+        (stray & again).alias("deferred"),
+    )
 
-    def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
 
-    def every_tile(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
+def _cells(cast: DataFrame, values: DataFrame) -> DataFrame:
+    """Bring each tile of a group's strays together with each tile of its members."""
 
     def seat(stray_tile: Column, member_tile: Column, as_stray: bool) -> Column:
         return F.struct(
@@ -83,35 +135,65 @@ def _cells(followers: DataFrame, nodes: DataFrame) -> DataFrame:
             F.lit(as_stray).alias("as_stray"),
         )
 
-    unsettled = (
-        followers.groupBy("group")
+    def visited(role: str, count: str) -> Column:
+        return F.when(F.col(role), _every_tile(count)).otherwise(F.array())
+
+    grids = (
+        cast.groupBy("group")
         .agg(
-            tiles(F.col("stray")).alias("stray_tiles"),
-            tiles(F.lit(True)).alias("member_tiles"),
-            F.count("*").alias("followers"),
+            _tiles(F.col("as_stray")).alias("stray_tiles"),
+            _tiles(F.col("as_member")).alias("member_tiles"),
         )
-        .where((F.col("stray_tiles") > 0) & (F.col("followers") > 1))
+        .dropna()
     )
     as_member = F.transform(
-        every_tile("stray_tiles"), lambda tile: seat(tile, own_tile("member_tiles"), False)
+        visited("as_member", "stray_tiles"),
+        lambda tile: seat(tile, _own_tile("member_tiles"), False),
     )
     as_stray = F.transform(
-        every_tile("member_tiles"), lambda tile: seat(own_tile("stray_tiles"), tile, True)
+        visited("as_stray", "member_tiles"),
+        lambda tile: seat(_own_tile("stray_tiles"), tile, True),
     )
-    seats = F.when(F.col("stray"), F.concat(as_member, as_stray)).otherwise(as_member)
     return (
-        join_splittable(followers, unsettled, ["group"])
-        .join(nodes.select("node", "value"), "node")
-        .select("group", F.inline(seats), "node", "value")
+        join_splittable(cast.where(F.col("as_stray") | F.col("as_member")), grids, ["group"])
+        .join(values, "node")
+        .select("group", F.inline(F.concat(as_member, as_stray)), "node", "value")
         .repartition(*_CELL)
         .sortWithinPartitions(*_CELL)
     )
 
 
-def _test_pivots(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pairs in text_slices(text_slices(batches, column="value"), column="pivot_value"):
-        alike = likeness.pairwise(pairs["value"].to_pylist(), pairs["pivot_value"].to_pylist())
-        yield pa.record_batch({"node": pairs["node"], "pivot": pairs["pivot"], "stray": ~alike})
+def _tiles(counted: Column) -> Column:
+    """Count the tiles that the counted rows of a group fill; without any, the count is null."""
+    share = F.greatest(F.col("bytes") / TILE_BYTES, F.lit(1 / TILE_MEMBERS))
+    parts = F.ceil(F.least(share, F.lit(1.0)) * TILE_BYTES)
+    return F.ceil(F.sum(F.when(counted, parts)) / TILE_BYTES)
+
+
+def _own_tile(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
+
+def _every_tile(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _measure(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pivot's own row comes before those of its followers."""
+    leading, own_values = None, set()
+    for piece in text_slices(batches, column="value"):
+        pairs = []
+        for pivot, node, value in _rows([piece]):
+            if pivot != leading:
+                leading, own_values = pivot, set()
+            if node == pivot:
+                own_values.add(value)
+            else:
+                pairs += [(node, pivot, value, own) for own in own_values]
+        if pairs:
+            nodes, pivots, left, right = map(list, zip(*pairs, strict=True))
+            distances = likeness.distances(left, right)
+            yield pa.record_batch({"node": nodes, "pivot": pivots, "distance": distances})
 
 
 def _test_cells(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

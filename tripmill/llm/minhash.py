@@ -104,8 +104,8 @@ class CloseSignatures:
 
     max_distance: int
 
-    def pairwise(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        return (_stacked(left) != _stacked(right)).sum(axis=1) <= self.max_distance
+    def distances(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+        return (_stacked(left) != _stacked(right)).sum(axis=1, dtype=np.float64)
 
     def crosswise(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         rows, columns = _stacked(left)[:, None], _stacked(right)
@@ -127,11 +127,17 @@ class SimilarTexts:
     shingle_words: int
     percent: int
 
-    def pairwise(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+    @property
+    def max_distance(self) -> int:
+        return 100 - self.percent
+
+    def distances(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+        """Return Jaccard distances in percent. One division keeps the threshold exact."""
         sets, sizes = self._sets(left + right)
         pairs = zip(sets[: len(left)], sets[len(left) :], strict=True)
         shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
-        return self._enough(shared, sizes[: len(left)] + sizes[len(left) :])
+        united = np.maximum(sizes[: len(left)] + sizes[len(left) :] - shared, 1)
+        return 100 * (united - shared) / united
 
     def crosswise(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """Count all intersections at once, as a product of the two sides' incidence matrices."""
@@ -148,11 +154,12 @@ class SimilarTexts:
             holds = np.zeros((len(sets), columns[here].max() + 1), np.float32)
             holds[holders[here], columns[here]] = 1
             shared += (holds[: len(left)] @ holds[len(left) :].T).astype(np.int64)
-        return self._enough(shared, sizes[: len(left), None] + sizes[len(left) :])
+        united = sizes[: len(left), None] + sizes[len(left) :] - shared
+        return (shared > 0) & (100 * shared >= self.percent * united)
 
     def _sets(self, texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-        sets = shingle_sets(pa.array(texts, pa.large_binary()), self.shingle_words)
+        distinct = list(dict.fromkeys(texts))
+        shingled = shingle_sets(pa.array(distinct, pa.large_binary()), self.shingle_words)
+        by_text = dict(zip(distinct, shingled, strict=True))
+        sets = [by_text[text] for text in texts]
         return sets, np.array([len(shingles) for shingles in sets])
-
-    def _enough(self, shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
-        return (shared > 0) & (100 * shared >= self.percent * (summed_sizes - shared))
