@@ -23,6 +23,23 @@ def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark)
     assert targets(spark, sizes, (5, 2, 1), 1.5, 2) == pytest.approx(expected)
 
 
+def test_many_sources_in_several_partitions_get_the_targets_of_plain_resharing(spark):
+    sizes = {f"site-{number:03d}": number * 37 % 101 for number in range(500)} | {None: 7}
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sizes)}
+    expected, excess = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values())
+    while excess:
+        below = {name: weights[name] for name in sizes if expected[name] < 2 * sizes[name]}
+        for name, weight in below.items():
+            expected[name] += excess * weight / sum(below.values())
+        excess = sum(max(0, expected[name] - 2 * sizes[name]) for name in sizes)
+        expected = {name: min(expected[name], 2 * sizes[name]) for name in sizes}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert targets(spark, sizes, (5, 2, 1), 1.5, 2) == pytest.approx(expected)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_named_weights_leave_out_other_sources(spark):
     sizes = {"web": 80, "books": 10, "spam": 5, None: 5}
     weights = {"web": 3, "books": 3, None: 2, "absent": 9}

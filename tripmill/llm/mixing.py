@@ -5,10 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.evaluation import materialize, measure
 from tripmill.operators.joins import join_null_safe, lookup_side
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# An increasing id has a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
+
 
 def word_count(text: Column | str) -> Column:
     """Count the stretches between ASCII white space; null has none."""
@@ -30,29 +34,21 @@ def plan_mix(
     `max_rate` times its source; the excess goes to the other sources, again by weight. `weights`
     maps sources to weights, with 0 for any it omits, or is a pattern that repeats over the sources
     in order of name. The null source is a source like any other, and the last. A null size counts
-    as 0, and a source of size 0 has the rate 0. An empty table gives no rows.
+    as 0, and a source of size 0 has the rate 0. An empty table gives no rows. Sources never meet in
+    one task, so there may be one for every web site.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(*given, total_share, max_rate) < 0:
         raise ValueError("need some weights, and no negative weight, share or rate")
-    sources = (
+    sizes = materialize(
         documents.select(F.col(source_col).cast("string").alias("source"), size.alias("size"))
         .groupBy("source")
         .agg(F.zeroifnull(F.sum("size")).alias("source_size"))
-        .withColumns({"weight": _weight(weights), "cap": F.col("source_size") * float(max_rate)})
     )
-    # Sources reach their caps in this order. Supposing that those before one are capped and the
-    # others are not gives a size per weight that is never too high, and exact at the right place.
-    order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    left = F.sum("source_size").over(whole) * total_share - F.zeroifnull(F.sum("cap").over(before))
-    weight_left = F.sum("weight").over(whole) - F.zeroifnull(F.sum("weight").over(before))
-    level = F.when(F.col("weight") > 0, F.try_divide(left, weight_left))
-    target = F.least("cap", F.col("weight") * F.zeroifnull(F.max("level").over(whole)))
+    sources = _weighted(sizes, weights).withColumn("cap", F.col("source_size") * float(max_rate))
+    target = F.least("cap", F.col("weight") * _size_per_weight(sources, total_share))
     return (
-        sources.withColumn("level", level)
-        .select("source", "source_size", target.alias("target"))
+        sources.select("source", "source_size", target.alias("target"))
         .withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
         .withColumn("seed", F.lit(seed).cast("long"))
     )
@@ -118,10 +114,46 @@ def _copies() -> Column:
     return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
 
 
-def _weight(weights: Weights) -> Column:
-    if not isinstance(weights, Mapping):
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.lit([float(weight) for weight in weights])[place % len(weights)]
+def _size_per_weight(sources: DataFrame, total_share: float) -> float:
+    """Share what the capped sources leave among the others, until that caps no further one.
+
+    This is Newton's method on a concave function made of lines, so it ends exactly, in a few steps.
+    """
+    level, open_before = 0.0, None
+    while True:
+        is_open = (F.col("weight") > 0) & (F.col("cap") > F.col("weight") * level)
+        is_capped = (F.col("weight") > 0) & ~is_open
+        totals = measure(
+            sources,
+            size=F.sum("source_size"),
+            capped=F.zeroifnull(F.sum(F.when(is_capped, F.col("cap")))),
+            weight=F.sum(F.when(is_open, F.col("weight"))),
+            open=F.count_if(is_open),
+        )
+        if totals["open"] in (0, open_before):
+            return level
+        left = float(totals["size"]) * total_share - totals["capped"]
+        level, open_before = max(level, left / totals["weight"]), totals["open"]
+
+
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        return sources.withColumn("weight", _named_weight(weights))
+    ordered = materialize(
+        sources.orderBy(F.asc_nulls_last("source")).withColumns(
+            {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+        )
+    )
+    # One row per partition of the sort tells how many sources come before it.
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    parts = ordered.groupBy("part").count().select("part", before.alias("before"))
+    place = F.col("before") + F.col("row") % 2**_PLACE_BITS
+    weight = F.lit([float(weight) for weight in weights])[place % len(weights)]
+    weighted = ordered.join(F.broadcast(parts), "part").withColumn("weight", weight)
+    return materialize(weighted.select(*sources.columns, "weight"))
+
+
+def _named_weight(weights: Mapping[str | None, float]) -> Column:
     named = {source: float(weight) for source, weight in weights.items() if source is not None}
     table = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
     listed = F.zeroifnull(table.cast("map<string, double>")[F.col("source")])
