@@ -1,4 +1,4 @@
-"""Prepare text corpora for training. Each command reads Parquet and writes a new folder."""
+"""Prepare text corpora for training. Each command reads one input and writes a new folder."""
 
 import json
 from argparse import ArgumentParser, Namespace
@@ -18,7 +18,7 @@ from tripmill.llm.secret_samples import bootstrap_samples
 from tripmill.llm.secret_scan import fit_secret_model, scan_secrets
 from tripmill.llm.token_files import write_token_files
 from tripmill.llm.toxicity import drop_toxic, fit_toxicity
-from tripmill.llm.warc import write_warc
+from tripmill.llm.warc import read_pages, write_warc
 from tripmill.session import build_session
 
 # A command returns the rows to store, or nothing if it has written files of its own.
@@ -29,11 +29,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command that the arguments name. No command replaces existing output."""
     options = _parser().parse_args(arguments)
     spark = spark or build_session("tripmill-corpus")
-    result = options.command(spark.read.parquet(options.input), options)
+    result = options.command(options.read(spark, options.input), options)
     if result is not None:
         result.write.parquet(options.output)
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def _pages(pages: DataFrame, options: Namespace) -> DataFrame:
+    """Turn the WARC archives of a crawl into a table of decoded HTML pages."""
+    return pages
+
+
 def _archive(pages: DataFrame, options: Namespace) -> None:
     """Write pages as WARC archives that store each payload once."""
     write_warc(pages, options.output)
@@ -97,16 +106,17 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m tripmill.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: _Command, columns: str = "doc_id, text") -> ArgumentParser:
+    def add(command: _Command, holds: str = "Parquet with doc_id, text") -> ArgumentParser:
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         own = commands.add_parser(name, help=purpose, description=purpose)
-        own.add_argument("--input", required=True, help=f"Parquet with {columns}")
+        own.add_argument("--input", required=True, help=holds)
         own.add_argument("--output", required=True, help="a folder that does not exist yet")
-        own.set_defaults(command=command)
+        own.set_defaults(command=command, read=_read_parquet)
         return own
 
-    add(_archive, "page_id, url, html")
-    add(_extract, "page_id, url, html")
+    add(_pages, "a WARC archive, or a folder of them").set_defaults(read=read_pages)
+    add(_archive, "Parquet with page_id, url, html")
+    add(_extract, "Parquet with page_id, url, html")
     add(_secrets)
 
     own = add(_detoxify)
@@ -125,7 +135,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("--train", required=True, help="Parquet with the text to learn from")
     own.add_argument("--order", type=int, default=3, help="the length of the class n-grams")
 
-    own = add(_mix, "doc_id, text, source")
+    own = add(_mix, "Parquet with doc_id, text, source")
     own.add_argument("--weights", required=True, type=json.loads, help='like {"web": 1, "news": 3}')
     own.add_argument("--total-share", type=float, default=1.0, help="words out per word in")
     own.add_argument("--max-rate", type=float, default=4.0, help="the most repeats of a source")
@@ -134,7 +144,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("--tokenizer", required=True, help="a JSON file of the tokenizers library")
     own.add_argument("--end-id", required=True, type=int, help="the id that closes a document")
 
-    own = add(_search, "vec_id, embedding")
+    own = add(_search, "Parquet with vec_id, embedding")
     own.add_argument("--queries", required=True, help="like the input; none matches its own id")
     own.add_argument("--k", type=int, default=5)
     own.add_argument("--scale", type=int, default=256, help="components become floor(scale * x)")

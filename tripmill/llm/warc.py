@@ -9,11 +9,13 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripmill.llm.http_bodies import Response
 from tripmill.llm.task_files import empty_folder, task_file_name, whole_file
 from tripmill.llm.warc_records import format_record
 from tripmill.llm.warc_source import WarcDataSource, splits_name
-from tripmill.llm.words import text_slices
+from tripmill.llm.words import SLICE_BYTES, text_slices
 from tripmill.operators.evaluation import measure
 from tripmill.operators.joins import lookup_side
 from tripmill.storage import Location
@@ -24,6 +26,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEADERS = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
+_PAGES = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "problem": pa.string()}
+)
 
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -109,6 +114,53 @@ def read_warc(
     return wanted.where(F.spark_partition_id() >= 0)
 
 
+def read_pages(
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    max_inflated_bytes: int = 128 * 1024 * 1024,
+) -> DataFrame:
+    """Return `page_id`, `url`, `html` and `problem` of the HTML pages that a crawl has fetched.
+
+    Chunks and compression are undone, and characters are decoded as the response or the page
+    declares. A body that is damaged, or inflates beyond `max_inflated_bytes`, keeps its row with a
+    null `html` and the reason as `problem`. Revisits hold no page, nor do failed requests and other
+    media. `where` is pushed down as in `read_warc`. The id is the one that `write_warc` stored, or
+    else a hash of the record's id and URI. Repeated records give repeated rows.
+    """
+    wanted = (F.col("record_type") == "response") & (
+        F.expr(where) if isinstance(where, str) else where
+    )
+    stored_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long")
+    responses = read_warc(spark, path, wanted).select(
+        F.coalesce(stored_id, F.xxhash64("record_id", "target_uri")).alias("page_id"),
+        # Writers of WARC 1.0 may wrap the URI in angle brackets.
+        F.regexp_replace("target_uri", "^<(.*)>$", "$1").alias("url"),
+        "http_headers",
+        "payload",
+    )
+    return responses.mapInArrow(partial(_pages, max_inflated_bytes), from_arrow_schema(_PAGES))
+
+
+def _pages(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, column="payload"):
+        pages, size = [], 0
+        for row in rows.to_pylist():
+            response = Response(row["http_headers"] or "")
+            if not response.is_page:
+                continue
+            try:
+                html = response.text(row["payload"], max_bytes).encode(errors="replace")
+            except ValueError as error:
+                pages.append(row | {"problem": str(error)})
+                continue
+            pages.append(row | {"html": html})
+            if (size := size + len(html)) >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(pages, _PAGES)
+                pages, size = [], 0
+        yield pa.RecordBatch.from_pylist(pages, _PAGES)
+
+
 def _write_archive(
     folder: str, date: str, level: int | None, split_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
