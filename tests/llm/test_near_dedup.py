@@ -19,6 +19,7 @@ from tripmill.llm.near_dedup import (
     near_duplicate_classes,
     signature_neighbourhoods,
 )
+from tripmill.operators import joins
 
 TEXTS = st.lists(st.text("abA \n", max_size=20), min_size=1, max_size=6)
 
@@ -111,3 +112,15 @@ def test_dropping_keeps_the_first_of_each_class_with_all_its_columns(spark):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert sorted(row.doc_id for row in kept.collect()) == [2, 2, 4, 5, 6]
+
+
+def test_dropping_copies_broadcasts_only_a_filter_of_fixed_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1, raising=False)
+    texts = [prose(random.Random(seed), 30) for seed in range(100)]
+    kept = drop_near_duplicates(as_frame(spark, [*enumerate(texts + texts[:50]), (None, texts[0])]))
+
+    kept.explain()
+    plan = capsys.readouterr().out.splitlines()
+    broadcasts = [line for line in plan if "BroadcastHashJoin" in line]
+    assert broadcasts and all("_word" in line for line in broadcasts)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(100), None])

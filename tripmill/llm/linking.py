@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tripmill.graphs.components import least_connected
 from tripmill.llm.words import text_slices
-from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import join_splittable
+from tripmill.operators.evaluation import discard, materialize, materialize_with
+from tripmill.operators.joins import join_splittable, shuffled
 
 # A task holds two tiles at a time, each with about this many members or bytes of values at most.
 TILE_MEMBERS = 1024
@@ -51,20 +51,22 @@ def link_within_groups(members: DataFrame, nodes: DataFrame, likeness: Likeness)
 
     What remains are the pairs of the last strays, and those of a stray and a settled member whose
     distances from the pivot allow a link. They are tested tile by tile, so a group of any size is
-    spread over tasks, and each pair of tiles returns only a spanning forest.
+    spread over tasks, and each pair of tiles returns only a spanning forest. The links of each
+    pivot are stored, so plans do not pile up on the driver, and no table is broadcast.
     """
-    values, links = nodes.select("node", "value"), []
+    values, links = shuffled(nodes.select("node", "value")), []
     while True:
-        followers = _followers(members.join(nodes.drop("value"), "node"))
+        followers = _followers(members.join(shuffled(nodes.drop("value")), "node"))
         distances = _pivot_distances(followers, values, likeness)
         cast, totals = materialize_with(
-            _roles(followers.join(distances, ["node", "pivot"]), likeness.max_distance),
+            _roles(followers.join(shuffled(distances), ["node", "pivot"]), likeness.max_distance),
             deferred=F.count_if("deferred"),
         )
         settled = distances.where(F.col("distance") <= likeness.max_distance)
-        links.append(settled.select("node", "pivot").toDF("source", "target"))
         test = partial(_test_cells, likeness)
-        links.append(_cells(cast, values).mapInArrow(test, "source long, target long"))
+        tested = _cells(cast, values).mapInArrow(test, "source long, target long")
+        links.append(materialize(tested.union(settled.select("node", "pivot"))))
+        discard(followers, distances)
         if not totals["deferred"]:
             return reduce(DataFrame.union, links)
         members = cast.where("deferred").select("group", "node").distinct()
@@ -73,7 +75,7 @@ def link_within_groups(members: DataFrame, nodes: DataFrame, likeness: Likeness)
 def _followers(members: DataFrame) -> DataFrame:
     """Return all members but the pivots, each with the `pivot` of its group."""
     pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
-    pivots = members.groupBy("group").agg(pivot)
+    pivots = shuffled(members.groupBy("group").agg(pivot))
     followers = join_splittable(members, pivots, ["group"]).where(F.col("node") != F.col("pivot"))
     return materialize(followers.select("group", "node", "bytes", "pivot"))
 
@@ -82,10 +84,10 @@ def _pivot_distances(followers: DataFrame, values: DataFrame, likeness: Likeness
     """Measure the `distance` of each `node` from its `pivot`, which is sent once to each tile."""
     pairs = followers.drop("group").distinct()
     crowds = pairs.groupBy("pivot").agg(_tiles(F.lit(True)).alias("tiles"))
-    following = join_splittable(pairs, crowds, ["pivot"]).withColumn("tile", _own_tile("tiles"))
+    following = join_splittable(pairs, shuffled(crowds), ["pivot"])
     leading = crowds.select("pivot", F.explode(_every_tile("tiles")), "pivot")
     return (
-        following.select("pivot", "tile", "node")
+        following.select("pivot", _own_tile("tiles").alias("tile"), "node")
         .union(leading)
         .join(values, "node")
         .repartition("pivot", "tile")
@@ -115,7 +117,7 @@ def _roles(followers: DataFrame, max_distance: int) -> DataFrame:
     again = (strays > TILE_MEMBERS) & (strays <= settled * _STRAYS_PER_SETTLED)
     near_crowd = distance <= F.col("farthest_settled") + reach
     near_strays = distance >= F.col("nearest_stray") - reach
-    return join_splittable(followers, unsettled, ["group"]).select(
+    return join_splittable(followers, shuffled(unsettled), ["group"]).select(
         "group",
         "node",
         "bytes",
@@ -145,6 +147,7 @@ def _cells(cast: DataFrame, values: DataFrame) -> DataFrame:
             _tiles(F.col("as_member")).alias("member_tiles"),
         )
         .dropna()
+        .transform(shuffled)
     )
     as_member = F.transform(
         visited("as_member", "stray_tiles"),

@@ -7,7 +7,8 @@
 3. Close signatures within a bucket are linked. The links form neighbourhoods of candidates.
 4. Within a neighbourhood, links are confirmed on the full shingle sets. Only these count.
 
-Texts are read again for the last step, and only those of candidates are shuffled.
+Texts are read again for the last step, and only those that may be candidates are shuffled. Every
+table here grows with the corpus, so none is broadcast: the driver holds only filters of fixed size.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from tripmill.llm.linking import link_within_groups
 from tripmill.llm.minhash import CloseSignatures, SignatureScheme, SimilarTexts, shingle_sets
 from tripmill.llm.words import text_slices
 from tripmill.operators.evaluation import materialize
-from tripmill.operators.joins import join_splittable, lookup_side
+from tripmill.operators.joins import join_splittable, screen, shuffled
 
 _SKETCHES = "id long, n_shingles long, fingerprint binary, signature binary"
 
@@ -60,9 +61,10 @@ def near_duplicate_classes(
         .agg(F.min("id").alias("node"), F.first("signature").alias("signature"))
     )
     reach = max(scheme.radius, scheme.plausible_distance(similarity_percent / 100))
-    candidates = lookup_side(signature_neighbourhoods(distinct_sets, scheme, reach))
+    candidates = materialize(signature_neighbourhoods(distinct_sets, scheme, reach))
+    likely, _ = screen(texts, F.col("id"), candidates.select("node"))
     candidate_texts = materialize(
-        texts.join(candidates, F.col("id") == F.col("node"))
+        likely.join(shuffled(candidates), F.col("id") == F.col("node"))
         .select(*candidates.columns, F.col("text").cast("binary").alias("value"))
         .withColumn("bytes", F.octet_length("value"))
         .distinct()
@@ -72,9 +74,9 @@ def near_duplicate_classes(
         candidate_texts.drop("group"),
         SimilarTexts(shingle_words, similarity_percent),
     )
-    classes = _least_ids(distinct_sets, connected_components(confirmed))
+    classes = _least_ids(distinct_sets, materialize(connected_components(confirmed)))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return sketches.join(classes, "fingerprint", "left").select(
+    return sketches.join(shuffled(classes), "fingerprint", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
@@ -91,8 +93,10 @@ def drop_near_duplicates(
     """
     classes = near_duplicate_classes(texts_of(documents, id_col, text_col), "id", **options)
     verdicts = classes.groupBy("id").agg(F.bool_or("kept").alias("kept"))
-    dropped = lookup_side(verdicts.where(~F.col("kept")).select("id"))
-    return documents.join(dropped, documents[id_col] == dropped["id"], "left_anti")
+    dropped = materialize(verdicts.where(~F.col("kept")).select("id"))
+    likely, others = screen(documents, documents[id_col].cast("long"), dropped)
+    spared = likely.join(shuffled(dropped), likely[id_col] == dropped["id"], "left_anti")
+    return others.union(spared)
 
 
 def signature_neighbourhoods(
@@ -106,14 +110,14 @@ def signature_neighbourhoods(
     """
     entries = _bucket_entries(signatures, scheme)
     shared = entries.groupBy("group").count().where(F.col("count") > 1)
-    members = materialize(join_splittable(entries, shared, ["group"]))
+    members = materialize(join_splittable(entries, shuffled(shared), ["group"]))
     centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
-    nodes = signatures.join(centrality, "node").select(
+    nodes = signatures.join(shuffled(centrality), "node").select(
         "node", "centrality", F.col("signature").alias("value"), F.lit(scheme.length).alias("bytes")
     )
     nodes = materialize(nodes)
     links = link_within_groups(members.drop("count"), nodes, CloseSignatures(max_distance))
-    linked = connected_components(links).join(nodes, "node")
+    linked = connected_components(links).join(shuffled(nodes), "node")
     return linked.select("node", F.col("component").alias("group"), "centrality")
 
 
@@ -133,10 +137,10 @@ def _bucket_entries(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame
 
 def _least_ids(distinct_sets: DataFrame, components: DataFrame) -> DataFrame:
     """Give each set's `fingerprint` the least document id of its component."""
-    placed = distinct_sets.join(components, "node", "left").select(
+    placed = distinct_sets.join(shuffled(components), "node", "left").select(
         "fingerprint", "node", F.coalesce("component", "node").alias("component")
     )
-    names = placed.groupBy("component").agg(F.min("node").alias("component_id"))
+    names = shuffled(placed.groupBy("component").agg(F.min("node").alias("component_id")))
     return join_splittable(placed, names, ["component"]).select("fingerprint", "component_id")
 
 

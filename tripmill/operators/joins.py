@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmill.operators.evaluation import materialize_with, measure
+from tripmill.operators.evaluation import materialize, materialize_with, measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 # What a row and each of its fields take in a join's hash table, apart from text and nested values.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
+# The filter of `screen` has this many words of 64 bits.
+_FILTER_WORDS = 2**17
 
 
 def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
@@ -32,6 +34,31 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, totals["size"])
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Keep a join with this frame off the driver, however small either side's files are."""
+    return frame.hint("merge")
+
+
+def screen(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key may be in the one column of `wanted`, and all others.
+
+    No row is shuffled, and only a bit filter of fixed size is broadcast. Keys need the same type.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(_FILTER_WORDS))
+
+    def bit(value: Column) -> Column:
+        place = F.pmod(F.xxhash64(value), F.lit(64)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    words = wanted.groupBy(word(wanted[0]).alias("_word"))
+    words = materialize(words.agg(F.bit_or(bit(wanted[0])).alias("_bits")))
+    marked = rows.join(F.broadcast(words), word(key) == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit(key)) != 0
+    return marked.where(is_set).drop(*words.columns), marked.where(~is_set).drop(*words.columns)
+
+
 def can_broadcast(size_bytes: int) -> bool:
     """Tell whether every executor can afford a copy of this much data."""
     return size_bytes <= BROADCAST_LIMIT_BYTES
