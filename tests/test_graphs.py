@@ -64,3 +64,10 @@ def test_a_hub_that_is_linked_with_every_node_does_not_swallow_the_towns(spark):
     community = dict(modular_communities(weighted(spark, links)).collect())
     by_town = {node: node // 10 for node in community}
     assert brute_force.modularity(links, community) > brute_force.modularity(links, by_town) - 0.01
+
+
+def test_the_leaders_of_components_never_pass_through_the_driver(spark, capsys):
+    chain = weighted(spark, [(node, node + 1) for node in range(100)]).repartition(4)
+    connected_components(chain).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.graphs.nodes import contract, follow
-from tripmill.operators.evaluation import discard, materialize_with
-from tripmill.operators.joins import lookup_side
+from tripmill.operators.evaluation import discard, materialize, materialize_with
+from tripmill.operators.joins import shuffled
 
 # With Arrow's default batch size, a task holds a million links at a time.
 _BATCHES_AT_ONCE = 100
@@ -23,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step, nodes merge into the neighbour of least hash, which shrinks any component by a
     constant factor. Each task follows the links that it has at hand as far as they go, so most of a
     component merges in one step, and a node with very many links never brings them together.
+    The leaders of all steps meet in one plan at the end, so none of them is broadcast.
     """
     node_type = links.schema["source"].dataType.simpleString()
     schema = f"node {node_type}, leader {node_type}, leader_hash long"
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while totals["links"]:
         offers = links.mapInPandas(partial(_local_leaders, len(steps)), schema)
         best = F.min_by("leader", "leader_hash").alias("leader")
-        steps.append(lookup_side(offers.groupBy("node").agg(best)))
+        steps.append(shuffled(materialize(offers.groupBy("node").agg(best))))
         remaining = contract(links, steps[-1]).where(F.col("source") != F.col("target"))
         remaining, totals = materialize_with(remaining.distinct(), links=F.count("*"))
         discard(links)
