@@ -36,7 +36,7 @@ ORDINARY = """
 
 def base_spans(text: str | None) -> list[tuple]:
     spans = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -94,3 +94,8 @@ def test_own_samples_decide_what_counts_as_random(spark):
 def test_the_scan_runs_no_python_and_no_shuffle(spark, model, small_tables, capsys):
     scan_secrets(read_table(spark, small_tables, "documents"), model).explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, model):
+    documents = as_frame(spark, [(1, "é Token = 'abcdef' password=abcde")])
+    assert scan_secrets(documents, model).first().spans == [("assign", 2, 17)]
