@@ -1,13 +1,17 @@
 """Ways to compute something once: a column per row, or a whole frame per job."""
 
+import math
 from collections.abc import Mapping
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.storage import RunFolder, shared_folder
+from tripmill.storage import PARQUET_OPTIONS, RunFolder, shared_folder
+
+# A task that holds its rows in memory gets about this many of them.
+ROWS_PER_TASK = 200_000
 
 _FOLDERS: WeakKeyDictionary[DataFrame, RunFolder] = WeakKeyDictionary()
 
@@ -34,7 +38,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = shared_folder(spark, "step")
-    frame.write.parquet(f"{folder.path}/rows")
+    frame.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
     _FOLDERS[stored] = folder
     return stored
@@ -58,6 +62,11 @@ def measure(frame: DataFrame, **totals: Column) -> dict[str, Any]:
     return frame.agg(*aliased(totals)).first().asDict()
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Return how many tasks keep all cores busy and each task's share of the rows bounded."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Name each column after its key."""
     return [column.alias(name) for name, column in columns.items()]

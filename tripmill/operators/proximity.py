@@ -3,20 +3,29 @@
 A trip is a point on seven axes: its time, and each end's three coordinates in space, where the
 poles and longitude 180 need no care. The axes are cut into buckets much wider than the reach. One
 side stays at home in its bucket, and the other visits every bucket that it can reach into.
+
+Narrow buckets take many visits. So trips that are paired among themselves are shuffled once, by
+tiles far wider than the buckets, and each task makes the visits to the trips that it holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.sphere import EARTH_RADIUS_KM, distance_km, place, unit_vector
 from tripmill.functions.times import micros_between
-from tripmill.operators.evaluation import materialize_with
-from tripmill.operators.joins import broadcast_if_small, join_splittable, lookup_side, total_bytes
-from tripmill.schema import ENDS
+from tripmill.operators.evaluation import materialize_with, measure, tasks_for
+from tripmill.operators.joins import (
+    broadcast_if_small,
+    can_broadcast,
+    join_splittable,
+    lookup_side,
+    total_bytes,
+)
+from tripmill.operators.trips import with_key_values
+from tripmill.schema import END_POINTS, ENDS, TRIP_KEY
 
 # A bucket with more rows than this is crowded, and its visitors do not meet them one by one.
 CROWD = 256
@@ -24,7 +33,13 @@ CROWD = 256
 _AXES = [f"axis_{index}" for index in range(7)]
 # Bucket widths in time and in space, as multiples of the reach. Wide buckets need few visits, and
 # narrow ones few comparisons.
-_GRIDS = ((8, 16), (1, 16), (1, 8), (1, 4))
+_GRIDS = ((8, 16), (1, 4))
+# The widths of a tile, in time and around the middle of a trip.
+_TILE = (8, 64)
+# What a trip takes in a task's hash table apart from its text, and how many broadcasts' worth of
+# them a task may hold.
+_TRIP_BYTES = 160
+_BROADCASTS_PER_TASK = 4
 _MAX_SALTS = 256
 # Covers floating-point error wherever candidates are chosen for the exact test.
 _SLACK_METRES = 0.001
@@ -85,39 +100,99 @@ def nearby_pairs(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
 
     Both sides need `timestamp` and the x and y of both ends, and should be cheap to read again.
     """
-    pairs, visits, busy = _quiet_pairs(left, right, reach)
-    if busy is not None:
-        pairs = pairs.union(_pairs_in_crowds(visits, busy, reach))
+    homes = _packed(right, "b")
+    widths, crowded = _choose_grid(homes, reach)
+    homes = homes.withColumn("bucket", _bucket(widths))
+    visits = _visits(left, reach, widths)
+    quiet = lookup_side(_uncrowded(homes, crowded).select("b", "bucket"))
+    pairs = visits.select("a", "bucket").join(quiet, "bucket").select("a", "b")
+    if crowded is not None:
+        pairs = pairs.union(_pairs_in_crowds(*_in_crowds(visits, homes, crowded), reach))
+    return pairs.where(reach.holds())
+
+
+def pairs_among(trips: DataFrame, reach: Reach) -> DataFrame:
+    """Like `nearby_pairs` with the same rows of `placed_trips` on both sides, in one shuffle."""
+    pairs, crowds = _quiet_pairs(trips, reach, lambda rows: rows)
+    if crowds:
+        pairs = pairs.union(_pairs_in_crowds(*crowds, reach))
     return pairs.where(reach.holds())
 
 
 def pairs_or_calls(
-    left: DataFrame, right: DataFrame, reach: Reach
+    trips: DataFrame, reach: Reach, seekers: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
-    """Like `nearby_pairs`, but leave crowds unopened, for callers that need few of their pairs.
+    """Like `pairs_among`, but leave crowds unopened, for callers that need few of their pairs.
 
-    If there are crowds, the second result is their calls, each left row `a` with every `group` that
-    it may reach, and their members, each right row `b` with its `group`.
+    `seekers` makes the left rows of the trips; it may leave some out, and swap their ends. If there
+    are crowds, the second result is their calls, each left row `a` with every `group` that it may
+    reach, and their members, each trip `b` with its `group`.
     """
-    pairs, visits, busy = _quiet_pairs(left, right, reach)
-    if busy is None:
+    pairs, crowds = _quiet_pairs(trips, reach, seekers)
+    if not crowds:
         return pairs.where(reach.holds()), None
-    group = F.col("bucket").alias("group")
+    (visits, busy), group = crowds, F.col("bucket").alias("group")
     return pairs.where(reach.holds()), (visits.select("a", group), busy.select("b", group))
 
 
 def _quiet_pairs(
-    left: DataFrame, right: DataFrame, reach: Reach
-) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Return the candidate pairs of uncrowded buckets, all visits, and the rows in crowds."""
-    homes = _packed(right, "b")
-    widths, crowded = _choose_grid(homes, reach)
-    homes = homes.withColumn("bucket", _bucket(widths))
-    visits = _visits(_packed(left, "a"), reach, widths)
-    quiet = homes if crowded is None else join_splittable(homes, crowded, ["bucket"], "left_anti")
-    pairs = visits.select("a", "bucket").join(quiet, "bucket").select("a", "b")
-    busy = None if crowded is None else join_splittable(homes, crowded, ["bucket"], "left_semi")
-    return pairs, visits, busy
+    trips: DataFrame, reach: Reach, seekers: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
+    """Return the candidate pairs of uncrowded buckets, and the visits to crowds and their rows."""
+    widths, crowded = _choose_grid(_packed(trips, "b"), reach)
+
+    def sides(rows: DataFrame, *beside: str) -> tuple[DataFrame, DataFrame]:
+        visits = _visits(seekers(rows), reach, widths, *beside)
+        return visits, _packed(rows, "b", *beside).withColumn("bucket", _bucket(widths))
+
+    dealt, is_home, method = _deal_tiles(trips, reach)
+    visits, homes = sides(dealt, "task")
+    quiet = _uncrowded(homes.where(is_home), crowded).hint(method)
+    pairs = visits.drop(*_AXES).join(quiet, ["task", "bucket"]).select("a", "b")
+    return pairs, None if crowded is None else _in_crowds(*sides(trips), crowded)
+
+
+def _deal_tiles(trips: DataFrame, reach: Reach) -> tuple[DataFrame, Column, str]:
+    """Send each trip once to the `task` of its tile, and to those of the tiles that it reaches.
+
+    Tiles go by time and by the middle of a trip, which is the same in both directions. Only keys
+    travel. Also return the test for a trip in its own task, and the join method that fits a task.
+    """
+    tasks, widths = tasks_for(trips.sparkSession, trips.count()), reach.widths(*_TILE)[:4]
+    time, *space = map(F.col, _AXES)
+    middle = [time, *((start + end) / 2 for start, end in zip(space[:3], space[3:], strict=True))]
+
+    def task_of(tile: Sequence[Column]) -> Column:
+        return F.pmod(F.xxhash64(*tile), F.lit(tasks)).cast("int")
+
+    metres = reach.metres + _SLACK_METRES
+    offsets = [(min(reach.earliest, 0), max(reach.latest, 0))] + [(-metres, metres)] * 3
+
+    def reached(*tile: Column) -> Column:
+        if (axis := len(tile)) == len(middle):
+            return F.array(task_of(tile))
+        numbers = _slices(middle[axis], offsets[axis], widths[axis])
+        return F.flatten(F.transform(numbers, lambda number: reached(*tile, number)))
+
+    own, packed = task_of(grid_numbers(middle, widths)), _packed(trips, "trip")
+    size = sum(F.octet_length(f"trip.key.{name}") for name in TRIP_KEY) + _TRIP_BYTES
+    loads = packed.groupBy(own).agg(F.sum(size).alias("bytes"))
+    most = measure(loads, most=F.zeroifnull(F.max("bytes")))["most"]
+    sent = packed.select("trip.*", F.explode(F.array_distinct(reached())).alias("task"))
+    dealt = with_key_values(sent.drop("timestamp", *END_POINTS).repartitionById(tasks, "task"))
+    method = "shuffle_hash" if can_broadcast(most // _BROADCASTS_PER_TASK) else "merge"
+    return dealt.select(*trips.columns, "task"), F.col("task").between(own, own), method
+
+
+def _uncrowded(homes: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    return homes if crowded is None else join_splittable(homes, crowded, ["bucket"], "left_anti")
+
+
+def _in_crowds(
+    visits: DataFrame, homes: DataFrame, crowded: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    calls = join_splittable(visits, crowded, ["bucket"], "left_semi")
+    return calls, join_splittable(homes, crowded, ["bucket"], "left_semi")
 
 
 def most_instants(rows: DataFrame, reach: Reach) -> int:
@@ -127,10 +202,10 @@ def most_instants(rows: DataFrame, reach: Reach) -> int:
     return instants.groupBy("bucket").count().agg(F.zeroifnull(F.max("count"))).first()[0]
 
 
-def _packed(rows: DataFrame, name: str) -> DataFrame:
+def _packed(rows: DataFrame, name: str, *beside: str) -> DataFrame:
     """Return each row as one struct column, beside its values on the axes."""
     values = [value.alias(axis) for value, axis in zip(axes(), _AXES, strict=True)]
-    return rows.select(F.struct(*rows.columns).alias(name), *values)
+    return rows.select(F.struct(*rows.drop(*beside).columns).alias(name), *beside, *values)
 
 
 def _bucket(widths: list[float]) -> Column:
@@ -138,8 +213,7 @@ def _bucket(widths: list[float]) -> Column:
 
 
 def _choose_grid(homes: DataFrame, reach: Reach) -> tuple[list[float], DataFrame | None]:
-    """Return the widest buckets in which most rows have room, and those still crowded, if any."""
-    all_rows = cache(homes.count)
+    """Return the widest buckets in which all rows have room, or the narrowest and its crowds."""
     for grid in _GRIDS:
         widths = reach.widths(*grid)
         sizes = homes.groupBy(_bucket(widths).alias("bucket")).count()
@@ -148,20 +222,25 @@ def _choose_grid(homes: DataFrame, reach: Reach) -> tuple[list[float], DataFrame
         )
         if not totals["rows"]:
             return widths, None
-        if totals["rows"] * 2 <= all_rows():
-            break
     return widths, broadcast_if_small(crowded.select("bucket"), totals["size"])
 
 
-def _visits(rows: DataFrame, reach: Reach, widths: list[float]) -> DataFrame:
-    """Repeat each row for every `bucket` that its reach touches."""
+def _visits(rows: DataFrame, reach: Reach, widths: list[float], *beside: str) -> DataFrame:
+    """Repeat each row, packed as `a`, for every `bucket` that its reach touches."""
+    # Rows are packed last, because Catalyst fails to prune a struct through so many generators.
+    packed = F.struct(*rows.drop(*beside).columns).alias("a")
+    rows = rows.withColumns(dict(zip(_AXES, axes(), strict=True)))
     metres = reach.metres + _SLACK_METRES
     offsets = [(reach.earliest, reach.latest)] + [(-metres, metres)] * 6
     numbers = [f"{axis}_number" for axis in _AXES]
     for axis, number, limits, width in zip(_AXES, numbers, offsets, widths, strict=True):
-        first, last = (F.floor((F.col(axis) + offset) / width) for offset in limits)
-        rows = rows.withColumn(number, F.explode(F.sequence(first, last)))
-    return rows.withColumn("bucket", F.xxhash64(*numbers)).drop(*numbers)
+        rows = rows.withColumn(number, F.explode(_slices(F.col(axis), limits, width)))
+    return rows.select(packed, *beside, *_AXES, F.xxhash64(*numbers).alias("bucket"))
+
+
+def _slices(value: Column, offsets: tuple[float, float], width: float) -> Column:
+    """List the slices of an axis from one offset of a value to the other."""
+    return F.sequence(*(F.floor((value + offset) / width) for offset in offsets))
 
 
 def _pairs_in_crowds(visits: DataFrame, homes: DataFrame, reach: Reach) -> DataFrame:

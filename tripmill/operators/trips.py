@@ -95,6 +95,13 @@ def placed_trips(reports: DataFrame) -> DataFrame:
     return trips.select(F.struct(*TRIP_KEY).alias("key"), "timestamp", *END_POINTS)
 
 
+def with_key_values(keyed: DataFrame) -> DataFrame:
+    """Parse the `key` of rows from `placed_trips` into their `timestamp` and four numbers again."""
+    numbers = [number for end in ENDS for number in points.point_numbers(f"key.{end}_coord")]
+    values = dict(zip(END_POINTS, numbers, strict=True))
+    return with_evaluated(keyed, timestamp=times.trip_time("key.datetime"), **values)
+
+
 def with_published_coordinates(frame: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     """Add the text columns `<end>_lat` and `<end>_long` of the published `trips` table."""
     texts = {}

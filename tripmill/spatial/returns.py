@@ -1,5 +1,6 @@
 """Trips that go back the way an earlier trip came."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tripmill.operators.crowds import best_in_reach
 from tripmill.operators.dedup import per_key
 from tripmill.operators.evaluation import materialize
 from tripmill.operators.proximity import CROWD, Reach, most_instants, pairs_or_calls
-from tripmill.operators.trips import placed_trips
+from tripmill.operators.trips import placed_trips, with_key_values
 from tripmill.schema import TRIP_KEY
 from tripmill.sources.tables import read_reports
 
@@ -21,31 +22,14 @@ _HORIZON_GROWTH = 16
 def match_returns(reports: DataFrame, metres: float = 250, hours: int = 12) -> DataFrame:
     """Match each trip with the first later one that starts near its end and ends near its start.
 
-    Trips no longer than twice `metres` have no clear direction and are left out. On a busy route
-    most trips have a great many returns. So the search looks only a short time ahead at first, and
-    ever further for the trips that are still unmatched; where no route is busy, it takes a single
-    pass. Crowds that share an instant, as stuck clocks make them, are searched box by box.
+    Trips no longer than twice `metres` have no clear direction and are left out. One pass finds the
+    returns on all quiet routes. Only the trips of busy routes are searched any further.
     """
     trips = materialize(placed_trips(reports).where(trip_length_km() > 2 * metres / 1000))
-    waiting = trips.withColumns(
-        {
-            f"{end}_{axis}": F.col(f"{other}_{axis}")
-            for end, other in (("origin", "destination"), ("destination", "origin"))
-            for axis in "xy"
-        }
-    )
-    horizons = [hours * MICROS_PER_HOUR]
-    while most_instants(trips, Reach(metres, 0, horizons[0])) > CROWD:
-        horizons.insert(0, horizons[0] // _HORIZON_GROWTH)
-
-    found = []
-    for searched, horizon in zip([0, *horizons], horizons):
-        matches = _first_returns(waiting, trips, Reach(metres, searched + 1, horizon))
-        if horizon < horizons[-1]:
-            matches = materialize(matches)
-            waiting = materialize(waiting.join(matches, "key", "left_anti"))
-        found.append(matches)
-    return reduce(DataFrame.union, found).select(
+    reach = Reach(metres, 1, hours * MICROS_PER_HOUR)
+    pairs, crowds = pairs_or_calls(trips, reach, _turned)
+    found = [_as_returns(pairs), *(_busy_returns(*crowds, reach) if crowds else ())]
+    return _first(reduce(DataFrame.union, found)).select(
         "key.*",
         *(F.col(f"first.key.{name}").alias(f"return_{name}") for name in TRIP_KEY),
         (F.col("first.wait") / MICROS_PER_MINUTE).alias("minutes_later"),
@@ -57,11 +41,52 @@ def return_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_returns(read_reports(spark, data_dir))
 
 
-def _first_returns(turned: DataFrame, trips: DataFrame, reach: Reach) -> DataFrame:
-    wait = micros_between("a.timestamp", "b.timestamp").alias("wait")
-    back = F.struct(wait, "b.key").alias("back")
-    pairs, crowds = pairs_or_calls(turned, trips, reach)
+def _busy_returns(calls: DataFrame, members: DataFrame, reach: Reach) -> Iterator[DataFrame]:
+    """Find the first returns on busy routes, where most trips have a great many.
+
+    The search looks only a short time ahead at first, and ever further for the trips that are still
+    unmatched. Crowds that share an instant, as stuck clocks make them, are searched box by box.
+    """
+    roles = calls.select("a.key", F.lit(True).alias("waits")).union(
+        members.select("b.key", F.lit(False))
+    )
+    trips = materialize(with_key_values(roles.groupBy("key").agg(F.max("waits").alias("waits"))))
+    horizons = [reach.latest]
+    while most_instants(trips, Reach(reach.metres, 0, horizons[0])) > CROWD:
+        horizons.insert(0, horizons[0] // _HORIZON_GROWTH)
+
+    for searched, horizon in zip([0, *horizons], horizons):
+        matches = _first_returns(trips, Reach(reach.metres, searched + 1, horizon))
+        if horizon < horizons[-1]:
+            matches = materialize(matches)
+            waits = F.col("waits") & F.isnull("first")
+            trips = trips.join(matches, "key", "left").withColumn("waits", waits).drop("first")
+            trips = materialize(trips)
+        yield matches
+
+
+def _first_returns(trips: DataFrame, reach: Reach) -> DataFrame:
+    pairs, crowds = pairs_or_calls(trips, reach, lambda rows: _turned(rows.where("waits")))
     if crowds:
         earliest = F.struct("b.timestamp", "b.key")
         pairs = pairs.union(best_in_reach(*crowds, reach, quest=F.col("a.key"), rank=earliest))
-    return per_key(pairs.select("a.key", back), F.min("back").alias("first"), keys=["key"])
+    return _first(_as_returns(pairs))
+
+
+def _turned(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            f"{end}_{axis}": F.col(f"{other}_{axis}")
+            for end, other in (("origin", "destination"), ("destination", "origin"))
+            for axis in "xy"
+        }
+    )
+
+
+def _as_returns(pairs: DataFrame) -> DataFrame:
+    wait = micros_between("a.timestamp", "b.timestamp").alias("wait")
+    return pairs.select("a.key", F.struct(wait, "b.key").alias("first"))
+
+
+def _first(returns: DataFrame) -> DataFrame:
+    return per_key(returns, F.min("first").alias("first"), keys=["key"])

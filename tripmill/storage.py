@@ -6,6 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# Coordinates and times are digits as text, which Snappy, Spark's default, hardly shrinks.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 class Location:
     """A path or URI, resolved the way Spark's readers and writers resolve it."""
