@@ -2,15 +2,28 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import MICROS_PER_SECOND, micros_between
 from tripmill.graphs.components import connected_components
 from tripmill.operators.crowds import best_in_reach
 from tripmill.operators.evaluation import materialize, materialize_with
-from tripmill.operators.joins import broadcast_if_small, lookup_side, total_bytes
-from tripmill.operators.proximity import Reach, axes, bounding_box, grid_numbers, nearby_pairs
+from tripmill.operators.joins import (
+    broadcast_if_small,
+    join_splittable,
+    lookup_side,
+    shuffled,
+    total_bytes,
+)
+from tripmill.operators.proximity import (
+    Reach,
+    axes,
+    bounding_box,
+    grid_numbers,
+    nearby_pairs,
+    pairs_among,
+)
 from tripmill.operators.trips import placed_trips
 from tripmill.schema import END_POINTS, TRIP_KEY
 from tripmill.sources.tables import read_reports
@@ -43,17 +56,12 @@ def cluster_near_duplicates(reports: DataFrame, metres: float = 50, seconds: int
     linked through a few delegates each, and the other members are only compared with nearby trips
     that this has left in a different cluster.
     """
-    widths = Reach(metres, 0, seconds * MICROS_PER_SECOND).widths(1, 0.99 / math.sqrt(3))
-    clique = F.concat_ws(" ", *grid_numbers(axes(), widths))
-    trips = materialize(placed_trips(reports).withColumn("node", clique))
-    # Keys only put the two trips of a pair in order, so their long text need not be shuffled.
-    slim = trips.withColumn("key", F.xxhash64("key"))
-    clusters = _connect_cliques(slim, metres, seconds)
-
+    trips = materialize(placed_trips(reports))
+    linked = materialize(_linked_trips(trips, metres, seconds))
     earliest = F.min(F.struct("timestamp", "key"))["key"]
-    linked = trips.join(clusters, "node").groupBy("component")
-    leads = lookup_side(linked.agg(earliest.alias("lead"), F.count("*").alias("size")))
-    members = _with_component(trips, clusters).join(leads, "component", "left")
+    leads = linked.groupBy("component").agg(earliest.alias("lead"), F.count("*").alias("size"))
+    led = join_splittable(linked, leads, ["component"]).select("key", "lead", "size")
+    members = trips.select("key").join(shuffled(led), "key", "left")
     lead = F.coalesce("lead", "key")
     return members.select(
         "key.*",
@@ -69,29 +77,48 @@ def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forward_pairs(trips: DataFrame, metres: float, seconds: int) -> DataFrame:
     """Return each pair of near duplicates once, from the earlier trip `a` to the later `b`."""
-    pairs = nearby_pairs(trips, trips, Reach(metres, 0, seconds * MICROS_PER_SECOND))
+    pairs = pairs_among(trips, Reach(metres, 0, seconds * MICROS_PER_SECOND))
     return pairs.where(F.struct("a.timestamp", "a.key") < F.struct("b.timestamp", "b.key"))
 
 
-def _connect_cliques(trips: DataFrame, metres: float, seconds: int) -> DataFrame:
-    """Return the `component` of each clique (`node`) that has a trip with a near duplicate."""
-    hashed = trips.withColumn("hash", F.xxhash64("node"))
+def _linked_trips(trips: DataFrame, metres: float, seconds: int) -> DataFrame:
+    """Return the `key`, `timestamp` and `component` of each trip that has a near duplicate."""
+    widths = Reach(metres, 0, seconds * MICROS_PER_SECOND).widths(1, 0.99 / math.sqrt(3))
+
+    def clique(prefix: str = "") -> Column:
+        return F.concat_ws(" ", *grid_numbers(axes(prefix), widths)).alias("node")
+
+    def paired(searching: DataFrame) -> tuple[DataFrame, DataFrame]:
+        ends = [F.struct(f"{s}.key", f"{s}.timestamp", clique(f"{s}.")).alias(s) for s in "ab"]
+        pairs = _forward_pairs(searching.select(trips.columns), metres, seconds)
+        pairs = materialize(pairs.select(ends))
+        return pairs.select(F.inline(F.array("a", "b"))), _clusters(_links(pairs))
+
+    def placed(linked: DataFrame, clusters: DataFrame) -> DataFrame:
+        return linked.distinct().join(clusters, "node").drop("node")
+
+    hashed = trips.select("*", clique(), F.xxhash64(*grid_numbers(axes(), widths)).alias("hash"))
     crowds = hashed.groupBy("hash").count().where(F.col("count") > DELEGATES).drop("count")
     crowds, totals = materialize_with(crowds, size=total_bytes(crowds))
     if not totals["size"]:
-        return _clusters(_links(_forward_pairs(trips, metres, seconds)))
+        return placed(*paired(trips))
 
     crowds = broadcast_if_small(crowds, totals["size"])
-    crowded = hashed.join(crowds, "hash", "left_semi").drop("hash")
+    crowded = materialize(hashed.join(crowds, "hash", "left_semi").drop("hash"))
     uncrowded = hashed.join(crowds, "hash", "left_anti").drop("hash")
-    seat = F.row_number().over(Window.partitionBy("node").orderBy("key"))
+    seat = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("key")))
     delegates = materialize(crowded.withColumn("seat", seat).where(F.col("seat") <= DELEGATES))
-    pairs = _forward_pairs(uncrowded.unionByName(delegates.drop("seat")), metres, seconds)
-    clusters = _clusters(_links(pairs))
+    linked, clusters = paired(uncrowded.unionByName(delegates.drop("seat")))
 
-    missed = _pairs_across_clusters(trips, crowded, clusters, metres, seconds)
+    everyone = hashed.drop("hash", "key")
+    missed = _pairs_across_clusters(everyone, crowded.drop("key"), clusters, metres, seconds)
     missed, totals = materialize_with(_links(missed).distinct(), links=F.count("*"))
-    return _clusters(missed.union(clusters)) if totals["links"] else clusters
+    linked = linked.union(crowded.select(linked.columns))
+    if not totals["links"]:
+        return placed(linked, clusters)
+    callers = lookup_side(missed.select(F.col("source").alias("node")).distinct())
+    linked = linked.union(hashed.join(callers, "node", "left_semi").select(linked.columns))
+    return placed(linked, _clusters(missed.union(clusters)))
 
 
 def _pairs_across_clusters(
@@ -108,12 +135,10 @@ def _pairs_across_clusters(
         F.min(F.struct("timestamp", *END_POINTS)).alias("scout"), bounding_box(axes()).alias("box")
     )
     scouts = materialize(_with_component(scouts.select("node", "scout.*", "box"), clusters))
-    outsiders = (
-        nearby_pairs(_with_component(trips.drop("key"), clusters), scouts, twice)
-        .where(F.col("a.component") != F.col("b.component"))
-        .where(reach.touches(F.col("b.box"), axes("a.")))
-    )
-    caller = F.col("a").withField("sought", F.col("b.component"))
+    near = nearby_pairs(trips, scouts, twice).where(reach.touches(F.col("b.box"), axes("a.")))
+    near = _with_component(near.withColumn("node", F.col("a.node")), clusters)
+    outsiders = near.where(F.col("component") != F.col("b.component"))
+    caller = F.struct("a.*", "component", F.col("b.component").alias("sought"))
     calls = outsiders.select(caller.alias("a"), F.xxhash64("b.node").alias("group"))
     members = crowded.select(F.struct("*").alias("b"), F.xxhash64("node").alias("group"))
     two_clusters = F.sort_array(F.array("a.component", "a.sought"))
