@@ -10,7 +10,7 @@ from tripmill.incremental.deliveries import (
     reported,
     split_by_arrival,
 )
-from tripmill.operators.dedup import deduplicate, per_key
+from tripmill.operators.dedup import deduplicate, per_key, thinned
 from tripmill.operators.evaluation import materialize
 from tripmill.operators.joins import lookup_side
 from tripmill.schema import LABELS, RECORD_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, TRIP_KEY
@@ -35,7 +35,8 @@ class CurrentTrips:
 
     Two lists stand beside the trips. *Claims* are each file's least report of each of its trips, so
     that another file can take over when one goes. *Versions* say when each file landed. A load
-    decides anew only the trips that its files hold or held.
+    decides anew only the trips that its files hold or held. Claims and trips have the same buckets,
+    so one shuffle of the first load serves both.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,9 +51,9 @@ class CurrentTrips:
             if not load.is_first:
                 challenged = earlier.join(landed, "source_file", "left_semi")
                 reports = reports.unionByName(_related_claims(load, reports, challenged))
-            claims = _marked_current(
-                deduplicate(reports, _CLAIMS.keys), current_versions(earlier.unionByName(landed))
-            )
+            current = current_versions(earlier.unionByName(landed))
+            claims = _marked_current(thinned(reports, REPORT_COLUMNS), current)
+            claims = deduplicate(load.dealt(_CLAIMS, claims), ["key_hash", *_CLAIMS.keys])
             claims = load.upsert(_CLAIMS, claims, delete_if=F.isnull("is_current"))
             load.upsert(_TRIPS, _decide_trips(claims), delete_if=F.col("file_count") == 0)
 
@@ -73,8 +74,9 @@ def _decide_trips(claims: DataFrame) -> DataFrame:
         claims,
         F.min(F.when(F.col("is_current"), nulls_last(*LABELS))).alias("kept"),
         F.count("is_current").alias("file_count"),
+        keys=["key_hash", *TRIP_KEY],
     )
-    return trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count")
+    return trips.select("kept.region", *TRIP_KEY, "kept.feed", "file_count", "key_hash")
 
 
 def _marked_current(reports: DataFrame, versions: DataFrame) -> DataFrame:

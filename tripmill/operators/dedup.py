@@ -1,7 +1,9 @@
 """Repeatable removal of duplicates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,17 @@ def deduplicate(
         kept = F.min_by(F.struct(*map(quoted, others)), nulls_last(*order_by))
     columns = [("_kept." if name in others else "") + quoted(name) for name in frame.columns]
     return per_key(frame, kept.alias("_kept"), keys=keys).select(*columns)
+
+
+def thinned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key of each batch, so that a shuffle sends few copies to any one task."""
+    return frame.mapInArrow(partial(_drop_local_copies, list(keys)), frame.schema)
+
+
+def _drop_local_copies(
+    keys: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("_row", pa.arange(0, batch.num_rows))
+        first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        yield batch.take(first["_row_min"].combine_chunks())

@@ -25,7 +25,7 @@ from tripmill.operators.evaluation import measure
 from tripmill.operators.joins import can_broadcast, total_bytes
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.tables import no_rows
-from tripmill.storage import Location
+from tripmill.storage import PARQUET_OPTIONS, Location
 
 # So many folders of changes are folded into one, which leaves the base alone.
 MAX_CHANGE_FOLDERS = 32
@@ -168,7 +168,8 @@ class Snapshot:
         base, changes = self._base(table), self.changes(table)
         if self._state is None:
             return base.drop(*_MARKS)
-        hashes = self._beside_base(rows.select(F.xxhash64(*table.bucket_by).alias("wanted")))
+        hashes = rows.select(F.xxhash64(*table.bucket_by).alias("wanted"))
+        hashes = self._beside_base(hashes, repeated=True)
 
         def found(stored: DataFrame) -> DataFrame:
             return stored.join(hashes, F.col("key_hash") == F.col("wanted"), "left_semi")
@@ -206,12 +207,12 @@ class Snapshot:
             spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION {{folder}}", folder=folder)
             return spark.table(name).where("NOT is_deleted")
 
-    def _beside_base(self, rows: DataFrame) -> DataFrame:
+    def _beside_base(self, rows: DataFrame, repeated: bool = False) -> DataFrame:
         """Broadcast rows if they are few, and otherwise deal them into the base's buckets."""
         size, buckets = measure(rows, size=total_bytes(rows))["size"], self._state.buckets
         if can_broadcast(size):
             return F.broadcast(rows)
-        dealt = rows.distinct().repartition(buckets, "wanted")
+        dealt = (rows.distinct() if repeated else rows).repartition(buckets, "wanted")
         return dealt.hint("shuffle_hash" if can_broadcast(size // buckets) else "merge")
 
 
@@ -224,22 +225,34 @@ class Load(Snapshot):
         self.is_first = before is None
         self.written: list[str] = []
 
+    def dealt(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into the buckets of a table, and add their `key_hash`.
+
+        As long as they keep that column, neither grouping by it nor `upsert` shuffles them again.
+        """
+        hashed = rows.withColumn("key_hash", F.xxhash64(*table.bucket_by))
+        return hashed.repartition(self._after.buckets, "key_hash")
+
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | bool = False) -> DataFrame:
         """Insert, replace or delete the rows' keys, and return the rows as written.
 
         Columns beyond the table's schema are returned too, but no reader of the table sees them.
+        Rows from `dealt` come back with their `key_hash`, and from a base still in their buckets.
         """
         self.written.append(table.name)
         after = self._after
         marks = (F.lit(delete_if), F.lit(-after.number), F.xxhash64(*table.bucket_by or table.keys))
         marked = rows.withColumns(dict(zip(_MARKS, marks, strict=True)))
         folder = f"{self._path}/{table.name}/{after.newest_folder}"
+        is_dealt = "key_hash" in rows.columns
+        added = [mark for mark in _MARKS if not (is_dealt and mark == "key_hash")]
         if after.change_folders or not table.bucket_by:
-            return replace_dataset(marked, folder).drop(*_MARKS)
-        writer = marked.repartition(after.buckets, "key_hash").write.mode("overwrite")
+            return replace_dataset(marked, folder).drop(*added)
+        writer = (marked if is_dealt else self.dealt(table, marked)).write.mode("overwrite")
+        writer = writer.options(**PARQUET_OPTIONS).bucketBy(after.buckets, "key_hash")
         with _passing_table(self._spark) as name:
-            writer.bucketBy(after.buckets, "key_hash").saveAsTable(name, "parquet", path=folder)
-        return self._spark.read.schema(marked.schema).parquet(folder).drop(*_MARKS)
+            writer.saveAsTable(name, "parquet", path=folder)
+            return self._spark.table(name).drop(*added)
 
 
 @contextmanager

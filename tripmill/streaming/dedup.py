@@ -1,11 +1,11 @@
 """Deduplication of a stream in which one key may fill a large part of every batch."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripmill.operators.dedup import thinned
+
 
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on one row for each key that the stream has never had before.
@@ -13,14 +13,4 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     On a stream, `dropDuplicates` shuffles every copy to the task that keeps its key. So each task
     first drops the copies among the rows that it has at hand.
     """
-    thinned = stream.mapInArrow(partial(_drop_local_copies, list(keys)), stream.schema)
-    return thinned.dropDuplicates(list(keys))
-
-
-def _drop_local_copies(
-    keys: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbered = pa.table(batch.select(keys)).append_column("_row", pa.arange(0, batch.num_rows))
-        first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-        yield batch.take(first["_row_min"].combine_chunks())
+    return thinned(stream, keys).dropDuplicates(list(keys))
