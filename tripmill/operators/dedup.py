@@ -15,11 +15,15 @@ def per_key(frame: DataFrame, *aggregates: Column, keys: Sequence[str] = TRIP_KE
     """Group by long text keys and aggregate.
 
     Aggregates of text make Spark sort by the keys, and its sorter compares the first eight bytes
-    before it touches a row. Every point opens with the same bytes, so a hash goes in front.
+    before it touches a row. Every point opens with the same bytes, so the origin's first digits go
+    in front. Trips of one place then follow each other, which shrinks shuffles and files. Keys
+    without an origin get a hash in front.
     """
     columns = [quoted(key) for key in keys]
-    groups = frame.groupBy(F.xxhash64(*columns).alias("_hash"), *columns)
-    return groups.agg(*aggregates).drop("_hash")
+    lead = F.xxhash64(*columns)
+    if "origin_coord" in keys and ("origin_coord", "string") in frame.dtypes:
+        lead = F.substring("origin_coord", len("POINT (") + 1, 8)
+    return frame.groupBy(lead.alias("_lead"), *columns).agg(*aggregates).drop("_lead")
 
 
 def deduplicate(

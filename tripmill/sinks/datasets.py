@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tripmill.schema import quoted
+from tripmill.storage import PARQUET_OPTIONS
 
 
 def replace_dataset(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -24,4 +25,4 @@ def replace_partitions(
 
 def _overwrite(writer: DataFrameWriter, path: str, partition_by: Sequence[str], scope: str) -> None:
     writer = writer.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
