@@ -108,7 +108,7 @@ class Store:
             after = _State(number, before.base + 1, number + 1, self._buckets_for(base + changed))
             with self._advance(before, after) as load:
                 for table in self._tables:
-                    load.upsert(table, load.read(table))
+                    load.rewrite(table)
             return after
         if len(before.change_folders) < MAX_CHANGE_FOLDERS:
             return before
@@ -233,6 +233,15 @@ class Load(Snapshot):
         hashed = rows.withColumn("key_hash", F.xxhash64(*table.bucket_by))
         return hashed.repartition(self._after.buckets, "key_hash")
 
+    def rewrite(self, table: Table) -> None:
+        """Write a table's base and changes as the new base, shuffling each row once."""
+        if not table.bucket_by:
+            self.upsert(table, self.read(table))
+            return
+        rows = self.dealt(table, self._base(table).unionByName(self.changes(table)))
+        youngest = deduplicate(rows, ["key_hash", *table.keys], order_by=["age"])
+        self.upsert(table, youngest.where("NOT is_deleted"))
+
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | bool = False) -> DataFrame:
         """Insert, replace or delete the rows' keys, and return the rows as written.
 
