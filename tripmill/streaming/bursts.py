@@ -1,7 +1,7 @@
 """Bursts of pickups in one map cell, such as a crowd leaving a venue.
 
 Without a watermark, Spark's session windows emit all sessions in every batch and sort a busy cell
-in one task. So the stream only counts trips per cell and slot of time. A slot is as long as the
+in one task. So a batch only counts its new trips per cell and slot of time. A slot lasts the
 allowed gap, so its trips are in one burst, and bursts are chains of slots. A batch chains anew each
 cell and month that it touched, and the reader joins the few bursts that cross into the next month.
 """
@@ -17,16 +17,17 @@ from tripmill.operators.trips import dated, located
 from tripmill.schema import TRIP_KEY
 from tripmill.sinks.stores import Store, Table
 from tripmill.streaming.dedup import first_seen
-from tripmill.streaming.runner import StreamSettings, apply_updates
+from tripmill.streaming.runner import StreamSettings, apply_batches
 
 _CELL = ("cell_x", "cell_y")
 _CELL_MONTH = (*_CELL, "month")
 _SPAN_SCHEMA = "first_time timestamp, last_time timestamp, trips long"
 
+# A slot has a row for each batch that added to it, so no running count is kept as stream state.
 _SLOTS = Table(
     "slots",
-    f"cell_x int, cell_y int, slot_number long, {_SPAN_SCHEMA}, month int",
-    [*_CELL_MONTH, "slot_number"],
+    f"cell_x int, cell_y int, slot_number long, {_SPAN_SCHEMA}, month int, batch long",
+    [*_CELL_MONTH, "slot_number", "batch"],
     bucket_by=_CELL_MONTH,
 )
 # A month has a fixed number of slots, so the list of a cell's bursts in it is bounded.
@@ -55,18 +56,8 @@ def start_pickup_bursts(
 ) -> StreamingQuery:
     """Keep the stored bursts current. A late trip can start a burst, extend one or unite two."""
     pickups = located(dated(first_seen(reports.select(*TRIP_KEY), TRIP_KEY)), ["origin"])
-    slots = pickups.groupBy(
-        *(F.col(f"origin_{name}").alias(name) for name in _CELL),
-        times.slot_number("timestamp", rule.gap_minutes * 60).alias("slot_number"),
-    ).agg(
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        F.count("*").alias("trips"),
-    )
-    return apply_updates(
-        slots.withColumn("month", times.month_number(F.col("first_time"))),
-        settings,
-        lambda changed: _update(changed, settings.output, rule),
+    return apply_batches(
+        pickups, settings, lambda new, batch: _update(new, batch, settings.output, rule)
     )
 
 
@@ -78,12 +69,24 @@ def read_pickup_bursts(
     return _chain(pieces, rule, *_CELL).where(F.col("trips") >= rule.min_trips)
 
 
-def _update(changed: DataFrame, output: str, rule: BurstRule) -> None:
-    with Store(changed.sparkSession, output, _SLOTS, _BURSTS).load() as load:
-        changed = load.upsert(_SLOTS, changed)
-        stored = load.look_up(_SLOTS, changed)
-        slots = changed.unionByName(stored.join(changed, _SLOTS.keys, "left_anti"))
-        load.upsert(_BURSTS, _monthly_bursts(slots, rule))
+def _update(pickups: DataFrame, batch: int, output: str, rule: BurstRule) -> None:
+    with Store(pickups.sparkSession, output, _SLOTS, _BURSTS).load() as load:
+        added = _slots(pickups, rule).withColumn("batch", F.lit(batch).cast("long"))
+        added = load.upsert(_SLOTS, added)
+        earlier = load.look_up(_SLOTS, added).where(F.col("batch") < batch)
+        load.upsert(_BURSTS, _monthly_bursts(added.unionByName(earlier), rule))
+
+
+def _slots(pickups: DataFrame, rule: BurstRule) -> DataFrame:
+    slots = pickups.groupBy(
+        *(F.col(f"origin_{name}").alias(name) for name in _CELL),
+        times.slot_number("timestamp", rule.gap_minutes * 60).alias("slot_number"),
+    ).agg(
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.count("*").alias("trips"),
+    )
+    return slots.withColumn("month", times.month_number(F.col("first_time")))
 
 
 def _monthly_bursts(slots: DataFrame, rule: BurstRule) -> DataFrame:
@@ -100,9 +103,10 @@ def _monthly_bursts(slots: DataFrame, rule: BurstRule) -> DataFrame:
 
 
 def _chain(spans: DataFrame, rule: BurstRule, *keys: str) -> DataFrame:
-    """Unite the spans of time that follow each other closely enough. Spans never overlap."""
+    """Unite the spans of time that overlap or follow each other closely enough."""
     in_order = Window.partitionBy(*keys).orderBy("first_time")
-    pause = times.micros_between(F.lag("last_time").over(in_order), "first_time")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = times.micros_between(F.max("last_time").over(earlier), "first_time")
     return (
         spans.withColumn("is_new", pause > rule.gap_minutes * times.MICROS_PER_MINUTE)
         .withColumn("chain", F.count_if("is_new").over(in_order))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.schema import REPORT_SCHEMA
+from tripmill.session import session_defaults
 from tripmill.sinks.stores import Store, Table
 from tripmill.sources.tables import FILES_OF_ANY_AGE
 
@@ -62,7 +63,14 @@ def apply_updates(
     rows: DataFrame, settings: StreamSettings, apply: Callable[[DataFrame], None]
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows to `apply`, which must bear being repeated."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+    return apply_batches(rows, settings, lambda batch, _: apply(batch))
+
+
+def apply_batches(
+    rows: DataFrame, settings: StreamSettings, apply: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Like `apply_updates`, with each batch's number. A repeated batch has its number again."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
     return _start(rows.sparkSession, writer, settings)
 
 
@@ -70,16 +78,9 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
 ) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    defaults = _state_defaults(settings)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A query copies the session's settings as it starts, so the defaults can be taken back at once.
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    with session_defaults(spark, _state_defaults(settings)):
         return writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def _state_defaults(settings: StreamSettings) -> dict[str, str | bool]:
