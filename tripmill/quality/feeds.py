@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import times
-from tripmill.operators.evaluation import materialize
+from tripmill.operators.dedup import thinned
+from tripmill.operators.evaluation import materialize, tasks_for
 from tripmill.operators.overlap import overlapping_sets
 from tripmill.operators.trips import dated, with_time
 from tripmill.quality.values import with_rejection_reason
@@ -84,9 +85,13 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_coverage(reports: DataFrame) -> DataFrame:
     """Count each feed's trips per region, and their share of all trips reported for the region."""
+    labelled = reports.dropna(subset=list(LABELS)).select(*TRIP_KEY, *LABELS)
+    # Most reports are distinct, so they are dealt to tasks of bounded size before any is held.
+    tasks = tasks_for(reports.sparkSession, 2 * labelled.count())
     # Each report is counted under its feed and under a null feed, which stands for all of them.
     claims = (
-        reports.dropna(subset=list(LABELS))
+        thinned(labelled, labelled.columns)
+        .repartition(tasks, *TRIP_KEY, "region")
         .select(*TRIP_KEY, "region", F.explode(F.array("feed", F.lit(None))).alias("feed"))
         .distinct()
     )
