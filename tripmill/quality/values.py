@@ -1,19 +1,24 @@
 """Checks of the values in raw reports."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.points import is_position
 from tripmill.functions.sphere import place
 from tripmill.functions.times import is_sound
+from tripmill.operators.evaluation import tasks_for
 from tripmill.operators.trips import with_points, with_time
 from tripmill.schema import RECORD_COLUMNS, REQUIRED_COLUMNS, quoted, require_columns
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.tables import read_reports
 from tripmill.storage import work_folder
 
+# About this many single values take the memory of one whole report.
+_CELLS_PER_ROW = 3
+
 
 def with_rejection_reason(reports: DataFrame) -> DataFrame:
     """Add `reason`: the first thing that makes a report unusable, or null if there is none."""
@@ -52,15 +57,22 @@ def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return exact counts, lengths and the commonest value of each text column, in one scan."""
+    """Return exact counts, lengths and the commonest value of each text column.
+
+    Values are read once. They are counted batch by batch, and the counts are added up in tasks of
+    bounded size, so no task's memory grows with the number of distinct values.
+    """
+    tasks = tasks_for(frame.sparkSession, frame.count() * len(columns) // _CELLS_PER_ROW)
     cells = frame.unpivot([], [quoted(name) for name in columns], "column_name", "value")
     # A null seen zero times gives each column its row even if the frame is empty.
     seeds = frame.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("rows")
     )
     frequencies = (
-        cells.groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
+        cells.mapInArrow(_count_cells, cells.withColumn("rows", F.lit(0).cast("long")).schema)
+        .repartition(tasks, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("rows"))
         .unionByName(seeds, allowMissingColumns=True)
     )
     rows, is_filled = F.col("rows"), F.col("value").isNotNull()
@@ -78,3 +90,10 @@ def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values, lengths and the commonest value of each input column."""
     return profile_columns(read_reports(spark, data_dir), RECORD_COLUMNS)
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = pa.table(batch).group_by(["column_name", "value"], use_threads=False)
+        counts = cells.aggregate([([], "count_all")]).rename_columns({"count_all": "rows"})
+        yield from counts.select(["column_name", "value", "rows"]).to_batches()
