@@ -3,10 +3,11 @@
 There is one writer at a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import utc_date
+from tripmill.operators.evaluation import measure
 from tripmill.operators.joins import lookup_side
 from tripmill.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from tripmill.sinks.datasets import replace_partitions
@@ -54,13 +55,14 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> N
         describe_months(spark, path)
         .withColumn("needed", F.ceil(F.col("month_rows") / rows_per_file))
         .where(F.expr("month_files >= 2 * needed") | (F.col("largest_file") > rows_per_file))
+        .withColumn("parts_so_far", F.sum("needed").over(Window.orderBy("landed_month")))
     )
     if untidy.isEmpty():
         return
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     rows = read_archive(spark, path).withColumn("place", place).join(untidy, "landed_month")
     copy = RunFolder(spark, f"{path}/{_COPIES}", f"copy-{rows_per_file}")
-    part = F.pmod("place", "needed").alias("part")
+    part = (F.col("parts_so_far") - 1 - F.pmod("place", "needed")).alias("part")
     rows.select(*REPORT_COLUMNS, "landed_month", part).write.parquet(f"{copy.path}/rows")
     Location(spark, f"{copy.path}/complete").make_empty_file()
     _replace_months(spark, path, copy.name)
@@ -74,8 +76,13 @@ def _finish_stopped(spark: SparkSession, path: str) -> None:
 
 
 def _replace_months(spark: SparkSession, path: str, copy_name: str) -> None:
-    """Write n parts per month. All but one may spill into a further file, so there are under 2n."""
+    """Write n parts per month. All but one may spill into a further file, so there are under 2n.
+
+    Each part has a task of its own, which so holds about one file's rows, however many there are.
+    """
     folder, rows_per_file = f"{path}/{_COPIES}/{copy_name}", int(copy_name.split("-")[1])
-    parts = spark.read.parquet(f"{folder}/rows").repartition("landed_month", "part").drop("part")
+    rows = spark.read.parquet(f"{folder}/rows")
+    tasks = measure(rows, last=F.max("part"))["last"] + 1
+    parts = rows.repartitionById(tasks, F.col("part").cast("int")).drop("part")
     replace_partitions(parts, path, ["landed_month"], rows_per_file)
     Location(spark, f"{folder}/done").make_empty_file()
