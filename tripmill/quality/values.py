@@ -12,6 +12,7 @@ from tripmill.functions.times import is_sound
 from tripmill.operators.evaluation import tasks_for
 from tripmill.operators.trips import with_points, with_time
 from tripmill.schema import RECORD_COLUMNS, REQUIRED_COLUMNS, quoted, require_columns
+from tripmill.session import session_defaults
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.tables import read_reports
 from tripmill.storage import work_folder
@@ -42,7 +43,9 @@ def validate(reports: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """
     outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
     judged = with_rejection_reason(reports).withColumn("outcome", outcome)
-    stored = replace_dataset(judged, path, partition_by=["outcome"])
+    # With a file open for each outcome, a task need not hold and sort its reports.
+    with session_defaults(reports.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        stored = replace_dataset(judged, path, partition_by=["outcome"])
     return (
         stored.where(F.col("outcome") == "accepted").drop("outcome", "reason"),
         stored.where(F.col("outcome") == "rejected").drop("outcome"),
