@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables. All but the
 last return documents with their columns unchanged. A null or empty text passes every filter, and an
 empty table passes every stage; the operators describe the other odd cases.
+
+The stages that run many Spark jobs first return the memory that earlier work left to the driver.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +15,19 @@ from tripmill.llm.mixing import mix
 from tripmill.llm.near_dedup import drop_near_duplicates
 from tripmill.llm.toxicity import drop_toxic
 from tripmill.operators.evaluation import materialize
+from tripmill.session import return_freed_memory
 from tripmill.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a tagger trained on the labelled ones rejects."""
+    return_freed_memory(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80 percent of their five-word shingles."""
+    return_freed_memory(spark)
     return drop_near_duplicates(docs, shingle_words=5, similarity_percent=80)
 
 
@@ -33,6 +38,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents until each source has about its target number of words."""
+    return_freed_memory(spark)
     return mix(docs, mix_plan(word_counts(docs)))
 
 

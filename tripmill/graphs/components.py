@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz et al., 2020)."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.graphs.nodes import contract, follow
-from tripmill.operators.evaluation import discard, materialize, materialize_with
+from tripmill.operators.evaluation import ROWS_PER_TASK, discard, materialize_with
 from tripmill.operators.joins import shuffled
 
 # With Arrow's default batch size, a task holds a million links at a time.
@@ -23,6 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step, nodes merge into the neighbour of least hash, which shrinks any component by a
     constant factor. Each task follows the links that it has at hand as far as they go, so most of a
     component merges in one step, and a node with very many links never brings them together.
+    Tasks are filled by the number of links, however thinly these were spread, because every further
+    step costs the driver its plans, threads and task records.
     The leaders of all steps meet in one plan at the end, so none of them is broadcast.
     """
     node_type = links.schema["source"].dataType.simpleString()
@@ -30,9 +33,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, totals = materialize_with(links.select("source", "target"), links=F.count("*"))
     steps = []
     while totals["links"]:
-        offers = links.mapInPandas(partial(_local_leaders, len(steps)), schema)
+        filled = links.coalesce(math.ceil(totals["links"] / ROWS_PER_TASK))
+        offers = filled.mapInPandas(partial(_local_leaders, len(steps)), schema)
         best = F.min_by("leader", "leader_hash").alias("leader")
-        steps.append(shuffled(materialize(offers.groupBy("node").agg(best))))
+        chosen, nodes = materialize_with(
+            offers.groupBy("node").agg(best, (F.count("*") > 1).alias("contested")),
+            contested=F.count_if("contested"),
+        )
+        steps.append(shuffled(chosen.drop("contested")))
+        if not nodes["contested"]:
+            # Each node had one offer, so both ends of every link have the same leader.
+            discard(links)
+            break
         remaining = contract(links, steps[-1]).where(F.col("source") != F.col("target"))
         remaining, totals = materialize_with(remaining.distinct(), links=F.count("*"))
         discard(links)

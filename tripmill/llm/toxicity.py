@@ -89,7 +89,8 @@ def fit_toxicity(
     toxic_share = (totals["toxic"] + 1) / (totals["rows"] + 2)
     train = partial(_train_in_task, toxic_share, tokens_col is not None)
     ordered = sample.coalesce(1).sortWithinPartitions(F.hash("id"), "id")
-    trained = ordered.mapInArrow(train, "model binary").collect()
+    # As rows, the model's megabytes would be copied many times over in the driver's heap.
+    trained = ordered.mapInArrow(train, "model binary").toArrow().to_pylist()
     return pickle.loads(trained[0]["model"]) if trained else _untrained(toxic_share)
 
 

@@ -3,8 +3,12 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+_DIAGNOSTIC_COMMANDS = "com.sun.management:type=DiagnosticCommand"
+
 
 def build_session(app_name: str = "tripmill") -> SparkSession:
     """Return a session; master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
@@ -19,6 +23,28 @@ def build_session(app_name: str = "tripmill") -> SparkSession:
     )
 
 
+def return_freed_memory(spark: SparkSession) -> bool:
+    """Give the memory that the driver's JVM has already freed back to the operating system.
+
+    The C library keeps it in many pools, where it still counts against a container's limit. This
+    does once what `-XX:TrimNativeHeapInterval` does regularly, for a session that was started
+    without that option. The result is false if the JVM has no such command.
+    """
+    jvm, array = spark.sparkContext._jvm, spark.sparkContext._gateway.new_array
+    lang = jvm.java.lang
+    arguments = array(lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName(_DIAGNOSTIC_COMMANDS)
+    arguments[1] = "systemTrimNativeHeap"
+    # The registry's own class is private to the JVM, so the call goes through its interface.
+    methods = lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    try:
+        invoke.invoke(lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except (Py4JError, PySparkException):
+        return False
+    return True
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
     """Apply those of the settings that the session leaves open, until the block ends."""
