@@ -12,7 +12,10 @@ from tripmill.operators.evaluation import materialize
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows and bytes that the block moves, and the peak memory of its largest task."""
+    """Count the rows and bytes that the block moves, and the peak memory of its largest task.
+
+    `held_rows` are the most rows that a scanning task grouped or sorted before it shuffled them.
+    """
     context = spark.sparkContext._jsc.sc()
     store, listed = context.statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -37,6 +40,9 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
                 spent["task_memory"] = max(spent["task_memory"], metrics.peakExecutionMemory())
                 rows = metrics.shuffleReadMetrics().recordsRead()
                 spent["task_rows"] = max(spent["task_rows"], rows)
+                if metrics.peakExecutionMemory() and metrics.inputMetrics().recordsRead():
+                    held = metrics.shuffleWriteMetrics().recordsWritten()
+                    spent["held_rows"] = max(spent["held_rows"], held)
 
 
 def city_reports(spark: SparkSession, count: int, days: int = 30) -> DataFrame:

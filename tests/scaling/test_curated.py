@@ -1,6 +1,8 @@
 """What rebuilding the curated datasets shuffles and writes."""
 
 from tests.costs import city_reports, costs
+from tripmill.operators import evaluation
+from tripmill.operators.trips import curate
 from tripmill.plans.etl import write_curated
 from tripmill.schema import RECORD_COLUMNS
 
@@ -10,3 +12,19 @@ def test_curated_trips_are_shuffled_and_stored_compactly(spark, tmp_path):
     with costs(spark) as spent:
         assert write_curated(records, str(tmp_path)).trips.count() == 40_000
     assert 0 < spent["bytes"] < 100 * 40_000
+
+
+def test_no_task_holds_a_whole_split_of_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 2_000)
+    records = city_reports(spark, 40_000).select(*RECORD_COLUMNS)
+    with costs(spark) as spent:
+        assert write_curated(records, str(tmp_path)).trips.count() == 40_000
+    assert 0 < spent["task_rows"] < 3_000
+    assert spent["held_rows"] < 3_000
+
+
+def test_dealing_keeps_the_least_copy_under_any_column_name(spark, tmp_path):
+    rows = [(region, None, "b", "c", "app", note) for region in ("S", None, "N") for note in "yx"]
+    schema = ", ".join(f"`{name}` string" for name in (*RECORD_COLUMNS, "a.note"))
+    records = spark.createDataFrame(rows * 2, schema)
+    assert write_curated(records, str(tmp_path)).trips.collect() == curate(records).collect()

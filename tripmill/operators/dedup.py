@@ -1,5 +1,6 @@
 """Repeatable removal of duplicates."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -8,8 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import nulls_last
+from tripmill.operators.evaluation import tasks_for
 from tripmill.schema import TRIP_KEY, quoted
 
+# Spark streams rows to this many tasks at most. For more, each sender first holds and sorts its
+# rows, which pays only once the receivers would get too many.
+_STREAMED_TASKS = 200
+_MOST_ROWS_PER_TASK = 1_250_000
+
 
 def per_key(frame: DataFrame, *aggregates: Column, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
     """Group by long text keys and aggregate.
@@ -53,6 +60,25 @@ def thinned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.mapInArrow(partial(_drop_local_copies, list(keys)), frame.schema)
 
 
+def dealt_by_key(frame: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """Bring the rows of each key together in tasks of bounded size, for removing duplicates.
+
+    Grouping on its own holds a whole split before the shuffle. Where most keys are distinct, that
+    saves little, and the millions of rows in a compressed split spill to disk. Here, only equal
+    rows of one batch are dropped first, and grouping by the keys needs no further shuffle.
+
+    The rows are counted, which should be cheap. A frame that is not all text stays as it is.
+    """
+    if any(kind != "string" for _, kind in frame.dtypes):
+        return frame
+    rows = frame.count()
+    streamed = min(tasks_for(frame.sparkSession, rows), _STREAMED_TASKS)
+    tasks = max(streamed, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    plain = [f"column_{place}" for place in range(len(frame.columns))]
+    fewer = thinned(frame.toDF(*plain), plain).toDF(*frame.columns)
+    return fewer.repartition(tasks, *map(quoted, keys))
+
+
 def _drop_local_copies(
     keys: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

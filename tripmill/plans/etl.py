@@ -5,10 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.operators.dedup import dealt_by_key
 from tripmill.operators.trips import YearBasis, count_weeks, curate
 from tripmill.plans.curation import curate_trips, weekly_region_counts
 from tripmill.plans.staging import is_synced, read_staged
-from tripmill.schema import RECORD_COLUMNS
+from tripmill.schema import RECORD_COLUMNS, REQUIRED_COLUMNS, require_columns
 from tripmill.sinks.datasets import replace_dataset
 from tripmill.sources.csv_files import check_trip_files, read_trip_records
 from tripmill.sources.tables import read_dataset
@@ -42,8 +43,13 @@ def write_curated(
     """Replace both curated datasets.
 
     The summary is counted from three columns of the written trips. So the two always agree, and the
-    records are read and shuffled only once.
+    records are shuffled only once. They are counted first, to give each task a bounded share.
     """
+    require_columns(records, REQUIRED_COLUMNS)
+    return _replace_curated(dealt_by_key(records), curated_zone, year_basis)
+
+
+def _replace_curated(records: DataFrame, curated_zone: str, year_basis: YearBasis) -> Published:
     trips = replace_dataset(curate(records, year_basis), dataset_path(curated_zone, TRIPS))
     summary = replace_dataset(count_weeks(trips), dataset_path(curated_zone, SUMMARY))
     return Published(trips, summary)
@@ -64,10 +70,11 @@ def run_etl(
     """
     if is_synced(spark, input_zone):
         records = read_staged(spark, input_zone, columns)
-    else:
-        check_trip_files(spark, input_zone, columns, header_report_path(curated_zone))
-        records = read_trip_records(spark, input_zone, columns)
-    return write_curated(records.drop("source_file"), curated_zone, year_basis)
+        return write_curated(records.drop("source_file"), curated_zone, year_basis)
+    check_trip_files(spark, input_zone, columns, header_report_path(curated_zone))
+    records = read_trip_records(spark, input_zone, columns)
+    # A split of plain text has few enough records, and counting them would take a second scan.
+    return _replace_curated(records.drop("source_file"), curated_zone, year_basis)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
