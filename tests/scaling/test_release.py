@@ -1,6 +1,7 @@
 """What a release shuffles and writes."""
 
 from tests.costs import city_reports, costs
+from tripmill.incremental.deliveries import as_deliveries, current_reports
 from tripmill.plans.etl import write_curated
 from tripmill.plans.release import release
 from tripmill.schema import RECORD_COLUMNS
@@ -12,3 +13,13 @@ def test_a_release_moves_one_compact_copy_of_the_trips(spark, tmp_path):
     with costs(spark) as spent:
         assert release(spark, str(tmp_path), Warehouse.temporary(spark))
     assert 0 < spent["bytes"] < 48 * 40_000
+
+
+def test_a_candidate_is_built_and_released_without_holding_a_split(spark, tmp_path):
+    reports = city_reports(spark, 40_000)
+    reports = reports.withColumn("source_file", reports["datetime"])
+    current = current_reports(reports, as_deliveries(reports.limit(0)))
+    with costs(spark) as spent:
+        assert write_curated(current.select(*RECORD_COLUMNS), str(tmp_path)).trips.count() == 40_000
+        assert release(spark, str(tmp_path), Warehouse.temporary(spark))
+    assert spent["held_rows"] < 1_000
