@@ -1,6 +1,7 @@
 """What pairing near duplicates shuffles."""
 
 from tests.costs import city_reports, costs
+from tripmill.operators.trips import placed_trips
 from tripmill.spatial.near_duplicates import pair_near_duplicates
 
 
@@ -10,3 +11,10 @@ def test_both_sides_of_the_join_share_one_shuffle(spark):
         pair_near_duplicates(reports).collect()
     # Once to drop copies, once to size the buckets, and a little more than once for the join.
     assert 40_000 < spent["shuffled_rows"] < 3.5 * 40_000
+
+
+def test_copies_are_dropped_without_holding_a_split(spark):
+    reports = city_reports(spark, 40_000)
+    with costs(spark) as spent:
+        assert placed_trips(reports.union(reports)).count() == 40_000
+    assert spent["held_rows"] < 1_000

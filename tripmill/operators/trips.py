@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import points, times
 from tripmill.functions.sphere import place
-from tripmill.operators.dedup import deduplicate, per_key
+from tripmill.operators.dedup import dealt_by_key, deduplicate, per_key
 from tripmill.operators.evaluation import with_evaluated
 from tripmill.schema import (
     END_POINTS,
@@ -91,7 +91,7 @@ def located(frame: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
 
 def placed_trips(reports: DataFrame) -> DataFrame:
     """Return the trips with a sound time and two positions: `key`, `timestamp` and four numbers."""
-    trips = located(dated(distinct_keys(reports)))
+    trips = located(dated(distinct_keys(dealt_by_key(reports.select(*TRIP_KEY)))))
     return trips.select(F.struct(*TRIP_KEY).alias("key"), "timestamp", *END_POINTS)
 
 
