@@ -17,7 +17,6 @@ def test_a_release_moves_one_compact_copy_of_the_trips(spark, tmp_path):
 
 def test_a_candidate_is_built_and_released_without_holding_a_split(spark, tmp_path):
     reports = city_reports(spark, 40_000)
-    reports = reports.withColumn("source_file", reports["datetime"])
     current = current_reports(reports, as_deliveries(reports.limit(0)))
     with costs(spark) as spent:
         assert write_curated(current.select(*RECORD_COLUMNS), str(tmp_path)).trips.count() == 40_000
