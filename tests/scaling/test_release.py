@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.costs import city_reports, costs
 from tripmill.incremental.deliveries import as_deliveries, current_reports
+from tripmill.operators.evaluation import materialize
 from tripmill.plans.etl import write_curated
 from tripmill.plans.release import release
 from tripmill.schema import RECORD_COLUMNS
@@ -19,7 +20,8 @@ def test_a_release_moves_one_compact_copy_of_the_trips(spark, tmp_path):
 
 def test_a_candidate_is_built_and_released_without_holding_a_split(spark, tmp_path):
     reports = city_reports(spark, 40_000).withColumn("landed_at", F.timestamp_seconds(F.lit(0)))
-    current = current_reports(reports, as_deliveries(reports.limit(0)))
+    # Stored first, because the lookup table of its join would count as held memory.
+    current = materialize(current_reports(reports, as_deliveries(reports.limit(0))))
     with costs(spark) as spent:
         assert write_curated(current.select(*RECORD_COLUMNS), str(tmp_path)).trips.count() == 40_000
         assert release(spark, str(tmp_path), Warehouse.temporary(spark))
