@@ -1,5 +1,7 @@
 """What rebuilding the curated datasets shuffles and writes."""
 
+from pyspark.sql import functions as F
+
 from tests.costs import city_reports, costs
 from tripmill.operators import evaluation
 from tripmill.operators.trips import curate
@@ -28,3 +30,12 @@ def test_dealing_keeps_the_least_copy_under_any_column_name(spark, tmp_path):
     schema = ", ".join(f"`{name}` string" for name in (*RECORD_COLUMNS, "a.note"))
     records = spark.createDataFrame(rows * 2, schema)
     assert write_curated(records, str(tmp_path)).trips.collect() == curate(records).collect()
+
+
+def test_the_trips_of_one_busy_origin_are_shared_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 1_000)
+    records = city_reports(spark, 10_000).select(*RECORD_COLUMNS)
+    records = records.withColumn("Origin_Coord", F.lit("POINT (14.1 50.1)"))
+    with costs(spark) as spent:
+        assert write_curated(records.union(records), str(tmp_path)).trips.count() == 10_000
+    assert 0 < spent["task_rows"] < 2_000

@@ -1,9 +1,12 @@
 """What a release shuffles and writes."""
 
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from tests.costs import city_reports, costs
 from tripmill.incremental.deliveries import as_deliveries, current_reports
+from tripmill.operators import evaluation
 from tripmill.operators.evaluation import materialize
 from tripmill.plans.etl import write_curated
 from tripmill.plans.release import release
@@ -26,3 +29,13 @@ def test_a_candidate_is_built_and_released_without_holding_a_split(spark, tmp_pa
         assert write_curated(current.select(*RECORD_COLUMNS), str(tmp_path)).trips.count() == 40_000
         assert release(spark, str(tmp_path), Warehouse.temporary(spark))
     assert spent["held_rows"] < 1_000
+
+
+def test_a_candidate_keeps_the_trips_of_a_place_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 5_000)
+    records = city_reports(spark, 40_000).select(*RECORD_COLUMNS)
+    trips = write_curated(records, str(tmp_path)).trips.withColumn("file", F.input_file_name())
+    files = trips.groupBy("file").agg(F.min("origin_coord"), F.max("origin_coord"))
+    spans = sorted(files.drop("file").collect())
+    assert len(spans) >= 8
+    assert all(last <= first for (_, last), (first, _) in pairwise(spans))

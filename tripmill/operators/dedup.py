@@ -55,9 +55,12 @@ def deduplicate(
     return per_key(frame, kept.alias("_kept"), keys=keys).select(*columns)
 
 
-def thinned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key of each batch, so that a shuffle sends few copies to any one task."""
-    return frame.mapInArrow(partial(_drop_local_copies, list(keys)), frame.schema)
+def thinned(frame: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per key of each batch, so that a shuffle sends few copies to any one task.
+
+    With `sort_by`, the rows that remain of a batch are put in the order of those columns.
+    """
+    return frame.mapInArrow(partial(_drop_local_copies, list(keys), list(sort_by)), frame.schema)
 
 
 def dealt_by_key(frame: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
@@ -67,7 +70,12 @@ def dealt_by_key(frame: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
     saves little, and the millions of rows in a compressed split spill to disk. Here, only equal
     rows of one batch are dropped first, and grouping by the keys needs no further shuffle.
 
-    The rows are counted, which should be cheap. A frame that is not all text stays as it is.
+    Each task gets a range of keys, and each batch is sent in their order. Trips of one place then
+    stay together in the shuffle and in every file written from it, and the more trips there are,
+    the better they compress. A hash would give every task a little of every place.
+
+    The rows are counted and then read once more to find the ranges, so they should be cheap to
+    compute. A frame that is not all text stays as it is.
     """
     if any(kind != "string" for _, kind in frame.dtypes):
         return frame
@@ -75,14 +83,17 @@ def dealt_by_key(frame: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
     streamed = min(tasks_for(frame.sparkSession, rows), _STREAMED_TASKS)
     tasks = max(streamed, math.ceil(rows / _MOST_ROWS_PER_TASK))
     plain = [f"column_{place}" for place in range(len(frame.columns))]
-    fewer = thinned(frame.toDF(*plain), plain).toDF(*frame.columns)
-    return fewer.repartition(tasks, *map(quoted, keys))
+    names = [name.lower() for name in frame.columns]
+    plain_keys = [plain[names.index(key.lower())] for key in keys]
+    fewer = thinned(frame.toDF(*plain), plain, sort_by=plain_keys).toDF(*frame.columns)
+    return fewer.repartitionByRange(tasks, *map(quoted, keys))
 
 
 def _drop_local_copies(
-    keys: list[str], batches: Iterator[pa.RecordBatch]
+    keys: list[str], sort_by: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         numbered = pa.table(batch.select(keys)).append_column("_row", pa.arange(0, batch.num_rows))
         first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-        yield batch.take(first["_row_min"].combine_chunks())
+        kept = batch.take(first["_row_min"].combine_chunks())
+        yield kept.sort_by([(name, "ascending") for name in sort_by]) if sort_by else kept

@@ -43,7 +43,8 @@ def write_curated(
     """Replace both curated datasets.
 
     The summary is counted from three columns of the written trips. So the two always agree, and the
-    records are shuffled only once. They are counted first, to give each task a bounded share.
+    records are shuffled only once. They are counted and sampled first, to give each task a bounded
+    range of keys.
     """
     require_columns(records, REQUIRED_COLUMNS)
     return _replace_curated(dealt_by_key(records), curated_zone, year_basis)
