@@ -10,6 +10,7 @@ from tests import brute_force
 from tripmill.graphs.communities import modular_communities
 from tripmill.graphs.components import connected_components
 from tripmill.graphs.ranking import page_rank
+from tripmill.operators.evaluation import ROWS_PER_TASK
 
 
 def groups_of(frame) -> set[frozenset]:
@@ -67,7 +68,8 @@ def test_a_hub_that_is_linked_with_every_node_does_not_swallow_the_towns(spark):
 
 
 def test_the_leaders_of_components_never_pass_through_the_driver(spark, capsys):
-    chain = weighted(spark, [(node, node + 1) for node in range(100)]).repartition(4)
-    connected_components(chain).explain()
+    # Links that fit into one task are merged in one step, without any join.
+    chain = spark.range(ROWS_PER_TASK + 1).selectExpr("id AS source", "id + 1 AS target")
+    connected_components(chain.repartition(4)).explain()
     plan = capsys.readouterr().out
     assert "Join" in plan and "Broadcast" not in plan
